@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quoteloom.analytics.arrays import Ragged, return_slabs
 from quoteloom.analytics.series import return_vectors
 from quoteloom.folders import materialize
+from quoteloom.operators.joins import broadcast_if_small
 from quoteloom.operators.tiles import compare_within_groups
 
 _LONGEST_QUARTER = 92
@@ -48,7 +49,7 @@ def lookalike_pairs(
     def buckets(first_day: pa.Array, days: pa.Array, rets: pa.Array, bits: pa.Array, bands: pa.Array) -> pa.Array:
         return _buckets(first_day.to_numpy(), Ragged(days), Ragged(rets), bits.to_numpy(), bands.to_numpy(), seed)
 
-    hashed = vectors.join(layouts, "quarter_start").withColumn(
+    hashed = vectors.join(broadcast_if_small(layouts), "quarter_start").withColumn(
         "buckets", buckets(F.unix_date("quarter_start"), "days", "rets", "n_bits", "n_bands")
     )
     members = hashed.select(*vectors.columns, F.posexplode("buckets").alias("band", "bucket"))

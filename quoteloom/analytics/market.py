@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quoteloom.analytics.series import prices, returns
 from quoteloom.folders import materialize
 from quoteloom.functions.numbers import all_of, finite, is_non_negative, is_positive, positive
+from quoteloom.operators.joins import broadcast_if_small
 from quoteloom.operators.ordering import keep_top, rank_rows
 from quoteloom.operators.quantiles import percentile_rank, upper_middle_rank, values_at_ranks
 from quoteloom.operators.versions import fullest_quotes
@@ -122,7 +123,7 @@ def symbol_beta(store: DataFrame, min_returns: int = 30) -> DataFrame:
     beta = F.when(market_varies, F.try_divide(covariance, F.var_pop("market")))
     correlation = F.try_divide(covariance, F.stddev_pop("ret") * F.stddev_pop("market"))
     lines = (
-        moves.join(market, "ngay")
+        moves.join(broadcast_if_small(market), "ngay")
         .groupBy("code")
         .agg(
             F.count("*").alias("n_returns"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from uuid import uuid4
 
@@ -22,6 +24,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach. Its content lasts until the application ends."""
     return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
@@ -38,6 +45,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows while several actions read them. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").startswith("local")
 

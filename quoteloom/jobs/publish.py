@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import logging
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.jobs.refresh import refresh_history
+from quoteloom.jobs.refresh import parse_and_report, refresh_history
 from quoteloom.operators import csv_files
 from quoteloom.operators.lenient import usable_quotes
 from quoteloom.operators.messages import history_messages, unsent_rows
@@ -21,27 +20,25 @@ from quoteloom.sources.topics import Topic
 log = logging.getLogger(__name__)
 
 
-class FilesPublished(NamedTuple):
-    n_sent: int
-    faulty_files: DataFrame
-
-
 def publish_history(spark: SparkSession, history_dir: str, topic: Topic, key_column: str = "ngay") -> int:
     """Send the whole stored history, whatever was sent before. Rows of one symbol and key keep their order."""
     messages = history_messages(CsvHistory(history_dir).read(spark), key_column)
     return _reported(topic.publish(messages, order=("code", "line_no")))
 
 
-def publish_files(files: DataFrame, topic: Topic) -> FilesPublished:
-    """Send every good record of loose CSV files, each read by its own header. A faulty file stops only itself."""
-    parsed = csv_files.parse_files(files)
-    n_sent = topic.publish(csv_files.record_messages(csv_files.file_records(parsed)))
-    return FilesPublished(_reported(n_sent), csv_files.faulty_files(parsed))
+def publish_files(files: DataFrame, topic: Topic, report_dir: str) -> int:
+    """Send every good record of loose CSV files, each read by its own header.
+
+    A faulty file stops only itself, and is listed in the new folder `report_dir`.
+    """
+    parsed = parse_and_report(files, report_dir)
+    return _reported(topic.publish(csv_files.record_messages(csv_files.file_records(parsed))))
 
 
-def publish_unsent(history: DataFrame, sent: Topic, target: Topic) -> int:
+def publish_unsent(history: DataFrame, sent: Topic, target: Topic, key_column: str = "ngay") -> int:
     """Send the history rows that `sent` lacks. If `target` is that same topic, a second run sends nothing."""
-    return _reported(target.publish(history_messages(unsent_rows(history, sent.read(history.sparkSession)))))
+    unsent = unsent_rows(history, sent.read(history.sparkSession))
+    return _reported(target.publish(history_messages(unsent, key_column)))
 
 
 def refresh_and_publish(attempts: DataFrame, history_dir: str, topic: Topic, page_limit: int = PAGE_LIMIT) -> int:
@@ -63,14 +60,6 @@ def rekey_by_symbol(spark: SparkSession, source: Topic, target: Topic) -> int:
     return _reported(target.publish(messages, order=("msg_key", "ngay")))
 
 
-def report_faulty_files(faulty_files: DataFrame, report_dir: str) -> None:
-    """Keep the list of unusable and cut-short files, and log how many there are of each kind."""
-    faulty_files.write.mode("append").json(report_dir)
-    listed = faulty_files.sparkSession.read.schema(faulty_files.schema).json(report_dir)
-    for fault, n_files in listed.groupBy("fault").count().collect():
-        log.warning("%d files with the fault %s are listed in %s", n_files, fault, report_dir)
-
-
 def _reported(n_sent: int) -> int:
     log.info("Sent %d messages", n_sent)
     return n_sent

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from quoteloom.folders import materialize
 from quoteloom.operators import csv_files
@@ -13,6 +15,8 @@ from quoteloom.operators.pages import MAX_TRIES, PAGE_LIMIT, fetched_rows
 from quoteloom.sources.endpoint import Endpoint
 from quoteloom.sources.history import CsvHistory
 
+log = logging.getLogger(__name__)
+
 
 def lay_out_history(rows: DataFrame, history_dir: str) -> None:
     """Write a table of history rows as CSV per symbol, keeping repeats and numbering each symbol's lines from 1."""
@@ -50,14 +54,23 @@ def fetch_and_refresh(
     return attempts
 
 
-def import_files(files: DataFrame, stored: DataFrame, history_dir: str) -> tuple[DataFrame, DataFrame]:
+def import_files(files: DataFrame, stored: DataFrame, history_dir: str, report_dir: str) -> DataFrame:
     """Merge loose CSV files into the stored rows by column name, and write the result as the history.
 
-    Stored rows win over files, and older files over newer. Returns the merged rows, with the `file_id` of those that a
-    file supplied, and the files that were unusable or cut short.
+    Stored rows win over files, and older files over newer. Faulty files are listed in the new folder `report_dir`.
+    Returns the merged rows, with the `file_id` of those that a file supplied.
     """
-    parsed = csv_files.parse_files(files)
-    incoming = materialize(csv_files.record_rows(csv_files.file_records(parsed)), "records")
+    incoming = csv_files.record_rows(csv_files.file_records(parse_and_report(files, report_dir)))
     merged = materialize(merge(blank_cells_as_null(stored), incoming, FILE_ORDER), "imported")
     CsvHistory(history_dir).rewrite(merged)
-    return merged, csv_files.faulty_files(parsed)
+    return merged
+
+
+def parse_and_report(files: DataFrame, report_dir: str) -> DataFrame:
+    """Parse loose CSV files once, and list those that are unusable or cut short as JSON in a new folder."""
+    parsed = materialize(csv_files.parse_files(files), "files")
+    faulty = Observation()
+    csv_files.faulty_files(parsed).observe(faulty, F.count("*").alias("n")).write.json(report_dir)
+    if faulty.get["n"]:
+        log.warning("%d files are unusable or cut short; see %s", faulty.get["n"], report_dir)
+    return parsed

@@ -31,10 +31,8 @@ def trading_traits(store: DataFrame, min_returns: int = 30) -> DataFrame:
 def cluster_symbols(store: DataFrame, n_clusters: int = 5, restarts: int = 3) -> DataFrame:
     """Each symbol's traits and its `cluster_no`, by k-means on the standardised traits: the best of several starts."""
     traits = materialize(trading_traits(store), "traits")
-    n_symbols, *moments = traits.agg(
-        F.count("*"), *(F.struct(F.avg(finite(name)), F.stddev_pop(finite(name))) for name in TRAITS)
-    ).first()
-    if n_symbols == 0:
+    moments = traits.agg(*(F.struct(F.avg(finite(name)), F.stddev_pop(finite(name))) for name in TRAITS)).first()
+    if not any(deviation for _, deviation in moments):
         return traits.withColumn("cluster_no", F.lit(0))
 
     scores = {
@@ -42,6 +40,8 @@ def cluster_symbols(store: DataFrame, n_clusters: int = 5, restarts: int = 3) ->
         for name, (mean, deviation) in zip(TRAITS, moments)
     }
     points = VectorAssembler(inputCols=list(scores), outputCol="features").transform(traits.withColumns(scores))
-    starts = (KMeans(k=n_clusters, seed=seed, maxIter=_MAX_PASSES, predictionCol="cluster_no") for seed in range(restarts))
-    best = min((start.fit(points) for start in starts), key=lambda model: model.summary.trainingCost)
+    # The block solver fails where there are fewer distinct points than clusters.
+    k_means = KMeans(k=n_clusters, maxIter=_MAX_PASSES, solver="row", predictionCol="cluster_no")
+    fits = (k_means.fit(points, {k_means.seed: seed}) for seed in range(restarts))
+    best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("code", *TRAITS, "cluster_no")

@@ -1,63 +1,76 @@
 """Ranking stored quotes by how much they look like feed errors, without labelled examples.
 
-A sound quote agrees with itself and with its neighbours. Each symptom below measures one kind of disagreement on a
-log scale. What is normal for a symptom is learnt from the quotes of the same venue, as its median and its spread, and
-a quote's score is how far its symptoms lie beyond that.
+A sound quote agrees with itself and with its neighbours. Each symptom below measures one kind of disagreement. How
+common each size of a symptom is on a venue is learnt from the quotes themselves, and a quote's score adds up how
+surprising its own sizes are: minus the logarithm of the share of quotes that are at least as bad (Li et al., 2022).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.market import UNKNOWN
 from quoteloom.analytics.series import by_date, previous
 from quoteloom.folders import materialize
 from quoteloom.functions.numbers import add_up, non_negative, positive
+from quoteloom.operators.joins import broadcast_if_small
 from quoteloom.operators.ordering import rank_rows
 from quoteloom.schema import MEASURES, PRICES, QUOTE_KEY
 
 # Prices are quoted in thousands of currency units, traded values in units.
 _PRICE_UNIT = 1000
-# Most sound quotes show no symptom at all, so a spread can be 0. A disagreement of about 1% is never remarkable.
-_SMALLEST_SPREAD = 0.01
-_USUAL_SHARE = 0.95
+# Sizes are graded in steps that double from here. Less than that comes from the last digit of a price.
+_SMALLEST_SIZE = 0.005
 
 
 def score_suspect_quotes(store: DataFrame, listings: DataFrame) -> DataFrame:
     """Every quote with its `score`, its `suspect_rank` from 1 for the worst, and its `main_symptom` if it has one."""
     listed = store.join(listings.select("code", "venue", "band_pct"), "code", "left").fillna(UNKNOWN, "venue")
-    symptoms = _symptoms()
-    measured = materialize(
-        listed.select(*QUOTE_KEY, "venue", *(size.alias(name) for name, size in symptoms.items())), "symptoms"
-    )
-    norms = measured.groupBy("venue").agg(
-        *(F.percentile_approx(name, [0.5, _USUAL_SHARE]).alias(f"{name}_norm") for name in symptoms)
+    grades = {name: F.floor(F.log2(1 + size / _SMALLEST_SIZE)) for name, size in _symptoms().items()}
+    graded = materialize(listed.withColumns(grades).select(*QUOTE_KEY, "venue", *grades), "symptoms")
+
+    surprises = graded.join(broadcast_if_small(_learn_surprises(graded, list(grades))), "venue").withColumns(
+        {name: F.col("surprises")[_entry(F.lit(name), F.col(name))] for name in grades}
     )
-    excesses = measured.join(norms, "venue").select(*QUOTE_KEY, *(_excess(name).alias(name) for name in symptoms))
-    worst = F.greatest(*(F.struct(F.col(name).alias("excess"), F.lit(name).alias("name")) for name in symptoms))
-    scored = excesses.select(
+    worst = F.greatest(*(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("name")) for name in grades))
+    scored = surprises.select(
         *QUOTE_KEY,
-        F.sqrt(add_up(F.col(name) ** 2 for name in symptoms)).alias("score"),
-        F.when(worst["excess"] > 1, worst["name"]).alias("main_symptom"),
+        add_up(map(F.col, grades)).alias("score"),
+        F.when(worst["surprise"] > 0, worst["name"]).alias("main_symptom"),
     )
     ranked = rank_rows(scored, keys=[], order=[F.desc("score"), *QUOTE_KEY])
     return ranked.select(*QUOTE_KEY, "score", F.col("rank").alias("suspect_rank"), "main_symptom")
 
 
+def _learn_surprises(graded: DataFrame, symptoms: list[str]) -> DataFrame:
+    counts = graded.unpivot("venue", symptoms, "symptom", "grade").groupBy("venue", "symptom", "grade").count()
+    all_grades = Window.partitionBy("venue", "symptom")
+    at_least_as_bad = F.sum("count").over(all_grades.orderBy(F.desc("grade")))
+    entries = F.collect_list(F.struct(_entry(F.col("symptom"), F.col("grade")), "surprise"))
+    return (
+        counts.withColumn("surprise", F.log(F.sum("count").over(all_grades) / at_least_as_bad))
+        .groupBy("venue")
+        .agg(F.map_from_entries(entries).alias("surprises"))
+    )
+
+
+def _entry(symptom: Column, grade: Column) -> Column:
+    return F.struct(symptom.alias("symptom"), grade.alias("grade"))
+
+
 def _symptoms() -> dict[str, Column]:
+    """Sizes from 0 upward. Those of prices are differences of logarithms."""
     adjusted, close, opening, high, low = (F.log(positive(name)) for name in PRICES)
     mean_price = F.log(positive("giatrikhoplenh")) - F.log(positive("khoiluongkhoplenh") * float(_PRICE_UNIT))
-    unusable = (
-        (positive(name) if name in PRICES else non_negative(name)).isNull().cast("double") for name in MEASURES
-    )
+    usable = (positive(name) if name in PRICES else non_negative(name) for name in MEASURES)
     allowed_move = -F.log1p(-positive("band_pct") / 100)
     return {
-        "unusable_values": add_up(unusable) / len(MEASURES),
+        "unusable_values": add_up(value.isNull().cast("double") for value in usable),
         "high_below_low": _beyond(low - high),
         "outside_range": _beyond(F.greatest(close, opening) - high, low - F.least(close, opening)),
         "value_against_volume": _beyond(mean_price - F.greatest(high, low), F.least(high, low) - mean_price),
-        "price_spike": _beyond(_spike(adjusted) - F.zeroifnull(allowed_move)),
+        "price_spike": _beyond(_spike(adjusted) - allowed_move),
         "adjustment_spike": _spike(adjusted - close),
     }
 
@@ -70,8 +83,3 @@ def _spike(level: Column) -> Column:
     """How far a level lies outside both its neighbours. A lasting step, such as a split, is no spike."""
     from_before, from_after = level - previous(level), level - F.lead(level).over(by_date())
     return F.when(from_before * from_after > 0, F.least(F.abs(from_before), F.abs(from_after))).otherwise(0.0)
-
-
-def _excess(symptom: str) -> Column:
-    median, usual_limit = F.col(f"{symptom}_norm")[0], F.col(f"{symptom}_norm")[1]
-    return _beyond((F.col(symptom) - median) / F.greatest(usual_limit - median, F.lit(_SMALLEST_SPREAD)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.cells import empty_as_null
-from quoteloom.operators.ordering import block_of, keep_first, number_rows
+from quoteloom.operators.ordering import block_of, keep_first, with_running
 from quoteloom.operators.pages import FETCH_ORDER
 from quoteloom.schema import CELLS, QUOTE_KEY
 
@@ -36,7 +36,10 @@ def renumber(rows: DataFrame, incoming_order: tuple[str, ...] = ()) -> DataFrame
     block = [F.col("line_no").isNull(), block_of("line_no")]
     if incoming_order:
         block += [*incoming_order[:-1], block_of(incoming_order[-1])]
-    numbered = number_rows(rows, "new_line_no", keys=["code"], order=_stored_then(incoming_order), block=F.struct(*block))
+    # What writing a history costs is its many small files, so even a small one is worth all the tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = _stored_then(incoming_order)
+    numbered = with_running(rows, "new_line_no", F.sum, F.lit(1), keys=["code"], order=order, block=F.struct(*block), tasks=tasks)
     return numbered.drop("line_no").withColumnRenamed("new_line_no", "line_no")
 
 

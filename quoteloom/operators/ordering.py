@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.folders import materialize
+from quoteloom.operators.joins import broadcast_if_small
 
 BLOCK_WIDTH = 4096
 SLICE_ROWS = 8192
@@ -49,11 +50,13 @@ def with_running(
     order: Order,
     block: Column,
     slice_rows: int = SLICE_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the running `combine` (F.sum, F.max or F.min) of a value per group, up to and including each row.
 
     `block` must never fall along `order`, and only a bounded number of a group's rows may share one. A group of up to
-    `slice_rows` rows stays in one piece and has no part in the join, which is therefore small or empty.
+    `slice_rows` rows stays in one piece and has no part in the join, which is therefore small or empty. `tasks` fixes
+    the number of partitions of the result, which Spark otherwise picks by their size.
     """
     blocked = rows.withColumn("_block", block)
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,7 +70,9 @@ def with_running(
         )
         .where(F.col("_slice") > 0)
     )
-    sliced = blocked.withColumn("_address", F.struct(*keys, "_block")).join(later_slices, "_address", "left")
+    sliced = blocked.withColumn("_address", F.struct(*keys, "_block")).join(broadcast_if_small(later_slices), "_address", "left")
+    if tasks:
+        sliced = sliced.repartition(tasks, *keys, "_slice")
 
     so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before, within = F.first("_before").over(so_far), combine(value).over(so_far)
@@ -81,13 +86,6 @@ _JOIN_UP = {
 }
 
 
-def number_rows(
-    rows: DataFrame, name: str, *, keys: Sequence[str], order: Order, block: Column, slice_rows: int = SLICE_ROWS
-) -> DataFrame:
-    """Number the rows of each group from 1. `block` is as for `with_running`."""
-    return with_running(rows, name, F.sum, F.lit(1), keys=keys, order=order, block=block, slice_rows=slice_rows)
-
-
 def rank_rows(rows: DataFrame, *, keys: Sequence[str], order: Order) -> DataFrame:
     """Add `rank` (from 1) and `group_size`, for an order that offers no natural blocks.
 
@@ -113,4 +111,4 @@ def rank_rows(rows: DataFrame, *, keys: Sequence[str], order: Order) -> DataFram
         )
     )
     rank = F.col("_serial") + F.col("_shift")
-    return placed.join(ranges, "_address").select(*rows.columns, rank.alias("rank"), "group_size")
+    return placed.join(broadcast_if_small(ranges), "_address").select(*rows.columns, rank.alias("rank"), "group_size")

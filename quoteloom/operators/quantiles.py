@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.operators.joins import broadcast_if_small
 from quoteloom.operators.ordering import SLICE_ROWS, with_running
 
 _BLOCKS_PER_E_FOLD = 1024
@@ -38,4 +39,4 @@ def values_at_ranks(
     )
     sizes = counted.groupBy(*keys).agg(F.sum("n").alias("size"))
     picks = (F.min(F.when(last_rank >= rank(size), value)).alias(name) for name, rank in ranks.items())
-    return ranked.join(sizes, list(keys)).groupBy(*keys).agg(*picks)
+    return ranked.join(broadcast_if_small(sizes), list(keys)).groupBy(*keys).agg(*picks)

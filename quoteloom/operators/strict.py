@@ -56,6 +56,12 @@ def validate(messages: DataFrame) -> DataFrame:
     return evaluate_once(typed_messages(messages), "fault", fault).select("*", "fault.*").drop("fault")
 
 
+def slimmed(validated: DataFrame) -> DataFrame:
+    """Validated messages with no more than `valid_rows` and `rejects` need, so that one parse can be kept for both."""
+    raw = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("msg_key", "msg_value")}
+    return validated.drop("payload").withColumns(raw)
+
+
 def valid_rows(validated: DataFrame) -> DataFrame:
     """The warehouse rows of the valid messages, with their positions."""
     return validated.where(F.col("reason").isNull()).select(*WAREHOUSE_COLUMNS, *POSITION)

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.operators.joins import broadcast_if_small
+
 BLOCK_SIZE = 512
 
 
@@ -36,7 +38,7 @@ def compare_within_groups(
     )
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     tiled = (
-        members.join(large_groups, list(group), "left")
+        members.join(broadcast_if_small(large_groups), list(group), "left")
         .withColumn("block", F.pmod(F.xxhash64("code"), n_blocks).cast("int"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .select(*members.columns, "block", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))

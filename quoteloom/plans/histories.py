@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quoteloom.folders import scratch_folder
 from quoteloom.jobs import refresh
-from quoteloom.jobs.publish import report_faulty_files
 from quoteloom.operators import csv_files
 from quoteloom.operators.history import blank_cells_as_null, stack
 from quoteloom.operators.ordering import keep_first
@@ -16,8 +15,8 @@ from quoteloom.plans import shared_sql as sql
 from quoteloom.plans import workspace
 from quoteloom.schema import ATTEMPT_SCHEMA, CELL_FIELDS, CELLS, QUOTE_KEY
 from quoteloom.sources.history import CsvHistory
+from quoteloom.sources.parquet import stream_parquet
 from quoteloom.sources.tables import read_table, read_tables
-from quoteloom.sources.topics import stream_parquet
 from quoteloom.streaming.loaders import extend_history
 from quoteloom.streaming.replay import Replay
 
@@ -121,8 +120,7 @@ FROM (SELECT *, unnest(list_distinct(header)) AS column_name FROM records)
 def import_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history merged with the loose files by column name and written as CSV, with the file that supplied each row."""
     files, stored = read_tables(spark, data_dir, "history_files", "quote_history")
-    merged, faulty_files = refresh.import_files(files, stored, scratch_folder(spark, "history"))
-    report_faulty_files(faulty_files, scratch_folder(spark, "faulty-files"))
+    merged = refresh.import_files(files, stored, scratch_folder(spark, "history"), scratch_folder(spark, "report"))
     return merged.select("code", *CELLS, "file_id")
 
 

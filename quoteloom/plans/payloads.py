@@ -17,7 +17,7 @@ _WAREHOUSE_DOUBLES = tuple(WAREHOUSE_NAMES[field] for field in NUMBER_FIELDS)
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return workspace.retained_topic(data_dir).read(spark)
+    return workspace.retained_topic(spark, data_dir).read(spark)
 
 
 def _leniently(spark: SparkSession, data_dir: str, *cells: str) -> DataFrame:

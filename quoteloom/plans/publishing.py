@@ -87,8 +87,7 @@ FETCH_AND_PUBLISH_SQL = f"SELECT {_PUBLISHED_ROW} FROM ({REFRESH_FROM_ENDPOINT_S
 def publish_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good record of the loose history files, sent as a JSON object of its own file's columns."""
     topic = workspace.new_topic(spark)
-    published = publish.publish_files(read_table(spark, data_dir, "history_files"), topic)
-    publish.report_faulty_files(published.faulty_files, scratch_folder(spark, "faulty-files"))
+    publish.publish_files(read_table(spark, data_dir, "history_files"), topic, scratch_folder(spark, "report"))
     return with_payload(topic.read(spark, headers={"file_id": "bigint", "record_no": "bigint"})).select(
         "file_id",
         "record_no",
@@ -112,7 +111,7 @@ FROM named
 def publish_unsent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the history rows that the retained topic lacks."""
     topic = workspace.new_topic(spark)
-    publish.publish_unsent(read_table(spark, data_dir, "quote_history"), workspace.retained_topic(data_dir), topic)
+    publish.publish_unsent(read_table(spark, data_dir, "quote_history"), workspace.retained_topic(spark, data_dir), topic)
     return _published_rows(spark, topic)
 
 
@@ -128,7 +127,7 @@ SELECT {_PUBLISHED_ROW} FROM unsent
 def rekey_topic_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained topic rewritten by symbol, each quote once. `seq_no` is read off the new topic's own offsets."""
     topic = workspace.new_topic(spark)
-    publish.rekey_by_symbol(spark, workspace.retained_topic(data_dir), topic)
+    publish.rekey_by_symbol(spark, workspace.retained_topic(spark, data_dir), topic)
     messages = topic.read(spark, headers={"ngay": "date", "source_partition": "int", "source_offset": "bigint"})
     seq_no = F.row_number().over(Window.partitionBy("msg_key").orderBy("msg_offset"))
     return messages.withColumn("seq_no", seq_no.cast("bigint")).select(

@@ -81,7 +81,7 @@ UNION ALL SELECT {sql.clean_columns}, 'inserted' FROM first_seen ANTI JOIN quote
 def first_seen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean quotes rebuilt in one batch from the topic, each with the message that it came from."""
     store = workspace.new_keyed_table(spark, "store", TRACED_QUOTE_SCHEMA)
-    jobs.rebuild(spark, workspace.retained_topic(data_dir), store)
+    jobs.rebuild(spark, workspace.retained_topic(spark, data_dir), store)
     return store.read(spark)
 
 
@@ -91,7 +91,7 @@ FIRST_SEEN_QUOTES_SQL = f"WITH {sql.USABLE} SELECT {sql.clean_columns}, partitio
 def apply_latest_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean quotes with the newest version of each winning, and whether it differs from the first."""
     store = workspace.new_keyed_table(spark, "corrected", f"{CLEAN_SCHEMA}, n_messages bigint, corrected boolean")
-    jobs.apply_corrections(spark, workspace.retained_topic(data_dir), store)
+    jobs.apply_corrections(spark, workspace.retained_topic(spark, data_dir), store)
     return store.read(spark)
 
 
@@ -107,7 +107,7 @@ QUALIFY lead(msg_offset) OVER w IS NULL
 def corrected_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled store after the newest version of each quote in the topic has been upserted into it."""
     store = workspace.copy_of_store(spark, data_dir)
-    jobs.apply_corrections(spark, workspace.retained_topic(data_dir), store)
+    jobs.apply_corrections(spark, workspace.retained_topic(spark, data_dir), store)
     return store.read(spark)
 
 
@@ -122,7 +122,7 @@ def quote_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revision history of every quote, with the stretch of the log during which each version held."""
     schema = f"{CLEAN_SCHEMA}, version_no bigint, from_offset bigint, to_offset bigint, n_messages bigint"
     versions = workspace.new_append_table(spark, "versions", schema)
-    versions.append(version_history(lenient.usable_quotes(workspace.retained_topic(data_dir).read(spark))))
+    versions.append(version_history(lenient.usable_quotes(workspace.retained_topic(spark, data_dir).read(spark))))
     return versions.read(spark)
 
 
@@ -144,7 +144,7 @@ FROM numbered GROUP BY {sql.clean_columns}, version_no
 def lenient_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the streaming loader drops, kept in a dead-letter table with their reasons."""
     letters = workspace.new_append_table(spark, "dead-letters", f"{MESSAGE_SCHEMA}, reason string")
-    letters.append(lenient.dead_letters(workspace.retained_topic(data_dir).read(spark)))
+    letters.append(lenient.dead_letters(workspace.retained_topic(spark, data_dir).read(spark)))
     return letters.read(spark).select(*POSITION, "reason", value_text().alias("value_text"))
 
 

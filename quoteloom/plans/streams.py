@@ -15,15 +15,15 @@ from quoteloom.plans.payloads import REPLAYED_MESSAGES_SQL
 from quoteloom.plans.store import FIRST_SEEN_QUOTES_SQL
 from quoteloom.plans.warehouse import LOAD_WAREHOUSE_SQL, new_quarantine, new_warehouse
 from quoteloom.schema import ATTEMPT_SCHEMA, CLEAN_SCHEMA, MEASURES, MESSAGE_SCHEMA, POSITION
+from quoteloom.sources.parquet import stream_parquet
 from quoteloom.sources.tables import read_table, table_path
-from quoteloom.sources.topics import stream_parquet
 from quoteloom.streaming import boards, loaders, monitors
 
 
 def mirror_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A byte-for-byte copy of the topic, made by subscribing to it from the earliest offset."""
     copy = workspace.new_append_table(spark, "mirror", MESSAGE_SCHEMA)
-    loaders.mirror(spark, workspace.retained_topic(data_dir), copy, scratch_folder(spark, "checkpoint")).awaitTermination()
+    loaders.mirror(spark, workspace.retained_topic(spark, data_dir), copy, scratch_folder(spark, "checkpoint")).awaitTermination()
     return copy.read(spark)
 
 
@@ -33,7 +33,7 @@ MIRROR_TOPIC_SQL = "SELECT topic, partition_no, msg_offset, sent_at, msg_key, ms
 def tap_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's key, value, partition and offset, written out as readable text."""
     output_dir = scratch_folder(spark, "tap")
-    loaders.tap(spark, workspace.retained_topic(data_dir), output_dir).awaitTermination()
+    loaders.tap(spark, workspace.retained_topic(spark, data_dir), output_dir).awaitTermination()
     return spark.read.schema(loaders.TAP_SCHEMA).json(output_dir)
 
 
@@ -53,7 +53,7 @@ STREAM_FIRST_ARRIVALS_SQL = FIRST_SEEN_QUOTES_SQL
 def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A log of the quotes that pass a deduplication which forgets each after seven days of sending time."""
     log = workspace.new_append_table(spark, "arrivals", loaders.TRACED_QUOTE_SCHEMA)
-    workspace.replay_topic(spark, data_dir, loaders.load_recent, log)
+    workspace.replay_topic(spark, data_dir, loaders.log_unless_recent, log)
     return log.read(spark)
 
 
@@ -197,7 +197,7 @@ def stream_fetch_to_publish_lag(spark: SparkSession, data_dir: str) -> DataFrame
     lags = workspace.new_keyed_table(spark, "lags", monitors.PUBLISH_LAG_SCHEMA, ["run_id", "code"])
     attempts = stream_parquet(spark, table_path(data_dir, "fetch_attempts"), ATTEMPT_SCHEMA)
     checkpoint = scratch_folder(spark, "checkpoint")
-    monitors.watch_publish_lag(attempts, workspace.retained_topic(data_dir), lags, checkpoint).awaitTermination()
+    monitors.watch_publish_lag(attempts, workspace.retained_topic(spark, data_dir), lags, checkpoint).awaitTermination()
     return lags.read(spark)
 
 

@@ -11,7 +11,7 @@ from quoteloom.schema import WIRE_FIELDS
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return workspace.retained_topic(data_dir).read(spark)
+    return workspace.retained_topic(spark, data_dir).read(spark)
 
 
 def topic_publish_report(spark: SparkSession, data_dir: str) -> DataFrame:

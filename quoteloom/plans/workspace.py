@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.folders import is_single_machine, scratch_folder
+from quoteloom.folders import exists, is_single_machine, scratch_folder
 from quoteloom.jobs.refresh import lay_out_history
 from quoteloom.schema import CLEAN_SCHEMA, QUOTE_KEY
 from quoteloom.sources.endpoint import Endpoint, HttpEndpoint, RecordedEndpoint
@@ -20,9 +20,12 @@ ENDPOINT_URL_SETTING = "spark.quoteloom.endpoint.url"
 JDBC_URL_SETTING = "spark.quoteloom.jdbc.url"
 
 
-def retained_topic(data_dir: str) -> ParquetTopic:
+def retained_topic(spark: SparkSession, data_dir: str) -> ParquetTopic:
     """The folder's message log, as a topic to read from."""
-    return ParquetTopic(table_path(data_dir, "quote_messages"))
+    path = table_path(data_dir, "quote_messages")
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
+    return ParquetTopic(path)
 
 
 def new_topic(spark: SparkSession) -> ParquetTopic:

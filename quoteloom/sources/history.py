@@ -11,13 +11,15 @@ from quoteloom.folders import exists
 from quoteloom.functions.json_text import decode_utf8, null_as_empty
 from quoteloom.operators.history import blank_cells_as_null
 from quoteloom.schema import CELL_FIELDS, WIRE_FIELDS
+from quoteloom.sources.parquet import no_rows
 
-_FILE_SCHEMA = ", ".join([*(f"{field} string" for field in WIRE_FIELDS), "line_no bigint", "run_id bigint"])
+_FILE_SCHEMA = ", ".join(["line_no bigint", *(f"{field} string" for field in WIRE_FIELDS), "run_id bigint"])
 
 # Doubled quotes, plain backslashes and no trimming: every cell comes back as it was written.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -28,7 +30,7 @@ _DIALECT = {
 class CsvHistory:
     """A folder of CSV files for each symbol, under one root. It takes one writer at a time.
 
-    Files hold the wire fields as text, then `line_no`, which carries the order of a symbol's rows across its files,
+    A line holds `line_no`, which carries the order of a symbol's rows across its files, then the wire fields as text,
     and the `run_id` of the refresh that added the row.
     """
 
@@ -44,7 +46,7 @@ class CsvHistory:
             reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
             files = reader.csv(self.root)
         else:
-            files = spark.createDataFrame([], schema)
+            files = no_rows(spark, schema)
         if symbols is not None:
             wanted = symbols.select(_folder_name().alias("symbol")).distinct()
             files = files.join(wanted, "symbol", "left_semi")
@@ -63,7 +65,7 @@ class CsvHistory:
         # There is no shuffle here: numbering the lines has left each symbol in one task, or in several if it is large.
         run_id = F.col("run_id") if "run_id" in rows.columns else F.lit(None).cast("bigint").alias("run_id")
         fields = (F.col(field.lower()).alias(field) for field in WIRE_FIELDS)
-        files = rows.select(*fields, "line_no", run_id, _folder_name().alias("symbol"))
+        files = rows.select("line_no", *fields, run_id, _folder_name().alias("symbol"))
         return files.sortWithinPartitions("symbol", "line_no").write.partitionBy("symbol").options(**_DIALECT)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from quoteloom.folders import matching_paths
 from quoteloom.operators.ordering import keep_last
 from quoteloom.schema import QUOTE_KEY
+from quoteloom.sources.parquet import no_rows
 
 _MARKER = "/_SUCCESS"
 
@@ -139,5 +140,5 @@ def _complete_folders(spark: SparkSession, pattern: str) -> list[str]:
 
 def _scan(spark: SparkSession, schema: str, folders: Sequence[str], **options: str) -> DataFrame:
     if not folders:
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).options(**options).parquet(*folders)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.schema import ATTEMPT_SCHEMA, CELLS_SCHEMA, CLEAN_SCHEMA, MESSAGE_SCHEMA, WAREHOUSE_SCHEMA
+from quoteloom.schema import ATTEMPT_SCHEMA, CELLS_SCHEMA, CLEAN_SCHEMA, MESSAGE_SCHEMA, POSITION, WAREHOUSE_SCHEMA
+from quoteloom.sources.parquet import read_parquet
 
 SCHEMAS = {
     "fetch_attempts": ATTEMPT_SCHEMA,
@@ -20,13 +21,16 @@ SCHEMAS = {
     "market_calendar": "cal_date date, is_open boolean",
 }
 
+# The tables whose rows are costly to parse, with the columns to spread them by.
+_TEXT_TABLES = {"fetch_attempts": ("run_id", "code"), "history_files": ("file_id",), "quote_messages": POSITION}
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return read_parquet(spark, table_path(data_dir, table), SCHEMAS[table], _TEXT_TABLES.get(table, ()))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

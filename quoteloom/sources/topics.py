@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.folders import exists
-from quoteloom.schema import MESSAGE_SCHEMA
+from quoteloom.schema import MESSAGE_SCHEMA, POSITION
+from quoteloom.sources.parquet import no_rows, read_parquet, stream_parquet
 
 PARTITIONS = 3
 
@@ -80,7 +81,8 @@ class KafkaTopic:
 class ParquetTopic:
     """Messages kept as Parquet: the archive of a topic, or a hand-over between jobs without a broker.
 
-    It takes one publisher at a time. The offsets it gives out are unique and rise, but they are not consecutive.
+    It is empty until first published to, and takes one publisher at a time. The offsets it gives out are unique and
+    rise, but they are not consecutive.
     """
 
     path: str
@@ -89,7 +91,9 @@ class ParquetTopic:
 
     def read(self, spark: SparkSession, headers: Mapping[str, str] | None = None) -> DataFrame:
         columns = [MESSAGE_SCHEMA, *(f"{name} {data_type}" for name, data_type in (headers or {}).items())]
-        return spark.read.schema(", ".join(columns)).parquet(self.path)
+        if not exists(spark, self.path):
+            return no_rows(spark, ", ".join(columns))
+        return read_parquet(spark, self.path, ", ".join(columns), spread_by=POSITION)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_parquet(spark, self.path, MESSAGE_SCHEMA)
@@ -111,18 +115,9 @@ class ParquetTopic:
         return sent.get["n"]
 
     def _next_offset(self, spark: SparkSession) -> int:
-        if not exists(spark, self.path):
-            return 0
         return self.read(spark).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet table as a stream of its files."""
-    # The file source wants a folder or a pattern. A pattern with one alternative also matches a single file.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).parquet(f"{parent}{slash}{{{name}}}")
-
-
 def from_kafka(records: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrame:
     """The connector's records as messages."""
     return records.select(

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.functions.numbers import add_up, finite, non_negative, positive
 from quoteloom.operators import strict
+from quoteloom.operators.joins import join_lookup
 from quoteloom.operators.lenient import usable_quotes
 from quoteloom.schema import CLEAN_SCHEMA, LOG_ORDER, POSITION, POSITION_SCHEMA, QUOTE_KEY
 from quoteloom.sources.stores import AppendTable, KeyedTable
@@ -23,9 +24,6 @@ WEEKLY_CANDLE_SCHEMA = (
 LIMIT_ALERT_SCHEMA = f"code string, ngay date, direction string, change_pct double, band_pct double, {POSITION_SCHEMA}"
 
 LIMIT_MARGIN_PCT = 0.5
-MAX_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_BAND = 48
-_SALTS = 32
 
 
 def keep_latest_quotes(
@@ -96,23 +94,10 @@ def alert_on_limit_moves(
         .select(*QUOTE_KEY, finite("thay_doi_phan_tram").alias("change_pct"), *POSITION)
         .where(change != 0)
     )
+    bands = listings.select("code", finite("band_pct").alias("band_pct")).dropna()
     near_limit = (
-        with_price_bands(moves, listings)
+        join_lookup(moves, bands, "code", salt_by=POSITION)
         .where(F.abs(change) >= F.col("band_pct") - LIMIT_MARGIN_PCT)
         .select(*QUOTE_KEY, F.when(change > 0, "up").otherwise("down").alias("direction"), change, "band_pct", *POSITION)
     )
     return append_into(first_arrivals(near_limit, (*QUOTE_KEY, "direction")), alerts, checkpoint, every)
-
-
-def with_price_bands(messages: DataFrame, listings: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Add `band_pct` to the messages of the symbols that have a finite one.
-
-    A stateful stream cannot split a skewed join at run time. The bands are broadcast if they are measured to be small,
-    and otherwise each symbol's messages are spread over several tasks.
-    """
-    bands = listings.select("code", finite("band_pct").alias("band_pct")).dropna()
-    size = bands.agg(F.sum(F.octet_length("code") + _BYTES_PER_BAND)).first()[0] or 0
-    if size <= max_broadcast_bytes:
-        return messages.join(F.broadcast(bands), "code")
-    copies = bands.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return messages.withColumn("salt", F.pmod(F.hash(*POSITION), _SALTS)).join(copies, ["code", "salt"]).drop("salt")

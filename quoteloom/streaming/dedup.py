@@ -1,13 +1,21 @@
-"""Letting each key through a stream once."""
+"""Letting each key through a stream once: for ever, or for a while."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from quoteloom.folders import held
+from quoteloom.operators.ordering import keep_first
 from quoteloom.schema import LOG_ORDER
+from quoteloom.sources.stores import AppendTable, ParquetKeyedTable
+from quoteloom.streaming.runner import for_each_batch
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = LOG_ORDER) -> DataFrame:
@@ -26,6 +34,35 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]
     return seen.where("is_new").select("first.*")
 
 
-def recent_arrivals(stream: DataFrame, keys: Sequence[str], memory: str) -> DataFrame:
-    """Each key once per `memory` of sending time, such as "7 days". State stays bounded."""
-    return stream.withWatermark("sent_at", memory).dropDuplicatesWithinWatermark(list(keys))
+def append_unless_recent(
+    stream: DataFrame, keys: Sequence[str], span: timedelta, log: AppendTable, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Append each message unless its key was let through less than `span` of sending time before.
+
+    A watermark would keep keys for twice the span and would discard late messages unseen. Here a key counts as new
+    again exactly `span` after it passed, and a late message with a new key passes. The memory is a table beside the
+    checkpoint, which sheds the keys that had expired when the oldest message of a batch was sent.
+    """
+    sighting = [*keys, F.col("sent_at").alias("seen_at")]
+    memory = ParquetKeyedTable(f"{checkpoint}/memory", stream.select(*sighting).schema.toDDL(), keys)
+    expires_at = F.unix_micros("seen_at") + span // timedelta(microseconds=1)
+
+    def next_to_pass(messages: DataFrame, sightings: DataFrame, how: str) -> DataFrame:
+        due = messages.join(sightings, list(keys), how).where(expires_at.isNull() | (expires_at <= F.unix_micros("sent_at")))
+        return keep_first(due, keys, ["sent_at", *LOG_ORDER]).select(messages.columns)
+
+    def write(messages: DataFrame, batch: str) -> None:
+        with ExitStack() as stack:
+            oldest = stack.enter_context(held(messages)).agg(F.min(F.unix_micros("sent_at"))).first()[0]
+            if oldest is None:
+                return
+            remembered = memory.read(messages.sparkSession).where(expires_at > oldest)
+            # Within a long batch a key can expire and pass several times, one wave after the other.
+            waves = [stack.enter_context(held(next_to_pass(messages, remembered, "left")))]
+            while waves[-1].count():
+                waves.append(stack.enter_context(held(next_to_pass(messages, waves[-1].select(*sighting), "inner"))))
+            passed = reduce(DataFrame.union, waves)
+            log.append(passed, batch)
+            memory.replace(remembered.union(passed.select(*sighting)).groupBy(*keys).agg(F.max("seen_at").alias("seen_at")))
+
+    return for_each_batch(stream, write, checkpoint, every)

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.folders import scratch_folder
+from quoteloom.folders import held, scratch_folder
 from quoteloom.functions.instants import utc_date
 from quoteloom.functions.numbers import add_up
 from quoteloom.jobs import warehouse as warehouse_jobs
+from quoteloom.operators import strict
 from quoteloom.operators.history import unseen_rows
-from quoteloom.operators.lenient import first_seen_quotes, usable_quotes
+from quoteloom.operators.lenient import clean_row, usable_quotes
 from quoteloom.operators.messages import readable
+from quoteloom.operators.ordering import keep_first
 from quoteloom.operators.pages import fetched_rows
-from quoteloom.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, MEASURES, POSITION, POSITION_SCHEMA, QUOTE_KEY
+from quoteloom.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, LOG_ORDER, MEASURES, POSITION, POSITION_SCHEMA, QUOTE_KEY
 from quoteloom.sources.history import CsvHistory
 from quoteloom.sources.stores import AppendTable, KeyedTable
 from quoteloom.sources.topics import Topic
-from quoteloom.streaming.dedup import first_arrivals, recent_arrivals
-from quoteloom.streaming.runner import append_into, for_each_batch, held, start, upsert_into
+from quoteloom.streaming.dedup import append_unless_recent, first_arrivals
+from quoteloom.streaming.runner import append_into, for_each_batch, start, upsert_into
 
 TAP_SCHEMA = f"key_text string, value_text string, {POSITION_SCHEMA}"
 ARCHIVE_SCHEMA = f"{CLEAN_SCHEMA}, {POSITION_SCHEMA}, n_nulls int, sent_on date"
@@ -42,12 +46,17 @@ def log_first_arrivals(
     return append_into(first_arrivals(quotes, QUOTE_KEY), log, checkpoint, every)
 
 
-def load_recent(
-    spark: SparkSession, topic: Topic, table: AppendTable, checkpoint: str, every: str | None = None, memory: str = "7 days"
+def log_unless_recent(
+    spark: SparkSession,
+    topic: Topic,
+    log: AppendTable,
+    checkpoint: str,
+    every: str | None = None,
+    span: timedelta = timedelta(days=7),
 ) -> StreamingQuery:
-    """Append each quote unless it was seen within `memory` of sending time, for a stream that must run for ever."""
+    """As `log_first_arrivals`, but with bounded memory: a quote is forgotten `span` of sending time after it was seen."""
     quotes = usable_quotes(topic.stream(spark), carry=(*POSITION, "sent_at"))
-    return append_into(recent_arrivals(quotes, QUOTE_KEY, memory), table, checkpoint, every)
+    return append_unless_recent(quotes, QUOTE_KEY, span, log, checkpoint, every)
 
 
 def load_warehouse(
@@ -82,10 +91,12 @@ def load_both_stores(
     """
 
     def write(messages: DataFrame, batch: str) -> None:
-        with held(messages):
-            unseen = first_seen_quotes(messages).join(store.read(messages.sparkSession), list(QUOTE_KEY), "left_anti")
-            store.upsert(unseen.select(*CLEAN_COLUMNS))
-            warehouse_jobs.load(messages, warehouse, quarantine, batch)
+        with held(strict.slimmed(strict.validate(messages).withColumn("clean", clean_row()))) as judged:
+            usable = judged.select("clean.*", *POSITION).dropna(subset=list(QUOTE_KEY))
+            firsts = keep_first(usable, QUOTE_KEY, LOG_ORDER)
+            store.upsert(firsts.join(store.read(messages.sparkSession), list(QUOTE_KEY), "left_anti").select(*CLEAN_COLUMNS))
+            warehouse.append(strict.valid_rows(judged), batch)
+            quarantine.append(strict.rejects(judged), batch)
 
     return for_each_batch(topic.stream(spark), write, checkpoint, every)
 

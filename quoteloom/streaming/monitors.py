@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quoteloom.folders import held
 from quoteloom.functions.instants import utc_hour
 from quoteloom.functions.numbers import finite
 from quoteloom.operators.lenient import typed_messages, usable_quotes
 from quoteloom.schema import QUOTE_KEY
 from quoteloom.sources.stores import KeyedTable, ParquetAppendTable, ParquetKeyedTable
 from quoteloom.sources.topics import Topic
-from quoteloom.streaming.runner import for_each_batch, held, upsert_into
+from quoteloom.streaming.runner import for_each_batch, upsert_into
 
 TRAFFIC_SCHEMA = "window_start timestamp, partition_no int, n_messages bigint, n_dropped bigint, value_bytes bigint"
 SESSION_SCHEMA = "code string, started_at timestamp, ended_at timestamp, n_messages bigint, oldest_day date, newest_day date"

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quoteloom.folders import held
 from quoteloom.sources.stores import AppendTable, KeyedTable
 
 # Used where the session has no setting of its own.
@@ -60,15 +61,6 @@ def append_into(stream: DataFrame, table: AppendTable, checkpoint: str, every: s
     return for_each_batch(stream, append, checkpoint, every)
 
 
-@contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch while several actions read it."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     # A query copies the session's settings as it starts, so the caller's session can be put back right after.

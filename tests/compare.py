@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with what DuckDB computes from the same tables."""
+"""Comparing results with what DuckDB, or plain Python, computes from the same input."""
 
 from __future__ import annotations
 
@@ -38,13 +38,26 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def kruskal(edges) -> tuple[list[tuple], dict[str, str]]:
+    """The maximum spanning forest of edges (a, b, weight), and the lowest node of each node's component."""
+    forest, lowest = [], {}
+    for a, b, weight in sorted(edges, key=lambda edge: (-edge[2], edge[0], edge[1])):
+        joined = {lowest.setdefault(a, a), lowest.setdefault(b, b)}
+        if len(joined) == 2:
+            forest.append((a, b, weight))
+            lowest = {node: min(joined) if label in joined else label for node, label in lowest.items()}
+    return forest, lowest
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float) and value is not None]
-    return exact, [f"{value + 0.0:.6g}" if isinstance(value, float) else str(value is None) for value in row]
+    """Doubles come last, and coarsely before finely, so that noise in them does not reorder the rows."""
+    doubles = [value + 0.0 for value in row if isinstance(value, float)]
+    others = ["double" if isinstance(value, float) else str(value) for value in row]
+    return others, [f"{value:.6g}" for value in doubles], list(map(repr, doubles))
 
 
 def _same_value(got, wanted) -> bool:
