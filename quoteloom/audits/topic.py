@@ -86,6 +86,24 @@ def late_quotes(messages: DataFrame, delays: Sequence[int] = DELAYS_IN_DAYS) ->
     )
 
 
+def split_quotes(messages: DataFrame) -> DataFrame:
+    """The quotes whose messages lie in several partitions, and whether the partitions' first messages disagree.
+
+    A broker orders messages within a partition only. Where they disagree, timing decides which one a loader keeps.
+    """
+    firsts = (
+        lenient.usable_quotes(messages)
+        .groupBy(*QUOTE_KEY, "partition_no")
+        .agg(F.count("*").alias("n_messages"), F.min_by(F.struct(*MEASURES), "msg_offset").alias("measures"))
+    )
+    quotes = firsts.groupBy(*QUOTE_KEY).agg(
+        F.count("*").alias("n_partitions"),
+        F.sum("n_messages").alias("n_messages"),
+        (F.min("measures") != F.max("measures")).alias("is_race"),
+    )
+    return quotes.where(F.col("n_partitions") > 1)
+
+
 def republish_overhead(messages: DataFrame) -> DataFrame:
     """Per symbol, how many messages only resend a quote, with the same or other values, and what they weigh."""
     quotes = lenient.usable_quotes(
@@ -139,10 +157,14 @@ def _same_volume(cell: str, warehouse_column: str) -> Column:
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """Every top-level field name in the payloads, with how often it is missing, null, empty or numeric."""
-    objects = evaluate_once(messages, "fields", parse_map(value_text())).where(F.col("fields").isNotNull())
+    objects = (
+        evaluate_once(messages, "fields", parse_map(value_text()))
+        .where(F.col("fields").isNotNull())
+        .select("sent_at", _last_of_each_name(F.col("fields")).alias("entries"), _names_without_text().alias("not_text"))
+    )
     # Each object also yields one entry without a name, so that the same pass counts the objects.
-    entries = objects.select("sent_at", "msg_value", F.inline(F.array_append(_last_of_each_name("fields"), None)))
-    texts = evaluate_once(entries, "text", F.when(_is_text(), F.col("value")))
+    entries = objects.select("sent_at", "not_text", F.inline(F.array_append("entries", None)))
+    texts = entries.withColumn("text", F.when(~F.array_contains("not_text", F.col("key")), F.col("value")))
     text = F.col("text")
     tallies = materialize(
         texts.groupBy(F.col("key").alias("field_name")).agg(
@@ -166,16 +188,17 @@ def field_profile(messages: DataFrame) -> DataFrame:
     )
 
 
-def _last_of_each_name(fields: str) -> Column:
+def _last_of_each_name(fields: Column) -> Column:
     names, entries = F.map_keys(fields), F.map_entries(fields)
     last_ones = F.filter(entries, lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"]))
     return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_ones)
 
 
-def _is_text() -> Column:
-    # Booleans, arrays and objects were read as their JSON. The few values that look like one are read again with types.
-    typed = parse_map(value_text(), "variant")[F.col("key")]
-    return ~F.col("value").rlike(r"\A(?:[\[{]|(?:true|false)\z)") | (F.schema_of_variant(typed) == "STRING")
+def _names_without_text() -> Column:
+    """The fields that hold a boolean, an array or an object. The few payloads that may have one are read again."""
+    typed = _last_of_each_name(parse_map(value_text(), "variant"))
+    names = F.filter(typed, lambda entry: F.schema_of_variant(entry["value"]) != "STRING")["key"]
+    return F.when(F.col("msg_value").cast("string").rlike(r":\s*+[\[{tf]"), names).otherwise(F.array())
 
 
 def sample_per_symbol(messages: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:

@@ -21,7 +21,7 @@ from quoteloom.plans.catalog import all_queries
 from quoteloom.schema import CLEAN_SCHEMA, WAREHOUSE_SCHEMA
 from quoteloom.session import build_session
 from quoteloom.sources.databases import CassandraTable, JdbcTable
-from quoteloom.sources.endpoint import HttpEndpoint
+from quoteloom.sources.endpoint import HttpEndpoint, RecordedEndpoint
 from quoteloom.sources.history import CsvHistory, read_whole_files
 from quoteloom.sources.stores import AppendTable, KeyedTable, ParquetAppendTable, ParquetKeyedTable
 from quoteloom.sources.topics import KafkaTopic, ParquetTopic, Topic
@@ -65,7 +65,10 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
         symbols = spark.read.parquet(args.listings)
     else:
         symbols = spark.createDataFrame([(code,) for code in args.symbols], "code string")
-    endpoint = HttpEndpoint(args.endpoint, connections=args.connections)
+    if args.recorded:
+        endpoint = RecordedEndpoint(spark.read.parquet(args.recorded))
+    else:
+        endpoint = HttpEndpoint(args.endpoint, connections=args.connections)
     attempts = refresh.fetch_and_refresh(symbols, endpoint, args.history, args.page_limit)
     if args.request_log:
         attempts.write.mode("append").parquet(args.request_log)
@@ -98,8 +101,10 @@ def _load_store(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact_store(spark: SparkSession, args: Arguments) -> None:
-    """Fold the upserts of a keyed store in a folder into one write, so that it reads fast again."""
-    ParquetKeyedTable(args.folder, CLEAN_SCHEMA).compact(spark)
+    """Fold the upserts of a keyed store in a folder into one write, and print the folders that are then obsolete."""
+    store = ParquetKeyedTable(args.folder, CLEAN_SCHEMA)
+    store.compact(spark)
+    print(*store.superseded_folders(spark), sep="\n")
 
 
 def _load_warehouse(spark: SparkSession, args: Arguments) -> None:
@@ -142,7 +147,6 @@ _OPTIONS = {
     "checkpoint": {"help": "folder that keeps the stream's progress and state"},
     "connections": {"type": int, "default": 8, "help": "symbols fetched at a time"},
     "data": {"help": "folder of Parquet tables"},
-    "endpoint": {"help": "address of the paged price history"},
     "every": {"help": "keep running, with a batch at this interval, such as '30 seconds'"},
     "files": {"help": "folder of loose CSV files"},
     "folder": {"help": "folder of the table"},
@@ -176,7 +180,10 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=option in required.split(), **_OPTIONS[option])
         return command
 
-    refreshing = add("refresh", _refresh, "endpoint history", "page-limit connections request-log topic")
+    refreshing = add("refresh", _refresh, "history", "page-limit connections request-log topic")
+    source = refreshing.add_mutually_exclusive_group(required=True)
+    source.add_argument("--endpoint", help="address of the paged price history")
+    source.add_argument("--recorded", help="an earlier --request-log to play back instead, for a dry run")
     symbols = refreshing.add_mutually_exclusive_group(required=True)
     symbols.add_argument("--symbols", nargs="+")
     symbols.add_argument("--listings", help="Parquet table with a column `code`")

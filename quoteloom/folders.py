@@ -54,15 +54,15 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    return spark.conf.get("spark.master").startswith("local")
+def is_single_process(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if is_single_machine(spark):
+    if is_single_process(spark):
         return tempfile.gettempdir()
     raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 

@@ -17,8 +17,9 @@ MAX_PERSISTENCE = 0.99
 _GARCH_SCHEMA = "alpha double, beta double, log_likelihood double, next_volatility double"
 _GRID_POINTS = 20
 _REFINEMENTS = 6
-# Two inputs whose squared correlation is this close to 1 are the same input, up to floating-point noise.
-_COLLINEAR = 1e-12
+# Up to floating-point noise, an input with less variance than this is constant, and two whose squared correlation is
+# this close to 1 are the same.
+_CONSTANT, _COLLINEAR = 1e-28, 1e-12
 
 
 def fit_autoregression(store: DataFrame, min_cases: int = 30) -> DataFrame:
@@ -30,7 +31,7 @@ def fit_autoregression(store: DataFrame, min_cases: int = 30) -> DataFrame:
     var_1, var_2, cov_12 = F.var_pop("lag_1"), F.var_pop("lag_2"), F.covar_pop("lag_1", "lag_2")
     cov_1, cov_2 = F.covar_pop("lag_1", "ret"), F.covar_pop("lag_2", "ret")
     determinant = var_1 * var_2 - cov_12 * cov_12
-    divisor = F.when(determinant > _COLLINEAR * var_1 * var_2, determinant)
+    divisor = F.when((F.least(var_1, var_2) > _CONSTANT) & (determinant > _COLLINEAR * var_1 * var_2), determinant)
     weight_1, weight_2 = (cov_1 * var_2 - cov_2 * cov_12) / divisor, (cov_2 * var_1 - cov_1 * cov_12) / divisor
     intercept = F.avg("ret") - weight_1 * F.avg("lag_1") - weight_2 * F.avg("lag_2")
     fits = cases.groupBy("code").agg(

@@ -17,7 +17,8 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
     Spark takes a summary of a large table to be large too, and starts shuffling the other side before it finds out.
     """
-    return _measured_broadcast(side, max_rows) or side
+    small = _measured_broadcast(side, max_rows)
+    return side if small is None else small
 
 
 def join_lookup(
@@ -27,7 +28,8 @@ def join_lookup(
 
     A lookup that is too large to broadcast is repeated, so that each key's rows spread over many tasks by `salt_by`.
     """
-    if small := _measured_broadcast(lookup, max_rows):
+    small = _measured_broadcast(lookup, max_rows)
+    if small is not None:
         return rows.join(small, key)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return rows.withColumn("_salt", F.pmod(F.hash(*salt_by), SALTS)).join(copies, [key, "_salt"]).drop("_salt")

@@ -117,6 +117,11 @@ FROM (SELECT *, unnest(list_distinct(header)) AS column_name FROM records)
 """
 
 
+def history_file_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loose history files that are unusable or cut short, with their fault and the records saved before it."""
+    return csv_files.faulty_files(csv_files.parse_files(read_table(spark, data_dir, "history_files")))
+
+
 def import_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history merged with the loose files by column name and written as CSV, with the file that supplied each row."""
     files, stored = read_tables(spark, data_dir, "history_files", "quote_history")

@@ -57,6 +57,20 @@ FROM (SELECT *, unnest([1, 7, 30, 90, 365]) AS delay_days FROM arrivals) GROUP B
 """
 
 
+def quotes_split_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that reached several partitions, so that the topic does not fix which version comes first."""
+    return audits.split_quotes(_messages(spark, data_dir))
+
+
+QUOTES_SPLIT_ACROSS_PARTITIONS_SQL = f"""
+WITH {sql.USABLE},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY code, ngay, partition_no ORDER BY msg_offset) AS nth FROM usable)
+SELECT code, ngay, count(DISTINCT partition_no) AS n_partitions, count(*) AS n_messages,
+  count(DISTINCT ({sql.measures})) FILTER (nth = 1) > 1 AS is_race
+FROM numbered GROUP BY code, ngay HAVING n_partitions > 1
+"""
+
+
 def republish_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each symbol's traffic only resends quotes that were sent before."""
     return audits.republish_overhead(_messages(spark, data_dir))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.folders import exists, is_single_machine, scratch_folder
+from quoteloom.folders import exists, is_single_process, scratch_folder
 from quoteloom.jobs.refresh import lay_out_history
 from quoteloom.schema import CLEAN_SCHEMA, QUOTE_KEY
 from quoteloom.sources.endpoint import Endpoint, HttpEndpoint, RecordedEndpoint
@@ -71,8 +71,8 @@ def endpoint(spark: SparkSession, data_dir: str) -> Endpoint:
 
 
 def jdbc_url(spark: SparkSession) -> str:
-    """The database that the session names or, on a single machine, one embedded in the Spark process."""
+    """The database that the session names or, in local mode, one embedded in the Spark process."""
     url = spark.conf.get(JDBC_URL_SETTING, None)
-    if not url and not is_single_machine(spark):
+    if not url and not is_single_process(spark):
         raise ValueError(f"Set {JDBC_URL_SETTING} to a database that all executors can reach")
     return url or f"jdbc:derby:memory:{spark.sparkContext.applicationId};create=true"

@@ -1,4 +1,4 @@
-"""Reading a Parquet table, be it one file or a folder, as a batch or as a stream."""
+"""Plain Parquet tables, be they one file or a folder, as batches and as streams."""
 
 from __future__ import annotations
 
@@ -26,6 +26,11 @@ def read_parquet(spark: SparkSession, path: str, schema: str, spread_by: Sequenc
     return rows
 
 
+def append_text_rows(rows: DataFrame, path: str) -> None:
+    """Add rows that are costly to parse to a table, in row groups small enough for readers to share the work evenly."""
+    rows.write.mode("append").option("parquet.block.size", _BYTES_THAT_FILL_A_CORE).parquet(path)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

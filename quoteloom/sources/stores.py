@@ -6,7 +6,6 @@ is therefore never seen, and nothing is ever overwritten or removed.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
@@ -58,29 +57,30 @@ class ParquetAppendTable:
 
 class _Write(NamedTuple):
     number: int
-    is_full: bool
     folder: str
 
-    @classmethod
-    def at(cls, folder: str) -> _Write:
-        number, kind = re.search(r"/write_no=(\d+)/write_kind=(\w+)$", folder).groups()
-        return cls(int(number), kind == "full", folder)
+    @property
+    def is_full(self) -> bool:
+        return self.folder.endswith("=full")
 
 
 @dataclass(frozen=True)
 class ParquetKeyedTable:
     """A table in which the last write of each key wins. It takes one writer at a time.
 
-    An upsert costs only its own rows, however large the table. Reading merges the upserts since the last full write;
-    `compact` folds them into a new one.
+    An upsert costs only its own rows, however large the table. Reading merges the upserts since the last full write,
+    and once there are `max_upserts` of them they are folded into a new one.
     """
 
     path: str
     schema: str
     keys: Sequence[str] = QUOTE_KEY
+    max_upserts: int = 64
 
     def upsert(self, rows: DataFrame) -> None:
         self._add(rows, "upsert")
+        if sum(not write.is_full for write in self._live_writes(rows.sparkSession)) >= self.max_upserts:
+            self.compact(rows.sparkSession)
 
     def replace(self, rows: DataFrame) -> None:
         """Swap the whole content in one step."""
@@ -101,8 +101,12 @@ class ParquetKeyedTable:
 
     def last_write_no(self, spark: SparkSession) -> int:
         """The number of the latest write, complete or not; 0 for a new table."""
-        folders = matching_paths(spark, f"{self.path}/write_no=*/write_kind=*")
-        return max((_Write.at(folder).number for folder in folders), default=0)
+        return max(self._write_numbers(spark), default=0)
+
+    def superseded_folders(self, spark: SparkSession) -> list[str]:
+        """The folders that no new reader needs, for the owner to remove once earlier readers are done."""
+        oldest_live = min((write.number for write in self._live_writes(spark)), default=0)
+        return [f"{self.path}/write_no={number}" for number in self._write_numbers(spark) if number < oldest_live]
 
     def read_outcomes(self, spark: SparkSession, since: int, replaced: str = "replaced", kept: str = "kept") -> DataFrame:
         """The current rows, each with the `outcome` of the upserts after write `since`: inserted, replaced or kept."""
@@ -119,10 +123,18 @@ class ParquetKeyedTable:
     def _add(self, rows: DataFrame, kind: str) -> None:
         _write(rows, self.schema, f"{self.path}/write_no={self.last_write_no(rows.sparkSession) + 1}/write_kind={kind}")
 
+    def _write_numbers(self, spark: SparkSession) -> list[int]:
+        return sorted(int(folder.rpartition("=")[2]) for folder in matching_paths(spark, f"{self.path}/write_no=*"))
+
     def _live_writes(self, spark: SparkSession) -> list[_Write]:
-        writes = sorted(map(_Write.at, _complete_folders(spark, f"{self.path}/write_no=*/write_kind=*")))
-        last_full = max((write.number for write in writes if write.is_full), default=0)
-        return [write for write in writes if write.number >= last_full]
+        """The complete writes from the last full one on, oldest first."""
+        newest_first: list[_Write] = []
+        for number in reversed(self._write_numbers(spark)):
+            folders = _complete_folders(spark, f"{self.path}/write_no={number}/write_kind=*")
+            newest_first += [_Write(number, folder) for folder in folders]
+            if newest_first and newest_first[-1].is_full:
+                break
+        return newest_first[::-1]
 
     def _rows(self, spark: SparkSession, writes: Sequence[_Write]) -> DataFrame:
         schema = f"{self.schema}, write_no bigint, write_kind string"

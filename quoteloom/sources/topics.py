@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.folders import exists
 from quoteloom.schema import MESSAGE_SCHEMA, POSITION
-from quoteloom.sources.parquet import no_rows, read_parquet, stream_parquet
+from quoteloom.sources.parquet import append_text_rows, no_rows, read_parquet, stream_parquet
 
 PARTITIONS = 3
 
@@ -111,7 +111,7 @@ class ParquetTopic:
             }
         )
         records, sent = _counted(placed)
-        records.write.mode("append").parquet(self.path)
+        append_text_rows(records, self.path)
         return sent.get["n"]
 
     def _next_offset(self, spark: SparkSession) -> int:

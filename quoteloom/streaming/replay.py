@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.folders import scratch_folder
+from quoteloom.sources.parquet import append_text_rows
 
 INSTALMENTS = 2
 
@@ -30,7 +31,7 @@ class Replay:
 
     def run(self, instalment: Column) -> None:
         """Deliver the rows that meet a condition and wait until the job has worked them off."""
-        self._log.where(instalment).write.mode("append").parquet(self._inbox)
+        append_text_rows(self._log.where(instalment), self._inbox)
         self._start_job(self._inbox, self._checkpoint).awaitTermination()
 
     def run_in_order(self, position: str, instalments: int = INSTALMENTS) -> None:

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quoteloom.folders import held
+from quoteloom.folders import held, is_single_process
 from quoteloom.sources.stores import AppendTable, KeyedTable
 
 # Used where the session has no setting of its own.
@@ -23,12 +23,15 @@ STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_FEWEST_ON_A_CLUSTER = 200
 _settings_lock = threading.Lock()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(spark, STATE_SETTINGS):
+    # A checkpoint keeps its number of state partitions for life, so on a cluster, which may still grow, it has a floor.
+    partitions = max(spark.sparkContext.defaultParallelism, 1 if is_single_process(spark) else _FEWEST_ON_A_CLUSTER)
+    with _defaults(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

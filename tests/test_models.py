@@ -66,9 +66,10 @@ def test_autoregressions_are_least_squares(spark, data_dir):
         assert list(fit[2:]) == (pytest.approx([*weights, inputs[-1] @ weights], abs=1e-9) if rank == 3 else [None] * 4)
 
 
-def test_a_price_that_only_bounces_has_no_unique_fit(spark):
-    store = [row | {"giadieuchinh": 10 + nth % 2 / 10} for nth, row in enumerate(priced_rows("A", [0] * 41))]
-    assert fit_autoregression(frame(spark, "quote_store", store)).collect() == [("A", 39, None, None, None, None)]
+@pytest.mark.parametrize("returns", [[0.0] * 42, [0.013] * 42, [0.01, -0.02] * 21], ids=["flat", "steady", "bouncing"])
+def test_too_regular_a_price_has_no_unique_fit(spark, returns):
+    store = frame(spark, "quote_store", priced_rows("A", returns))
+    assert fit_autoregression(store).collect() == [("A", 40, None, None, None, None)]
 
 
 def garch_path(rets, alpha, beta):

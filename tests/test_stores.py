@@ -61,6 +61,14 @@ def test_replacing_and_compacting(spark, parquet_table):
         parquet_table.read_outcomes(spark, mark)
 
 
+def test_upserts_are_folded_before_they_pile_up(spark, tmp_path):
+    table = ParquetKeyedTable(str(tmp_path), SCHEMA, max_upserts=2)
+    for code in "ABC":
+        table.upsert(prices(spark, {code: 1.0}))
+    assert content(spark, table) == [("A", 1.0), ("B", 1.0), ("C", 1.0)]
+    assert table.superseded_folders(spark) == [f"{tmp_path}/write_no=1", f"{tmp_path}/write_no=2"]
+
+
 def test_a_failed_write_is_never_seen(spark, parquet_table):
     parquet_table.upsert(prices(spark, {"A": 1.0}))
     with pytest.raises(Exception, match="lost"):
