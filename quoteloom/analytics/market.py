@@ -43,6 +43,7 @@ def market_breadth(warehouse: DataFrame) -> DataFrame:
         *(F.sum(F.when(F.col("direction").eqNullSafe(sign), F.col("n")).otherwise(0)).alias(name) for name, sign in counts.items())
     )
     middles = values_at_ranks(tallies, ["ngay"], {"lower": percentile_rank(50), "upper": upper_middle_rank})
+    # One row per day is left, so a single ordered window is small.
     return days.join(middles, "ngay", "left").select(
         "ngay",
         *counts,

@@ -13,7 +13,7 @@ from quoteloom.functions.instants import utc_date
 from quoteloom.functions.json_text import parse_map
 from quoteloom.operators import lenient, strict
 from quoteloom.operators.messages import evaluate_once, value_text
-from quoteloom.operators.ordering import BLOCK_WIDTH, block_of, keep_first, keep_top, with_running
+from quoteloom.operators.ordering import block_of, even_block_width, keep_first, keep_top, with_running
 from quoteloom.schema import LOG_ORDER, MEASURES, POSITION, QUOTE_KEY, WIRE_FIELDS
 
 DELAYS_IN_DAYS = (1, 7, 30, 90, 365)
@@ -39,51 +39,63 @@ def partition_report(messages: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(messages: DataFrame, block_width: int = BLOCK_WIDTH) -> DataFrame:
+def offset_gaps(messages: DataFrame, block_width: int | None = None) -> DataFrame:
     """The ranges of offsets missing between neighbouring messages of a partition.
 
     A partition is too large to sort in one task. Gaps are found within blocks of offsets, and between the blocks' ends.
     """
-    message = F.struct("msg_offset", "sent_at")
+    block = block_of("msg_offset", block_width or even_block_width(messages, "msg_offset")).alias("block")
     singles = messages.select(
-        "partition_no", block_of("msg_offset", block_width).alias("block"), message.alias("first"), message.alias("last")
+        "partition_no",
+        block,
+        *(F.col("msg_offset").alias(end) for end in ("first_offset", "last_offset")),
+        *(F.col("sent_at").alias(end) for end in ("first_sent", "last_sent")),
     )
-    blocks = messages.groupBy("partition_no", block_of("msg_offset", block_width)).agg(
-        F.struct(F.min("msg_offset").alias("msg_offset"), F.min_by("sent_at", "msg_offset").alias("sent_at")).alias("first"),
-        F.struct(F.max("msg_offset").alias("msg_offset"), F.max_by("sent_at", "msg_offset").alias("sent_at")).alias("last"),
+    blocks = messages.groupBy("partition_no", block).agg(
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.min_by("sent_at", "msg_offset").alias("first_sent"),
+        F.max_by("sent_at", "msg_offset").alias("last_sent"),
     )
     return _gaps_between(singles, ["partition_no", "block"]).unionByName(_gaps_between(blocks, ["partition_no"]))
 
 
 def _gaps_between(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    before, after = F.col("before"), F.col("first")
-    neighbours = stretches.withColumn("before", F.lag("last").over(Window.partitionBy(*keys).orderBy("first.msg_offset")))
-    return neighbours.select(
+    in_order = Window.partitionBy(*keys).orderBy("first_offset")
+    before, after = F.lag("last_offset").over(in_order), F.col("first_offset")
+    return stretches.select(
         "partition_no",
-        (before["msg_offset"] + 1).alias("first_missing"),
-        (after["msg_offset"] - 1).alias("last_missing"),
-        (after["msg_offset"] - before["msg_offset"] - 1).alias("n_missing"),
-        before["sent_at"].alias("sent_before"),
-        after["sent_at"].alias("sent_after"),
+        (before + 1).alias("first_missing"),
+        (after - 1).alias("last_missing"),
+        (after - before - 1).alias("n_missing"),
+        F.lag("last_sent").over(in_order).alias("sent_before"),
+        F.col("first_sent").alias("sent_after"),
     ).where(F.col("n_missing") > 0)
 
 
 def late_quotes(messages: DataFrame, delays: Sequence[int] = DELAYS_IN_DAYS) -> DataFrame:
     """How many new quotes each partition would lose to a watermark that trails its newest date by each delay."""
-    dated = materialize(lenient.usable_quotes(messages, measures=()), "dated")
+    usable = lenient.usable_quotes(messages, measures=())
+    # A resend within a partition is no new quote and brings no newer date.
+    firsts = usable.groupBy(*QUOTE_KEY, "partition_no").agg(F.min("msg_offset").alias("msg_offset"))
     with_newest = with_running(
-        dated, "newest", F.max, F.col("ngay"), keys=["partition_no"], order=["msg_offset"], block=block_of("msg_offset")
+        materialize(firsts, "firsts"),
+        "newest",
+        F.max,
+        F.col("ngay"),
+        keys=["partition_no"],
+        order=["msg_offset"],
+        block=block_of("msg_offset", even_block_width(messages, "msg_offset")),
     )
     lateness = F.datediff("newest", "ngay")
-    losses = (F.struct(F.lit(delay).alias("delay_days"), F.count_if(lateness > delay).alias("n_lost")) for delay in delays)
+    losses = F.map_from_arrays(F.lit(list(delays)), F.array(*(F.count_if(lateness > delay) for delay in delays)))
     partitions = (
         keep_first(with_newest, QUOTE_KEY, LOG_ORDER)
         .groupBy("partition_no")
-        .agg(F.count("*").alias("n_quotes"), F.max(lateness).alias("max_late_days"), F.array(*losses).alias("losses"))
-    )
-    return partitions.select("*", F.inline("losses")).select(
-        "partition_no", "delay_days", "n_quotes", "n_lost", "max_late_days"
+        .agg(F.count("*").alias("n_quotes"), F.max(lateness).alias("max_late_days"), losses.alias("losses"))
     )
+    per_delay = partitions.select("*", F.explode("losses").alias("delay_days", "n_lost"))
+    return per_delay.select("partition_no", "delay_days", "n_quotes", "n_lost", "max_late_days")
 
 
 def split_quotes(messages: DataFrame) -> DataFrame:
@@ -221,6 +233,7 @@ def distinct_quotes(messages: DataFrame, precision_bits: int = 14) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("code"), precision_bits)).alias("n_codes"),
         F.hll_sketch_agg(F.xxhash64(*QUOTE_KEY), precision_bits).alias("sketch"),
     )
+    # One row per day is left, so a single ordered window is small.
     to_date = F.hll_union_agg("sketch").over(Window.orderBy("sent_on"))
     return days.withColumns(
         {"n_quotes": F.hll_sketch_estimate("sketch"), "n_quotes_to_date": F.hll_sketch_estimate(to_date)}

@@ -23,7 +23,7 @@ def rebuild(spark: SparkSession, topic: Topic, store: ParquetKeyedTable) -> None
 
 def apply_corrections(spark: SparkSession, topic: Topic, store: KeyedTable) -> None:
     """Write the newest version of every quote in the topic, where the streaming loader keeps the first."""
-    store.upsert(latest_versions(lenient.usable_quotes(topic.read(spark))))
+    store.upsert(latest_versions(topic.read(spark)))
 
 
 def backfill(history: DataFrame, store: KeyedTable) -> None:

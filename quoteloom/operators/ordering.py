@@ -6,6 +6,7 @@ into slices that are sorted apart and joined up by a running total over one summ
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from quoteloom.operators.joins import broadcast_if_small
 
 BLOCK_WIDTH = 4096
 SLICE_ROWS = 8192
+_WIDEST_BLOCK = 1 << 20
 
 Order = Sequence[str | Column]
 
@@ -40,6 +42,12 @@ def block_of(name: str, width: int = BLOCK_WIDTH) -> Column:
     return F.call_function("div", F.col(name), F.lit(width))
 
 
+def even_block_width(rows: DataFrame, name: str) -> int:
+    """The width that makes a column's blocks about as many as each is large, so that neither level is a bottleneck."""
+    lowest, highest = rows.agg(F.zeroifnull(F.min(name)), F.zeroifnull(F.max(name))).first()
+    return min(max(math.isqrt(highest - lowest), BLOCK_WIDTH), _WIDEST_BLOCK)
+
+
 def with_running(
     rows: DataFrame,
     name: str,

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteloom.operators.joins import broadcast_if_small
+
 _ONE_DAY = timedelta(days=1)
 _ANY_DAY = date(2000, 1, 1)
 
@@ -29,24 +32,28 @@ class TradingDays:
         Its fields are `n_before` and `n_through`, the number of open days before it and up to it, and `previous_open`
         and `next_open`, its nearest open neighbours.
         """
-        in_order = Window.orderBy("_day")
+        located = rows.withColumn("_day", self._clamp(F.col(day)))
+        return located.join(self._places.toDF("_day", name), "_day", "left").drop("_day")
+
+    def spread(self, rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        """Repeat each row for every `open_day` from `first` to `last`, both inclusive. `last` may not be earlier."""
+        days = rows.withColumn("open_day", F.explode(F.sequence(self._clamp(first), self._clamp(last))))
+        return days.join(self._open_days, "open_day", "left_semi")
+
+    @cached_property
+    def _places(self) -> DataFrame:
+        in_order = Window.orderBy("day")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        later = Window.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+        later = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
         place = F.struct(
             F.count("open_day").over(earlier).alias("n_before"),
             F.count("open_day").over(in_order).alias("n_through"),
             F.max("open_day").over(earlier).alias("previous_open"),
             F.min("open_day").over(later).alias("next_open"),
         )
-        every_day = rows.sparkSession.tvf.explode(F.sequence(self._eve, self._morrow)).toDF("_day")
-        places = every_day.join(self._open_days, F.col("_day") == F.col("open_day"), "left")
-        located = rows.withColumn("_day", self._clamp(F.col(day)))
-        return located.join(places.select("_day", place.alias(name)), "_day", "left").drop("_day")
-
-    def spread(self, rows: DataFrame, first: Column, last: Column) -> DataFrame:
-        """Repeat each row for every `open_day` from `first` to `last`, both inclusive. `last` may not be earlier."""
-        days = rows.withColumn("open_day", F.explode(F.sequence(self._clamp(first), self._clamp(last))))
-        return days.join(self._open_days, "open_day", "left_semi")
+        every_day = self._open_days.sparkSession.tvf.explode(F.sequence(self._eve, self._morrow)).toDF("day")
+        days = every_day.join(self._open_days, F.col("day") == F.col("open_day"), "left")
+        return broadcast_if_small(days.select("day", place.alias("place")))
 
     def _clamp(self, day: Column) -> Column:
         # All days before the first open one are placed alike, as are all after the last.

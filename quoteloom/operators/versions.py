@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.folders import materialize
-from quoteloom.operators.ordering import BLOCK_WIDTH, block_of
+from quoteloom.operators.lenient import usable_quotes
+from quoteloom.operators.ordering import block_of, even_block_width
 from quoteloom.schema import LOG_ORDER, MEASURES, QUOTE_KEY, WAREHOUSE_COLUMNS, WAREHOUSE_NUMBERS
 
 _MATCHED_VOLUME = "khoi_luong_khop_lenh"
 
 
-def latest_versions(quotes: DataFrame) -> DataFrame:
+def latest_versions(messages: DataFrame) -> DataFrame:
     """The last version of each quote in log order, with `n_messages` and whether it is `corrected` from the first."""
     measures, position = F.struct(*MEASURES), F.struct(*LOG_ORDER)
-    ends = quotes.groupBy(*QUOTE_KEY).agg(
+    ends = usable_quotes(messages).groupBy(*QUOTE_KEY).agg(
         F.min_by(measures, position).alias("first"),
         F.max_by(measures, position).alias("last"),
         F.count("*").alias("n_messages"),
@@ -23,13 +24,14 @@ def latest_versions(quotes: DataFrame) -> DataFrame:
     return ends.select("ngay", "last.*", "code", "n_messages", (F.col("first") != F.col("last")).alias("corrected"))
 
 
-def version_history(quotes: DataFrame, block_width: int = BLOCK_WIDTH) -> DataFrame:
+def version_history(messages: DataFrame, block_width: int | None = None) -> DataFrame:
     """Every version of each quote with the offsets between which it held. A return to old values is a new version.
 
     A quote may be resent without end, so no task sees all its messages. Runs of equal messages are found within blocks
     of offsets, and only the first and last run of each block are brought together to be joined up and numbered.
     """
-    runs = materialize(_runs_within_blocks(quotes, block_width), "runs")
+    block_width = block_width or even_block_width(messages, "msg_offset")
+    runs = materialize(_runs_within_blocks(usable_quotes(messages), block_width), "runs")
     run_no = F.col("run_no")
     is_outer = (run_no == 1) | (run_no == F.col("n_runs"))
 

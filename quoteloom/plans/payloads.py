@@ -9,15 +9,15 @@ from quoteloom.functions.json_text import is_utf8, parse_map
 from quoteloom.operators import lenient, strict
 from quoteloom.operators.messages import payload_cells, readable, value_text, with_payload
 from quoteloom.plans import shared_sql as sql
-from quoteloom.plans import workspace
 from quoteloom.schema import NUMBER_FIELDS, POSITION, VOLUMES, WAREHOUSE_NAMES
+from quoteloom.sources.tables import read_table
 
 _CLEAN_DOUBLES = tuple(field.lower() for field in NUMBER_FIELDS if field.lower() not in VOLUMES)
 _WAREHOUSE_DOUBLES = tuple(WAREHOUSE_NAMES[field] for field in NUMBER_FIELDS)
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return workspace.retained_topic(spark, data_dir).read(spark)
+    return read_table(spark, data_dir, "quote_messages")
 
 
 def _leniently(spark: SparkSession, data_dir: str, *cells: str) -> DataFrame:

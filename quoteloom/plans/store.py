@@ -122,7 +122,7 @@ def quote_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revision history of every quote, with the stretch of the log during which each version held."""
     schema = f"{CLEAN_SCHEMA}, version_no bigint, from_offset bigint, to_offset bigint, n_messages bigint"
     versions = workspace.new_append_table(spark, "versions", schema)
-    versions.append(version_history(lenient.usable_quotes(workspace.retained_topic(spark, data_dir).read(spark))))
+    versions.append(version_history(read_table(spark, data_dir, "quote_messages")))
     return versions.read(spark)
 
 
@@ -144,7 +144,7 @@ FROM numbered GROUP BY {sql.clean_columns}, version_no
 def lenient_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the streaming loader drops, kept in a dead-letter table with their reasons."""
     letters = workspace.new_append_table(spark, "dead-letters", f"{MESSAGE_SCHEMA}, reason string")
-    letters.append(lenient.dead_letters(workspace.retained_topic(spark, data_dir).read(spark)))
+    letters.append(lenient.dead_letters(read_table(spark, data_dir, "quote_messages")))
     return letters.read(spark).select(*POSITION, "reason", value_text().alias("value_text"))
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.audits import topic as audits
 from quoteloom.plans import shared_sql as sql
-from quoteloom.plans import workspace
 from quoteloom.schema import WIRE_FIELDS
+from quoteloom.sources.tables import read_table
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return workspace.retained_topic(spark, data_dir).read(spark)
+    return read_table(spark, data_dir, "quote_messages")
 
 
 def topic_publish_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.folders import exists
+from quoteloom.folders import exists, matching_paths
+from quoteloom.functions.cells import empty_as_null
 from quoteloom.functions.json_text import decode_utf8, null_as_empty
-from quoteloom.operators.history import blank_cells_as_null
 from quoteloom.schema import CELL_FIELDS, WIRE_FIELDS
 from quoteloom.sources.parquet import no_rows
 
@@ -24,6 +24,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_READ_STRICTLY = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+
+_FEW_SYMBOLS = 1000
 
 
 @dataclass(frozen=True)
@@ -41,17 +44,14 @@ class CsvHistory:
 
         A missing history is empty. A file with another header is an error, so that it is not overwritten unread.
         """
-        schema = f"{_FILE_SCHEMA}, symbol string"
-        if exists(spark, self.root):
-            reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-            files = reader.csv(self.root)
-        else:
-            files = no_rows(spark, schema)
-        if symbols is not None:
-            wanted = symbols.select(_folder_name().alias("symbol")).distinct()
-            files = files.join(wanted, "symbol", "left_semi")
-        cells = (F.col(field).alias(field.lower()) for field in CELL_FIELDS)
-        return blank_cells_as_null(files.select(null_as_empty(F.col("code")).alias("code"), "line_no", *cells, "run_id"))
+        if symbols is None:
+            return self._read_folders(spark, [self.root] if exists(spark, self.root) else [])
+        wanted = symbols.select("code").dropna().distinct()
+        names = [name for (name,) in wanted.select(_folder_name()).head(_FEW_SYMBOLS + 1)]
+        if len(names) > _FEW_SYMBOLS:
+            return self.read(spark).join(wanted, "code", "left_semi")
+        # For a few symbols, the other folders are not even listed.
+        return self._read_folders(spark, matching_paths(spark, f"{self.root}/symbol={{{','.join(names)}}}"))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the history of each symbol in `rows`, and of no other."""
@@ -60,6 +60,13 @@ class CsvHistory:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").csv(self.root)
 
+    def _read_folders(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        schema = f"{_FILE_SCHEMA}, symbol string"
+        reader = spark.read.schema(schema).options(**_DIALECT, **_READ_STRICTLY, basePath=self.root)
+        files = reader.csv(folders) if folders else no_rows(spark, schema)
+        cells = (empty_as_null(F.col(field)).alias(field.lower()) for field in CELL_FIELDS)
+        return files.select(null_as_empty(F.col("code")).alias("code"), "line_no", *cells, "run_id")
+
     @staticmethod
     def _writer(rows: DataFrame) -> DataFrameWriter:
         # There is no shuffle here: numbering the lines has left each symbol in one task, or in several if it is large.

@@ -134,6 +134,8 @@ def extend_history(attempts: DataFrame, history_dir: str, checkpoint: str, every
 
     def write(runs: DataFrame, _batch: str) -> None:
         with held(fetched_rows(runs)) as fetched:
-            history.append(unseen_rows(history.read(runs.sparkSession, symbols=fetched), fetched))
+            stored = history.read(runs.sparkSession, symbols=fetched)
+            with held(stored.select(*QUOTE_KEY, "line_no")) as stored_lines:
+                history.append(unseen_rows(stored_lines, fetched))
 
     return for_each_batch(attempts, write, checkpoint, every)

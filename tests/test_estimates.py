@@ -52,14 +52,21 @@ def test_turnover_quantiles_hold_when_the_sketch_has_to_forget(spark):
         assert row.estimate / 4000 == pytest.approx(row.pct, abs=0.05)
 
 
-def test_the_sample_is_full_fair_and_independent_of_row_order(spark, sample_dir):
-    usable = usable_messages(sample_dir)
-    usable["n_messages"] = usable.groupby("code").code.transform("size")
-    usable["is_early"] = usable.groupby("code").cumcount() < usable.n_messages / 2
-    sample = sample_messages_per_symbol(spark, sample_dir)
-    drawn = sample.toPandas().merge(usable, on=sample.columns, validate="1:1")
-
-    assert drawn.code.value_counts().to_dict() == usable.code.value_counts().clip(upper=20).to_dict()
-    assert 0.4 <= drawn[drawn.n_messages > 40].is_early.mean() <= 0.6
-    shuffled = read_table(spark, sample_dir, "quote_messages").orderBy(F.rand(0))
+def drawn_messages(sample, usable):
+    by_code = usable.groupby("code")
+    counted = usable.assign(n_messages=by_code.code.transform("size"), n_earlier=by_code.cumcount())
+    return sample.toPandas().merge(counted, on=sample.columns, validate="1:1")
+
+
+def test_the_sample_is_full_and_independent_of_row_order(spark, data_dir):
+    usable, sample = usable_messages(data_dir), sample_messages_per_symbol(spark, data_dir)
+    expected_sizes = usable.code.value_counts().clip(upper=20).to_dict()
+    assert drawn_messages(sample, usable).code.value_counts().to_dict() == expected_sizes
+    shuffled = read_table(spark, data_dir, "quote_messages").orderBy(F.rand(0))
     assert sorted(sample_per_symbol(shuffled).collect()) == sorted(sample.collect())
+
+
+def test_the_sample_favours_neither_end_of_the_log(spark, sample_dir):
+    drawn = drawn_messages(sample_messages_per_symbol(spark, sample_dir), usable_messages(sample_dir))
+    chosen = drawn[drawn.n_messages > 40]
+    assert 0.4 <= (chosen.n_earlier < chosen.n_messages / 2).mean() <= 0.6

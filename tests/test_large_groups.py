@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from datetime import date
 from itertools import accumulate, combinations, groupby
 from random import Random
 
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from quoteloom.audits.topic import offset_gaps
 from quoteloom.operators.forest import EDGE_SCHEMA, spanning_forest
 from quoteloom.operators.joins import broadcast_if_small, join_lookup
-from quoteloom.operators.lenient import usable_quotes
 from quoteloom.operators.ordering import block_of, rank_rows, with_running
 from quoteloom.operators.quantiles import percentile_rank, values_at_ranks
 from quoteloom.operators.tiles import compare_within_groups
@@ -66,14 +64,14 @@ def test_percentiles_are_exact(spark):
 @pytest.mark.parametrize("block_width", [1, 7])
 def test_versions_and_gaps_do_not_depend_on_the_blocks(spark, awkward_dir, block_width):
     messages = read_table(spark, awkward_dir, "quote_messages")
-    assert_matches_sql(version_history(usable_quotes(messages), block_width), QUOTE_VERSIONS_SQL, awkward_dir)
+    assert_matches_sql(version_history(messages, block_width), QUOTE_VERSIONS_SQL, awkward_dir)
     assert_matches_sql(offset_gaps(messages, block_width), OFFSET_GAPS_SQL, awkward_dir)
 
 
 def test_a_quote_that_keeps_changing_back(spark):
     closes = Random(0).choices(["1", "1.0", "NaN", ""], k=200)
     messages = frame(spark, "quote_messages", [message(n, wire_quote(GiaDongCua=close)) for n, close in enumerate(closes)])
-    versions = version_history(usable_quotes(messages), block_width=6).where(F.col("ngay") == date(2024, 1, 2))
+    versions = version_history(messages, block_width=6)
     run_lengths = [len(list(run)) for _, run in groupby(closes, key=lambda close: close[:1])]
     assert column(versions, "n_messages", "version_no") == run_lengths
     assert column(versions, "to_offset", "version_no") == [*accumulate(run_lengths[:-1]), None]

@@ -16,8 +16,10 @@ from quoteloom.models.factor import market_factor
 from quoteloom.models.per_symbol import fit_autoregression
 from quoteloom.models.suspects import score_suspect_quotes
 from quoteloom.plans import models
+from quoteloom.plans import shared_sql as sql
 from quoteloom.sources.tables import read_table, read_tables
 from tests.builders import column, frame, priced_rows, stored_returns, write_tables
+from tests.compare import assert_matches_sql
 
 
 def test_the_volume_forecast_beats_the_day_before(spark, sample_dir):
@@ -26,6 +28,20 @@ def test_the_volume_forecast_beats_the_day_before(spark, sample_dir):
     assert np.linalg.norm(cases.predicted - cases.actual) <= 0.9 * np.linalg.norm(cases.baseline - cases.actual)
 
 
+def test_every_day_after_the_warm_up_and_the_cut_off_is_forecast(spark, data_dir):
+    is_case = "WINDOW w AS (PARTITION BY code ORDER BY ngay) QUALIFY row_number() OVER w > 20 AND ngay >= '2024-09-01'"
+    volumes = f"""
+        SELECT code, ngay, ln(1 + khoiluongkhoplenh) AS actual, lag(actual) OVER w AS baseline
+        FROM quote_store WHERE khoiluongkhoplenh >= 0 {is_case}
+    """
+    forecast = models.forecast_volume(spark, data_dir).where("abs(predicted) < 100")
+    assert_matches_sql(forecast.drop("predicted"), volumes, data_dir)
+
+    moves = f"WITH {sql.RETURNS} SELECT code, ngay, abs(ret) > 0.030001 AS is_large FROM returns {is_case}"
+    forecast = models.predict_large_moves(spark, data_dir).where("probability BETWEEN 0 AND 1")
+    assert_matches_sql(forecast.drop("probability"), moves, data_dir)
+
+
 def test_large_moves_are_ranked_well_and_calibrated(spark, sample_dir):
     cases = models.predict_large_moves(spark, sample_dir).toPandas()
     large, small = (cases.probability[cases.is_large == outcome].to_numpy() for outcome in (True, False))

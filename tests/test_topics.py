@@ -26,15 +26,15 @@ def test_a_second_run_finds_nothing_unsent(spark, tmp_path):
     assert [publish.publish_unsent(history, topic, topic) for _ in range(2)] == [2, 0]
 
 
-def test_rekeying_gives_each_symbol_one_partition_and_date_order(spark, sample_dir):
-    rekeyed = rekey_topic_by_symbol(spark, sample_dir)
+def test_rekeying_gives_each_symbol_one_partition_and_date_order(spark, data_dir):
+    rekeyed = rekey_topic_by_symbol(spark, data_dir)
     expected = f"""
         WITH {sql.USABLE}
         SELECT code AS msg_key, ngay, dense_rank() OVER (PARTITION BY code ORDER BY ngay) AS seq_no,
           partition_no AS source_partition, msg_offset AS source_offset, value_text
         FROM usable QUALIFY row_number() OVER (PARTITION BY code, ngay ORDER BY msg_offset DESC, partition_no DESC) = 1
     """
-    assert_matches_sql(rekeyed.drop("new_partition"), expected, sample_dir)
+    assert_matches_sql(rekeyed.drop("new_partition"), expected, data_dir)
     placed = rekeyed.select("msg_key", "new_partition").distinct().collect()
     assert len(placed) == len(dict(placed))
     assert set(dict(placed).values()) == {0, 1, 2}
