@@ -42,13 +42,19 @@ class Ragged:
         return pa.ListArray.from_arrays(pa.array(np.append(0, self.ends), pa.int32()), values)
 
 
-def return_slabs(vectors: pa.Table | pa.RecordBatch, missing: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of `days` and `rets` as dense matrices of symbols by days, a bounded stretch of days at a time."""
-    rets = Ragged(vectors["rets"])
-    days, columns = np.unique(Ragged(vectors["days"]).values, return_inverse=True)
+def return_slabs(
+    vectors: pa.Table | pa.RecordBatch, missing: float, min_symbols: int = 1
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of `days` and `rets` as dense matrices of symbols by days, a bounded stretch of days at a time.
+
+    Only the days on which at least `min_symbols` have a return get a column.
+    """
+    rets, own_days = Ragged(vectors["rets"]), Ragged(vectors["days"]).values
+    days, n_symbols = np.unique(own_days, return_counts=True)
+    days = days[n_symbols >= min_symbols]
     for first in range(0, len(days), _DAYS_PER_SLAB):
         slab_days = days[first : first + _DAYS_PER_SLAB]
-        inside = (columns >= first) & (columns < first + _DAYS_PER_SLAB)
+        inside = np.isin(own_days, slab_days)
         slab = np.full((len(vectors), len(slab_days)), missing)
-        slab[rets.series[inside], columns[inside] - first] = rets.values[inside]
+        slab[rets.series[inside], np.searchsorted(slab_days, own_days[inside])] = rets.values[inside]
         yield slab_days, slab

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics.arrays import Ragged
 from quoteloom.analytics.series import by_date, last_rows, previous, prices, returns, row_no, rows_before, volumes
-from quoteloom.functions.numbers import finite, is_positive, non_negative, positive
+from quoteloom.functions.numbers import add_up, finite, is_positive, non_negative, positive
 from quoteloom.operators.trading_days import TradingDays
 from quoteloom.schema import QUOTE_KEY
 
@@ -77,27 +78,42 @@ def moving_average_signals(store: DataFrame, short: int = 20, long: int = 50) ->
 
 def rolling_volatility(store: DataFrame, spans: tuple[int, ...] = (20, 60)) -> DataFrame:
     """The annualised standard deviation of the last returns, from the row on which the shortest span is full."""
+    per_year = math.sqrt(TRADING_DAYS_PER_YEAR)
     volatilities = {
-        f"volatility_{n}": F.when(row_no() >= n, F.stddev_samp("ret").over(last_rows(n)) * math.sqrt(TRADING_DAYS_PER_YEAR))
-        for n in spans
+        f"volatility_{n}": F.when(row_no() >= n, F.stddev_samp("ret").over(last_rows(n)) * per_year) for n in spans
     }
     return returns(store).withColumns(volatilities).where(F.col(f"volatility_{min(spans)}").isNotNull()).drop("ret")
 
 
-def yearly_highs_lows(store: DataFrame) -> DataFrame:
-    """Each price with the extremes of its last 52 weeks, and whether it strictly beats them."""
-    price = F.col("price")
-    past = Window.partitionBy("code").orderBy(F.unix_date("ngay")).rangeBetween(-52 * 7, -1)
-    high, low = F.max(price).over(past), F.min(price).over(past)
-    return prices(store).withColumns(
-        {
-            "n_past": F.count("*").over(past),
-            "high_52w": F.greatest(high, price),
-            "low_52w": F.least(low, price),
-            "is_new_high": (price > high).eqNullSafe(True),
-            "is_new_low": (price < low).eqNullSafe(True),
-        }
+def yearly_highs_lows(store: DataFrame, days: int = 52 * 7) -> DataFrame:
+    """Each price with the extremes of the `days` before it, and whether it strictly beats them.
+
+    A sliding frame would be summed up anew for every row. Instead, time is cut into periods of that length, and each
+    price is echoed one period later. A row's past is then the prices before it in its period and the echoes from it on.
+    """
+    price, is_echo = F.col("price"), F.col("is_echo")
+    timeline = (
+        prices(store)
+        .repartition("code")
+        .withColumn("is_echo", F.explode(F.lit([False, True])))
+        .withColumn("day", F.unix_date("ngay") + is_echo.cast("int") * days)
+        .withColumn("period", F.floor(F.col("day") / days))
     )
+    period = Window.partitionBy("code", "period")
+    parts = [
+        (F.when(~is_echo, price), period.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)),
+        (F.when(is_echo, price), period.orderBy(F.desc("day"))),
+    ]
+    high = F.greatest(*(F.max(value).over(frame) for value, frame in parts))
+    low = F.least(*(F.min(value).over(frame) for value, frame in parts))
+    extremes = {
+        "n_past": add_up(F.count(value).over(frame) for value, frame in parts),
+        "high_52w": F.greatest(high, price),
+        "low_52w": F.least(low, price),
+        "is_new_high": (price > high).eqNullSafe(True),
+        "is_new_low": (price < low).eqNullSafe(True),
+    }
+    return timeline.withColumns(extremes).where(~is_echo).select(*QUOTE_KEY, price, *extremes)
 
 
 def max_drawdown(store: DataFrame) -> DataFrame:
@@ -203,7 +219,9 @@ def _changes(price: Ragged) -> np.ndarray:
     return np.where(price.steps > 0, np.diff(price.values, prepend=0), 0)
 
 
-def _over_whole_series(priced: DataFrame, recurrence, names: list[str], skip: int = 0) -> DataFrame:
+def _over_whole_series(
+    priced: DataFrame, recurrence: Callable[[Ragged], list[np.ndarray]], names: list[str], skip: int = 0
+) -> DataFrame:
     """Run a recurrence, which no window frame can express, over the prices of a batch of symbols at a time."""
 
     def apply(series: pa.Array) -> pa.Array:

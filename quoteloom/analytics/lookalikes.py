@@ -73,7 +73,9 @@ def lookalike_pairs(
     return found.groupBy("quarter_start", "code_a", "code_b").agg(F.max("similarity").alias("similarity"))
 
 
-def _buckets(first_day: np.ndarray, days: Ragged, rets: Ragged, bits: np.ndarray, bands: np.ndarray, seed: int) -> pa.Array:
+def _buckets(
+    first_day: np.ndarray, days: Ragged, rets: Ragged, bits: np.ndarray, bands: np.ndarray, seed: int
+) -> pa.Array:
     """For each vector, its bucket in each of its bands. A band's planes depend on the seed and its number alone."""
     dense = np.zeros((len(first_day), _LONGEST_QUARTER))
     dense[days.series, days.values - first_day[days.series]] = rets.values

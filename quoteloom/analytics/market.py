@@ -19,7 +19,9 @@ TURNOVER_PERCENTS = (5, 25, 50, 75, 95, 99)
 
 def top_movers(warehouse: DataFrame, places: int = 10) -> DataFrame:
     """Each day's biggest 'gainers' and 'losers' and its most 'traded' symbols. Ties go to the lower symbol."""
-    boards = [("gainers", "thay_doi_phan_tram", 1), ("losers", "thay_doi_phan_tram", -1), ("traded", "gia_tri_khop_lenh", 1)]
+    boards = [
+        ("gainers", "thay_doi_phan_tram", 1), ("losers", "thay_doi_phan_tram", -1), ("traded", "gia_tri_khop_lenh", 1)
+    ]
     entries = (
         F.struct(F.lit(board).alias("board"), F.col(score).alias("score"), (sign * F.col(score)).alias("merit"))
         for board, score, sign in boards
@@ -38,10 +40,11 @@ def market_breadth(warehouse: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n")),
         "moves",
     )
-    counts = {"n_up": 1, "n_down": -1, "n_flat": 0, "n_unknown": None}
-    days = tallies.groupBy("ngay").agg(
-        *(F.sum(F.when(F.col("direction").eqNullSafe(sign), F.col("n")).otherwise(0)).alias(name) for name, sign in counts.items())
-    )
+    counts = {
+        name: F.sum(F.when(F.col("direction").eqNullSafe(sign), F.col("n")).otherwise(0)).alias(name)
+        for name, sign in [("n_up", 1), ("n_down", -1), ("n_flat", 0), ("n_unknown", None)]
+    }
+    days = tallies.groupBy("ngay").agg(*counts.values())
     middles = values_at_ranks(tallies, ["ngay"], {"lower": percentile_rank(50), "upper": upper_middle_rank})
     # One row per day is left, so a single ordered window is small.
     return days.join(middles, "ngay", "left").select(

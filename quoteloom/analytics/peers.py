@@ -123,7 +123,7 @@ def _correlate(tile: pa.Table, mask: np.ndarray) -> _Peers:
     # Entry [i, j] of each matrix is summed over the dates that i and j share; sums and squares are those of i.
     counts, sums, squares, products = np.zeros((4, len(tile), len(tile)))
     with np.errstate(all="ignore"):
-        for _, slab in return_slabs(tile, missing=np.nan):
+        for _, slab in return_slabs(tile, missing=np.nan, min_symbols=2):
             present = (~np.isnan(slab)).astype(float)
             values = np.nan_to_num(slab)
             counts += present @ present.T
@@ -141,7 +141,8 @@ def _correlate(tile: pa.Table, mask: np.ndarray) -> _Peers:
     correlation = np.where(np.isfinite(correlation), correlation.clip(-1, 1).round(_DECIMALS), np.nan)
     ranked = np.argsort(-correlation, kind="stable")[: np.count_nonzero(~np.isnan(correlation))]
     a, b = a[ranked], b[ranked]
-    return _Peers(tile["industry_id"][0].as_py(), tile["code"], a, b, correlation[ranked], counts[a, b].astype(np.int64))
+    n_days = counts[a, b].astype(np.int64)
+    return _Peers(tile["industry_id"][0].as_py(), tile["code"], a, b, correlation[ranked], n_days)
 
 
 def _two_pass_correlation(tile: pa.Table, a: int, b: int) -> float:

@@ -31,7 +31,7 @@ def scan_stop_reasons(attempts: DataFrame, page_limit: int = PAGE_LIMIT) -> Data
     return stopped.select(
         *SCAN_KEY,
         "stop_page",
-        F.when(stop_page > page_limit, "page_limit").otherwise(F.coalesce(stop_status, F.lit("absent"))).alias("reason"),
+        F.coalesce(F.when(stop_page > page_limit, "page_limit"), stop_status, F.lit("absent")).alias("reason"),
         F.size("read").alias("pages_read"),
         F.aggregate("read.n_rows", F.lit(0).cast("bigint"), lambda total, n_rows: total + n_rows).alias("rows_read"),
         (F.col("n_good") - F.size("read")).alias("pages_skipped"),

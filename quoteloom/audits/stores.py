@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.numbers import any_of, cut_toward_zero, finite
 from quoteloom.operators.trading_days import TradingDays, open_days
 from quoteloom.operators.versions import fullest_quotes
-from quoteloom.schema import MEASURES, PRICES, QUOTE_KEY, VOLUMES, WAREHOUSE_NAMES
+from quoteloom.schema import MEASURES, PRICES, QUOTE_KEY, VOLUMES, warehouse_name
 
 
 def reconcile(store: DataFrame, warehouse: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def reconcile(store: DataFrame, warehouse: DataFrame) -> DataFrame:
 
 
 def _as_store_would_hold(measure: str) -> Column:
-    column = next(column for field, column in WAREHOUSE_NAMES.items() if field.lower() == measure)
+    column = warehouse_name(measure)
     if measure in VOLUMES:
         return cut_toward_zero(column)
     return F.abs(column) if measure == "thaydoi" else F.col(column)
@@ -46,7 +46,7 @@ def rows_per_symbol(store: DataFrame, warehouse: DataFrame) -> DataFrame:
 
 
 def rule_violations(store: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per stored quote and rule of a daily bar that it breaks. A comparison with a missing value breaks none."""
+    """One row per stored quote and rule of a daily bar that it breaks. Missing values compare with nothing."""
     value = {name: finite(name) for name in MEASURES}
     high, low = value["giacaonhat"], value["giathapnhat"]
     rules = {

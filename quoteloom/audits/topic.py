@@ -11,10 +11,11 @@ from quoteloom.folders import materialize
 from quoteloom.functions.cells import parse_double
 from quoteloom.functions.instants import utc_date
 from quoteloom.functions.json_text import parse_map
+from quoteloom.functions.numbers import all_of
 from quoteloom.operators import lenient, strict
 from quoteloom.operators.messages import evaluate_once, value_text
 from quoteloom.operators.ordering import block_of, even_block_width, keep_first, keep_top, with_running
-from quoteloom.schema import LOG_ORDER, MEASURES, POSITION, QUOTE_KEY, WIRE_FIELDS
+from quoteloom.schema import LOG_ORDER, MEASURES, POSITION, QUOTE_KEY, VOLUMES, WIRE_FIELDS, warehouse_name
 
 DELAYS_IN_DAYS = (1, 7, 30, 90, 365)
 
@@ -141,7 +142,9 @@ def republish_overhead(messages: DataFrame) -> DataFrame:
 def compare_loaders(messages: DataFrame) -> DataFrame:
     """Per UTC day of sending, how often the lenient and the strict rules treat the same message differently."""
     magnitude, signed = F.col("thaydoi"), F.col("thay_doi_gia")
-    same_volumes = _same_volume("khoiluongkhoplenh", "khoi_luong_khop_lenh") & _same_volume("klthoathuan", "kl_thoa_thuan")
+    same_volumes = all_of(
+        lenient.type_payload_cell(cell).cast("double").eqNullSafe(F.col(warehouse_name(cell))) for cell in VOLUMES
+    )
     judged = strict.validate(messages).select(
         utc_date("sent_at").alias("sent_on"),
         lenient.is_usable().alias("usable"),
@@ -163,16 +166,12 @@ def compare_loaders(messages: DataFrame) -> DataFrame:
     )
 
 
-def _same_volume(cell: str, warehouse_column: str) -> Column:
-    return lenient.type_payload_cell(cell).cast("double").eqNullSafe(F.col(warehouse_column))
-
-
 def field_profile(messages: DataFrame) -> DataFrame:
     """Every top-level field name in the payloads, with how often it is missing, null, empty or numeric."""
     objects = (
         evaluate_once(messages, "fields", parse_map(value_text()))
         .where(F.col("fields").isNotNull())
-        .select("sent_at", _last_of_each_name(F.col("fields")).alias("entries"), _names_without_text().alias("not_text"))
+        .withColumns({"entries": _last_of_each_name(F.col("fields")), "not_text": _names_without_text()})
     )
     # Each object also yields one entry without a name, so that the same pass counts the objects.
     entries = objects.select("sent_at", "not_text", F.inline(F.array_append("entries", None)))
@@ -202,7 +201,9 @@ def field_profile(messages: DataFrame) -> DataFrame:
 
 def _last_of_each_name(fields: Column) -> Column:
     names, entries = F.map_keys(fields), F.map_entries(fields)
-    last_ones = F.filter(entries, lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"]))
+    last_ones = F.filter(
+        entries, lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+    )
     return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_ones)
 
 
@@ -247,7 +248,7 @@ def heavy_keys(messages: DataFrame, one_in: int = 500) -> DataFrame:
     to save, so the estimates are exact.
     """
     quotes = lenient.usable_quotes(messages, carry=(), measures=())
-    items = quotes.select("code", F.col("ngay").cast("string").alias("date")).unpivot([], ["code", "date"], "kind", "item")
+    items = quotes.withColumn("date", F.col("ngay").cast("string")).unpivot([], ["code", "date"], "kind", "item")
     counts = materialize(items.groupBy("kind", "item").agg(F.count("*").alias("estimate")), "items")
     n_total = counts.where(F.col("kind") == "date").agg(F.sum("estimate")).scalar()
     return counts.withColumn("n_total", n_total).where(F.col("estimate") * one_in >= F.col("n_total"))

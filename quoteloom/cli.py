@@ -201,7 +201,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     queries = all_queries()
     listing = "\n".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())
-    querying = add("query", _query, "data", "output", epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
+    querying = add(
+        "query", _query, "data", "output", epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     querying.add_argument("name", choices=queries, metavar="NAME")
     return parser
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.jobs.publish import refresh_and_publish
 from quoteloom.jobs.warehouse import replay
+from quoteloom.operators.messages import with_payload
 from quoteloom.sources.stores import AppendTable, KeyedTable
 from quoteloom.sources.topics import Topic
 from quoteloom.streaming.loaders import load_store
@@ -30,12 +31,11 @@ def fetch_to_stores(
     replay(spark, topic, warehouse, quarantine)
 
     published = topic.read(spark, headers={"code": "string"})
-    rejected = quarantine.read(spark).select(F.get_json_object(F.col("msg_value").cast("string"), "$.code").alias("code"))
+    rejected = with_payload(quarantine.read(spark), ["code"]).select("payload.code")
+    last_quote = [F.max("ngay").alias("last_day"), F.max_by("giadongcua", "ngay").alias("last_close")]
     tallies = [
         published.groupBy("code").agg(F.count("*").alias("n_messages")),
-        store.read(spark)
-        .groupBy("code")
-        .agg(F.count("*").alias("n_store"), F.max("ngay").alias("last_day"), F.max_by("giadongcua", "ngay").alias("last_close")),
+        store.read(spark).groupBy("code").agg(F.count("*").alias("n_store"), *last_quote),
         warehouse.read(spark).groupBy("code").agg(F.count("*").alias("n_warehouse")),
         rejected.groupBy("code").agg(F.count("*").alias("n_rejected")),
     ]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quoteloom.analytics.arrays import Ragged, return_slabs
 from quoteloom.analytics.series import return_vectors
 from quoteloom.folders import materialize
+from quoteloom.sources.parquet import no_rows
 
 _BLOCK_VALUES = 1 << 20
 _BLOCKS_KEPT = 8
@@ -37,11 +38,11 @@ def market_factor(store: DataFrame, min_returns: int = 30, tolerance: float = 1e
         .sort_by("days")
     )
     days, totals, energy = (dates[name].to_numpy() for name in dates.column_names)
-    symbols = vectors.withColumn("n_returns", F.size("rets").cast("bigint"))
     if not energy.any():
-        return symbols.select("code", "n_returns", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share")).limit(0)
+        return no_rows(store.sparkSession, "code string, n_returns bigint, loading double, explained_share double")
 
     start = np.random.default_rng(0).standard_normal((len(days), max(1, min(width, _BLOCK_VALUES // len(days)))))
+    # The sum of each day's returns is a good first guess at the factor.
     start[:, 0] = 1e-6 * start[:, 0] + totals
     strength, factor = leading_eigenpair(lambda block: _multiply(vectors, days, block), start, tolerance)
     weights = np.copysign(1, totals @ factor) * factor / np.sqrt(strength)
@@ -52,7 +53,8 @@ def market_factor(store: DataFrame, min_returns: int = 30, tolerance: float = 1e
         return pa.array(rets.sums(rets.values * weights[np.searchsorted(days, Ragged(own_days).values)]))
 
     explained_share = F.lit(float(strength / energy.sum())).alias("explained_share")
-    return symbols.select("code", "n_returns", loading("days", "rets").alias("loading"), explained_share)
+    n_returns = F.size("rets").cast("bigint").alias("n_returns")
+    return vectors.select("code", n_returns, loading("days", "rets").alias("loading"), explained_share)
 
 
 def leading_eigenpair(
@@ -88,6 +90,7 @@ def _multiply(vectors: DataFrame, days: np.ndarray, block: np.ndarray) -> np.nda
                     total[np.searchsorted(days, own)] += slab.T @ scores
         yield pa.record_batch([days, *total.T], ["day", *names])
 
-    partials = vectors.select("days", "rets").mapInArrow(partial_product, ", ".join(["day int", *(f"{name} double" for name in names)]))
+    schema = ", ".join(["day int", *(f"{name} double" for name in names)])
+    partials = vectors.select("days", "rets").mapInArrow(partial_product, schema)
     product = partials.groupBy("day").sum(*names).toArrow().sort_by("day")
     return np.column_stack([column.to_numpy() for column in product.columns[1:]])

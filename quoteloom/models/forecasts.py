@@ -33,16 +33,16 @@ def forecast_volume(store: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
     The model is linear in how far the last volume lies from the symbol's means over several spans.
     """
     actual, baseline = F.col("actual"), F.col("baseline")
-    pulls = {
-        f"pull_{span or 'all'}": F.avg(actual).over(rows_before(span)) - previous(actual) for span in (2, 5, 10, 20, 60, None)
-    }
+    means = _earlier_means("pull", actual, [2, 5, 10, 20, 60])
+    pulls = {name: mean - previous(actual) for name, mean in means.items()}
     days = volumes(store).select(*QUOTE_KEY, F.log1p("volume").alias("actual"))
     cases = _cases(days, {"baseline": previous(actual), "label": actual - previous(actual), **pulls})
 
     learning = cases.where(F.col("ngay") < cut_off)
     lowest, highest = learning.agg(F.min("label"), F.max("label")).first()
     step = F.lit(lowest or 0.0) if lowest == highest else _fit_linear(learning, list(pulls), "gaussian")
-    return cases.where(F.col("ngay") >= cut_off).select(*QUOTE_KEY, actual, baseline, (baseline + step).alias("predicted"))
+    predicted = (baseline + step).alias("predicted")
+    return cases.where(F.col("ngay") >= cut_off).select(*QUOTE_KEY, actual, baseline, predicted)
 
 
 def predict_large_moves(store: DataFrame, cut_off: date = CUT_OFF, large_move: float = LARGE_MOVE) -> DataFrame:
@@ -53,10 +53,8 @@ def predict_large_moves(store: DataFrame, cut_off: date = CUT_OFF, large_move: f
     """
     size, is_large = F.least(F.abs("ret"), F.lit(_LARGEST_MOVE)), F.abs("ret") > large_move
     label = is_large.cast("double")
-    inputs = {
-        **{f"size_{span or 'all'}": F.log(F.avg(size).over(rows_before(span)) + _SMALLEST_MOVE) for span in (1, 5, 20, 60, None)},
-        **{f"share_{span or 'all'}": F.avg(label).over(rows_before(span)) for span in (20, None)},
-    }
+    sizes = _earlier_means("size", size, [1, 5, 20, 60])
+    inputs = {name: F.log(mean + _SMALLEST_MOVE) for name, mean in sizes.items()} | _earlier_means("share", label, [20])
     cases = _cases(returns(store), {"is_large": is_large, "label": label, **inputs})
 
     learning = cases.where(F.col("ngay") < cut_off)
@@ -68,6 +66,11 @@ def predict_large_moves(store: DataFrame, cut_off: date = CUT_OFF, large_move: f
     return cases.where(F.col("ngay") >= cut_off).select(*QUOTE_KEY, "is_large", probability.alias("probability"))
 
 
+def _earlier_means(name: str, value: Column, spans: Sequence[int]) -> dict[str, Column]:
+    """The means of a value over each span of rows before a row, and over all of them."""
+    return {f"{name}_{span or 'all'}": F.avg(value).over(rows_before(span)) for span in (*spans, None)}
+
+
 def _cases(series: DataFrame, columns: dict[str, Column]) -> DataFrame:
     warmed_up = series.withColumns({**columns, "row_no": row_no()}).where(F.col("row_no") > WARM_UP_ROWS)
     return materialize(warmed_up, "cases")

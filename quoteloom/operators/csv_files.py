@@ -20,10 +20,11 @@ def parse_files(files: DataFrame) -> DataFrame:
     it has no good records at all.
     """
     lines = F.col("lines")
+    is_short = F.transform(lines, lambda line: F.size(line) < F.size("header"))
     split = (
         evaluate_once(files, "lines", split_records(F.col("csv_text")))
         .withColumn("header", F.get(lines, 0))
-        .withColumn("first_short", F.array_position(F.transform(lines, lambda line: F.size(line) < F.size("header")), True))
+        .withColumn("first_short", F.array_position(is_short, True))
     )
     first_short = F.col("first_short").cast("int")
     is_dated = F.array_contains("header", DATE_FIELD)
@@ -42,7 +43,8 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def faulty_files(parsed: DataFrame) -> DataFrame:
     """The files that are unusable or cut short, with the number of records saved from each."""
-    return parsed.where(F.col("fault").isNotNull()).select("file_id", "code", "fault", F.size("records").alias("n_records"))
+    faulty = parsed.where(F.col("fault").isNotNull())
+    return faulty.select("file_id", "code", "fault", F.size("records").alias("n_records"))
 
 
 def file_records(parsed: DataFrame) -> DataFrame:
@@ -50,10 +52,10 @@ def file_records(parsed: DataFrame) -> DataFrame:
 
     Of columns that share a name the last counts. Cells beyond the header are ignored.
     """
-    header = F.col("header")
-    last_place = F.transform(F.array_distinct(header), lambda name: F.size(header) - F.array_position(F.reverse(header), name))
+    names = F.array_distinct("header")
+    last_places = F.transform(names, lambda name: F.size("header") - F.array_position(F.reverse("header"), name))
     carried = [name for name in parsed.columns if name not in ("header", "records", "fault")]
-    records = parsed.withColumns({"names": F.array_distinct(header), "places": last_place}).select(
+    records = parsed.withColumns({"names": names, "places": last_places}).select(
         *carried, "names", "places", F.posexplode("records").alias("index", "record")
     )
     cells = F.map_from_arrays("names", F.transform("places", lambda place: F.col("record")[place]))

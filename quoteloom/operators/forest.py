@@ -70,7 +70,7 @@ def _forest(edges: DataFrame, edges_per_task: int) -> DataFrame:
 
 
 def _roots(pointers: DataFrame) -> DataFrame:
-    """Follow each node's `parent` to the end, in steps that double. Of two that point at each other the lower is the root."""
+    """Follow each node's `parent` to the end, in steps that double. Of two mutual parents, the lower is a root."""
     node, parent, grandparent = F.col("node"), F.col("parent"), F.col("grandparent")
     while True:
         hops = pointers.join(pointers.select(node.alias("parent"), parent.alias("grandparent")), "parent")

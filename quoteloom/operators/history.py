@@ -39,7 +39,9 @@ def renumber(rows: DataFrame, incoming_order: tuple[str, ...] = ()) -> DataFrame
     # What writing a history costs is its many small files, so even a small one is worth all the tasks.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = _stored_then(incoming_order)
-    numbered = with_running(rows, "new_line_no", F.sum, F.lit(1), keys=["code"], order=order, block=F.struct(*block), tasks=tasks)
+    numbered = with_running(
+        rows, "new_line_no", F.sum, F.lit(1), keys=["code"], order=order, block=F.struct(*block), tasks=tasks
+    )
     return numbered.drop("line_no").withColumnRenamed("new_line_no", "line_no")
 
 

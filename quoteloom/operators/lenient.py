@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from quoteloom.functions.cells import change_magnitude, parse_double, parse_padded_date, parse_volume
 from quoteloom.operators.messages import evaluate_once, with_payload
 from quoteloom.operators.ordering import keep_first
-from quoteloom.schema import CELLS, LOG_ORDER, MEASURES, POSITION, QUOTE_KEY, VOLUMES, WIRE_FIELDS
+from quoteloom.schema import CELLS, FIELD_OF_CELL, LOG_ORDER, MEASURES, POSITION, QUOTE_KEY, VOLUMES
 
 _PARSERS = {"ngay": parse_padded_date, "thaydoi": change_magnitude, **dict.fromkeys(VOLUMES, parse_volume)}
-_FIELD_OF_CELL = {field.lower(): field for field in WIRE_FIELDS}
 
 
 def type_cell(cell: str, text: Column) -> Column:
@@ -22,7 +21,7 @@ def type_cell(cell: str, text: Column) -> Column:
 
 
 def type_payload_cell(cell: str) -> Column:
-    return type_cell(cell, F.col("payload")[_FIELD_OF_CELL[cell]])
+    return type_cell(cell, F.col("payload")[FIELD_OF_CELL[cell]])
 
 
 def clean_row() -> Column:
@@ -45,7 +44,7 @@ def typed_messages(
     messages: DataFrame, carry: Sequence[str | Column] = POSITION, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """Every message as a clean row, followed by the `carry` columns. Only the measures asked for are parsed."""
-    fields = [_FIELD_OF_CELL[cell] for cell in (*QUOTE_KEY, *measures)]
+    fields = [FIELD_OF_CELL[cell] for cell in (*QUOTE_KEY, *measures)]
     dated = evaluate_once(with_payload(messages, fields), "ngay", type_payload_cell("ngay"))
     return dated.select("ngay", *(type_payload_cell(name).alias(name) for name in measures), "payload.code", *carry)
 
@@ -71,4 +70,5 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         .when(F.col("payload.Ngay").isNull(), "no_date")
         .otherwise("bad_date")
     )
-    return with_payload(messages, ("code", "Ngay")).where(~is_usable()).select(*messages.columns, reason.alias("reason"))
+    dropped = with_payload(messages, ("code", "Ngay")).where(~is_usable())
+    return dropped.select(*messages.columns, reason.alias("reason"))

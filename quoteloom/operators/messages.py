@@ -44,7 +44,7 @@ def readable(messages: DataFrame) -> DataFrame:
 
 
 def history_messages(history: DataFrame, key_column: str = "ngay") -> DataFrame:
-    """One message per history row: a JSON object of the wire fields, keyed by the unparsed date unless told otherwise."""
+    """One message per history row: a JSON object of the wire fields, by default keyed by the unparsed date."""
     return history.select(
         "code",
         "line_no",

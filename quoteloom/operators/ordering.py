@@ -19,6 +19,13 @@ BLOCK_WIDTH = 4096
 SLICE_ROWS = 8192
 _WIDEST_BLOCK = 1 << 20
 
+# How a running value within a slice is combined with that of the slices before it.
+_JOIN_UP = {
+    F.sum: lambda before, within: F.coalesce(before + within, before, within),
+    F.max: F.greatest,
+    F.min: F.least,
+}
+
 Order = Sequence[str | Column]
 
 
@@ -78,7 +85,9 @@ def with_running(
         )
         .where(F.col("_slice") > 0)
     )
-    sliced = blocked.withColumn("_address", F.struct(*keys, "_block")).join(broadcast_if_small(later_slices), "_address", "left")
+    # Joining on a struct matches null keys too.
+    addressed = blocked.withColumn("_address", F.struct(*keys, "_block"))
+    sliced = addressed.join(broadcast_if_small(later_slices), "_address", "left")
     if tasks:
         sliced = sliced.repartition(tasks, *keys, "_slice")
 
@@ -87,13 +96,6 @@ def with_running(
     return sliced.select(*rows.columns, _JOIN_UP[combine](before, within).alias(name))
 
 
-_JOIN_UP = {
-    F.sum: lambda before, within: F.coalesce(before + within, before, within),
-    F.max: F.greatest,
-    F.min: F.least,
-}
-
-
 def rank_rows(rows: DataFrame, *, keys: Sequence[str], order: Order) -> DataFrame:
     """Add `rank` (from 1) and `group_size`, for an order that offers no natural blocks.
 

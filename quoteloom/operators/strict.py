@@ -73,7 +73,8 @@ def rejects(validated: DataFrame) -> DataFrame:
 
 
 def _fault(reason: str, applies: Column, field_name: Column | None = None) -> Column:
-    return F.when(applies, F.struct(F.lit(reason).alias("reason"), F.lit(field_name).cast("string").alias("field_name")))
+    fault = F.struct(F.lit(reason).alias("reason"), F.lit(field_name).cast("string").alias("field_name"))
+    return F.when(applies, fault)
 
 
 def _field_fault(reason: str, field_name: Column) -> Column:

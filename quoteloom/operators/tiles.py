@@ -33,15 +33,15 @@ def compare_within_groups(
     `members`. `compare` gets a tile's members sorted by code and a square mask of the pairs (lower, higher) that are
     its to judge. Every pair of a group is in exactly one mask.
     """
-    large_groups = (
-        roster.groupBy(*group).agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks")).where("n_blocks > 1")
-    )
+    sizes = roster.groupBy(*group).agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))
+    large_groups = sizes.where(F.col("n_blocks") > 1)
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     tiled = (
         members.join(broadcast_if_small(large_groups), list(group), "left")
         .withColumn("block", F.pmod(F.xxhash64("code"), n_blocks).cast("int"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .select(*members.columns, "block", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .drop("n_blocks", "partner")
     )
 
     def compare_tile(tile: pa.Table) -> pa.Table:

@@ -40,7 +40,8 @@ def version_history(messages: DataFrame, block_width: int | None = None) -> Data
     versions_begun = F.when(run_no > 1, run_no - 1).when(continues, 0).otherwise(1)
     outer = (
         runs.where(is_outer)
-        .withColumns({"begun": versions_begun, "to_offset": F.coalesce("to_offset", F.lead("from_offset").over(in_order))})
+        .withColumn("to_offset", F.coalesce("to_offset", F.lead("from_offset").over(in_order)))
+        .withColumn("begun", versions_begun)
         .withColumn("version_no", F.sum("begun").over(in_order))
     )
     joined_up = outer.groupBy(*QUOTE_KEY, "version_no").agg(
@@ -64,7 +65,10 @@ def _runs_within_blocks(quotes: DataFrame, block_width: int) -> DataFrame:
     in_block = Window.partitionBy(*QUOTE_KEY, "block").orderBy(*LOG_ORDER)
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     messages = quotes.select(
-        *QUOTE_KEY, *LOG_ORDER, F.struct(*MEASURES).alias("measures"), block_of("msg_offset", block_width).alias("block")
+        *QUOTE_KEY,
+        *LOG_ORDER,
+        F.struct(*MEASURES).alias("measures"),
+        block_of("msg_offset", block_width).alias("block"),
     )
     starts = messages.withColumns(
         {

@@ -37,7 +37,8 @@ WITH {sql.PAGES}, {sql.LATEST_LISTED_RUNS},
 asked AS (
   SELECT code, run_id, unnest(range(1, least(coalesce(stop_page, 1), 60) + 1))::INT AS page_index
   FROM listings LEFT JOIN latest_runs USING (code) LEFT JOIN stops USING (code, run_id))
-SELECT code, page_index, coalesce(status, 'failed') AS status, coalesce(deciding, 5) AS attempts, coalesce(n_rows, 0) AS n_rows
+SELECT code, page_index, coalesce(status, 'failed') AS status, coalesce(deciding, 5) AS attempts,
+  coalesce(n_rows, 0) AS n_rows
 FROM asked LEFT JOIN settled USING (run_id, code, page_index)
 LEFT JOIN (SELECT DISTINCT run_id, code, page_index, deciding FROM tries) USING (run_id, code, page_index)
 """
@@ -85,7 +86,8 @@ def pages_before_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAGES_BEFORE_STOP_SQL = f"""
 WITH {sql.PAGES}
-SELECT settled.* EXCLUDE (answer) FROM settled JOIN stops USING (run_id, code) WHERE page_index BETWEEN 1 AND stop_page - 1
+SELECT settled.* EXCLUDE (answer) FROM settled JOIN stops USING (run_id, code)
+WHERE page_index BETWEEN 1 AND stop_page - 1
 """
 
 
@@ -98,7 +100,7 @@ ROWS_OF_USABLE_PAGES_SQL = f"WITH {sql.PAGES} FROM page_rows"
 
 
 def requested_and_claimed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each quote of a usable page, the requested symbol that it is filed under and the one it names itself, if any."""
+    """For each quote of a usable page, the requested symbol that it is filed under and any that it names itself."""
     usable = pages.usable_pages(pages.settle_pages(_attempts(spark, data_dir)))
     return pages.unnest_rows(usable, {"code": "claimed_code"})
 
@@ -115,7 +117,8 @@ def concatenated_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONCATENATED_SCANS_SQL = f"""
-WITH {sql.PAGES} SELECT *, row_number() OVER (PARTITION BY run_id, code ORDER BY page_index, pos)::INT AS row_no FROM fetched
+WITH {sql.PAGES} SELECT *, row_number() OVER (PARTITION BY run_id, code ORDER BY page_index, pos)::INT AS row_no
+FROM fetched
 """
 
 
@@ -171,7 +174,8 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 IGNORED_CORRECTIONS_SQL = f"""
 WITH {sql.PAGES}, {sql.STORED},
 s AS (FROM stored QUALIFY row_number() OVER (PARTITION BY code, ngay ORDER BY line_no) = 1),
-f AS (FROM fetched QUALIFY row_number() OVER (PARTITION BY code, ngay ORDER BY run_id DESC, page_index DESC, pos DESC) = 1),
+f AS (
+  FROM fetched QUALIFY row_number() OVER (PARTITION BY code, ngay ORDER BY run_id DESC, page_index DESC, pos DESC) = 1),
 pairs AS (
   SELECT code, ngay, unnest({list(MEASURES)}) AS field_name, unnest([{sql.each("s.@", MEASURES)}]) AS stored_text,
     unnest([{sql.each("f.@", MEASURES)}]) AS fetched_text, run_id

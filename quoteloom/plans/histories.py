@@ -123,7 +123,7 @@ def history_file_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history merged with the loose files by column name and written as CSV, with the file that supplied each row."""
+    """The history merged with the loose files and written as CSV, with the file that supplied each row."""
     files, stored = read_tables(spark, data_dir, "history_files", "quote_history")
     merged = refresh.import_files(files, stored, scratch_folder(spark, "history"), scratch_folder(spark, "report"))
     return merged.select("code", *CELLS, "file_id")
@@ -152,7 +152,8 @@ SELECT file_id, column_no, column_name,
     ELSE 'string' END AS inferred_type,
   count(*) AS n_cells, count(*) FILTER (cell = '') AS n_empty
 FROM (
-  SELECT file_id, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS column_name, unnest(record) AS cell
+  SELECT file_id, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS column_name,
+    unnest(record) AS cell
   FROM records)
 GROUP BY file_id, column_no, column_name
 """

@@ -93,12 +93,14 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MAX_DRAWDOWN_SQL = f"""
 WITH {sql.RETURNS},
-falls AS (SELECT code, ngay, max(price) OVER (PARTITION BY code ORDER BY ngay) AS peak, 1 - price / peak AS fall FROM prices),
+falls AS (
+  SELECT code, ngay, max(price) OVER (PARTITION BY code ORDER BY ngay) AS peak, 1 - price / peak AS fall FROM prices),
 worst AS (FROM falls QUALIFY row_number() OVER (PARTITION BY code ORDER BY fall DESC, ngay) = 1)
 SELECT code, fall AS max_drawdown,
   (SELECT min(ngay) FROM prices p WHERE p.code = w.code AND fall > 0 AND price = peak) AS peak_day,
   CASE WHEN fall > 0 THEN ngay END AS trough_day,
-  (SELECT min(ngay) FROM prices p WHERE p.code = w.code AND fall > 0 AND price >= peak AND p.ngay > w.ngay) AS recovery_day
+  (SELECT min(ngay) FROM prices p
+    WHERE p.code = w.code AND fall > 0 AND price >= peak AND p.ngay > w.ngay) AS recovery_day
 FROM worst w
 """
 
@@ -133,7 +135,8 @@ WINDOW w AS (PARTITION BY code ORDER BY ngay) QUALIFY abs(jump - 1) > 0.020001
 
 def filled_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless table of prices per symbol and trading day, the last known price carried forward."""
-    panel = workspace.new_keyed_table(spark, "panel", "code string, ngay date, price double, price_day date, is_filled boolean")
+    schema = "code string, ngay date, price double, price_day date, is_filled boolean"
+    panel = workspace.new_keyed_table(spark, "panel", schema)
     panel.replace(indicators.filled_daily_panel(*read_tables(spark, data_dir, "quote_store", "market_calendar")))
     return panel.read(spark)
 
@@ -158,8 +161,8 @@ averages AS (
   SELECT code, ngay, list_reduce(so_far, lambda ema, x: ema + (x - ema) * 2 / 13) AS ema_12,
     list_reduce(so_far, lambda ema, x: ema + (x - ema) * 2 / 27) AS ema_26, ema_12 - ema_26 AS macd
   FROM (SELECT *, list(price) OVER (PARTITION BY code ORDER BY ngay) AS so_far FROM prices))
-SELECT *, list_reduce(list(macd) OVER (PARTITION BY code ORDER BY ngay), lambda ema, x: ema + (x - ema) * 2 / 10) AS macd_signal
-FROM averages
+SELECT *, list_reduce(list(macd) OVER w, lambda ema, x: ema + (x - ema) * 2 / 10) AS macd_signal
+FROM averages WINDOW w AS (PARTITION BY code ORDER BY ngay)
 """
 
 
@@ -170,12 +173,14 @@ def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RELATIVE_STRENGTH_SQL = f"""
 WITH {sql.RETURNS},
-changes AS (SELECT *, price - lag(price) OVER (PARTITION BY code ORDER BY ngay) AS change FROM prices QUALIFY change IS NOT NULL),
+changes AS (
+  SELECT *, price - lag(price) OVER (PARTITION BY code ORDER BY ngay) AS change FROM prices QUALIFY change IS NOT NULL),
 moves AS (
   SELECT code, ngay, list(greatest(change, 0)) OVER w AS gain, list(greatest(-change, 0)) OVER w AS loss
   FROM changes WINDOW w AS (PARTITION BY code ORDER BY ngay))
 SELECT code, ngay,
-  {sql.each("list_reduce([list_avg(@[:14])] || @[15:], lambda mean, x: (13 * mean + x) / 14) AS mean_@", ["gain", "loss"])},
+  list_reduce([list_avg(gain[:14])] || gain[15:], lambda mean, x: (13 * mean + x) / 14) AS mean_gain,
+  list_reduce([list_avg(loss[:14])] || loss[15:], lambda mean, x: (13 * mean + x) / 14) AS mean_loss,
   100 * mean_gain / nullif(mean_gain + mean_loss, 0) AS rsi
 FROM moves WHERE len(gain) >= 14
 """

@@ -25,7 +25,8 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_MOVERS_SQL = f"""
 WITH {sql.COMPACTED},
 entries AS (
-  SELECT *, if(thay_doi_phan_tram > 0, 'gainers', 'losers') AS board, thay_doi_phan_tram AS score FROM compacted WHERE score <> 0
+  SELECT *, if(thay_doi_phan_tram > 0, 'gainers', 'losers') AS board, thay_doi_phan_tram AS score FROM compacted
+  WHERE score <> 0
   UNION ALL SELECT *, 'traded', gia_tri_khop_lenh FROM compacted WHERE gia_tri_khop_lenh > 0)
 SELECT ngay, board, row_number() OVER (PARTITION BY ngay, board ORDER BY abs(score) DESC, code)::INT AS place,
   code, score, gia_dong_cua AS close_price
@@ -84,7 +85,8 @@ SELECT code, date_trunc('month', ngay)::DATE AS month_start, count(*) AS n_deal_
   deal_value / sum(kl_thoa_thuan * gia_tri_khop_lenh / khoi_luong_khop_lenh) AS price_ratio,
   sum(kl_thoa_thuan) / (sum(kl_thoa_thuan) + sum(khoi_luong_khop_lenh)) AS volume_share
 FROM compacted
-WHERE {sql.each(sql.is_positive("@"), ["kl_thoa_thuan", "gt_thoa_thuan", "khoi_luong_khop_lenh", "gia_tri_khop_lenh"], " AND ")}
+WHERE {sql.is_positive("kl_thoa_thuan")} AND {sql.is_positive("gt_thoa_thuan")}
+  AND {sql.is_positive("khoi_luong_khop_lenh")} AND {sql.is_positive("gia_tri_khop_lenh")}
 GROUP BY code, month_start
 """
 
@@ -124,7 +126,8 @@ def momentum_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MOMENTUM_QUINTILES_SQL = f"""
 WITH {sql.RETURNS},
-closes AS (SELECT code, date_trunc('month', ngay)::DATE AS month_start, arg_max(price, ngay) AS price FROM prices GROUP BY ALL),
+closes AS (
+  SELECT code, date_trunc('month', ngay)::DATE AS month_start, arg_max(price, ngay) AS price FROM prices GROUP BY ALL),
 monthly AS (
   SELECT b.code, b.month_start, b.price / a.price - 1 AS ret
   FROM closes a JOIN closes b ON a.code = b.code AND a.month_start + INTERVAL 1 MONTH = b.month_start),
@@ -162,7 +165,8 @@ links AS MATERIALIZED (SELECT code, peer_code FROM peers WHERE correlation >= 0.
 reach AS (
   SELECT code, code AS member FROM listings
   UNION SELECT reach.code, peer_code FROM reach JOIN links ON links.code = member)
-SELECT code, min(member) AS group_code, count(*) AS group_size, (SELECT count(*) FROM links WHERE code = reach.code) AS n_links
+SELECT code, min(member) AS group_code, count(*) AS group_size,
+  (SELECT count(*) FROM links WHERE code = reach.code) AS n_links
 FROM reach GROUP BY code
 """
 

@@ -83,7 +83,8 @@ def payload_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAYLOAD_ENTRIES_SQL = f"""
 WITH {sql.PAYLOADS}
-SELECT partition_no, msg_offset, len(json_keys(payload))::INT AS n_fields, json_exists(payload, '$.code') AS has_code, code
+SELECT partition_no, msg_offset, len(json_keys(payload))::INT AS n_fields, json_exists(payload, '$.code') AS has_code,
+  code
 FROM payloads
 """
 
@@ -157,7 +158,9 @@ def strict_doubles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _strictly(spark, data_dir, *_WAREHOUSE_DOUBLES)
 
 
-STRICT_DOUBLES_SQL = f"WITH {sql.VALID} SELECT partition_no, msg_offset, {', '.join(_WAREHOUSE_DOUBLES)} FROM strictly_typed"
+STRICT_DOUBLES_SQL = f"""
+WITH {sql.VALID} SELECT partition_no, msg_offset, {', '.join(_WAREHOUSE_DOUBLES)} FROM strictly_typed
+"""
 
 
 def signed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +168,9 @@ def signed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _strictly(spark, data_dir, "thay_doi_gia", "thay_doi_phan_tram")
 
 
-SIGNED_CHANGES_SQL = f"WITH {sql.VALID} SELECT partition_no, msg_offset, thay_doi_gia, thay_doi_phan_tram FROM strictly_typed"
+SIGNED_CHANGES_SQL = f"""
+WITH {sql.VALID} SELECT partition_no, msg_offset, thay_doi_gia, thay_doi_phan_tram FROM strictly_typed
+"""
 
 
 def strict_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,11 @@ _PUBLISHED_ROW = f"""code, line_no, coalesce(ngay, '') AS msg_key, {_ENCODED_ROW
 
 def _published_rows(spark: SparkSession, topic: Topic) -> DataFrame:
     return with_payload(topic.read(spark, headers={"line_no": "bigint"})).select(
-        "payload.code", "line_no", key_text().alias("msg_key"), value_text().alias("msg_value"), *payload_cells(CELL_FIELDS)
+        "payload.code",
+        "line_no",
+        key_text().alias("msg_key"),
+        value_text().alias("msg_value"),
+        *payload_cells(CELL_FIELDS),
     )
 
 
@@ -65,8 +69,8 @@ PUBLISH_STORED_HISTORY_SQL = f"SELECT {_PUBLISHED_ROW} FROM ({HISTORY_THROUGH_CS
 
 def refresh_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled run: the CSV histories refreshed from the logged runs, then sent whole."""
-    topic = workspace.new_topic(spark)
-    publish.refresh_and_publish(read_table(spark, data_dir, "fetch_attempts"), workspace.copy_of_history(spark, data_dir), topic)
+    history_dir, topic = workspace.copy_of_history(spark, data_dir), workspace.new_topic(spark)
+    publish.refresh_and_publish(read_table(spark, data_dir, "fetch_attempts"), history_dir, topic)
     return _published_rows(spark, topic)
 
 
@@ -103,15 +107,16 @@ WITH {sql.RECORDS},
 named AS (SELECT *, list_filter(header, lambda name, nth: list_position(header, name) = nth) AS names FROM records)
 SELECT file_id, record_no, {sql.record_cell("'Ngay'")} AS msg_key,
   to_json(map(names, list_transform(names, lambda name: {sql.record_cell("name")})))::VARCHAR AS msg_value,
-  len(names)::INT AS n_fields, {", ".join(f"{sql.record_cell(repr(field))} AS {field.lower()}" for field in WIRE_FIELDS)}
+  len(names)::INT AS n_fields,
+  {", ".join(f"{sql.record_cell(repr(field))} AS {field.lower()}" for field in WIRE_FIELDS)}
 FROM named
 """
 
 
 def publish_unsent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the history rows that the retained topic lacks."""
-    topic = workspace.new_topic(spark)
-    publish.publish_unsent(read_table(spark, data_dir, "quote_history"), workspace.retained_topic(spark, data_dir), topic)
+    retained, topic = workspace.retained_topic(spark, data_dir), workspace.new_topic(spark)
+    publish.publish_unsent(read_table(spark, data_dir, "quote_history"), retained, topic)
     return _published_rows(spark, topic)
 
 

@@ -94,7 +94,8 @@ candle = f"""count(*) AS n_days,
 PAYLOADS = f"""
 texts AS (SELECT *, {text_of("msg_value")} AS value_text FROM quote_messages),
 objects AS (SELECT *, {object_of("value_text")} AS payload FROM texts),
-payloads AS (SELECT *, {", ".join(f"payload ->> '$.{field}' AS {field.lower()}" for field in WIRE_FIELDS)} FROM objects)"""
+payloads AS (
+  SELECT *, {", ".join(f"payload ->> '$.{field}' AS {field.lower()}" for field in WIRE_FIELDS)} FROM objects)"""
 
 USABLE = f"""{PAYLOADS},
 typed AS (SELECT * REPLACE ({clean_cells}) FROM payloads),
@@ -103,7 +104,9 @@ first_seen AS (
   SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY code, ngay ORDER BY msg_offset, partition_no) = 1)"""
 
 _first_absent = f"""CASE {each("WHEN NOT json_exists(payload, '$.@') THEN '@'", WIRE_FIELDS, " ")} END"""
-_first_bad_number = " ".join(f"WHEN {WAREHOUSE_NAMES[field]} IS NULL THEN ['bad_number', '{field}']" for field in NUMBER_FIELDS)
+_first_bad_number = " ".join(
+    f"WHEN {WAREHOUSE_NAMES[field]} IS NULL THEN ['bad_number', '{field}']" for field in NUMBER_FIELDS
+)
 
 VERDICTS = f"""
 strictly_typed AS (
@@ -154,12 +157,15 @@ stops AS (
   FROM (SELECT run_id, code, unnest(range(1, 61)) AS page_index FROM (SELECT DISTINCT run_id, code FROM settled))
   LEFT JOIN settled USING (run_id, code, page_index) GROUP BY ALL),
 elements AS (
-  SELECT run_id, code, page_index, unnest(range(1, n_rows + 1))::INT AS pos, unnest(answer -> '$.Data.Data[*]') AS element
+  SELECT run_id, code, page_index, unnest(range(1, n_rows + 1))::INT AS pos,
+    unnest(answer -> '$.Data.Data[*]') AS element
   FROM settled WHERE status = 'ok'),
 page_rows AS (
-  SELECT * EXCLUDE (element), {", ".join(f"nullif(element ->> '$.{field}', '') AS {field.lower()}" for field in CELL_FIELDS)}
+  SELECT * EXCLUDE (element),
+    {", ".join(f"nullif(element ->> '$.{field}', '') AS {field.lower()}" for field in CELL_FIELDS)}
   FROM elements),
-fetched AS (SELECT page_rows.* FROM page_rows JOIN stops USING (run_id, code) WHERE page_index BETWEEN 1 AND stop_page - 1)"""
+fetched AS (
+  SELECT page_rows.* FROM page_rows JOIN stops USING (run_id, code) WHERE page_index BETWEEN 1 AND stop_page - 1)"""
 
 LATEST_LISTED_RUNS = """
 latest_runs AS (
@@ -177,7 +183,8 @@ def refreshed_from(incoming: str) -> str:
 refreshed AS (
   SELECT code, row_number() OVER (PARTITION BY code ORDER BY {order}) AS line_no, {cells} FROM (
     SELECT * FROM (FROM stored UNION ALL BY NAME FROM {incoming})
-    QUALIFY row_number() OVER (PARTITION BY code, ngay ORDER BY {order}) = 1 OR count(run_id) OVER (PARTITION BY code) = 0))"""
+    QUALIFY row_number() OVER (PARTITION BY code, ngay ORDER BY {order}) = 1
+      OR count(run_id) OVER (PARTITION BY code) = 0))"""
 
 
 # A file is cut into cells with their terminators, and the pieces are grouped into records.
@@ -208,4 +215,5 @@ def record_cell(field: str) -> str:
 
 RETURNS = f"""
 prices AS (SELECT *, giadieuchinh AS price FROM quote_store WHERE {is_positive("giadieuchinh")}),
-returns AS (SELECT *, price / lag(price) OVER (PARTITION BY code ORDER BY ngay) - 1 AS ret FROM prices QUALIFY ret IS NOT NULL)"""
+returns AS (
+  SELECT *, price / lag(price) OVER (PARTITION BY code ORDER BY ngay) - 1 AS ret FROM prices QUALIFY ret IS NOT NULL)"""

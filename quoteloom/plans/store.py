@@ -24,7 +24,7 @@ RESTART_AT = datetime(2024, 12, 16, tzinfo=timezone.utc)
 def load_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty store after the streaming loader has worked off the topic: the first version of every quote."""
     store = workspace.new_keyed_table(spark, "store", CLEAN_SCHEMA)
-    workspace.replay_topic(spark, data_dir, load_store, store)
+    workspace.stream_topic(spark, data_dir, load_store, store)
     return store.read(spark)
 
 
@@ -34,7 +34,7 @@ LOAD_CLEAN_STREAM_SQL = f"WITH {sql.USABLE} SELECT {sql.clean_columns} FROM firs
 def resume_clean_stream(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
     """The store after the loader was stopped at a sending time and started again, with the run that wrote each row."""
     store = workspace.new_keyed_table(spark, "store", CLEAN_SCHEMA)
-    replay = workspace.topic_replay(spark, data_dir, lambda topic, checkpoint: load_store(spark, topic, store, checkpoint))
+    replay = workspace.topic_replay(spark, data_dir, load_store, store)
     replay.run(F.col("sent_at") < restart_at)
     stopped_at = store.last_write_no(spark)
     replay.run(F.col("sent_at") >= restart_at)
@@ -63,10 +63,10 @@ FROM ({RESUME_CLEAN_STREAM_SQL}) QUALIFY run_no = 2 AND days_late > 0
 
 
 def upsert_quote_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filled store after a loader without saved progress has streamed the topic into it, with each row's outcome."""
+    """The filled store after a loader with a new checkpoint has streamed the topic into it, with outcomes."""
     store = workspace.copy_of_store(spark, data_dir)
     filled_at = store.last_write_no(spark)
-    workspace.replay_topic(spark, data_dir, load_store, store)
+    workspace.stream_topic(spark, data_dir, load_store, store)
     return store.read_outcomes(spark, filled_at)
 
 
@@ -85,7 +85,9 @@ def first_seen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(spark)
 
 
-FIRST_SEEN_QUOTES_SQL = f"WITH {sql.USABLE} SELECT {sql.clean_columns}, partition_no, msg_offset, sent_at FROM first_seen"
+FIRST_SEEN_QUOTES_SQL = f"""
+WITH {sql.USABLE} SELECT {sql.clean_columns}, partition_no, msg_offset, sent_at FROM first_seen
+"""
 
 
 def apply_latest_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +186,8 @@ def repair_change_sign(spark: SparkSession, data_dir: str) -> DataFrame:
 REPAIR_CHANGE_SIGN_SQL = f"""
 WITH {sql.RETURNS}
 SELECT s.code, s.ngay,
-  CASE WHEN s.thaydoi = 0 THEN 0 WHEN isfinite(s.thaydoi) AND {sql.is_positive("s.giadieuchinh")} AND s.giadieuchinh <> p.price
+  CASE WHEN s.thaydoi = 0 THEN 0
+    WHEN isfinite(s.thaydoi) AND {sql.is_positive("s.giadieuchinh")} AND s.giadieuchinh <> p.price
     THEN sign(s.giadieuchinh - p.price) * abs(s.thaydoi) END AS signed_change,
   CASE WHEN {sql.is_positive("s.giadongcua")} AND {sql.is_positive("s.giadongcua - signed_change")}
     THEN 100 * signed_change / (s.giadongcua - signed_change) END AS change_pct

@@ -21,8 +21,10 @@ w (code, ngay, {sql.measures}) AS (
   SELECT code, ngay, gia_dieu_chinh, gia_dong_cua, abs(thay_doi_gia), trunc(khoi_luong_khop_lenh), gia_tri_khop_lenh,
     trunc(kl_thoa_thuan), gt_thoa_thuan, gia_mo_cua, gia_cao_nhat, gia_thap_nhat
   FROM compacted)
-SELECT code, ngay, CASE WHEN w.code IS NULL THEN 'store_only' WHEN s.code IS NULL THEN 'warehouse_only' ELSE 'differs' END AS status,
-  CASE WHEN status = 'differs' THEN concat_ws(',', {sql.each("CASE WHEN s.@ IS DISTINCT FROM w.@ THEN '@' END", MEASURES)})
+SELECT code, ngay,
+  CASE WHEN w.code IS NULL THEN 'store_only' WHEN s.code IS NULL THEN 'warehouse_only' ELSE 'differs' END AS status,
+  CASE WHEN status = 'differs'
+    THEN concat_ws(',', {sql.each("CASE WHEN s.@ IS DISTINCT FROM w.@ THEN '@' END", MEASURES)})
     END AS field_names
 FROM quote_store s FULL JOIN w USING (code, ngay) WHERE field_names IS DISTINCT FROM ''
 """
@@ -43,7 +45,8 @@ checked AS (
     greatest(giamocua, giadongcua) > giacaonhat OR least(giamocua, giadongcua) < giathapnhat AS outside_range,
     ngay NOT IN (SELECT cal_date FROM market_calendar WHERE is_open) AS closed_day
   FROM bars)
-SELECT code, ngay, rule_name FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (code, ngay)) INTO NAME rule_name VALUE is_broken)
+SELECT code, ngay, rule_name
+FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (code, ngay)) INTO NAME rule_name VALUE is_broken)
 WHERE is_broken
 """
 
@@ -54,11 +57,13 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MISSING_TRADING_DAYS_SQL = """
-WITH open_days AS (SELECT cal_date AS ngay, row_number() OVER (ORDER BY cal_date) AS nth FROM market_calendar WHERE is_open),
+WITH open_days AS (
+  SELECT cal_date AS ngay, row_number() OVER (ORDER BY cal_date) AS nth FROM market_calendar WHERE is_open),
 spans AS (SELECT code, min(ngay) AS first_day, max(ngay) AS last_day FROM quote_store GROUP BY code),
 expected AS (SELECT code, ngay, nth FROM spans JOIN open_days ON ngay BETWEEN first_day AND last_day),
 missing AS (
-  SELECT *, nth - row_number() OVER (PARTITION BY code ORDER BY nth) AS stretch FROM expected ANTI JOIN quote_store USING (code, ngay))
+  SELECT *, nth - row_number() OVER (PARTITION BY code ORDER BY nth) AS stretch
+  FROM expected ANTI JOIN quote_store USING (code, ngay))
 SELECT code, min(ngay) AS gap_start, max(ngay) AS gap_end, count(*) AS n_days FROM missing GROUP BY code, stretch
 """
 
@@ -69,7 +74,8 @@ def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SYMBOL_FRESHNESS_SQL = """
-WITH quoted AS (SELECT code, count(*) AS n, min(ngay) AS first_day, max(ngay) AS last_day FROM quote_store GROUP BY code),
+WITH quoted AS (
+  SELECT code, count(*) AS n, min(ngay) AS first_day, max(ngay) AS last_day FROM quote_store GROUP BY code),
 symbols AS (
   SELECT code, listings.code IS NOT NULL AS is_listed, coalesce(n, 0) AS n_quotes, first_day, last_day,
     least(max(last_day) OVER (), delisted_on) AS due_day

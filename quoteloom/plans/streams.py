@@ -23,7 +23,8 @@ from quoteloom.streaming import boards, loaders, monitors
 def mirror_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A byte-for-byte copy of the topic, made by subscribing to it from the earliest offset."""
     copy = workspace.new_append_table(spark, "mirror", MESSAGE_SCHEMA)
-    loaders.mirror(spark, workspace.retained_topic(spark, data_dir), copy, scratch_folder(spark, "checkpoint")).awaitTermination()
+    topic = workspace.retained_topic(spark, data_dir)
+    loaders.mirror(spark, topic, copy, scratch_folder(spark, "checkpoint")).awaitTermination()
     return copy.read(spark)
 
 
@@ -43,7 +44,7 @@ TAP_MESSAGES_SQL = REPLAYED_MESSAGES_SQL
 def stream_first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A log of the quotes as they first arrive. It has no key, so only the stream's own memory keeps resends out."""
     log = workspace.new_append_table(spark, "arrivals", loaders.TRACED_QUOTE_SCHEMA)
-    workspace.replay_topic(spark, data_dir, loaders.log_first_arrivals, log)
+    workspace.stream_topic(spark, data_dir, loaders.log_first_arrivals, log)
     return log.read(spark)
 
 
@@ -53,14 +54,14 @@ STREAM_FIRST_ARRIVALS_SQL = FIRST_SEEN_QUOTES_SQL
 def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A log of the quotes that pass a deduplication which forgets each after seven days of sending time."""
     log = workspace.new_append_table(spark, "arrivals", loaders.TRACED_QUOTE_SCHEMA)
-    workspace.replay_topic(spark, data_dir, loaders.log_unless_recent, log)
+    workspace.stream_topic(spark, data_dir, loaders.log_unless_recent, log)
     return log.read(spark)
 
 
 def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty warehouse after the topic was streamed into it, each valid message once."""
     warehouse = new_warehouse(spark)
-    workspace.replay_topic(spark, data_dir, loaders.load_warehouse, warehouse, new_quarantine(spark))
+    workspace.stream_topic(spark, data_dir, loaders.load_warehouse, warehouse, new_quarantine(spark))
     return warehouse.read(spark)
 
 
@@ -70,7 +71,7 @@ STREAM_LOAD_WAREHOUSE_SQL = LOAD_WAREHOUSE_SQL
 def stream_load_both_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's rows in the keyed store and in the warehouse after one stream has fed both."""
     store, warehouse = workspace.new_keyed_table(spark, "store", CLEAN_SCHEMA), new_warehouse(spark)
-    workspace.replay_topic(spark, data_dir, loaders.load_both_stores, store, warehouse, new_quarantine(spark))
+    workspace.stream_topic(spark, data_dir, loaders.load_both_stores, store, warehouse, new_quarantine(spark))
     return rows_per_symbol(store.read(spark), warehouse.read(spark))
 
 
@@ -87,7 +88,7 @@ FROM s FULL JOIN w USING (code)
 def stream_archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable message as a typed row, archived in folders by day of sending."""
     archive_dir = scratch_folder(spark, "archive")
-    workspace.replay_topic(spark, data_dir, loaders.archive, archive_dir)
+    workspace.stream_topic(spark, data_dir, loaders.archive, archive_dir)
     archived = spark.read.schema(loaders.ARCHIVE_SCHEMA).parquet(archive_dir)
     return archived.select("ngay", *MEASURES, "code", *POSITION, "sent_on", "n_nulls")
 
@@ -103,7 +104,7 @@ FROM usable
 def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each symbol's newest quote."""
     board = workspace.new_keyed_table(spark, "board", boards.LATEST_QUOTE_SCHEMA, ["code"])
-    workspace.replay_topic(spark, data_dir, boards.keep_latest_quotes, board)
+    workspace.stream_topic(spark, data_dir, boards.keep_latest_quotes, board)
     return board.read(spark)
 
 
@@ -117,7 +118,7 @@ QUALIFY row_number() OVER (PARTITION BY code ORDER BY ngay DESC, msg_offset DESC
 def stream_weekly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly candles kept from the stream, with each resent quote counted once."""
     candles = workspace.new_keyed_table(spark, "candles", boards.WEEKLY_CANDLE_SCHEMA, ["code", "week_start"])
-    workspace.replay_topic(spark, data_dir, boards.keep_weekly_candles, candles)
+    workspace.stream_topic(spark, data_dir, boards.keep_weekly_candles, candles)
     return candles.read(spark)
 
 
@@ -130,7 +131,8 @@ SELECT code, date_trunc('week', ngay)::DATE AS week_start, {sql.candle} FROM fir
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per symbol, date and direction for moves near or past the daily price limit."""
     alerts = workspace.new_append_table(spark, "alerts", boards.LIMIT_ALERT_SCHEMA)
-    workspace.replay_topic(spark, data_dir, boards.alert_on_limit_moves, read_table(spark, data_dir, "listings"), alerts)
+    listings = read_table(spark, data_dir, "listings")
+    workspace.stream_topic(spark, data_dir, boards.alert_on_limit_moves, listings, alerts)
     return alerts.read(spark)
 
 
@@ -147,7 +149,7 @@ QUALIFY row_number() OVER (PARTITION BY code, ngay, direction ORDER BY msg_offse
 def stream_ingest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's traffic and drops over sliding hours of sending time."""
     metrics = workspace.new_keyed_table(spark, "traffic", monitors.TRAFFIC_SCHEMA, ["window_start", "partition_no"])
-    workspace.replay_topic(spark, data_dir, monitors.watch_traffic, metrics)
+    workspace.stream_topic(spark, data_dir, monitors.watch_traffic, metrics)
     return metrics.read(spark)
 
 
@@ -163,14 +165,16 @@ FROM (SELECT *, unnest([0, 15, 30, 45]) AS back FROM typed) GROUP BY ALL
 def stream_publish_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's publish runs, recovered from the pauses between its messages."""
     sessions = workspace.new_keyed_table(spark, "sessions", monitors.SESSION_SCHEMA, ["code", "started_at"])
-    workspace.replay_topic(spark, data_dir, monitors.watch_publish_sessions, sessions)
+    workspace.stream_topic(spark, data_dir, monitors.watch_publish_sessions, sessions)
     return sessions.read(spark)
 
 
 STREAM_PUBLISH_SESSIONS_SQL = f"""
 WITH {sql.USABLE},
-paused AS (SELECT *, epoch_us(sent_at) - lag(epoch_us(sent_at)) OVER (PARTITION BY code ORDER BY sent_at) AS pause FROM usable),
-numbered AS (SELECT *, count(*) FILTER (pause > 60000000) OVER (PARTITION BY code ORDER BY sent_at) AS session_no FROM paused)
+paused AS (
+  SELECT *, epoch_us(sent_at) - lag(epoch_us(sent_at)) OVER (PARTITION BY code ORDER BY sent_at) AS pause FROM usable),
+numbered AS (
+  SELECT *, count(*) FILTER (pause > 60000000) OVER (PARTITION BY code ORDER BY sent_at) AS session_no FROM paused)
 SELECT code, min(sent_at) AS started_at, max(sent_at) AS ended_at, count(*) AS n_messages,
   min(ngay) AS oldest_day, max(ngay) AS newest_day
 FROM numbered GROUP BY code, session_no
@@ -180,7 +184,7 @@ FROM numbered GROUP BY code, session_no
 def stream_conflict_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that were resent with another close, which the deduplicating loader hides."""
     conflicts = workspace.new_keyed_table(spark, "conflicts", monitors.CONFLICT_SCHEMA)
-    workspace.replay_topic(spark, data_dir, monitors.watch_conflicts, conflicts)
+    workspace.stream_topic(spark, data_dir, monitors.watch_conflicts, conflicts)
     return conflicts.read(spark)
 
 
@@ -205,6 +209,7 @@ STREAM_FETCH_TO_PUBLISH_LAG_SQL = f"""
 WITH {sql.USABLE}
 SELECT run_id, r.code, requested_at AS started_at, min(sent_at) AS published_at,
   (epoch_us(published_at) - epoch_us(requested_at)) // 1000 AS lag_ms
-FROM fetch_attempts r LEFT JOIN usable m ON m.code = r.code AND sent_at BETWEEN requested_at AND requested_at + INTERVAL 1 HOUR
+FROM fetch_attempts r LEFT JOIN usable m
+  ON m.code = r.code AND sent_at BETWEEN requested_at AND requested_at + INTERVAL 1 HOUR
 WHERE page_index = 1 AND attempt_no = 1 GROUP BY run_id, r.code, requested_at
 """

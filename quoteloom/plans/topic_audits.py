@@ -153,6 +153,8 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 APPROX_HEAVY_KEYS_SQL = f"""
 WITH {sql.USABLE}
 SELECT kind, item, count(*) AS estimate, n_total
-FROM (SELECT unnest(['code', 'date']) AS kind, unnest([code, ngay::VARCHAR]) AS item, count(*) OVER () AS n_total FROM usable)
+FROM (
+  SELECT unnest(['code', 'date']) AS kind, unnest([code, ngay::VARCHAR]) AS item, count(*) OVER () AS n_total
+  FROM usable)
 GROUP BY ALL HAVING estimate >= 0.002 * n_total
 """

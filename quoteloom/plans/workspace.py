@@ -13,7 +13,7 @@ from quoteloom.schema import CLEAN_SCHEMA, QUOTE_KEY
 from quoteloom.sources.endpoint import Endpoint, HttpEndpoint, RecordedEndpoint
 from quoteloom.sources.stores import ParquetAppendTable, ParquetKeyedTable
 from quoteloom.sources.tables import read_table, table_path
-from quoteloom.sources.topics import ParquetTopic, Topic
+from quoteloom.sources.topics import ParquetTopic
 from quoteloom.streaming.replay import Replay
 
 ENDPOINT_URL_SETTING = "spark.quoteloom.endpoint.url"
@@ -53,15 +53,15 @@ def copy_of_history(spark: SparkSession, data_dir: str) -> str:
     return history_dir
 
 
-def topic_replay(spark: SparkSession, data_dir: str, start_job: Callable[[Topic, str], StreamingQuery]) -> Replay:
-    """A replay of the folder's message log through a job, given as a function of topic and checkpoint."""
+def topic_replay(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *arguments: object) -> Replay:
+    """A replay of the folder's message log through `job(spark, topic, *arguments, checkpoint)`."""
     log = read_table(spark, data_dir, "quote_messages")
-    return Replay(log, lambda inbox, checkpoint: start_job(ParquetTopic(inbox), checkpoint))
+    return Replay(log, lambda inbox, checkpoint: job(spark, ParquetTopic(inbox), *arguments, checkpoint))
 
 
-def replay_topic(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *sinks: object) -> None:
-    """Stream the folder's message log through `job(spark, topic, *sinks, checkpoint)` in log order, with a restart."""
-    topic_replay(spark, data_dir, lambda topic, checkpoint: job(spark, topic, *sinks, checkpoint)).run_in_order("msg_offset")
+def stream_topic(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *arguments: object) -> None:
+    """Run a `topic_replay` to its end in log order, with a restart on the way."""
+    topic_replay(spark, data_dir, job, *arguments).run_in_order("msg_offset")
 
 
 def endpoint(spark: SparkSession, data_dir: str) -> Endpoint:

@@ -22,6 +22,7 @@ NUMBER_FIELDS = tuple(field for field in CELL_FIELDS if field not in ("Ngay", "T
 
 # Histories and the keyed store name their columns as the wire fields in lower case.
 CELLS = tuple(field.lower() for field in CELL_FIELDS)
+FIELD_OF_CELL = {field.lower(): field for field in WIRE_FIELDS}
 MEASURES = tuple(cell for cell in CELLS if cell != "ngay")
 VOLUMES = ("khoiluongkhoplenh", "klthoathuan")
 PRICES = ("giadieuchinh", "giadongcua", "giamocua", "giacaonhat", "giathapnhat")
@@ -46,3 +47,7 @@ ATTEMPT_SCHEMA = (
     "run_id bigint, code string, page_index int, attempt_no int, "
     "requested_at timestamp, elapsed_ms int, http_status int, body string"
 )
+
+
+def warehouse_name(cell: str) -> str:
+    return WAREHOUSE_NAMES[FIELD_OF_CELL[cell]]

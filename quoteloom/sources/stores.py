@@ -108,7 +108,9 @@ class ParquetKeyedTable:
         oldest_live = min((write.number for write in self._live_writes(spark)), default=0)
         return [f"{self.path}/write_no={number}" for number in self._write_numbers(spark) if number < oldest_live]
 
-    def read_outcomes(self, spark: SparkSession, since: int, replaced: str = "replaced", kept: str = "kept") -> DataFrame:
+    def read_outcomes(
+        self, spark: SparkSession, since: int, replaced: str = "replaced", kept: str = "kept"
+    ) -> DataFrame:
         """The current rows, each with the `outcome` of the upserts after write `since`: inserted, replaced or kept."""
         writes = self._live_writes(spark)
         if any(write.is_full and write.number > since for write in writes):

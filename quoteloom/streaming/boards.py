@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,10 +31,11 @@ LIMIT_MARGIN_PCT = 0.5
 def keep_latest_quotes(
     spark: SparkSession, topic: Topic, board: KeyedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each symbol's newest quote, keyed by `code`. A correction of that day replaces it; an older date never does."""
+    """Keep each symbol's newest quote, keyed by `code`. A correction replaces it; an older date never does."""
     quotes = usable_quotes(topic.stream(spark))
     latest = quotes.groupBy("code").agg(
-        F.max_by(F.struct(*quotes.columns), F.struct("ngay", *LOG_ORDER)).alias("latest"), F.count("*").alias("n_messages")
+        F.max_by(F.struct(*quotes.columns), F.struct("ngay", *LOG_ORDER)).alias("latest"),
+        F.count("*").alias("n_messages"),
     )
     return upsert_into(latest.select("latest.*", "n_messages"), board, checkpoint, every)
 
@@ -70,7 +73,7 @@ def keep_weekly_candles(
     def daily(part: str) -> list[Column]:
         return [F.col(slot)[part] for slot in slots]
 
-    volume = F.when(F.coalesce(*daily("volume")).isNotNull(), add_up(map(F.zeroifnull, daily("volume"))))
+    total_volume = reduce(F.try_add, map(F.zeroifnull, daily("volume")))
     rows = weeks.select(
         "code",
         "week_start",
@@ -79,13 +82,18 @@ def keep_weekly_candles(
         F.greatest(*daily("high")).alias("high_price"),
         F.least(*daily("low")).alias("low_price"),
         F.coalesce(*reversed(daily("close"))).alias("close_price"),
-        volume.alias("matched_volume"),
+        F.when(F.coalesce(*daily("volume")).isNotNull(), total_volume).alias("matched_volume"),
     )
     return upsert_into(rows, candles, checkpoint, every)
 
 
 def alert_on_limit_moves(
-    spark: SparkSession, topic: Topic, listings: DataFrame, alerts: AppendTable, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    listings: DataFrame,
+    alerts: AppendTable,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Alert once per symbol, date and direction when a valid message reports a move near or past the daily limit."""
     change = F.col("change_pct")
@@ -98,6 +106,6 @@ def alert_on_limit_moves(
     near_limit = (
         join_lookup(moves, bands, "code", salt_by=POSITION)
         .where(F.abs(change) >= F.col("band_pct") - LIMIT_MARGIN_PCT)
-        .select(*QUOTE_KEY, F.when(change > 0, "up").otherwise("down").alias("direction"), change, "band_pct", *POSITION)
+        .withColumn("direction", F.when(change > 0, "up").otherwise("down"))
     )
     return append_into(first_arrivals(near_limit, (*QUOTE_KEY, "direction")), alerts, checkpoint, every)

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.folders import held
+from quoteloom.folders import held, materialize
 from quoteloom.operators.ordering import keep_first
 from quoteloom.schema import LOG_ORDER
 from quoteloom.sources.stores import AppendTable, ParquetKeyedTable
@@ -43,26 +41,31 @@ def append_unless_recent(
     again exactly `span` after it passed, and a late message with a new key passes. The memory is a table beside the
     checkpoint, which sheds the keys that had expired when the oldest message of a batch was sent.
     """
-    sighting = [*keys, F.col("sent_at").alias("seen_at")]
+    sent, seen, span_micros = F.unix_micros("sent_at"), F.col("seen"), span // timedelta(microseconds=1)
+    sighting = [*keys, sent.alias("seen")]
     memory = ParquetKeyedTable(f"{checkpoint}/memory", stream.select(*sighting).schema.toDDL(), keys)
-    expires_at = F.unix_micros("seen_at") + span // timedelta(microseconds=1)
 
-    def next_to_pass(messages: DataFrame, sightings: DataFrame, how: str) -> DataFrame:
-        due = messages.join(sightings, list(keys), how).where(expires_at.isNull() | (expires_at <= F.unix_micros("sent_at")))
+    def earliest(messages: DataFrame) -> int | None:
+        return messages.agg(F.min(sent)).first()[0]
+
+    def not_recent(messages: DataFrame, remembered: DataFrame) -> DataFrame:
+        due = messages.join(remembered, list(keys), "left").where(seen.isNull() | (sent >= seen + span_micros))
         return keep_first(due, keys, ["sent_at", *LOG_ORDER]).select(messages.columns)
 
     def write(messages: DataFrame, batch: str) -> None:
-        with ExitStack() as stack:
-            oldest = stack.enter_context(held(messages)).agg(F.min(F.unix_micros("sent_at"))).first()[0]
-            if oldest is None:
-                return
-            remembered = memory.read(messages.sparkSession).where(expires_at > oldest)
-            # Within a long batch a key can expire and pass several times, one wave after the other.
-            waves = [stack.enter_context(held(next_to_pass(messages, remembered, "left")))]
-            while waves[-1].count():
-                waves.append(stack.enter_context(held(next_to_pass(messages, waves[-1].select(*sighting), "inner"))))
-            passed = reduce(DataFrame.union, waves)
-            log.append(passed, batch)
-            memory.replace(remembered.union(passed.select(*sighting)).groupBy(*keys).agg(F.max("seen_at").alias("seen_at")))
+        with held(messages):
+            start = earliest(messages)
+            remembered = memory.read(messages.sparkSession).where(seen + span_micros > start)
+            # A key passes at most once in a span. A batch that covers more, as in a backfill, is taken span by span.
+            while start is not None:
+                end = start + span_micros
+                with held(not_recent(messages.where(sent.between(start, end - 1)), remembered)) as passed:
+                    log.append(passed, f"{batch}-{start}")
+                    sightings = remembered.union(passed.select(*sighting)).groupBy(*keys).agg(F.max(seen).alias("seen"))
+                    start = earliest(messages.where(sent >= end))
+                    if start is None:
+                        memory.replace(sightings)
+                    else:
+                        remembered = materialize(sightings, "memory")
 
     return for_each_batch(stream, write, checkpoint, every)

@@ -54,7 +54,7 @@ def log_unless_recent(
     every: str | None = None,
     span: timedelta = timedelta(days=7),
 ) -> StreamingQuery:
-    """As `log_first_arrivals`, but with bounded memory: a quote is forgotten `span` of sending time after it was seen."""
+    """As `log_first_arrivals` with bounded memory: a quote is forgotten `span` of sending time after it was logged."""
     quotes = usable_quotes(topic.stream(spark), carry=(*POSITION, "sent_at"))
     return append_unless_recent(quotes, QUOTE_KEY, span, log, checkpoint, every)
 
@@ -94,7 +94,8 @@ def load_both_stores(
         with held(strict.slimmed(strict.validate(messages).withColumn("clean", clean_row()))) as judged:
             usable = judged.select("clean.*", *POSITION).dropna(subset=list(QUOTE_KEY))
             firsts = keep_first(usable, QUOTE_KEY, LOG_ORDER)
-            store.upsert(firsts.join(store.read(messages.sparkSession), list(QUOTE_KEY), "left_anti").select(*CLEAN_COLUMNS))
+            unseen = firsts.join(store.read(messages.sparkSession), list(QUOTE_KEY), "left_anti")
+            store.upsert(unseen.select(*CLEAN_COLUMNS))
             warehouse.append(strict.valid_rows(judged), batch)
             quarantine.append(strict.rejects(judged), batch)
 
@@ -111,7 +112,9 @@ def archive(
     return start(spark, writer, checkpoint, every)
 
 
-def mirror(spark: SparkSession, topic: Topic, copy: AppendTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def mirror(
+    spark: SparkSession, topic: Topic, copy: AppendTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep every message byte for byte, so that the audits can still read it after the topic has forgotten it."""
     return for_each_batch(topic.stream(spark), copy.append, checkpoint, every)
 

@@ -16,10 +16,14 @@ from quoteloom.sources.topics import Topic
 from quoteloom.streaming.runner import for_each_batch, upsert_into
 
 TRAFFIC_SCHEMA = "window_start timestamp, partition_no int, n_messages bigint, n_dropped bigint, value_bytes bigint"
-SESSION_SCHEMA = "code string, started_at timestamp, ended_at timestamp, n_messages bigint, oldest_day date, newest_day date"
+SESSION_SCHEMA = (
+    "code string, started_at timestamp, ended_at timestamp, n_messages bigint, oldest_day date, newest_day date"
+)
 CONFLICT_SCHEMA = "code string, ngay date, n_closes bigint, min_close double, max_close double, n_messages bigint"
 PUBLISH_LAG_SCHEMA = "run_id bigint, code string, started_at timestamp, published_at timestamp, lag_ms bigint"
 
+_CLOSES_SCHEMA = "code string, ngay date, close double, count bigint"
+_TIMELINE_SCHEMA = "code string, at timestamp, run_id bigint, micros bigint"
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -34,7 +38,8 @@ def watch_traffic(
         F.count_if(F.col("code").isNull() | F.col("ngay").isNull()).alias("n_dropped"),
         F.sum("size").alias("value_bytes"),
     )
-    return upsert_into(windows.withColumn("window_start", F.col("window.start")).drop("window"), metrics, checkpoint, every)
+    rows = windows.withColumn("window_start", F.col("window.start")).drop("window")
+    return upsert_into(rows, metrics, checkpoint, every)
 
 
 def watch_publish_sessions(
@@ -68,7 +73,7 @@ def watch_conflicts(
     State is one counter per quote and close rather than a set per quote, which could grow without bound. The counters
     are mirrored in a table beside the checkpoint, from which the quotes that a batch touched are summed up.
     """
-    closes = ParquetKeyedTable(f"{checkpoint}/closes", "code string, ngay date, close double, count bigint", (*QUOTE_KEY, "close"))
+    closes = ParquetKeyedTable(f"{checkpoint}/closes", _CLOSES_SCHEMA, (*QUOTE_KEY, "close"))
 
     def write(counters: DataFrame, _batch: str) -> None:
         with held(counters):
@@ -100,7 +105,7 @@ def watch_publish_lag(
         "code", F.col("requested_at").alias("at"), "run_id"
     )
     sends = usable_quotes(topic.stream(attempts.sparkSession), carry=(F.col("sent_at").alias("at"),), measures=())
-    timeline = ParquetAppendTable(f"{checkpoint}/timeline", "code string, at timestamp, run_id bigint, micros bigint")
+    timeline = ParquetAppendTable(f"{checkpoint}/timeline", _TIMELINE_SCHEMA)
 
     def write(events: DataFrame, batch: str) -> None:
         with held(events):
@@ -122,7 +127,8 @@ def publish_lags(timeline: DataFrame) -> DataFrame:
     """
     at, is_send, one_hour = F.col("at"), F.col("run_id").isNull(), F.expr("INTERVAL 1 HOUR")
     events = timeline.select("code", utc_hour("at").alias("hour"), "at", "run_id").distinct()
-    first_sends = events.where(is_send).groupBy("code", (F.col("hour") - one_hour).alias("hour")).agg(F.min(at).alias("at"))
+    hour_before = (F.col("hour") - one_hour).alias("hour")
+    first_sends = events.where(is_send).groupBy("code", hour_before).agg(F.min(at).alias("at"))
     next_send = F.min(F.when(is_send, at)).over(Window.partitionBy("code", "hour").orderBy(at.desc()))
     matched = (
         events.unionByName(first_sends, allowMissingColumns=True)

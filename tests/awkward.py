@@ -1,4 +1,4 @@
-"""A small data folder in which faults are the rule. Everything in it, the corrupted text too, is made up for the tests."""
+"""A small data folder in which faults are the rule. All of it, corrupted text included, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -13,7 +13,9 @@ from tests.builders import NOON, attempt, message, page_body, wire_quote
 CODES = ["AAA", "aaa", "AAA ", "", "007", "7", "a/b=c%20", 'Đ"x,\ny', "null", "\U0001f4c8", "Ａ"]
 DAYS = [f"{day:02}/10/2024" for day in (1, 2, 3, 4, 5, 6, 7, 14, 31)] + ["29/02/2024", "30/12/2022"]
 BAD_DAYS = ["1/10/2024", "31/02/2024", "2024-10-01", "01/10/24", "01/10/2024\n", " 01/10/2024", "01/01/0000", "", None]
-NUMBERS = ["0", "-0.0", "12", "12.0", " 12 ", "12.9", "-12.9", ".5", "7.", "+3", "1e3", "NaN", "-Infinity", 12, 12345678.0]
+NUMBERS = [
+    "0", "-0.0", "12", "12.0", " 12 ", "12.9", "-12.9", ".5", "7.", "+3", "1e3", "NaN", "-Infinity", 12, 12345678.0
+]
 BAD_NUMBERS = ["", "-", ".", "1,200", "1.5d", "0x10", "1_000", "inf", "9" * 20, 'a"b\\', "#", "x\r\ny", "\r", None]
 CHANGES = ["0.5(6.50 %)", "-0.7(-6.9%)", "0(0.00 %)", "-0.0(-0.00 %)", "2(14.6 %) x"]
 BAD_CHANGES = ["--", "+0.5(+1.20 %)", "0.5 (1.20 %)", "0,5(1,20 %)", "0.5.5(1.20 %)", "1(- %)", "", None]
@@ -61,7 +63,9 @@ def _payload(random: Random) -> dict | str | bytes | None:
     text = json.dumps(quote, ensure_ascii=False)
     dropped = random.sample(WIRE_FIELDS, 2)
     odd_ones = [
-        *(None, "", "null", "{}", "12", f"[{text}]", text[:-9], f"{text} x", f"{text},{text}", json.dumps(quote, indent=1)),
+        *(None, "", "null", "{}", "12"),
+        *(f"[{text}]", text[:-9], f"{text} x", f"{text},{text}"),
+        json.dumps(quote, indent=1),
         text.encode().replace(b" %", b"\xa0%"),
         text.encode().replace(b'"code": "', b'"code": "\xe1\x80'),
         {field: value for field, value in quote.items() if field not in dropped},
@@ -87,7 +91,10 @@ def _attempts(random: Random):
     odd_bodies = [
         *(None, "", "<html>", "[]", '{"Data":{"Data":[{', '{"Success":true}', '{"Success":true,"Data":null}'),
         *('{"Success":true,"Data":[]}', '{"Success":true,"Data":{"Data":{"a":1}}}', '{"Success":false,"Data":null}'),
-        *(page_body([]), page_body([None, 1, [], {}]), page_body([{}]).replace("true", '"true"'), page_body([{}]).lower()),
+        page_body([]),
+        page_body([None, 1, [], {}]),
+        page_body([{}]).replace("true", '"true"'),
+        page_body([{}]).lower(),
     ]
     for run in (1, 2, 3, 900):
         for code in random.sample(CODES[:-2], 6):
@@ -122,12 +129,16 @@ def _files(random: Random):
         lines = [",".join(map(cell, header))]
         for _ in range(random.randrange(9)):
             line = ",".join(cell(_as_text(_quote(random)).get(name, 'x "y",\n\nz')) for name in header)
-            faults = ["", f"{line},surplus", line.rpartition(",")[0], f'{line},"open', f'"a"b{line}', f'x"{line}', f"\r{line}"]
+            faults = [
+                "", f"{line},surplus", line.rpartition(",")[0], f'{line},"open', f'"a"b{line}', f'x"{line}', f"\r{line}"
+            ]
             lines.append(random.choice(faults) if random.random() < 0.2 else line)
         ending = random.choice(["\n", "\r\n"])
         text = random.choice(["", ending]) + ending.join(lines) + random.choice(["", ending, ending * 2])
         saved_at = NOON + timedelta(days=random.randrange(3))
-        yield {"file_id": file_id, "code": random.choice(CODES), "saved_at": saved_at, "csv_text": text if file_id else ""}
+        yield {
+            "file_id": file_id, "code": random.choice(CODES), "saved_at": saved_at, "csv_text": text if file_id else ""
+        }
 
 
 def _store(random: Random):
@@ -136,7 +147,7 @@ def _store(random: Random):
         price = 20.0
         for day in range(1) if code == "ONE" else range(random.randrange(40), SPAN - random.randrange(40)):
             price = price if code == "FLAT" else round(price * (1 + market[day] + random.gauss(0, 0.003 * nth)), 1)
-            row = {name: price for name in MEASURES} | {name: random.choice([0, 100, 100, 500, 900]) for name in VOLUMES}
+            row = dict.fromkeys(MEASURES, price) | {name: random.choice([0, 100, 100, 500, 900]) for name in VOLUMES}
             row["giadongcua"] *= random.choice([1] * 30 + [1.01, 10])
             while random.random() < 0.3:
                 name = random.choice(MEASURES)
@@ -147,10 +158,15 @@ def _store(random: Random):
 
 def _warehouse(random: Random):
     for _ in range(500):
-        row = {name: random.choice([12.0, 12.0, 12.0, 12.9, 100.0, -1.5, *ODD_DOUBLES[1:]]) for name in WAREHOUSE_NUMBERS}
+        row = {
+            name: random.choice([12.0, 12.0, 12.0, 12.9, 100.0, -1.5, *ODD_DOUBLES[1:]]) for name in WAREHOUSE_NUMBERS
+        }
         if random.random() < 0.1:
             row |= {"thay_doi_gia": None, "thay_doi_phan_tram": None}
-        row |= {"code": random.choice([*CODES, "UNLISTED", None]), "ngay": date(2024, 9, 25) + timedelta(random.randrange(20))}
+        row |= {
+            "code": random.choice([*CODES, "UNLISTED", None]),
+            "ngay": date(2024, 9, 25) + timedelta(random.randrange(20)),
+        }
         yield from [row] * random.choice([1, 1, 3])
 
 

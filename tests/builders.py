@@ -62,7 +62,9 @@ def page_body(quotes: Iterable[object]) -> str:
     return json.dumps({"Data": {"Data": list(quotes)}, "Success": True})
 
 
-def attempt(page: int, body: str | None, attempt_no: int = 1, status: int | None = 200, code: str = "AAA", run: int = 1) -> dict:
+def attempt(
+    page: int, body: str | None, attempt_no: int = 1, status: int | None = 200, code: str = "AAA", run: int = 1
+) -> dict:
     return {
         "run_id": run,
         "code": code,
@@ -82,7 +84,9 @@ def history_row(line_no: int, code: str = "AAA", day: str | None = "02/01/2024",
 def priced_rows(code: str, returns: Iterable[float], start: date = date(2024, 1, 1)) -> list[dict]:
     """Store rows on consecutive days whose adjusted prices have the given returns."""
     prices = 20 * np.cumprod([1, *(1 + ret for ret in returns)])
-    return [{"code": code, "ngay": start + timedelta(nth), "giadieuchinh": float(price)} for nth, price in enumerate(prices)]
+    return [
+        {"code": code, "ngay": start + timedelta(nth), "giadieuchinh": float(price)} for nth, price in enumerate(prices)
+    ]
 
 
 def arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:

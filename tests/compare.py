@@ -50,7 +50,9 @@ def kruskal(edges) -> tuple[list[tuple], dict[str, str]]:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def _sort_key(row: tuple) -> tuple:

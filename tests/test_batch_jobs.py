@@ -49,7 +49,9 @@ def test_an_all_or_nothing_load_fails_before_writing(spark, topic, warehouse, qu
 
 
 def test_a_sound_topic_loads_whole_in_every_mode(spark, tmp_path, warehouse, quarantine):
-    topic = ParquetTopic(deliver(tmp_path / "sound", "quote_messages", [message(1, wire_quote()), message(2, wire_quote())]))
+    topic = ParquetTopic(
+        deliver(tmp_path / "sound", "quote_messages", [message(1, wire_quote()), message(2, wire_quote())])
+    )
     assert jobs.replay_until_error(spark, topic, warehouse) is None
     jobs.replay_all_or_nothing(spark, topic, warehouse, quarantine)
     assert warehouse.read(spark).count() == 4
@@ -67,13 +69,17 @@ def test_a_backfill_fills_only_nulls_and_only_once(spark, tmp_path):
     store.replace(frame(spark, "quote_store", [{"code": "AAA", "ngay": date(2024, 1, 2), "giadongcua": 0.0}]))
     for _ in range(2):
         store_jobs.backfill(frame(spark, "quote_history", [history_row(2, GiaMoCua="99"), history_row(1)]), store)
-    assert store.read_outcomes(spark, since=2).select("giadongcua", "giamocua", "outcome").collect() == [(0.0, 10.5, "kept")]
+    assert store.read_outcomes(spark, since=2).select("giadongcua", "giamocua", "outcome").collect() == [
+        (0.0, 10.5, "kept")
+    ]
 
 
 def test_restating_carries_a_split_back_once(spark, tmp_path):
     store = ParquetKeyedTable(str(tmp_path), CLEAN_SCHEMA)
     stored = enumerate([40.0, None, 20.0, 22.0, 24.0], start=1)
-    store.replace(frame(spark, "quote_store", [{"code": "AAA", "ngay": date(2024, 1, n), "giadieuchinh": p} for n, p in stored]))
+    store.replace(
+        frame(spark, "quote_store", [{"code": "AAA", "ngay": date(2024, 1, n), "giadieuchinh": p} for n, p in stored])
+    )
     halved = [wire_quote(day="05/01/2024", GiaDieuChinh=12), wire_quote(day="03/01/2024", GiaDieuChinh=10)]
     for _ in range(2):
         store_jobs.restate_adjusted_prices(frame(spark, "fetch_attempts", [attempt(1, page_body(halved))]), store)

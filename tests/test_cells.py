@@ -25,7 +25,9 @@ def check(request, spark):
 
 def test_dates(check):
     second = date(2024, 1, 2)
-    refused = ["31/02/2024", "29/02/2023", "2024-01-02", "02/01/24", "02/01/0000", "02/01/2024\n", " 02/01/2024", "", None]
+    refused = [
+        "31/02/2024", "29/02/2023", "2024-01-02", "02/01/24", "02/01/0000", "02/01/2024\n", " 02/01/2024", "", None
+    ]
     check(
         [cells.parse_padded_date, cells.parse_loose_date],
         [

@@ -45,11 +45,14 @@ def test_faults_are_named_and_end_the_file(spark):
         'Ngay,b\n1,2\n3,"4" \n5,6\n': ("bad_quoting", 1),
         "Ngay,b\n1,2\n3\n5,6\n": ("short_record", 1),
     }
-    assert [(file.fault, len(file.records)) for file in parse(spark, cases).orderBy("file_id").collect()] == [*cases.values()]
+    assert [(file.fault, len(file.records)) for file in parse(spark, cases).orderBy("file_id").collect()] == [
+        *cases.values()
+    ]
 
 
 def test_a_message_holds_the_last_column_of_each_name(spark):
-    [sent] = csv_files.record_messages(csv_files.file_records(parse(spark, ["Ngay,b,Ngay\nold,, new ,surplus"]))).collect()
+    records = csv_files.file_records(parse(spark, ["Ngay,b,Ngay\nold,, new ,surplus"]))
+    [sent] = csv_files.record_messages(records).collect()
     assert (sent.msg_key, json.loads(sent.msg_value)) == (" new ", {"Ngay": " new ", "b": ""})
 
 

@@ -56,7 +56,9 @@ def test_the_fetcher_and_the_log_reader_judge_every_try_alike(spark, awkward_dir
 
 def test_pages_after_a_gap_are_not_read(spark):
     bodies = {1: [wire_quote(code="OTHER"), {}], 2: [wire_quote()], 4: [wire_quote()]}
-    rows = pages.fetched_rows(frame(spark, "fetch_attempts", [attempt(page, page_body(bodies[page])) for page in bodies]))
+    rows = pages.fetched_rows(
+        frame(spark, "fetch_attempts", [attempt(page, page_body(bodies[page])) for page in bodies])
+    )
     assert sorted(rows.select("code", "page_index", "pos").collect()) == [("AAA", 1, 1), ("AAA", 1, 2), ("AAA", 2, 1)]
 
 
@@ -84,7 +86,9 @@ def test_executors_fetch_each_symbol_once(spark, tmp_path):
     assert column(attempts, "http_status", "code") == [200] * 3 + [503] * 5 + [None] * 5
     assert len(request_log.read_text().splitlines()) == 13
     history = CsvHistory(str(tmp_path / "history")).read(spark)
-    assert sorted(history.select("code", "line_no", "ngay").collect()) == [("A&B", 1, "01/01/2024"), ("A&B", 2, "02/01/2024")]
+    assert sorted(history.select("code", "line_no", "ngay").collect()) == [
+        ("A&B", 1, "01/01/2024"), ("A&B", 2, "02/01/2024")
+    ]
 
 
 @pytest.mark.parametrize("url", [f".{URL}", "file:///quotes", "https:quotes"])

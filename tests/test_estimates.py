@@ -19,7 +19,9 @@ from tests.compare import run_sql
 
 def usable_messages(data_dir) -> pd.DataFrame:
     columns = f"code, ngay, {sql.utc_day('sent_at')} AS sent_on, partition_no, msg_offset, value_text"
-    return run_sql(f"WITH {sql.USABLE} SELECT {columns} FROM usable ORDER BY msg_offset, partition_no", data_dir).to_pandas()
+    return run_sql(
+        f"WITH {sql.USABLE} SELECT {columns} FROM usable ORDER BY msg_offset, partition_no", data_dir
+    ).to_pandas()
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
@@ -34,12 +36,18 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 def test_turnover_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
     statement = """
-        SELECT coalesce(venue, 'unknown'), year(ngay), list(giatrikhoplenh) FROM quote_store LEFT JOIN listings USING (code)
+        SELECT coalesce(venue, 'unknown'), year(ngay), list(giatrikhoplenh)
+        FROM quote_store LEFT JOIN listings USING (code)
         WHERE isfinite(giatrikhoplenh) AND giatrikhoplenh >= 0 GROUP BY ALL
     """
-    groups = {(venue, year): np.array(values) for venue, year, values in map(dict.values, run_sql(statement, data_dir).to_pylist())}
+    groups = {
+        (venue, year): np.array(values)
+        for venue, year, values in map(dict.values, run_sql(statement, data_dir).to_pylist())
+    }
     estimates = approx_turnover_quantiles(spark, data_dir).collect()
-    assert sorted(row[:3] for row in estimates) == sorted((*group, pct) for group in groups for pct in TURNOVER_PERCENTS)
+    assert sorted(row[:3] for row in estimates) == sorted(
+        (*group, pct) for group in groups for pct in TURNOVER_PERCENTS
+    )
     for row in estimates:
         values = groups[row.venue, row.trade_year]
         assert row.n_values == len(values) and row.estimate in values

@@ -34,7 +34,9 @@ def test_any_text_survives_the_files(spark, tmp_path):
     random = Random(0)
 
     def text():
-        return "".join(random.choices(["a", "A", "0", "Đ", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "/", "=", "\x00"], k=3))
+        return "".join(
+            random.choices(["a", "A", "0", "Đ", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "/", "=", "\x00"], k=3)
+        )
 
     codes = sorted({"", "007", "7", "x" * 500, *(text() for _ in range(60))})
     rows = [(code, 1, *(text() for _ in CELLS)) for code in codes]
@@ -43,7 +45,9 @@ def test_any_text_survives_the_files(spark, tmp_path):
 
 
 def test_stored_dates_win_and_a_second_refresh_changes_nothing(spark, history):
-    attempts = frame(spark, "fetch_attempts", [fetched(1, "02/01/2024", "2/1/2024", ""), fetched(2, None, "2/1/2024", "x")])
+    attempts = frame(
+        spark, "fetch_attempts", [fetched(1, "02/01/2024", "2/1/2024", ""), fetched(2, None, "2/1/2024", "x")]
+    )
     expected = [(1, "02/01/2024", "stored"), (2, "2/1/2024", "page 1"), (3, None, "page 1"), (4, "x", "page 2")]
     for _ in range(2):
         refresh_history(attempts, history.root)
@@ -100,4 +104,6 @@ def test_streamed_runs_append_each_date_once_even_without_the_checkpoint(spark,
     deliver(tmp_path / "runs", "fetch_attempts", [fetched(1, "a", "b", run=2)])
     run("first")
     run("lost")
-    assert [line[:2] for line in lines(spark, history, "AAA")] == [(1, "02/01/2024"), (2, "02/01/2024"), (3, "a"), (4, "b")]
+    assert [line[:2] for line in lines(spark, history, "AAA")] == [
+        (1, "02/01/2024"), (2, "02/01/2024"), (3, "a"), (4, "b")
+    ]

@@ -48,13 +48,18 @@ def test_ranks_run_across_sorted_ranges(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = session.range(300).selectExpr("id", "if(id < 290, 'hot', NULL) AS key", "id % 2 AS tied")
     ranked = rank_rows(rows, keys=["key"], order=[F.desc("tied"), "id"]).orderBy("key", F.desc("tied"), "id")
-    assert [(row.rank, row.group_size) for row in ranked.collect()] == [(n + 1, size) for size in (10, 290) for n in range(size)]
+    assert [(row.rank, row.group_size) for row in ranked.collect()] == [
+        (n + 1, size) for size in (10, 290) for n in range(size)
+    ]
 
 
 def test_percentiles_are_exact(spark):
     random = Random(0)
-    values = sorted(random.choice([0.0, -0.0, 1e300, -1e-300, random.gauss(0, 5), random.gauss(0, 5)]) for _ in range(301))
-    histogram = spark.createDataFrame([("a", v) for v in [*values, None]], ["key", "value"]).groupBy("key", "value").count()
+    values = sorted(
+        random.choice([0.0, -0.0, 1e300, -1e-300, random.gauss(0, 5), random.gauss(0, 5)]) for _ in range(301)
+    )
+    rows = spark.createDataFrame([("a", value) for value in [*values, None]], ["key", "value"])
+    histogram = rows.groupBy("key", "value").count()
     percents = (1, 20, 50, 80, 100)
     ranks = {f"p{percent}": percentile_rank(percent) for percent in percents}
     result = values_at_ranks(histogram.withColumnRenamed("count", "n"), ["key"], ranks, slice_rows=5)
@@ -70,7 +75,9 @@ def test_versions_and_gaps_do_not_depend_on_the_blocks(spark, awkward_dir, block
 
 def test_a_quote_that_keeps_changing_back(spark):
     closes = Random(0).choices(["1", "1.0", "NaN", ""], k=200)
-    messages = frame(spark, "quote_messages", [message(n, wire_quote(GiaDongCua=close)) for n, close in enumerate(closes)])
+    messages = frame(
+        spark, "quote_messages", [message(n, wire_quote(GiaDongCua=close)) for n, close in enumerate(closes)]
+    )
     versions = version_history(messages, block_width=6)
     run_lengths = [len(list(run)) for _, run in groupby(closes, key=lambda close: close[:1])]
     assert column(versions, "n_messages", "version_no") == run_lengths

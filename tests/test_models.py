@@ -56,7 +56,9 @@ def test_a_forecast_sees_nothing_of_its_own_day_or_later(spark, sample_dir, fore
     store, day = read_table(spark, sample_dir, "quote_store"), date(2024, 10, 1)
     boost = F.when(F.col("ngay") >= day, 3).otherwise(1)
     altered = store.withColumns({value: F.col(value) * boost for value in ("giadieuchinh", "khoiluongkhoplenh")})
-    before, after = (column(forecast(rows).where(F.col("ngay") <= day), name, "code", "ngay") for rows in (store, altered))
+    before, after = (
+        column(forecast(rows).where(F.col("ngay") <= day), name, "code", "ngay") for rows in (store, altered)
+    )
     assert after == pytest.approx(before, abs=1e-9)
 
 
@@ -101,7 +103,9 @@ def test_garch_fits_are_consistent_and_beat_a_grid(spark, data_dir):
     series = {code: rows.ret.to_numpy() for code, rows in stored_returns(data_dir).groupby("code")}
     grid = np.array([(alpha, beta) for alpha in range(20) for beta in range(20 - alpha)]).T / 20
     fits = models.fit_garch_volatility(spark, data_dir).collect()
-    assert {fit.code: fit.n_returns for fit in fits} == {c: len(r) for c, r in series.items() if len(r) >= 100 and r.any()}
+    assert {fit.code: fit.n_returns for fit in fits} == {
+        c: len(r) for c, r in series.items() if len(r) >= 100 and r.any()
+    }
     for fit in fits:
         assert min(fit.alpha, fit.beta) >= 0 and fit.alpha + fit.beta <= 0.99
         assert fit[4:] == pytest.approx(garch_path(series[fit.code], fit.alpha, fit.beta), rel=1e-9)
@@ -145,10 +149,10 @@ def test_clusters_are_settled_and_tight(spark, data_dir):
     days = stored_returns(data_dir)
     turnover = days.giatrikhoplenh.where(np.isfinite(days.giatrikhoplenh) & (days.giatrikhoplenh > 0), 0)
     by_code = days.assign(liquidity=np.log1p(turnover), has_deal=days.klthoathuan > 0).groupby("code")
-    expected = pd.concat([by_code.ret.std(), by_code.liquidity.mean(), by_code.has_deal.mean()], axis=1)[by_code.size() >= 30]
+    expected = pd.concat([by_code.ret.std(), by_code.liquidity.mean(), by_code.has_deal.mean()], axis=1)
     symbols = models.cluster_symbols(spark, data_dir).toPandas().set_index("code").sort_index()
     traits = symbols[list(TRAITS)]
-    assert traits.to_numpy() == pytest.approx(expected.to_numpy())
+    assert traits.to_numpy() == pytest.approx(expected[by_code.size() >= 30].to_numpy())
 
     points = (traits - traits.mean()) / traits.std(ddof=0)
     means = points.groupby(symbols.cluster_no).mean()

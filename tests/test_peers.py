@@ -35,11 +35,15 @@ def test_the_forest_is_that_of_all_pairs(spark, data_dir, block_size):
 
 def test_copies_tie_and_a_series_constant_on_the_shared_days_has_no_peer(spark):
     noise = np.random.default_rng(0).normal(0, 0.02, 70)
-    series = {"A": noise, "B": noise, "C": noise, "D": -noise, "DOUBLING": [1.0] * 70 + [0.3, -0.2], "SHORT": noise[:59]}
+    series = {
+        "A": noise, "B": noise, "C": noise, "D": -noise, "DOUBLING": [1.0] * 70 + [0.3, -0.2], "SHORT": noise[:59]
+    }
     store = frame(spark, "quote_store", [row for code in series for row in priced_rows(code, series[code])])
     listings = frame(spark, "listings", [{"code": code, "industry_id": 1} for code in series])
     best = peers.correlated_peers(store, listings, block_size=2).orderBy("code", "place").collect()
-    assert ["".join(row.peer_code for row in best if row.code == code) for code in series] == ["BCD", "ACD", "ABD", "ABC", "", ""]
+    assert ["".join(row.peer_code for row in best if row.code == code) for code in series] == [
+        "BCD", "ACD", "ABD", "ABC", "", ""
+    ]
 
 
 def lookalikes_by_brute_force(data_dir):
@@ -48,7 +52,9 @@ def lookalikes_by_brute_force(data_dir):
         matrix = rows.pivot(index="code", columns="ngay", values="ret").dropna(thresh=40).fillna(0)
         directions = matrix.div(np.linalg.norm(matrix, axis=1), axis=0)
         cosines = (directions @ directions.T).stack()
-        yield from (((quarter.start_time.date(), a, b), cosine) for (a, b), cosine in cosines[cosines >= 0.8].items() if a < b)
+        yield from (
+            ((quarter.start_time.date(), a, b), cosine) for (a, b), cosine in cosines[cosines >= 0.8].items() if a < b
+        )
 
 
 def assert_finds_lookalikes(spark, data_dir, **settings):

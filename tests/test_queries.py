@@ -11,14 +11,6 @@ from tests.compare import assert_same_table, run_sql
 
 QUERIES = all_queries()
 
-# The embedded database that stands in for a real one cannot store NaN or infinity.
-CASES = [
-    (name, folder)
-    for folder in ("sample_dir", "awkward_dir", "empty_dir")
-    for name in QUERIES
-    if (name, folder) != ("load_relational_warehouse", "awkward_dir")
-]
-
 
 @pytest.fixture(scope="module")
 def results(request, spark):
@@ -36,7 +28,8 @@ def results(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name, folder", CASES)
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_query(request, results, name, folder):
     result = results[name, folder].result()
     if statement := sql_of(QUERIES[name]):

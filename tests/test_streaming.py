@@ -72,14 +72,18 @@ def log(tmp_path):
 
 
 def test_a_restart_rereads_nothing_rewrites_nothing_and_takes_old_dates(spark, feed, store):
-    feed.send(message(6, wire_quote(GiaDongCua="3")), message(5, wire_quote(GiaDongCua="2"), 2), message(5, wire_quote(), 1))
+    feed.send(
+        message(6, wire_quote(GiaDongCua="3")), message(5, wire_quote(GiaDongCua="2"), 2), message(5, wire_quote(), 1)
+    )
     assert feed.run(loaders.load_store, store) == 3
     feed.send(message(1, wire_quote(GiaDongCua="4")), message(7, wire_quote(day="02/01/1999", GiaDongCua="5")))
     assert feed.run(loaders.load_store, store) == 2
     assert feed.run(loaders.load_store, store) == 0
 
     assert store.last_write_no(spark) == 2
-    assert sorted(store.read_outcomes(spark, 1).select("giadongcua", "outcome").collect()) == [(5, "inserted"), (10, "kept")]
+    assert sorted(store.read_outcomes(spark, 1).select("giadongcua", "outcome").collect()) == [
+        (5, "inserted"), (10, "kept")
+    ]
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
@@ -88,7 +92,9 @@ def test_a_loader_with_an_interval_keeps_listening(spark, feed, store):
     query = loaders.load_store(spark, feed.topic, store, feed.checkpoint, every="100 milliseconds")
     try:
         query.processAllAvailable()
-        feed.topic.publish(spark.createDataFrame([("k", message(2, wire_quote("BBB"))["msg_value"])], ["msg_key", "msg_value"]))
+        feed.topic.publish(
+            spark.createDataFrame([("k", message(2, wire_quote("BBB"))["msg_value"])], ["msg_key", "msg_value"])
+        )
         query.processAllAvailable()
     finally:
         query.stop()
@@ -136,7 +142,9 @@ def test_a_quote_is_forgotten_exactly_seven_days_after_it_passed(spark, feed, lo
             passed_on[code] = day
             expected.append(offset)
 
-    messages = [message(nth, wire_quote(code), sent_at=NOON + timedelta(day)) for nth, (day, code) in enumerate(sendings)]
+    messages = [
+        message(nth, wire_quote(code), sent_at=NOON + timedelta(day)) for nth, (day, code) in enumerate(sendings)
+    ]
     late_and_new = message(200, wire_quote("LATE"), sent_at=NOON - timedelta(90))
     much_later = message(201, wire_quote("LAST"), sent_at=NOON + timedelta(90))
     for batch in (messages[:5], messages[5:70], [*messages[70:], late_and_new], [much_later]):
@@ -144,7 +152,8 @@ def test_a_quote_is_forgotten_exactly_seven_days_after_it_passed(spark, feed, lo
         feed.run(loaders.log_unless_recent, log)
 
     assert column(log.read(spark), "msg_offset") == [*expected, 200, 201]
-    assert column(ParquetKeyedTable(f"{feed.checkpoint}/memory", "code string, ngay date").read(spark), "code") == ["LAST"]
+    memory = ParquetKeyedTable(f"{feed.checkpoint}/memory", "code string, ngay date")
+    assert column(memory.read(spark), "code") == ["LAST"]
 
 
 def test_a_late_message_unites_sessions_and_sixty_seconds_is_no_pause(spark, feed, tmp_path):
@@ -159,7 +168,9 @@ def test_runs_and_messages_meet_in_whichever_batch_they_arrive(spark, feed, tmp_
     lags = ParquetKeyedTable(str(tmp_path / "lags"), monitors.PUBLISH_LAG_SCHEMA, ["run_id", "code"])
 
     def lags_after(run_minutes, send_minutes):
-        starts = [attempt(1, None, run=minute) | {"requested_at": NOON + timedelta(minutes=minute)} for minute in run_minutes]
+        starts = [
+            attempt(1, None, run=minute) | {"requested_at": NOON + timedelta(minutes=minute)} for minute in run_minutes
+        ]
         attempts = stream_parquet(spark, deliver(tmp_path / "runs", "fetch_attempts", starts), ATTEMPT_SCHEMA)
         feed.send(*(message(minute, wire_quote(), sent_at=NOON + timedelta(minutes=minute)) for minute in send_minutes))
         monitors.watch_publish_lag(attempts, feed.topic, lags, feed.checkpoint).awaitTermination()
@@ -175,16 +186,31 @@ def test_runs_and_messages_meet_in_whichever_batch_they_arrive(spark, feed, tmp_
     "job, schema, keys, statement",
     [
         (boards.keep_latest_quotes, boards.LATEST_QUOTE_SCHEMA, ["code"], streams.STREAM_LATEST_QUOTE_SQL),
-        (boards.keep_weekly_candles, boards.WEEKLY_CANDLE_SCHEMA, ["code", "week_start"], streams.STREAM_WEEKLY_CANDLES_SQL),
-        (monitors.watch_traffic, monitors.TRAFFIC_SCHEMA, ["window_start", "partition_no"], streams.STREAM_INGEST_WINDOWS_SQL),
-        (monitors.watch_publish_sessions, monitors.SESSION_SCHEMA, ["code", "started_at"], streams.STREAM_PUBLISH_SESSIONS_SQL),
+        (
+            boards.keep_weekly_candles,
+            boards.WEEKLY_CANDLE_SCHEMA,
+            ["code", "week_start"],
+            streams.STREAM_WEEKLY_CANDLES_SQL,
+        ),
+        (
+            monitors.watch_traffic,
+            monitors.TRAFFIC_SCHEMA,
+            ["window_start", "partition_no"],
+            streams.STREAM_INGEST_WINDOWS_SQL,
+        ),
+        (
+            monitors.watch_publish_sessions,
+            monitors.SESSION_SCHEMA,
+            ["code", "started_at"],
+            streams.STREAM_PUBLISH_SESSIONS_SQL,
+        ),
         (monitors.watch_conflicts, monitors.CONFLICT_SCHEMA, QUOTE_KEY, streams.STREAM_CONFLICT_ALERTS_SQL),
     ],
     ids=["latest", "candles", "traffic", "sessions", "conflicts"],
 )
 def test_the_order_of_arrival_changes_nothing(spark, awkward_dir, tmp_path, job, schema, keys, statement):
     table = ParquetKeyedTable(str(tmp_path), schema, keys)
-    replay = workspace.topic_replay(spark, awkward_dir, lambda topic, checkpoint: job(spark, topic, table, checkpoint))
+    replay = workspace.topic_replay(spark, awkward_dir, job, table)
     for third in range(3):
         replay.run(F.pmod(F.hash(*POSITION), 3) == third)
     assert_matches_sql(table.read(spark), statement, awkward_dir)

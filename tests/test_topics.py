@@ -10,7 +10,9 @@ from tests.compare import assert_matches_sql
 
 
 def test_every_publish_sends_the_whole_history_again_in_line_order(spark, tmp_path):
-    lay_out_history(frame(spark, "quote_history", [history_row(line_no) for line_no in range(1, 41)]), str(tmp_path / "csv"))
+    lay_out_history(
+        frame(spark, "quote_history", [history_row(line_no) for line_no in range(1, 41)]), str(tmp_path / "csv")
+    )
     topic = ParquetTopic(str(tmp_path / "topic"))
     assert [publish.publish_history(spark, str(tmp_path / "csv"), topic) for _ in range(2)] == [40, 40]
 
@@ -41,9 +43,14 @@ def test_rekeying_gives_each_symbol_one_partition_and_date_order(spark, data_dir
 
 
 def test_kafka_records_carry_extra_columns_as_headers(spark):
-    messages = spark.createDataFrame([("k", "Đ", 7, None)], "msg_key string, msg_value string, line_no bigint, code string")
-    delivered = to_kafka(messages).selectExpr("*", "'t' AS topic", "2 AS partition", "5L AS offset", "now() AS timestamp")
-    [received] = from_kafka(delivered, {"line_no": "bigint", "code": "string", "absent": "int"}).drop("sent_at").collect()
+    messages = spark.createDataFrame(
+        [("k", "Đ", 7, None)], "msg_key string, msg_value string, line_no bigint, code string"
+    )
+    delivered = to_kafka(messages).selectExpr(
+        "*", "'t' AS topic", "2 AS partition", "5L AS offset", "now() AS timestamp"
+    )
+    headers = {"line_no": "bigint", "code": "string", "absent": "int"}
+    [received] = from_kafka(delivered, headers).drop("sent_at").collect()
     assert received == ("t", 2, 5, b"k", "Đ".encode(), 7, None, None)
 
 
