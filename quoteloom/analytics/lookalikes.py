@@ -29,7 +29,7 @@ def lookalike_pairs(
     threshold: float = 0.8,
     min_returns: int = 40,
     recall: float = 0.995,
-    bucket_size: int = 256,
+    bucket_size: int = 512,
     seed: int = 0,
 ) -> DataFrame:
     """Pairs whose returns in a quarter have a cosine of at least `threshold`, a missing return being 0.
@@ -69,7 +69,8 @@ def lookalike_pairs(
         )
 
     schema = "quarter_start date, code_a string, code_b string, similarity double"
-    found = compare_within_groups(members, ["quarter_start", "band", "bucket"], members, close_pairs, schema)
+    bucket = ["quarter_start", "band", "bucket"]
+    found = compare_within_groups(members, bucket, members, close_pairs, schema, block_size=2 * bucket_size)
     return found.groupBy("quarter_start", "code_a", "code_b").agg(F.max("similarity").alias("similarity"))
 
 

@@ -12,12 +12,20 @@ MAX_BROADCAST_BYTES = 16 << 20
 SALTS = 32
 
 
+def measured_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """The side, computed and marked for broadcast, or None if it has too many rows or bytes for that."""
+    head = side.limit(max_rows + 1).toArrow()
+    if len(head) > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return F.broadcast(side.sparkSession.createDataFrame(head, side.schema))
+
+
 def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The side marked for broadcast if it is measured to be small, else as it is, for a shuffle join.
 
     Spark takes a summary of a large table to be large too, and starts shuffling the other side before it finds out.
     """
-    small = _measured_broadcast(side, max_rows)
+    small = measured_broadcast(side, max_rows)
     return side if small is None else small
 
 
@@ -28,15 +36,8 @@ def join_lookup(
 
     A lookup that is too large to broadcast is repeated, so that each key's rows spread over many tasks by `salt_by`.
     """
-    small = _measured_broadcast(lookup, max_rows)
+    small = measured_broadcast(lookup, max_rows)
     if small is not None:
         return rows.join(small, key)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return rows.withColumn("_salt", F.pmod(F.hash(*salt_by), SALTS)).join(copies, [key, "_salt"]).drop("_salt")
-
-
-def _measured_broadcast(side: DataFrame, max_rows: int) -> DataFrame | None:
-    head = side.limit(max_rows + 1).toArrow()
-    if len(head) > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return F.broadcast(side.sparkSession.createDataFrame(head, side.schema))

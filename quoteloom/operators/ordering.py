@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.folders import materialize
-from quoteloom.operators.joins import broadcast_if_small
+from quoteloom.operators.joins import broadcast_if_small, measured_broadcast
 
 BLOCK_WIDTH = 4096
 SLICE_ROWS = 8192
@@ -26,6 +26,7 @@ _JOIN_UP = {
     F.min: F.least,
 }
 
+Combine = Callable[[Column], Column]
 Order = Sequence[str | Column]
 
 
@@ -58,7 +59,7 @@ def even_block_width(rows: DataFrame, name: str) -> int:
 def with_running(
     rows: DataFrame,
     name: str,
-    combine: Callable[[Column], Column],
+    combine: Combine,
     value: Column,
     *,
     keys: Sequence[str],
@@ -70,13 +71,33 @@ def with_running(
     """Add the running `combine` (F.sum, F.max or F.min) of a value per group, up to and including each row.
 
     `block` must never fall along `order`, and only a bounded number of a group's rows may share one. A group of up to
-    `slice_rows` rows stays in one piece and has no part in the join, which is therefore small or empty. `tasks` fixes
-    the number of partitions of the result, which Spark otherwise picks by their size.
+    `slice_rows` rows stays in one piece, and if all do, this is a plain window. `tasks` fixes the number of
+    partitions of the result, which Spark otherwise picks by their size.
     """
-    blocked = rows.withColumn("_block", block)
+    later_slices = _later_slices(rows, combine, value, keys, block, slice_rows)
+    measured = measured_broadcast(later_slices)
+    if measured is not None and measured.isEmpty():
+        sliced, piece = rows.withColumn("_before", F.lit(None)), keys
+    else:
+        # Joining on a struct matches null keys too.
+        addressed = rows.withColumn("_address", F.struct(*keys, block.alias("_block")))
+        sliced = addressed.join(later_slices if measured is None else measured, "_address", "left")
+        piece = [*keys, "_slice"]
+    if tasks:
+        sliced = sliced.repartition(tasks, *piece)
+
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before, within = F.first("_before").over(so_far), combine(value).over(so_far)
+    return sliced.select(*rows.columns, _JOIN_UP[combine](before, within).alias(name))
+
+
+def _later_slices(
+    rows: DataFrame, combine: Combine, value: Column, keys: Sequence[str], block: Column, slice_rows: int
+) -> DataFrame:
+    """The blocks beyond the first slice of their group, each with its slice and the running value before it."""
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    later_slices = (
-        blocked.groupBy(*keys, "_block")
+    return (
+        rows.groupBy(*keys, block.alias("_block"))
         .agg(F.count("*").alias("_size"), combine(value).alias("_total"))
         .select(
             F.struct(*keys, "_block").alias("_address"),
@@ -85,15 +106,6 @@ def with_running(
         )
         .where(F.col("_slice") > 0)
     )
-    # Joining on a struct matches null keys too.
-    addressed = blocked.withColumn("_address", F.struct(*keys, "_block"))
-    sliced = addressed.join(broadcast_if_small(later_slices), "_address", "left")
-    if tasks:
-        sliced = sliced.repartition(tasks, *keys, "_slice")
-
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before, within = F.first("_before").over(so_far), combine(value).over(so_far)
-    return sliced.select(*rows.columns, _JOIN_UP[combine](before, within).alias(name))
 
 
 def rank_rows(rows: DataFrame, *, keys: Sequence[str], order: Order) -> DataFrame:

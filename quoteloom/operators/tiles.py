@@ -31,7 +31,7 @@ def compare_within_groups(
 
     `roster` has at least one row for each member of each group and is only counted, so it may be far cheaper than
     `members`. `compare` gets a tile's members sorted by code and a square mask of the pairs (lower, higher) that are
-    its to judge. Every pair of a group is in exactly one mask.
+    its to compare. Every pair of a group is in exactly one mask.
     """
     sizes = roster.groupBy(*group).agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))
     large_groups = sizes.where(F.col("n_blocks") > 1)

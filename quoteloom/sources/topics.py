@@ -13,7 +13,9 @@ from quoteloom.folders import exists
 from quoteloom.schema import MESSAGE_SCHEMA, POSITION
 from quoteloom.sources.parquet import append_text_rows, no_rows, read_parquet, stream_parquet
 
+KAFKA_FORMAT = "kafka"
 PARTITIONS = 3
+MESSAGES_PER_BATCH = 100_000_000
 
 # Producer settings: acknowledged by all replicas, idempotent, batched and compressed.
 PRODUCER_SETTINGS = {
@@ -50,30 +52,32 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, headers: Mapping[str, str] | None = None) -> DataFrame:
-        reader = spark.read.format("kafka").options(**self.consumer_options(spark))
-        return from_kafka(reader.option("includeHeaders", bool(headers)).load(), headers)
+        reader = spark.read.format(KAFKA_FORMAT).options(**self._consumer_options(spark))
+        return _from_kafka(reader.option("includeHeaders", bool(headers)).load(), headers)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.readStream.format("kafka").options(**self.consumer_options(spark)).load())
+        return _from_kafka(spark.readStream.format(KAFKA_FORMAT).options(**self._consumer_options(spark)).load())
 
     def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> int:
         if order:
             messages = messages.repartition("msg_key", order[0]).sortWithinPartitions(*order)
-        records, sent = _counted(to_kafka(messages))
-        records.write.format("kafka").options(**self.producer_options()).mode("append").save()
+        records, sent = _counted(_to_kafka(messages))
+        records.write.format(KAFKA_FORMAT).options(**self._producer_options()).mode("append").save()
         return sent.get["n"]
 
-    def consumer_options(self, spark: SparkSession) -> dict[str, str]:
+    def _consumer_options(self, spark: SparkSession) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             # A topic has few partitions. Without this, each would be read by a single task.
             "minPartitions": str(spark.sparkContext.defaultParallelism),
+            # A stream works off a long backlog in pieces, so that a failure repeats only the last.
+            "maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH),
             **self.options,
         }
 
-    def producer_options(self) -> dict[str, str]:
+    def _producer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **PRODUCER_SETTINGS, **self.options}
 
 
@@ -118,7 +122,7 @@ class ParquetTopic:
         return self.read(spark).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
 
 
-def from_kafka(records: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrame:
+def _from_kafka(records: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrame:
     """The connector's records as messages."""
     return records.select(
         "topic",
@@ -131,7 +135,7 @@ def from_kafka(records: DataFrame, headers: Mapping[str, str] | None = None) ->
     )
 
 
-def to_kafka(messages: DataFrame) -> DataFrame:
+def _to_kafka(messages: DataFrame) -> DataFrame:
     """Messages as the connector's records."""
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))

@@ -8,9 +8,10 @@ import pytest
 
 from quoteloom.folders import scratch_folder
 from quoteloom.operators import lenient, strict
+from quoteloom.operators.history import renumber
 from quoteloom.plans import indicators
 from quoteloom.schema import MESSAGE_SCHEMA
-from quoteloom.sources.tables import table_path
+from quoteloom.sources.tables import read_table, table_path
 
 
 @pytest.fixture
@@ -63,5 +64,9 @@ def test_a_price_indicator_reads_three_columns_and_shuffles_once(spark, sample_d
     assert "GreaterThan(giadieuchinh,0.0)" in plan
 
 
+def test_numbering_a_history_takes_the_one_shuffle_that_writing_it_needs(spark, sample_dir, plan_of):
+    assert steps(plan_of(renumber(read_table(spark, sample_dir, "quote_history")))).count("Exchange") == 1
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     assert scratch_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
