@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_MAY_HOLD_BARE_NUMBER = r":\s*+[-\d]"
 _UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
 _NUMBER_AS_VALUE = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
 
@@ -29,26 +28,35 @@ def quote_numbers(text: Column) -> Column:
     Left bare they would pass through a double, and the volume 12345678.0 would be read as "1.2345678E7".
     """
     quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER + _NUMBER_AS_VALUE, '$1"$2"')
-    return F.when(text.rlike(_MAY_HOLD_BARE_NUMBER), quoted).otherwise(text)
+    may_hold_one = F.replace(text, F.lit(':"')).contains(":")
+    return F.when(may_hold_one, quoted).otherwise(text)
 
 
 def text_struct_type(fields: Sequence[str]) -> str:
     return f"struct<{', '.join(f'`{field}`: string' for field in fields)}>"
 
 
-def parse_fields(text: Column, fields: Sequence[str]) -> Column:
-    """A struct of the named, case-sensitive fields as text; null unless the text is exactly one JSON object."""
-    return _parse_object(quote_numbers(text), text_struct_type(fields))
+def parse_enclosed(text: Column, object_type: str) -> Column:
+    """Parse the text as the first of two array elements, for `sole_object`.
+
+    On its own, from_json overlooks text after the first value and salvages the fields of a broken object.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{object_type}>", _STANDARD_JSON)
+
+
+def sole_object(enclosed: Column) -> Column:
+    """The object that `parse_enclosed` read; null unless the text was exactly one well-formed JSON object."""
+    return F.get(enclosed, F.when(F.size(enclosed) == 2, 0))
 
 
 def parse_map(text: Column, value_type: str = "string") -> Column:
     """A map of all top-level fields; null unless the text is exactly one JSON object."""
-    return _parse_object(quote_numbers(text), f"map<string, {value_type}>")
+    return sole_object(parse_enclosed(quote_numbers(text), f"map<string, {value_type}>"))
 
 
 def is_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object. Never null."""
-    return _parse_object(text, text_struct_type([])).isNotNull()
+    return sole_object(parse_enclosed(text, text_struct_type([]))).isNotNull()
 
 
 def encode_fields(fields: Mapping[str, Column]) -> Column:
@@ -58,10 +66,3 @@ def encode_fields(fields: Mapping[str, Column]) -> Column:
 
 def null_as_empty(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(""))
-
-
-def _parse_object(text: Column, object_type: str) -> Column:
-    # from_json overlooks text after the first value and salvages fields of a broken object. As the first of two
-    # array elements, the object has to be complete and alone.
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{object_type}>", _STANDARD_JSON)
-    return F.get(F.get(F.filter(F.array(pair), lambda parsed: F.size(parsed) == 2), 0), 0)

@@ -12,12 +12,12 @@ MAX_BROADCAST_BYTES = 16 << 20
 SALTS = 32
 
 
-def measured_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """The side, computed and marked for broadcast, or None if it has too many rows or bytes for that."""
+def computed_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """All rows of the side, computed once and fit to be broadcast, or None if they are too many or too large."""
     head = side.limit(max_rows + 1).toArrow()
     if len(head) > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return None
-    return F.broadcast(side.sparkSession.createDataFrame(head, side.schema))
+    return side.sparkSession.createDataFrame(head, side.schema)
 
 
 def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -25,8 +25,8 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
     Spark takes a summary of a large table to be large too, and starts shuffling the other side before it finds out.
     """
-    small = measured_broadcast(side, max_rows)
-    return side if small is None else small
+    small = computed_if_small(side, max_rows)
+    return side if small is None else F.broadcast(small)
 
 
 def join_lookup(
@@ -36,8 +36,8 @@ def join_lookup(
 
     A lookup that is too large to broadcast is repeated, so that each key's rows spread over many tasks by `salt_by`.
     """
-    small = measured_broadcast(lookup, max_rows)
+    small = computed_if_small(lookup, max_rows)
     if small is not None:
-        return rows.join(small, key)
+        return rows.join(F.broadcast(small), key)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return rows.withColumn("_salt", F.pmod(F.hash(*salt_by), SALTS)).join(copies, [key, "_salt"]).drop("_salt")

@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.json_text import decode_utf8, encode_fields, null_as_empty, parse_fields
+from quoteloom.functions.json_text import (
+    decode_utf8,
+    encode_fields,
+    null_as_empty,
+    parse_enclosed,
+    quote_numbers,
+    sole_object,
+    text_struct_type,
+)
 from quoteloom.operators.ordering import keep_first
 from quoteloom.schema import WIRE_FIELDS
 
@@ -17,12 +25,13 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
     Spark copies a projected expression into every filter that mentions it, but it leaves a generator's output alone.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
 
 
 def with_payload(messages: DataFrame, fields: Sequence[str] = WIRE_FIELDS) -> DataFrame:
-    """Add `payload`, a struct of wire fields as text. It is null where the value is no JSON object."""
-    return evaluate_once(messages, "payload", parse_fields(value_text(), fields))
+    """Add `payload`, a struct of case-sensitive fields as text. It is null where the value is no JSON object."""
+    enclosed = parse_enclosed(quote_numbers(value_text()), text_struct_type(fields))
+    return evaluate_once(messages.withColumn("payload", enclosed), "payload", sole_object(F.col("payload")))
 
 
 def payload_cells(fields: Sequence[str] = WIRE_FIELDS) -> list[Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.folders import materialize
-from quoteloom.operators.joins import broadcast_if_small, measured_broadcast
+from quoteloom.operators.joins import broadcast_if_small, computed_if_small
 
 BLOCK_WIDTH = 4096
 SLICE_ROWS = 8192
@@ -75,13 +75,13 @@ def with_running(
     partitions of the result, which Spark otherwise picks by their size.
     """
     later_slices = _later_slices(rows, combine, value, keys, block, slice_rows)
-    measured = measured_broadcast(later_slices)
-    if measured is not None and measured.isEmpty():
+    small = computed_if_small(later_slices)
+    if small is not None and small.isEmpty():
         sliced, piece = rows.withColumn("_before", F.lit(None)), keys
     else:
         # Joining on a struct matches null keys too.
         addressed = rows.withColumn("_address", F.struct(*keys, block.alias("_block")))
-        sliced = addressed.join(later_slices if measured is None else measured, "_address", "left")
+        sliced = addressed.join(later_slices if small is None else F.broadcast(small), "_address", "left")
         piece = [*keys, "_slice"]
     if tasks:
         sliced = sliced.repartition(tasks, *piece)

@@ -44,16 +44,23 @@ def validate(messages: DataFrame) -> DataFrame:
 
     The reason is the first rule that a message breaks, or null if it is valid. The field is the first one at fault.
     """
-    fault = F.coalesce(
-        _fault("null_value", F.col("msg_value").isNull()),
-        _fault("bad_utf8", ~is_utf8(F.col("msg_value"))),
-        _fault("not_object", F.col("payload").isNull()),
-        _field_fault("missing_field", _first_missing_field()),
-        _field_fault("bad_date", F.when(F.col("ngay").isNull(), "Ngay")),
-        _field_fault("bad_change", F.when(_has_bad_change(), "ThayDoi")),
-        _field_fault("bad_number", _first_bad_number()),
+    missing, bad_number = F.col("missing"), F.col("bad_number")
+    rules = [
+        ("null_value", None, F.col("msg_value").isNull()),
+        ("bad_utf8", None, ~is_utf8(F.col("msg_value"))),
+        ("not_object", None, F.col("payload").isNull()),
+        ("missing_field", missing, missing.isNotNull()),
+        ("bad_date", "Ngay", F.col("ngay").isNull()),
+        ("bad_change", "ThayDoi", _has_bad_change()),
+        ("bad_number", bad_number, bad_number.isNotNull()),
+    ]
+    faults = (
+        F.when(is_broken, F.struct(F.lit(reason).alias("reason"), F.lit(field).cast("string").alias("field_name")))
+        for reason, field, is_broken in rules
     )
-    return evaluate_once(typed_messages(messages), "fault", fault).select("*", "fault.*").drop("fault")
+    typed = typed_messages(messages)
+    checked = typed.withColumns({"missing": _first_missing_field(), "bad_number": _first_bad_number()})
+    return evaluate_once(checked, "fault", F.coalesce(*faults)).select(*typed.columns, "fault.*")
 
 
 def slimmed(validated: DataFrame) -> DataFrame:
@@ -72,15 +79,6 @@ def rejects(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select(*MESSAGE_COLUMNS, "reason", "field_name")
 
 
-def _fault(reason: str, applies: Column, field_name: Column | None = None) -> Column:
-    fault = F.struct(F.lit(reason).alias("reason"), F.lit(field_name).cast("string").alias("field_name"))
-    return F.when(applies, fault)
-
-
-def _field_fault(reason: str, field_name: Column) -> Column:
-    return _fault(reason, field_name.isNotNull(), field_name)
-
-
 def _first_missing_field() -> Column:
     # A parsed struct shows absent and null fields alike. Only the few messages that have either are read again.
     has_null = any_of(F.col("payload")[field].isNull() for field in WIRE_FIELDS)

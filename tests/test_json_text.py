@@ -8,6 +8,8 @@ from random import Random
 from pyspark.sql import functions as F
 
 from quoteloom.functions import json_text
+from quoteloom.operators.messages import with_payload
+from tests.builders import column, frame, message
 
 
 def apply(spark, function, values, data_type="string"):
@@ -15,13 +17,18 @@ def apply(spark, function, values, data_type="string"):
     return [row[0] for row in rows.select(function(F.col("value"))).collect()]
 
 
+def payloads(spark, texts, fields):
+    messages = frame(spark, "quote_messages", [message(offset, text) for offset, text in enumerate(texts)])
+    return column(with_payload(messages, fields), "payload", "msg_offset")
+
+
 def test_only_one_complete_standard_object_counts(spark):
     objects = ["{}", ' {"a": "1"}\n', '{"a": [1, {"b": null}]}', '{"a": 1, "a": 2}']
     others = [None, "", "null", "1", '"{}"', "[]", "[{}]", '{"a": "1"', '{"a": "1"} x', "{}{}", "{},{}", "{}]", "{}}"]
     others += ["{'a': 1}", "{a: 1}", "{1: 2}", '{"a": 1,}', '{"a": 01}', '{"a": 1.}', '{"a": 1, 2}', '{"a": "\t"}']
     expected = [True] * len(objects) + [False] * len(others)
     assert apply(spark, json_text.is_object, objects + others) == expected
-    assert apply(spark, lambda text: json_text.parse_fields(text, ["a"]).isNotNull(), objects + others) == expected
+    assert [payload is not None for payload in payloads(spark, objects + others, ["a"])] == expected
     assert apply(spark, lambda text: json_text.parse_map(text).isNotNull(), objects + others) == expected
 
 
@@ -35,13 +42,13 @@ def test_fields_are_read_as_their_exact_text(spark):
         '{"A": "1"}': None,
         '{"a": null}': None,
     }
-    assert apply(spark, lambda text: json_text.parse_fields(text, ["a"])["a"], cases) == list(cases.values())
+    assert [payload.a for payload in payloads(spark, cases, ["a"])] == list(cases.values())
 
 
 def test_a_long_note_is_read_whole(spark):
     note = 'say "1": 2,\n' * 50_000
     text = json.dumps({"note": note, "a": 12345678.0})
-    assert apply(spark, lambda value: json_text.parse_fields(value, ["note", "a"]), [text]) == [(note, "12345678.0")]
+    assert payloads(spark, [text], ["note", "a"]) == [(note, "12345678.0")]
 
 
 def test_bad_bytes_are_replaced_as_python_replaces_them(spark):
