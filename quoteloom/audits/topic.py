@@ -145,7 +145,7 @@ def compare_loaders(messages: DataFrame) -> DataFrame:
     same_volumes = all_of(
         lenient.type_payload_cell(cell).cast("double").eqNullSafe(F.col(warehouse_name(cell))) for cell in VOLUMES
     )
-    judged = strict.validate(messages).select(
+    classified = strict.validate(messages).select(
         utc_date("sent_at").alias("sent_on"),
         lenient.is_usable().alias("usable"),
         F.col("reason").isNull().alias("valid"),
@@ -155,7 +155,7 @@ def compare_loaders(messages: DataFrame) -> DataFrame:
     )
     usable, valid = F.col("usable"), F.col("valid")
     both = usable & valid
-    return judged.groupBy("sent_on").agg(
+    return classified.groupBy("sent_on").agg(
         F.count_if(both).alias("n_both"),
         F.count_if(usable & ~valid).alias("n_store_only"),
         F.count_if(~usable & valid).alias("n_warehouse_only"),

@@ -1,4 +1,4 @@
-"""Joins with a side that is usually, but not surely, small."""
+"""Joins that look at their sides first: whether one is small, and whether a key is hot."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 16 << 20
 SALTS = 32
+HOT_KEY_ROWS = 50_000
+_HOTTEST_KEYS = 1000
 
 
 def computed_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
@@ -29,6 +31,24 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return side if small is None else F.broadcast(small)
 
 
+def left_join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """A left join with a lookup of one row per key, in which the rows of hot keys are not shuffled.
+
+    Spark splits a skewed join by itself, but not if the next step groups by the same keys.
+    """
+    keys = list(keys)
+    heavy = rows.groupBy(*keys).count().where(F.col("count") > hot_rows)
+    # A key beyond the hottest ones has a small share of the rows, and takes the ordinary join.
+    hot_keys = computed_if_small(heavy.orderBy(F.desc("count")).limit(_HOTTEST_KEYS).select(*keys))
+    if hot_keys is None or hot_keys.isEmpty():
+        return rows.join(lookup, keys, "left")
+    hot_lookup = broadcast_if_small(lookup.join(F.broadcast(hot_keys), keys, "left_semi"))
+    hot = rows.join(F.broadcast(hot_keys), keys, "left_semi").join(hot_lookup, keys, "left")
+    return hot.union(rows.join(F.broadcast(hot_keys), keys, "left_anti").join(lookup, keys, "left"))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, salt_by: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:

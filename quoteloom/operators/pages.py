@@ -30,7 +30,7 @@ _RESPONSE_SCHEMA = "Success boolean, Data struct<Data: array<string>>"
 _CELL_COLUMNS = {field: field.lower() for field in CELL_FIELDS}
 
 
-def judge_tries(attempts: DataFrame) -> DataFrame:
+def classify_tries(attempts: DataFrame) -> DataFrame:
     """Add `status` and `rows` to each try. The status is 'ok', 'empty' or 'refused', or null if the try failed."""
     body = F.col("body")
     answered = (F.col("http_status") < FIRST_ERROR_STATUS) & is_object(body)
@@ -44,8 +44,8 @@ def judge_tries(attempts: DataFrame) -> DataFrame:
         .when(F.size(rows) > 0, "ok")
         .when(response["Data"].isNotNull() | ~F.array_contains(F.json_object_keys(body), "Data"), "empty")
     )
-    judged = parsed.withColumn("status", status)
-    return judged.withColumn("rows", F.when(F.col("status") == "ok", rows)).drop("response")
+    classified = parsed.withColumn("status", status)
+    return classified.withColumn("rows", F.when(F.col("status") == "ok", rows)).drop("response")
 
 
 def settle_pages(attempts: DataFrame, max_tries: int = MAX_TRIES) -> DataFrame:
@@ -53,19 +53,19 @@ def settle_pages(attempts: DataFrame, max_tries: int = MAX_TRIES) -> DataFrame:
 
     A page that no try settles has the status 'failed'.
     """
+    return _settle(classify_tries(attempts), max_tries)
+
+
+def _settle(tries: DataFrame, max_tries: int) -> DataFrame:
     attempt_no = F.col("attempt_no")
     is_taken = attempt_no.between(1, max_tries)
     settling_no = F.when(is_taken & F.col("status").isNotNull(), attempt_no)
-    pages = (
-        judge_tries(attempts)
-        .groupBy(*PAGE_KEY)
-        .agg(
-            F.coalesce(F.min_by("status", settling_no), F.lit("failed")).alias("status"),
-            F.coalesce(F.min(settling_no), F.lit(max_tries)).alias("last_no"),
-            F.collect_set(F.when(is_taken, attempt_no)).alias("taken"),
-            F.coalesce(F.min_by(F.array_size("rows"), settling_no), F.lit(0)).alias("n_rows"),
-            F.min_by("rows", settling_no).alias("rows"),
-        )
+    pages = tries.groupBy(*PAGE_KEY).agg(
+        F.coalesce(F.min_by("status", settling_no), F.lit("failed")).alias("status"),
+        F.coalesce(F.min(settling_no), F.lit(max_tries)).alias("last_no"),
+        F.collect_set(F.when(is_taken, attempt_no)).alias("taken"),
+        F.zeroifnull(F.min_by(F.array_size("rows"), settling_no)).alias("n_rows"),
+        F.min_by("rows", settling_no).alias("rows"),
     )
     attempts_taken = F.size(F.filter("taken", lambda number: number <= F.col("last_no")))
     return pages.select(*PAGE_KEY, "status", attempts_taken.alias("attempts"), "n_rows", "rows")
@@ -75,13 +75,19 @@ def limit_pages(pages: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
     return pages.where(F.col("page_index").between(1, page_limit))
 
 
+def limit_tries(attempts: DataFrame, max_tries: int = MAX_TRIES) -> DataFrame:
+    return attempts.where(F.col("attempt_no").between(1, max_tries))
+
+
 def usable_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("status") == "ok")
 
 
 def pages_read(attempts: DataFrame, page_limit: int = PAGE_LIMIT, max_tries: int = MAX_TRIES) -> DataFrame:
     """The settled pages of each scan before the first that is absent or not 'ok'. A short page does not stop a scan."""
-    usable = usable_pages(settle_pages(limit_pages(attempts, page_limit), max_tries))
+    tries = classify_tries(limit_tries(limit_pages(attempts, page_limit), max_tries))
+    # One shuffle serves both the grouping by page and the window over the scan.
+    usable = usable_pages(_settle(tries.repartition(*SCAN_KEY), max_tries))
     # Up to the first gap, and only that far, the n-th usable page is page n.
     nth = F.row_number().over(Window.partitionBy(*SCAN_KEY).orderBy("page_index"))
     return usable.withColumn("nth", nth).where(F.col("nth") == F.col("page_index")).drop("nth")

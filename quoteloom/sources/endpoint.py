@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quoteloom.folders import materialize
-from quoteloom.operators.pages import FIRST_ERROR_STATUS, MAX_TRIES, PAGE_LIMIT, limit_pages
+from quoteloom.operators.pages import FIRST_ERROR_STATUS, MAX_TRIES, PAGE_LIMIT, limit_pages, limit_tries
 from quoteloom.schema import ATTEMPT_SCHEMA
 
 _TRIES_PER_BATCH = 1024
@@ -111,8 +111,7 @@ class RecordedEndpoint:
     def fetch(self, symbols: DataFrame, run_id: int, page_limit: int = PAGE_LIMIT) -> DataFrame:
         latest_first = Window.partitionBy("code").orderBy(F.desc("run_id"))
         recordings = (
-            limit_pages(self.attempts, page_limit)
-            .where(F.col("attempt_no").between(1, self.policy.max_tries))
+            limit_tries(limit_pages(self.attempts, page_limit), self.policy.max_tries)
             .withColumn("age", F.rank().over(latest_first))
             .where(F.col("age") == 1)
             .groupBy("code")

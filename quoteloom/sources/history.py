@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quoteloom.folders import exists, matching_paths
 from quoteloom.functions.cells import empty_as_null
 from quoteloom.functions.json_text import decode_utf8, null_as_empty
+from quoteloom.operators.joins import broadcast_if_small
 from quoteloom.schema import CELL_FIELDS, WIRE_FIELDS
 from quoteloom.sources.parquet import no_rows
 
@@ -49,7 +50,7 @@ class CsvHistory:
         wanted = symbols.select("code").dropna().distinct()
         names = [name for (name,) in wanted.select(_folder_name()).head(_FEW_SYMBOLS + 1)]
         if len(names) > _FEW_SYMBOLS:
-            return self.read(spark).join(wanted, "code", "left_semi")
+            return self.read(spark).join(broadcast_if_small(wanted), "code", "left_semi")
         # For a few symbols, the other folders are not even listed.
         return self._read_folders(spark, matching_paths(spark, f"{self.root}/symbol={{{','.join(names)}}}"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.folders import held, materialize
+from quoteloom.operators.joins import left_join_skewed
 from quoteloom.operators.ordering import keep_first
 from quoteloom.schema import LOG_ORDER
 from quoteloom.sources.stores import AppendTable, ParquetKeyedTable
@@ -49,7 +50,7 @@ def append_unless_recent(
         return messages.agg(F.min(sent)).first()[0]
 
     def not_recent(messages: DataFrame, remembered: DataFrame) -> DataFrame:
-        due = messages.join(remembered, list(keys), "left").where(seen.isNull() | (sent >= seen + span_micros))
+        due = left_join_skewed(messages, remembered, keys).where(seen.isNull() | (sent >= seen + span_micros))
         return keep_first(due, keys, ["sent_at", *LOG_ORDER]).select(messages.columns)
 
     def write(messages: DataFrame, batch: str) -> None:

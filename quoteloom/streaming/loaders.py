@@ -91,13 +91,13 @@ def load_both_stores(
     """
 
     def write(messages: DataFrame, batch: str) -> None:
-        with held(strict.slimmed(strict.validate(messages).withColumn("clean", clean_row()))) as judged:
-            usable = judged.select("clean.*", *POSITION).dropna(subset=list(QUOTE_KEY))
+        with held(strict.slimmed(strict.validate(messages).withColumn("clean", clean_row()))) as validated:
+            usable = validated.select("clean.*", *POSITION).dropna(subset=list(QUOTE_KEY))
             firsts = keep_first(usable, QUOTE_KEY, LOG_ORDER)
             unseen = firsts.join(store.read(messages.sparkSession), list(QUOTE_KEY), "left_anti")
             store.upsert(unseen.select(*CLEAN_COLUMNS))
-            warehouse.append(strict.valid_rows(judged), batch)
-            quarantine.append(strict.rejects(judged), batch)
+            warehouse.append(strict.valid_rows(validated), batch)
+            quarantine.append(strict.rejects(validated), batch)
 
     return for_each_batch(topic.stream(spark), write, checkpoint, every)
 

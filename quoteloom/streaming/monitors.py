@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteloom.folders import held
 from quoteloom.functions.instants import utc_hour
 from quoteloom.functions.numbers import finite
+from quoteloom.operators.joins import broadcast_if_small
 from quoteloom.operators.lenient import typed_messages, usable_quotes
 from quoteloom.schema import QUOTE_KEY
 from quoteloom.sources.stores import KeyedTable, ParquetAppendTable, ParquetKeyedTable
@@ -78,14 +79,14 @@ def watch_conflicts(
     def write(counters: DataFrame, _batch: str) -> None:
         with held(counters):
             closes.upsert(counters)
-            touched = closes.read(counters.sparkSession).join(counters, list(QUOTE_KEY), "left_semi")
-            summed = touched.groupBy(*QUOTE_KEY).agg(
+            touched = broadcast_if_small(counters.select(*QUOTE_KEY).distinct())
+            summed = closes.read(counters.sparkSession).groupBy(*QUOTE_KEY).agg(
                 F.count("*").alias("n_closes"),
                 F.min("close").alias("min_close"),
                 F.max("close").alias("max_close"),
                 F.sum("count").alias("n_messages"),
             )
-            conflicts.upsert(summed.where(F.col("n_closes") > 1))
+            conflicts.upsert(summed.join(touched, list(QUOTE_KEY), "left_semi").where(F.col("n_closes") > 1))
 
     quotes = usable_quotes(topic.stream(spark), carry=(), measures=("giadongcua",))
     priced = quotes.select(*QUOTE_KEY, finite("giadongcua").alias("close")).dropna()

@@ -48,8 +48,8 @@ def test_a_scan_retries_pauses_and_stops(monkeypatch, script, requests, pauses):
     assert slept == pauses
 
 
-def test_the_fetcher_and_the_log_reader_judge_every_try_alike(spark, awkward_dir):
-    for row in pages.judge_tries(read_table(spark, awkward_dir, "fetch_attempts")).collect():
+def test_the_fetcher_and_the_log_reader_classify_every_try_alike(spark, awkward_dir):
+    for row in pages.classify_tries(read_table(spark, awkward_dir, "fetch_attempts")).collect():
         expected = None if row.status is None else len(row.rows or [])
         assert count_rows(Answer(NOON, 1, row.http_status, row.body)) == expected, row.body
 

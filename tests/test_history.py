@@ -68,6 +68,12 @@ def test_a_missing_history_is_empty_and_symbols_and_pages_can_be_limited(spark,
     assert column(history.read(spark), "ngay") == ["a"]
 
 
+@pytest.mark.parametrize("n_others", [0, 2000])
+def test_only_the_wanted_symbols_are_read(spark, history, n_others):
+    symbols = spark.createDataFrame([("BBB",), (None,), *((str(nth),) for nth in range(n_others))], "code string")
+    assert column(history.read(spark, symbols), "code") == ["BBB", "BBB"]
+
+
 def test_a_file_with_another_header_is_not_overwritten(spark, history, tmp_path):
     foreign = tmp_path / "history" / "symbol=AAA" / "foreign.csv"
     foreign.write_text("GiaDongCua,Ngay\n1,03/01/2024\n")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.audits.topic import offset_gaps
 from quoteloom.operators.forest import EDGE_SCHEMA, spanning_forest
-from quoteloom.operators.joins import broadcast_if_small, join_lookup
+from quoteloom.operators.joins import broadcast_if_small, join_lookup, left_join_skewed
 from quoteloom.operators.ordering import block_of, rank_rows, with_running
 from quoteloom.operators.quantiles import percentile_rank, values_at_ranks
 from quoteloom.operators.tiles import compare_within_groups
@@ -96,6 +96,13 @@ def test_a_salted_lookup_matches_each_row_once(spark):
     assert column(join_lookup(rows, lookup, "key", ["id"], max_rows=1), "name", "id") == ["one"] + ["hot"] * 98
 
 
+def test_hot_keys_join_like_any_other(spark):
+    rows = spark.range(100).selectExpr("id", "if(id < 3, id, 3 + id % 2) AS key")
+    lookup = spark.createDataFrame([(1, "cold"), (3, "hot"), (9, "unused")], ["key", "name"])
+    joined = left_join_skewed(rows, lookup, ["key"], hot_rows=10)
+    assert sorted(joined.collect()) == sorted(rows.join(lookup, "key", "left").collect())
+
+
 def test_tiles_cover_every_pair_once_and_stay_small(spark):
     groups = {"hot": [f"H{nth:02}" for nth in range(60)], "small": ["S1", "S2"]}
     members = spark.createDataFrame([(group, code) for group in groups for code in groups[group]], ["group", "code"])

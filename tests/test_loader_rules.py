@@ -44,8 +44,8 @@ VERDICTS = [
 def test_each_message_gets_the_first_reason_that_applies(spark):
     messages = messages_of(spark, [value for value, *_ in VERDICTS])
     dropped = {row.msg_offset: row.reason for row in lenient.dead_letters(messages).collect()}
-    judged = strict.validate(messages).orderBy("msg_offset").collect()
-    assert [(dropped.get(row.msg_offset), row.reason, row.field_name) for row in judged] == [
+    validated = strict.validate(messages).orderBy("msg_offset").collect()
+    assert [(dropped.get(row.msg_offset), row.reason, row.field_name) for row in validated] == [
         case[1:] for case in VERDICTS
     ]
     assert lenient.usable_quotes(messages).count() + len(dropped) == len(VERDICTS)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from quoteloom.folders import scratch_folder
 from quoteloom.operators import lenient, strict
 from quoteloom.operators.history import renumber
+from quoteloom.operators.pages import fetched_rows
 from quoteloom.plans import indicators
 from quoteloom.schema import MESSAGE_SCHEMA
 from quoteloom.sources.tables import read_table, table_path
@@ -64,9 +66,21 @@ def test_a_price_indicator_reads_three_columns_and_shuffles_once(spark, sample_d
     assert "GreaterThan(giadieuchinh,0.0)" in plan
 
 
+def test_fetched_pages_are_shuffled_once(spark, sample_dir, plan_of):
+    attempts = spark.read.parquet(table_path(sample_dir, "fetch_attempts"))
+    assert steps(plan_of(fetched_rows(attempts))).count("Exchange") == 1
+
+
 def test_numbering_a_history_takes_the_one_shuffle_that_writing_it_needs(spark, sample_dir, plan_of):
     assert steps(plan_of(renumber(read_table(spark, sample_dir, "quote_history")))).count("Exchange") == 1
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
     assert scratch_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.master": "yarn"}, sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "any")

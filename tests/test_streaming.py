@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from random import Random
 
 import pytest
@@ -16,7 +16,7 @@ from quoteloom.sources.stores import ParquetAppendTable, ParquetKeyedTable
 from quoteloom.sources.topics import ParquetTopic
 from quoteloom.streaming import boards, loaders, monitors
 from quoteloom.streaming.runner import STATE_SETTINGS
-from tests.builders import NOON, attempt, column, deliver, message, wire_quote
+from tests.builders import NOON, attempt, column, deliver, frame, message, wire_quote
 from tests.compare import assert_matches_sql
 
 
@@ -87,6 +87,16 @@ def test_a_restart_rereads_nothing_rewrites_nothing_and_takes_old_dates(spark, f
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_a_batch_that_is_run_again_leaves_a_filled_store_the_same(spark, feed, store, after_writing):
+    stored = [{"code": code, "ngay": date(2024, 1, 2), "giadongcua": 1.0} for code in ("AAA", "KEPT")]
+    store.replace(frame(spark, "quote_store", stored))
+    feed.send(message(1, wire_quote(GiaDongCua="-")), message(2, wire_quote()), message(3, wire_quote("NEW")))
+    feed.crash(loaders.load_store, Crashing(store, after_writing))
+    feed.run(loaders.load_store, store)
+    assert column(store.read(spark), "giadongcua", "code") == [None, 1.0, 10.0]
+
+
 def test_a_loader_with_an_interval_keeps_listening(spark, feed, store):
     feed.send(message(1, wire_quote("AAA")))
     query = loaders.load_store(spark, feed.topic, store, feed.checkpoint, every="100 milliseconds")
