@@ -7,7 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSER_OPTIONS = {
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 _UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
 _NUMBER_AS_VALUE = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
@@ -37,16 +41,18 @@ def text_struct_type(fields: Sequence[str]) -> str:
 
 
 def parse_enclosed(text: Column, object_type: str) -> Column:
-    """Parse the text as the first of two array elements, for `sole_object`.
+    """Parse the text as the first of a pair of values and note whether that went wrong, for `sole_object`.
 
     On its own, from_json overlooks text after the first value and salvages the fields of a broken object.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{object_type}>", _STANDARD_JSON)
+    enclosed = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+    return F.from_json(enclosed, f"pair array<{object_type}>, broken string", _PARSER_OPTIONS)
 
 
 def sole_object(enclosed: Column) -> Column:
     """The object that `parse_enclosed` read; null unless the text was exactly one well-formed JSON object."""
-    return F.get(enclosed, F.when(F.size(enclosed) == 2, 0))
+    pair = enclosed["pair"]
+    return F.get(pair, F.when(enclosed["broken"].isNull() & (F.size(pair) == 2), 0))
 
 
 def parse_map(text: Column, value_type: str = "string") -> Column:

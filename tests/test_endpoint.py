@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from itertools import permutations, product
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
@@ -12,7 +13,6 @@ from quoteloom.jobs.refresh import fetch_and_refresh
 from quoteloom.operators import pages
 from quoteloom.sources.endpoint import Answer, FetchPolicy, HttpEndpoint, count_rows, scan_symbol
 from quoteloom.sources.history import CsvHistory
-from quoteloom.sources.tables import read_table
 from tests.builders import NOON, attempt, column, frame, page_body, wire_quote
 
 URL = "https://quotes.invalid/history?market=main"
@@ -48,8 +48,14 @@ def test_a_scan_retries_pauses_and_stops(monkeypatch, script, requests, pauses):
     assert slept == pauses
 
 
-def test_the_fetcher_and_the_log_reader_classify_every_try_alike(spark, awkward_dir):
-    for row in pages.classify_tries(read_table(spark, awkward_dir, "fetch_attempts")).collect():
+def test_the_fetcher_and_the_log_reader_classify_every_try_alike(spark):
+    values = ["true", "false", "null", "1", '""', '"true"', '"[1]"', "[]", "[1, [2], {}]", "{}", '{"data": [1]}']
+    successes = ['"success": true', *(f'"Success": {value}' for value in values)]
+    datas = ['"data": 1', *(f'"Data": {data}' for value in values for data in (value, f'{{"Data": {value}, "n": 1}}'))]
+    bodies = [f"{{{a}, {b}}}" for pair in product(successes, datas) for a, b in permutations(pair)]
+    bodies += [None, "", "[]", *(body[:-1] for body in bodies)]
+    tries = [attempt(1, body, status=status) for body in bodies for status in (200, 399, 400, None)]
+    for row in pages.classify_tries(frame(spark, "fetch_attempts", tries)).collect():
         expected = None if row.status is None else len(row.rows or [])
         assert count_rows(Answer(NOON, 1, row.http_status, row.body)) == expected, row.body
 

@@ -45,6 +45,33 @@ def test_fields_are_read_as_their_exact_text(spark):
     assert [payload.a for payload in payloads(spark, cases, ["a"])] == list(cases.values())
 
 
+def read_by_python(text):
+    try:
+        value = json.loads(text, parse_int=str, parse_float=str)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def test_damaged_payloads_are_read_as_python_reads_them(spark):
+    random = Random(0)
+
+    def damaged(text):
+        for _ in range(random.randint(1, 3)):
+            at = random.randrange(len(text))
+            text = text[:at] + random.choice([*'{}[]":,\\ \n-+.e01', ""]) + text[at + random.randint(0, 1) :]
+        return text
+
+    originals = ['{"a":"1","b":"x:\\"2"}', '{"b": [10, {"c": -2e5}], "a": 12.50}', '{"a":-0,"b":":"}']
+    texts = [damaged(random.choice(originals)) for _ in range(20_000)]
+    maps, verdicts = apply(spark, json_text.parse_map, texts), apply(spark, json_text.is_object, texts)
+    for text, payload, fields, is_object in zip(texts, payloads(spark, texts, ["a"]), maps, verdicts):
+        expected = read_by_python(text)
+        assert (payload is None) == (fields is None) == (not is_object) == (expected is None), text
+        if expected is not None and not isinstance(expected.get("a"), (list, dict)):
+            assert payload.a == fields.get("a") == expected.get("a"), text
+
+
 def test_a_long_note_is_read_whole(spark):
     note = 'say "1": 2,\n' * 50_000
     text = json.dumps({"note": note, "a": 12345678.0})
