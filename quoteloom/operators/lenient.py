@@ -24,11 +24,6 @@ def type_payload_cell(cell: str) -> Column:
     return type_cell(cell, F.col("payload")[FIELD_OF_CELL[cell]])
 
 
-def clean_row() -> Column:
-    """`payload` as a struct of the clean columns."""
-    return F.struct(*(type_payload_cell(cell).alias(cell) for cell in CELLS), F.col("payload.code"))
-
-
 def type_history(history: DataFrame) -> DataFrame:
     """History rows with their cells typed in place. Rows without a real date are left out."""
     typed = history.withColumns({cell: type_cell(cell, F.col(cell)) for cell in CELLS})

@@ -14,11 +14,10 @@ from quoteloom.functions.numbers import add_up
 from quoteloom.jobs import warehouse as warehouse_jobs
 from quoteloom.operators import strict
 from quoteloom.operators.history import unseen_rows
-from quoteloom.operators.lenient import clean_row, usable_quotes
+from quoteloom.operators.lenient import usable_quotes
 from quoteloom.operators.messages import readable
-from quoteloom.operators.ordering import keep_first
 from quoteloom.operators.pages import fetched_rows
-from quoteloom.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, LOG_ORDER, MEASURES, POSITION, POSITION_SCHEMA, QUOTE_KEY
+from quoteloom.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, MEASURES, POSITION, POSITION_SCHEMA, QUOTE_KEY
 from quoteloom.sources.history import CsvHistory
 from quoteloom.sources.stores import AppendTable, KeyedTable
 from quoteloom.sources.topics import Topic
@@ -84,22 +83,23 @@ def load_both_stores(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Feed the keyed store and the warehouse from one reading of the topic.
+    """Feed the keyed store and the warehouse from one stream with one checkpoint.
 
-    A stop between the writes does no harm, as each is safe to repeat: the store takes only keys that it lacks, and the
-    other tables take a batch once.
+    A stop between the writes does no harm. The batch is run again with the same rows, an upsert is safe to repeat, and
+    the other tables take a batch once.
     """
 
-    def write(messages: DataFrame, batch: str) -> None:
-        with held(strict.slimmed(strict.validate(messages).withColumn("clean", clean_row()))) as validated:
-            usable = validated.select("clean.*", *POSITION).dropna(subset=list(QUOTE_KEY))
-            firsts = keep_first(usable, QUOTE_KEY, LOG_ORDER)
-            unseen = firsts.join(store.read(messages.sparkSession), list(QUOTE_KEY), "left_anti")
-            store.upsert(unseen.select(*CLEAN_COLUMNS))
+    def write(rows: DataFrame, batch: str) -> None:
+        with held(rows):
+            store.upsert(rows.where("for_store").select(*CLEAN_COLUMNS))
+            validated = rows.where(~F.col("for_store"))
             warehouse.append(strict.valid_rows(validated), batch)
             quarantine.append(strict.rejects(validated), batch)
 
-    return for_each_batch(topic.stream(spark), write, checkpoint, every)
+    messages = topic.stream(spark)
+    for_store = first_arrivals(usable_quotes(messages), QUOTE_KEY).withColumn("for_store", F.lit(True))
+    for_warehouse = strict.slimmed(strict.validate(messages)).withColumn("for_store", F.lit(False))
+    return for_each_batch(for_store.unionByName(for_warehouse, allowMissingColumns=True), write, checkpoint, every)
 
 
 def archive(
