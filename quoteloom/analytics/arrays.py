@@ -23,6 +23,7 @@ class Ragged:
         self.steps = np.arange(len(self.values)) - self.starts[self.series]
 
     def sums(self, values: np.ndarray) -> np.ndarray:
+        """The total of each series, for any values laid out like these."""
         return np.add.reduceat(values, self.starts)
 
     def decayed_sums(self, values: np.ndarray, decay: float | np.ndarray) -> np.ndarray:
@@ -39,6 +40,7 @@ class Ragged:
         return out
 
     def to_lists(self, values: np.ndarray | pa.Array) -> pa.Array:
+        """Flat values cut back into one list per series."""
         return pa.ListArray.from_arrays(pa.array(np.append(0, self.ends), pa.int32()), values)
 
 

@@ -120,6 +120,7 @@ def _reduce_peers(
 
 
 def _correlate(tile: pa.Table, mask: np.ndarray) -> _Peers:
+    """The Pearson correlation of each masked pair over its shared dates, from four matrix products."""
     # Entry [i, j] of each matrix is summed over the dates that i and j share; sums and squares are those of i.
     counts, sums, squares, products = np.zeros((4, len(tile), len(tile)))
     with np.errstate(all="ignore"):
@@ -146,6 +147,7 @@ def _correlate(tile: pa.Table, mask: np.ndarray) -> _Peers:
 
 
 def _two_pass_correlation(tile: pa.Table, a: int, b: int) -> float:
+    """The careful way for one pair. It gives NaN if either side is constant on the shared dates."""
     days_a, days_b, rets_a, rets_b = (tile[name][row].values.to_numpy() for name in ("days", "rets") for row in (a, b))
     _, in_a, in_b = np.intersect1d(days_a, days_b, assume_unique=True, return_indices=True)
     x, y = rets_a[in_a], rets_b[in_b]

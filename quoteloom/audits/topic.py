@@ -62,6 +62,7 @@ def offset_gaps(messages: DataFrame, block_width: int | None = None) -> DataFram
 
 
 def _gaps_between(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The offsets missing between neighbouring stretches, be they single messages or whole blocks."""
     in_order = Window.partitionBy(*keys).orderBy("first_offset")
     before, after = F.lag("last_offset").over(in_order), F.col("first_offset")
     return stretches.select(

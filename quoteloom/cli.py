@@ -23,6 +23,7 @@ from quoteloom.session import build_session
 from quoteloom.sources.databases import CassandraTable, JdbcTable
 from quoteloom.sources.endpoint import HttpEndpoint, RecordedEndpoint
 from quoteloom.sources.history import CsvHistory, read_whole_files
+from quoteloom.sources.parquet import append_text_rows
 from quoteloom.sources.stores import AppendTable, KeyedTable, ParquetAppendTable, ParquetKeyedTable
 from quoteloom.sources.topics import KafkaTopic, ParquetTopic, Topic
 from quoteloom.streaming import loaders
@@ -71,7 +72,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
         endpoint = HttpEndpoint(args.endpoint, connections=args.connections)
     attempts = refresh.fetch_and_refresh(symbols, endpoint, args.history, args.page_limit)
     if args.request_log:
-        attempts.write.mode("append").parquet(args.request_log)
+        append_text_rows(attempts, args.request_log)
     if args.topic:
         publish.publish_history(spark, args.history, args.topic)
 

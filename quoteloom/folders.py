@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import secrets
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,6 +30,14 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """A file writer in append mode, with a staging folder of its own.
+
+    Writers share one by default, and would commit what a crashed predecessor left there along with their own rows.
+    """
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach. Its content lasts until the application ends."""
     return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
@@ -55,6 +64,7 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def is_single_process(spark: SparkSession) -> bool:
+    """Whether Spark runs in local mode, where tasks share the disk and memory of the application."""
     return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 

@@ -67,6 +67,7 @@ def leading_eigenpair(
     for _ in range(_MAX_PASSES):
         fresh = np.linalg.qr(np.hstack([basis, block]))[0][:, basis.shape[1] :]
         basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
+        # Take the best vectors within the basis. What they still lack is the next block to try.
         values, mixes = np.linalg.eigh(basis.T @ images)
         best = np.argsort(-values)[: _BLOCKS_KEPT * width]
         values, basis, images = values[best], basis @ mixes[:, best], images @ mixes[:, best]

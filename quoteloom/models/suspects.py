@@ -44,6 +44,7 @@ def score_suspect_quotes(store: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def _learn_surprises(graded: DataFrame, symptoms: list[str]) -> DataFrame:
+    """Per venue, a map from symptom and grade to its surprise. Grades are logarithms, so there are few."""
     counts = graded.unpivot("venue", symptoms, "symptom", "grade").groupBy("venue", "symptom", "grade").count()
     all_grades = Window.partitionBy("venue", "symptom")
     at_least_as_bad = F.sum("count").over(all_grades.orderBy(F.desc("grade")))

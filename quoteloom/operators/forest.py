@@ -33,6 +33,7 @@ def forest_of_ranked_edges(u: np.ndarray, v: np.ndarray, n_nodes: int) -> tuple[
     """For edges held in memory, best first: the indices of those in the forest, and each node's component."""
     component, in_forest, live = np.arange(n_nodes), np.zeros(len(u), bool), np.arange(len(u))
     while len(live := live[component[u[live]] != component[v[live]]]):
+        # Each component takes its best edge and points at the component on that edge's other end.
         best = np.full(n_nodes, len(u))
         for end in (u, v):
             np.minimum.at(best, component[end[live]], live)
@@ -40,6 +41,7 @@ def forest_of_ranked_edges(u: np.ndarray, v: np.ndarray, n_nodes: int) -> tuple[
         in_forest[best[nodes]] = True
         parent = np.arange(n_nodes)
         parent[nodes] = component[u[best[nodes]]] + component[v[best[nodes]]] - nodes
+        # Two that took the same edge point at each other. The lower becomes the root of all that lead to them.
         roots = nodes[(parent[parent[nodes]] == nodes) & (nodes < parent[nodes])]
         parent[roots] = roots
         while (parent != parent[parent]).any():

@@ -21,6 +21,7 @@ def type_cell(cell: str, text: Column) -> Column:
 
 
 def type_payload_cell(cell: str) -> Column:
+    """The clean value of one field of `payload`."""
     return type_cell(cell, F.col("payload")[FIELD_OF_CELL[cell]])
 
 

@@ -42,6 +42,7 @@ class TradingDays:
 
     @cached_property
     def _places(self) -> DataFrame:
+        """The place of every day from the eve of the first open day to the morrow of the last."""
         in_order = Window.orderBy("day")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         later = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)

@@ -37,6 +37,7 @@ def version_history(messages: DataFrame, block_width: int | None = None) -> Data
 
     in_order = Window.partitionBy(*QUOTE_KEY).orderBy("block", "run_no")
     continues = F.col("measures").eqNullSafe(F.lag("measures").over(in_order))
+    # A block's last run also stands for the versions of the inner runs before it.
     versions_begun = F.when(run_no > 1, run_no - 1).when(continues, 0).otherwise(1)
     outer = (
         runs.where(is_outer)
@@ -62,6 +63,7 @@ def version_history(messages: DataFrame, block_width: int | None = None) -> Data
 
 
 def _runs_within_blocks(quotes: DataFrame, block_width: int) -> DataFrame:
+    """One row per run of equal messages of a quote in a block. `to_offset` is null for the block's last run."""
     in_block = Window.partitionBy(*QUOTE_KEY, "block").orderBy(*LOG_ORDER)
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     messages = quotes.select(

@@ -13,7 +13,7 @@ from quoteloom.plans import shared_sql as sql
 from quoteloom.plans import workspace
 from quoteloom.plans.payloads import REPLAYED_MESSAGES_SQL
 from quoteloom.plans.store import FIRST_SEEN_QUOTES_SQL
-from quoteloom.plans.warehouse import LOAD_WAREHOUSE_SQL, new_quarantine, new_warehouse
+from quoteloom.plans.warehouse import LOAD_WAREHOUSE_SQL
 from quoteloom.schema import ATTEMPT_SCHEMA, CLEAN_SCHEMA, MEASURES, MESSAGE_SCHEMA, POSITION
 from quoteloom.sources.parquet import stream_parquet
 from quoteloom.sources.tables import read_table, table_path
@@ -60,8 +60,8 @@ def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty warehouse after the topic was streamed into it, each valid message once."""
-    warehouse = new_warehouse(spark)
-    workspace.stream_topic(spark, data_dir, loaders.load_warehouse, warehouse, new_quarantine(spark))
+    warehouse = workspace.new_warehouse(spark)
+    workspace.stream_topic(spark, data_dir, loaders.load_warehouse, warehouse, workspace.new_quarantine(spark))
     return warehouse.read(spark)
 
 
@@ -70,8 +70,8 @@ STREAM_LOAD_WAREHOUSE_SQL = LOAD_WAREHOUSE_SQL
 
 def stream_load_both_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's rows in the keyed store and in the warehouse after one stream has fed both."""
-    store, warehouse = workspace.new_keyed_table(spark, "store", CLEAN_SCHEMA), new_warehouse(spark)
-    workspace.stream_topic(spark, data_dir, loaders.load_both_stores, store, warehouse, new_quarantine(spark))
+    store, warehouse = workspace.new_keyed_table(spark, "store", CLEAN_SCHEMA), workspace.new_warehouse(spark)
+    workspace.stream_topic(spark, data_dir, loaders.load_both_stores, store, warehouse, workspace.new_quarantine(spark))
     return rows_per_symbol(store.read(spark), warehouse.read(spark))
 
 

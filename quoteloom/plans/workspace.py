@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.folders import exists, is_single_process, scratch_folder
 from quoteloom.jobs.refresh import lay_out_history
+from quoteloom.operators.strict import REJECT_SCHEMA, VALID_ROW_SCHEMA
 from quoteloom.schema import CLEAN_SCHEMA, QUOTE_KEY
 from quoteloom.sources.endpoint import Endpoint, HttpEndpoint, RecordedEndpoint
 from quoteloom.sources.stores import ParquetAppendTable, ParquetKeyedTable
@@ -40,7 +41,16 @@ def new_append_table(spark: SparkSession, label: str, schema: str) -> ParquetApp
     return ParquetAppendTable(scratch_folder(spark, label), schema)
 
 
+def new_warehouse(spark: SparkSession) -> ParquetAppendTable:
+    return new_append_table(spark, "warehouse", VALID_ROW_SCHEMA)
+
+
+def new_quarantine(spark: SparkSession) -> ParquetAppendTable:
+    return new_append_table(spark, "quarantine", REJECT_SCHEMA)
+
+
 def copy_of_store(spark: SparkSession, data_dir: str) -> ParquetKeyedTable:
+    """A writable copy of the folder's keyed store."""
     store = new_keyed_table(spark, "store", CLEAN_SCHEMA)
     store.replace(read_table(spark, data_dir, "quote_store"))
     return store

@@ -55,6 +55,8 @@ Ask = Callable[[int, int], Answer]
 
 
 class Endpoint(Protocol):
+    """A source of paged price histories."""
+
     policy: FetchPolicy
 
     def fetch(self, symbols: DataFrame, run_id: int, page_limit: int = PAGE_LIMIT) -> DataFrame:
@@ -84,6 +86,7 @@ class HttpEndpoint:
         return materialize(_scan_all(codes, connect, self.policy, run_id, page_limit), "fetch")
 
     def request(self, code: str, page_index: int) -> Answer:
+        """Ask once for one page. Failures of the network or the server are answers too, and raise nothing."""
         # The endpoint's parameter names.
         query = urlencode({"Symbol": code, "PageIndex": page_index, "PageSize": self.policy.page_size})
         address = f"{self.url}{'&' if '?' in self.url else '?'}{query}"
@@ -168,6 +171,7 @@ def _play_back(symbol: dict) -> Ask:
 def _scan_all(
     symbols: DataFrame, connect: Callable[[dict], Ask], policy: FetchPolicy, run_id: int, page_limit: int
 ) -> DataFrame:
+    """Scan each task's symbols one after the other. `connect` gives the way to ask for a symbol's pages."""
     schema = to_arrow_schema(StructType.fromDDL(ATTEMPT_SCHEMA))
 
     def scan_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

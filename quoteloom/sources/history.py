@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.folders import exists, matching_paths
+from quoteloom.folders import appending, exists, matching_paths
 from quoteloom.functions.cells import empty_as_null
 from quoteloom.functions.json_text import decode_utf8, null_as_empty
 from quoteloom.operators.joins import broadcast_if_small
@@ -59,7 +59,8 @@ class CsvHistory:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").csv(self.root)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").csv(self.root)
+        """Add rows whose `line_no` goes on from that of their symbol's stored rows."""
+        appending(self._writer(rows)).csv(self.root)
 
     def _read_folders(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         schema = f"{_FILE_SCHEMA}, symbol string"

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.folders import size_in_bytes
+from quoteloom.folders import appending, size_in_bytes
 
 _BYTES_THAT_FILL_A_CORE = 4 << 20
 _BYTES_WORTH_A_TASK = 64 << 10
@@ -28,7 +28,7 @@ def read_parquet(spark: SparkSession, path: str, schema: str, spread_by: Sequenc
 
 def append_text_rows(rows: DataFrame, path: str) -> None:
     """Add rows that are costly to parse to a table, in row groups small enough for readers to share the work evenly."""
-    rows.write.mode("append").option("parquet.block.size", _BYTES_THAT_FILL_A_CORE).parquet(path)
+    appending(rows.write).option("parquet.block.size", _BYTES_THAT_FILL_A_CORE).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

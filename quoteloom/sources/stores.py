@@ -24,6 +24,8 @@ _MARKER = "/_SUCCESS"
 
 
 class KeyedTable(Protocol):
+    """A table with one row per key."""
+
     def upsert(self, rows: DataFrame) -> None:
         """Write rows with distinct keys, each replacing the whole stored row of its key. Safe to repeat."""
 
@@ -32,6 +34,8 @@ class KeyedTable(Protocol):
 
 
 class AppendTable(Protocol):
+    """A table that only grows."""
+
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows. A table that remembers batches ignores one that it already holds."""
 

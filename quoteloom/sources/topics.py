@@ -30,6 +30,8 @@ PRODUCER_SETTINGS = {
 
 
 class Topic(Protocol):
+    """A partitioned log of messages."""
+
     def read(self, spark: SparkSession, headers: Mapping[str, str] | None = None) -> DataFrame:
         """All retained messages as a batch, with the given headers (name to type) as further columns."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.folders import held, scratch_folder
+from quoteloom.folders import appending, held, scratch_folder
 from quoteloom.functions.instants import utc_date
 from quoteloom.functions.numbers import add_up
 from quoteloom.jobs import warehouse as warehouse_jobs
@@ -123,7 +123,7 @@ def tap(spark: SparkSession, topic: Topic, output_dir: str, every: str | None =
     """Write each message's key, value and position as a line of JSON. Every run starts from the earliest offset."""
 
     def write(messages: DataFrame, _batch: str) -> None:
-        messages.write.mode("append").json(output_dir, ignoreNullFields=False)
+        appending(messages.write).json(output_dir, ignoreNullFields=False)
 
     return for_each_batch(readable(topic.stream(spark)), write, scratch_folder(spark, "tap"), every)
 

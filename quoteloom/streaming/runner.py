@@ -28,6 +28,7 @@ _settings_lock = threading.Lock()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Start a query that works off what has arrived or, given an interval, keeps running."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A checkpoint keeps its number of state partitions for life, so on a cluster, which may still grow, it has a floor.
     partitions = max(spark.sparkContext.defaultParallelism, 1 if is_single_process(spark) else _FEWEST_ON_A_CLUSTER)

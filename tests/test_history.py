@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from random import Random
 
 import pytest
@@ -113,3 +114,11 @@ def test_streamed_runs_append_each_date_once_even_without_the_checkpoint(spark,
     assert [line[:2] for line in lines(spark, history, "AAA")] == [
         (1, "02/01/2024"), (2, "02/01/2024"), (3, "a"), (4, "b")
     ]
+
+
+def test_an_append_does_not_pick_up_what_a_crashed_one_left_behind(spark, history, tmp_path):
+    unfinished = tmp_path / "history" / "_temporary" / "0" / "task_202412020000_0001_m_000000"
+    (unfinished / "symbol=AAA").mkdir(parents=True)
+    shutil.copy(next(tmp_path.glob("history/symbol=AAA/*.csv")), unfinished / "symbol=AAA" / "left-behind.csv")
+    history.append(frame(spark, "quote_history", [history_row(3)]))
+    assert column(history.read(spark), "line_no", "code", "line_no") == [1, 2, 3, 1, 2]

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from quoteloom.jobs import publish
 from quoteloom.jobs.refresh import lay_out_history
 from quoteloom.plans import shared_sql as sql
 from quoteloom.plans.publishing import rekey_topic_by_symbol
 from quoteloom.sources.topics import ParquetTopic
-from tests.builders import column, frame, history_row
+from tests.builders import attempt, column, frame, history_row, page_body, wire_quote
 from tests.compare import assert_matches_sql
 
 
@@ -22,6 +25,16 @@ def test_every_publish_sends_the_whole_history_again_in_line_order(spark, tmp_pa
     assert messages.select("msg_offset").distinct().count() == 80
 
 
+def test_a_failed_refresh_publishes_nothing_and_a_rerun_makes_up_for_it(spark, tmp_path):
+    history_dir, topic = str(tmp_path / "csv"), ParquetTopic(str(tmp_path / "topic"))
+    lay_out_history(frame(spark, "quote_history", [history_row(1)]), history_dir)
+    attempts = frame(spark, "fetch_attempts", [attempt(1, page_body([wire_quote(day="03/01/2024")]))])
+    with pytest.raises(Exception, match="lost"):
+        publish.refresh_and_publish(attempts.withColumn("body", F.raise_error("lost")), history_dir, topic)
+    assert topic.read(spark).count() == 0
+    assert [publish.refresh_and_publish(attempts, history_dir, topic) for _ in range(2)] == [2, 2]
+
+
 def test_a_second_run_finds_nothing_unsent(spark, tmp_path):
     topic = ParquetTopic(str(tmp_path / "topic"))
     history = frame(spark, "quote_history", [history_row(1), history_row(2), history_row(3, day=None)])
