@@ -43,8 +43,11 @@ class CsvHistory:
     def read(self, spark: SparkSession, symbols: DataFrame | None = None) -> DataFrame:
         """The rows of all symbols, or of each `code` in `symbols`. Empty cells are null.
 
-        A missing history is empty. A file with another header is an error, so that it is not overwritten unread.
+        A missing history is empty. A file with another header is an error, so that it is not overwritten unread. So is
+        a rewrite that died while swapping folders, as a symbol caught in between would look new and lose its past.
         """
+        if staged := matching_paths(spark, f"{self.root}/.spark-staging-*/symbol=*"):
+            raise RuntimeError(f"A rewrite is unfinished: move {staged[0]} and the folders beside it into {self.root}")
         if symbols is None:
             return self._read_folders(spark, [self.root] if exists(spark, self.root) else [])
         wanted = symbols.select("code").dropna().distinct()

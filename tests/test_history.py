@@ -83,6 +83,12 @@ def test_a_file_with_another_header_is_not_overwritten(spark, history, tmp_path)
     assert foreign.exists()
 
 
+def test_a_half_swapped_history_is_not_taken_for_a_new_one(spark, history, tmp_path):
+    shutil.move(tmp_path / "history" / "symbol=AAA", tmp_path / "history" / ".spark-staging-1" / "symbol=AAA")
+    with pytest.raises(RuntimeError, match="unfinished"):
+        refresh_history(frame(spark, "fetch_attempts", [fetched(1, "new")]), history.root)
+
+
 def test_a_large_symbol_is_written_by_several_tasks_in_order(spark, tmp_path):
     n_rows = 6 * SLICE_ROWS
     rows = [history_row(2 * nth, day=str(nth)) for nth in range(1, n_rows + 1)]
