@@ -50,9 +50,14 @@ def block_of(name: str, width: int = BLOCK_WIDTH) -> Column:
     return F.call_function("div", F.col(name), F.lit(width))
 
 
+def value_range(rows: DataFrame, name: str) -> tuple[int, int]:
+    """The lowest and highest value of a whole-number column; both 0 if there are no rows."""
+    return tuple(rows.agg(F.zeroifnull(F.min(name)), F.zeroifnull(F.max(name))).first())
+
+
 def even_block_width(rows: DataFrame, name: str) -> int:
     """The width that makes a column's blocks about as many as each is large, so that neither level is a bottleneck."""
-    lowest, highest = rows.agg(F.zeroifnull(F.min(name)), F.zeroifnull(F.max(name))).first()
+    lowest, highest = value_range(rows, name)
     return min(max(math.isqrt(highest - lowest), BLOCK_WIDTH), _WIDEST_BLOCK)
 
 

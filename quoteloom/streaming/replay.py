@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.folders import scratch_folder
+from quoteloom.operators.ordering import value_range
 from quoteloom.sources.parquet import append_text_rows
 
 INSTALMENTS = 2
@@ -36,7 +37,7 @@ class Replay:
 
     def run_in_order(self, position: str, instalments: int = INSTALMENTS) -> None:
         """Deliver the whole log in equal ranges of a whole-number column, lowest first."""
-        lowest, highest = self._log.agg(F.zeroifnull(F.min(position)), F.zeroifnull(F.max(position))).first()
+        lowest, highest = value_range(self._log, position)
         step = (highest - lowest) // instalments + 1
         for first in range(lowest, highest + 1, step):
             self.run(F.col(position).between(first, min(first + step - 1, highest)))

@@ -42,6 +42,14 @@ def test_a_stopping_load_keeps_what_came_before(spark, topic, warehouse):
     assert sorted(progress.collect()) == [(0, 1, 0, None, False), (1, 0, 1, 2, True), (2, 1, 1, 2, False)]
 
 
+@pytest.mark.parametrize("first_bad", [0, 2, 3, 64, 65, 2048])
+def test_the_stopper_is_found_wherever_it_lies(spark, tmp_path, warehouse, first_bad):
+    messages = [message(offset, wire_quote() if offset < first_bad else BROKEN) for offset in range(2049)]
+    topic = ParquetTopic(deliver(tmp_path / "long", "quote_messages", messages))
+    assert jobs.replay_until_error(spark, topic, warehouse).msg_offset == first_bad
+    assert warehouse.read(spark).count() == first_bad
+
+
 def test_an_all_or_nothing_load_fails_before_writing(spark, topic, warehouse, quarantine):
     with pytest.raises(jobs.BadMessageError, match="bad_utf8 at partition 1, offset 2"):
         jobs.replay_all_or_nothing(spark, topic, warehouse, quarantine)
