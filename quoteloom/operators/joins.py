@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 16 << 20
 SALTS = 32
-HOT_KEY_ROWS = 50_000
-_HOTTEST_KEYS = 1000
+HOT_KEY_ROWS = 10_000
+_HOTTEST_KEYS = 50_000
 
 
 def computed_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
@@ -31,6 +31,14 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return side if small is None else F.broadcast(small)
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
+    """The keys with more than `hot_rows` rows, marked for broadcast, or None if no key needs special care."""
+    heavy = rows.groupBy(*keys).count().where(F.col("count") > hot_rows)
+    # A key beyond the hottest ones has a tiny share of the rows, and can go the ordinary way.
+    hottest = computed_if_small(heavy.orderBy(F.desc("count")).limit(_HOTTEST_KEYS).select(*keys))
+    return None if hottest is None or hottest.isEmpty() else F.broadcast(hottest)
+
+
 def left_join_skewed(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
@@ -38,15 +46,12 @@ def left_join_skewed(
 
     Spark splits a skewed join by itself, but not if the next step groups by the same keys.
     """
-    keys = list(keys)
-    heavy = rows.groupBy(*keys).count().where(F.col("count") > hot_rows)
-    # A key beyond the hottest ones has a small share of the rows, and takes the ordinary join.
-    hot_keys = computed_if_small(heavy.orderBy(F.desc("count")).limit(_HOTTEST_KEYS).select(*keys))
-    if hot_keys is None or hot_keys.isEmpty():
+    keys, hot = list(keys), hot_keys(rows, keys, hot_rows)
+    if hot is None:
         return rows.join(lookup, keys, "left")
-    hot_lookup = broadcast_if_small(lookup.join(F.broadcast(hot_keys), keys, "left_semi"))
-    hot = rows.join(F.broadcast(hot_keys), keys, "left_semi").join(hot_lookup, keys, "left")
-    return hot.union(rows.join(F.broadcast(hot_keys), keys, "left_anti").join(lookup, keys, "left"))
+    hot_lookup = broadcast_if_small(lookup.join(hot, keys, "left_semi"))
+    in_place = rows.join(hot, keys, "left_semi").join(hot_lookup, keys, "left")
+    return in_place.union(rows.join(hot, keys, "left_anti").join(lookup, keys, "left"))
 
 
 def join_lookup(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.folders import materialize
+from quoteloom.operators.joins import HOT_KEY_ROWS, hot_keys
 from quoteloom.operators.lenient import usable_quotes
 from quoteloom.operators.ordering import block_of, even_block_width
 from quoteloom.schema import LOG_ORDER, MEASURES, QUOTE_KEY, WAREHOUSE_COLUMNS, WAREHOUSE_NUMBERS
@@ -24,14 +25,25 @@ def latest_versions(messages: DataFrame) -> DataFrame:
     return ends.select("ngay", "last.*", "code", "n_messages", (F.col("first") != F.col("last")).alias("corrected"))
 
 
-def version_history(messages: DataFrame, block_width: int | None = None) -> DataFrame:
+def version_history(messages: DataFrame, hot_rows: int = HOT_KEY_ROWS, block_width: int | None = None) -> DataFrame:
     """Every version of each quote with the offsets between which it held. A return to old values is a new version.
 
-    A quote may be resent without end, so no task sees all its messages. Runs of equal messages are found within blocks
-    of offsets, and only the first and last run of each block are brought together to be joined up and numbered.
+    A version is a run of equal messages. For a quote that was sent more than `hot_rows` times, the runs are found
+    within blocks of offsets and then joined up, so that no task sees all its messages.
     """
-    block_width = block_width or even_block_width(messages, "msg_offset")
-    runs = materialize(_runs_within_blocks(usable_quotes(messages), block_width), "runs")
+    quotes = materialize(usable_quotes(messages), "quotes")
+    hot = hot_keys(quotes, QUOTE_KEY, hot_rows)
+    ordinary = quotes if hot is None else quotes.join(hot, list(QUOTE_KEY), "left_anti")
+    versions = _runs_within_blocks(ordinary, F.lit(0)).withColumn("version_no", F.col("run_no").cast("bigint"))
+    if hot is not None:
+        block = block_of("msg_offset", block_width or even_block_width(quotes, "msg_offset"))
+        runs = materialize(_runs_within_blocks(quotes.join(hot, list(QUOTE_KEY), "left_semi"), block), "runs")
+        versions = versions.unionByName(_join_up(runs), allowMissingColumns=True)
+    return versions.select("ngay", "measures.*", "code", "version_no", "from_offset", "to_offset", "n_messages")
+
+
+def _join_up(runs: DataFrame) -> DataFrame:
+    """Number the runs across blocks. Only each block's first and last run, which may go on beyond it, come together."""
     run_no = F.col("run_no")
     is_outer = (run_no == 1) | (run_no == F.col("n_runs"))
 
@@ -58,20 +70,14 @@ def version_history(messages: DataFrame, block_width: int | None = None) -> Data
         .join(block_starts, [*QUOTE_KEY, "block"])
         .withColumn("version_no", F.col("version_no") + run_no - 1)
     )
-    versions = joined_up.unionByName(inner.select(joined_up.columns))
-    return versions.select("ngay", "measures.*", "code", "version_no", "from_offset", "to_offset", "n_messages")
+    return joined_up.unionByName(inner.select(joined_up.columns))
 
 
-def _runs_within_blocks(quotes: DataFrame, block_width: int) -> DataFrame:
+def _runs_within_blocks(quotes: DataFrame, block: Column) -> DataFrame:
     """One row per run of equal messages of a quote in a block. `to_offset` is null for the block's last run."""
     in_block = Window.partitionBy(*QUOTE_KEY, "block").orderBy(*LOG_ORDER)
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    messages = quotes.select(
-        *QUOTE_KEY,
-        *LOG_ORDER,
-        F.struct(*MEASURES).alias("measures"),
-        block_of("msg_offset", block_width).alias("block"),
-    )
+    messages = quotes.select(*QUOTE_KEY, *LOG_ORDER, F.struct(*MEASURES).alias("measures"), block.alias("block"))
     starts = messages.withColumns(
         {
             "repeats": F.col("measures").eqNullSafe(F.lag("measures").over(in_block)),

@@ -69,7 +69,7 @@ def test_percentiles_are_exact(spark):
 @pytest.mark.parametrize("block_width", [1, 7])
 def test_versions_and_gaps_do_not_depend_on_the_blocks(spark, awkward_dir, block_width):
     messages = read_table(spark, awkward_dir, "quote_messages")
-    assert_matches_sql(version_history(messages, block_width), QUOTE_VERSIONS_SQL, awkward_dir)
+    assert_matches_sql(version_history(messages, 6, block_width), QUOTE_VERSIONS_SQL, awkward_dir)
     assert_matches_sql(offset_gaps(messages, block_width), OFFSET_GAPS_SQL, awkward_dir)
 
 
@@ -78,7 +78,7 @@ def test_a_quote_that_keeps_changing_back(spark):
     messages = frame(
         spark, "quote_messages", [message(n, wire_quote(GiaDongCua=close)) for n, close in enumerate(closes)]
     )
-    versions = version_history(messages, block_width=6)
+    versions = version_history(messages, hot_rows=10, block_width=6)
     run_lengths = [len(list(run)) for _, run in groupby(closes, key=lambda close: close[:1])]
     assert column(versions, "n_messages", "version_no") == run_lengths
     assert column(versions, "to_offset", "version_no") == [*accumulate(run_lengths[:-1]), None]
