@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.folders import held
-from quoteloom.functions.instants import utc_hour
 from quoteloom.functions.numbers import finite
 from quoteloom.operators.joins import broadcast_if_small
 from quoteloom.operators.lenient import typed_messages, usable_quotes
+from quoteloom.operators.ordering import block_of, with_running
 from quoteloom.schema import QUOTE_KEY
 from quoteloom.sources.stores import KeyedTable, ParquetAppendTable, ParquetKeyedTable
 from quoteloom.sources.topics import Topic
@@ -24,8 +24,9 @@ CONFLICT_SCHEMA = "code string, ngay date, n_closes bigint, min_close double, ma
 PUBLISH_LAG_SCHEMA = "run_id bigint, code string, started_at timestamp, published_at timestamp, lag_ms bigint"
 
 _CLOSES_SCHEMA = "code string, ngay date, close double, count bigint"
-_TIMELINE_SCHEMA = "code string, at timestamp, run_id bigint, micros bigint"
+_TIMELINE_SCHEMA = "code string, micros bigint, run_id bigint"
 _MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_BLOCK = 10_000_000
 
 
 def watch_traffic(
@@ -103,38 +104,41 @@ def watch_publish_lag(
     each batch settles the runs within an hour of what it brought.
     """
     starts = attempts.where((F.col("page_index") == 1) & (F.col("attempt_no") == 1)).select(
-        "code", F.col("requested_at").alias("at"), "run_id"
+        "code", F.unix_micros("requested_at").alias("micros"), "run_id"
     )
-    sends = usable_quotes(topic.stream(attempts.sparkSession), carry=(F.col("sent_at").alias("at"),), measures=())
+    quotes = usable_quotes(topic.stream(attempts.sparkSession), carry=("sent_at",), measures=())
+    sends = quotes.select("code", F.unix_micros("sent_at").alias("micros"))
     timeline = ParquetAppendTable(f"{checkpoint}/timeline", _TIMELINE_SCHEMA)
 
-    def write(events: DataFrame, batch: str) -> None:
-        with held(events):
+    def write(arrivals: DataFrame, batch: str) -> None:
+        with held(arrivals.distinct()) as events:
             timeline.append(events, batch)
             first, last = events.agg(F.min("micros"), F.max("micros")).first()
             if first is not None:
                 is_near = F.col("micros").between(first - _MICROS_PER_HOUR, last + _MICROS_PER_HOUR)
                 nearby = timeline.read(events.sparkSession).where(is_near)
-                lags.upsert(publish_lags(nearby).where(F.unix_micros("started_at") <= last))
-
-    events = starts.unionByName(sends.drop("ngay"), allowMissingColumns=True).withColumn("micros", F.unix_micros("at"))
-    return for_each_batch(events, write, checkpoint, every)
-
-
-def publish_lags(timeline: DataFrame) -> DataFrame:
-    """Match each start (`code`, `at`, `run_id`) with its symbol's next send (null `run_id`) within an hour.
-
-    Each clock hour of a symbol is sorted apart, together with the first send of the hour after it.
-    """
-    at, is_send, one_hour = F.col("at"), F.col("run_id").isNull(), F.expr("INTERVAL 1 HOUR")
-    events = timeline.select("code", utc_hour("at").alias("hour"), "at", "run_id").distinct()
-    hour_before = (F.col("hour") - one_hour).alias("hour")
-    first_sends = events.where(is_send).groupBy("code", hour_before).agg(F.min(at).alias("at"))
-    next_send = F.min(F.when(is_send, at)).over(Window.partitionBy("code", "hour").orderBy(at.desc()))
-    matched = (
-        events.unionByName(first_sends, allowMissingColumns=True)
-        .withColumn("published_at", F.when(next_send <= at + one_hour, next_send))
-        .where(~is_send)
+                lags.upsert(_publish_lags(nearby).where(F.unix_micros("started_at") <= last))
+
+    return for_each_batch(starts.unionByName(sends, allowMissingColumns=True), write, checkpoint, every)
+
+
+def _publish_lags(timeline: DataFrame) -> DataFrame:
+    """Match each start with its symbol's next send within an hour, as a running minimum backwards in time."""
+    micros, next_send, is_send = F.col("micros"), F.col("next_send"), F.col("run_id").isNull()
+    looking_ahead = with_running(
+        timeline,
+        "next_send",
+        F.min,
+        F.when(is_send, micros),
+        keys=["code"],
+        order=[micros.desc(), F.col("run_id").asc_nulls_first()],
+        block=-block_of("micros", _MICROS_PER_BLOCK),
+    )
+    published = F.when(next_send <= micros + _MICROS_PER_HOUR, next_send)
+    return looking_ahead.where(~is_send).select(
+        "run_id",
+        "code",
+        F.timestamp_micros(micros).alias("started_at"),
+        F.timestamp_micros(published).alias("published_at"),
+        F.floor((published - micros) / 1000).alias("lag_ms"),
     )
-    lag_ms = F.floor((F.unix_micros("published_at") - F.unix_micros(at)) / 1000)
-    return matched.select("run_id", "code", at.alias("started_at"), "published_at", lag_ms.alias("lag_ms"))
