@@ -13,12 +13,15 @@ from quoteloom.functions.instants import utc_date
 from quoteloom.functions.json_text import parse_map
 from quoteloom.functions.numbers import all_of
 from quoteloom.operators import lenient, strict
+from quoteloom.operators.joins import broadcast_if_small
 from quoteloom.operators.messages import evaluate_once, value_text
 from quoteloom.operators.ordering import block_of, even_block_width, keep_first, keep_top, with_running
 from quoteloom.schema import LOG_ORDER, MEASURES, POSITION, QUOTE_KEY, VOLUMES, WIRE_FIELDS, warehouse_name
 
 DELAYS_IN_DAYS = (1, 7, 30, 90, 365)
 
+_BLOCK_KEY = ["partition_no", "block"]
+
 
 def partition_report(messages: DataFrame) -> DataFrame:
     """What reached each partition: messages, offsets, keys, the weight of the hottest key, and bytes."""
@@ -40,25 +43,36 @@ def partition_report(messages: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(messages: DataFrame, block_width: int | None = None) -> DataFrame:
+def offset_gaps(messages: DataFrame, block_width: int = 512) -> DataFrame:
     """The ranges of offsets missing between neighbouring messages of a partition.
 
-    A partition is too large to sort in one task. Gaps are found within blocks of offsets, and between the blocks' ends.
+    A partition is too large to sort in one task. Messages are summed up into blocks of offsets, and these into larger
+    ones. Gaps are found on each level, and only the messages of a block that has a hole are shuffled at all.
     """
-    block = block_of("msg_offset", block_width or even_block_width(messages, "msg_offset")).alias("block")
     singles = messages.select(
         "partition_no",
-        block,
         *(F.col("msg_offset").alias(end) for end in ("first_offset", "last_offset")),
         *(F.col("sent_at").alias(end) for end in ("first_sent", "last_sent")),
+        block_of("msg_offset", block_width).alias("block"),
+    )
+    blocks = materialize(_sum_up_blocks(singles), "blocks")
+    holed = blocks.where(F.col("n_parts") <= F.col("last_offset") - F.col("first_offset")).select(*_BLOCK_KEY)
+    grouped_blocks = blocks.withColumn("block", block_of("block", block_width))
+    return (
+        _gaps_between(singles.join(broadcast_if_small(holed), _BLOCK_KEY, "left_semi"), _BLOCK_KEY)
+        .union(_gaps_between(grouped_blocks, _BLOCK_KEY))
+        .union(_gaps_between(_sum_up_blocks(grouped_blocks), ["partition_no"]))
     )
-    blocks = messages.groupBy("partition_no", block).agg(
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-        F.min_by("sent_at", "msg_offset").alias("first_sent"),
-        F.max_by("sent_at", "msg_offset").alias("last_sent"),
+
+
+def _sum_up_blocks(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy(*_BLOCK_KEY).agg(
+        F.count("*").alias("n_parts"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        F.min_by("first_sent", "first_offset").alias("first_sent"),
+        F.max_by("last_sent", "last_offset").alias("last_sent"),
     )
-    return _gaps_between(singles, ["partition_no", "block"]).unionByName(_gaps_between(blocks, ["partition_no"]))
 
 
 def _gaps_between(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
