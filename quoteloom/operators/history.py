@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.folders import materialize
 from quoteloom.functions.cells import empty_as_null
 from quoteloom.operators.ordering import block_of, keep_first, with_running
 from quoteloom.operators.pages import FETCH_ORDER
@@ -25,7 +26,8 @@ def stack(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def merge(stored: DataFrame, incoming: DataFrame, incoming_order: tuple[str, ...] = FETCH_ORDER) -> DataFrame:
     """The first row per symbol and date text, stored rows before incoming ones, with lines numbered anew."""
     firsts = keep_first(stack(stored, incoming), QUOTE_KEY, _stored_then(incoming_order))
-    return renumber(firsts, incoming_order)
+    # Numbering reads its input twice, and the stored rows come from many small files.
+    return renumber(materialize(firsts, "merged"), incoming_order)
 
 
 def renumber(rows: DataFrame, incoming_order: tuple[str, ...] = ()) -> DataFrame:
