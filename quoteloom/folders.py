@@ -43,6 +43,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is removed on leaving, for tables too large to keep until the application ends."""
+    folder = scratch_folder(spark, label)
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file. It appears in one step on every file system, so it can tell that a write is complete."""
+    file_system, path = _resolve(spark, location)
+    file_system.create(path, False).close()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to a scratch table and read them back.
 
