@@ -9,10 +9,9 @@ from __future__ import annotations
 import numpy as np
 
 _EPSILON = 1e-7
-_RELATIVE_GAP = 5e-4
-_GAP_IN_BINS = 0.25
-_PIVOTS_PER_PRICING = 64
-_PRICINGS_PER_SIZE = 20
+_GAP_IN_BINS = 0.1
+_PIVOTS_PER_PRICING = 24
+_MOST_PRICINGS = 150
 
 
 def plan_bins(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -39,38 +38,45 @@ def plan_bins(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tupl
 def relaxed_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and the fractional numbers of bins that meet the demand with the fewest bins in all.
 
-    This is the revised simplex method, starting from one pattern per size. It stops when a lower bound shows that next
-    to nothing is left to gain. Every step keeps the demand met.
+    This is the revised simplex method. Its dual values price the sizes, and a knapsack over those prices supplies the
+    columns. Every step keeps the demand met, so it may stop once a lower bound shows that next to nothing is left to
+    gain, or after a fixed number of pricings.
     """
-    basis = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
-    shares, lower_bound = inverse @ demand, sizes @ demand / capacity
-    for _ in range(_PRICINGS_PER_SIZE * len(sizes)):
-        prices = inverse.sum(axis=0)
+    basis = _starting_basis(sizes, demand, capacity)
+    inverse = np.linalg.inv(basis.T)
+    shares, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
+    lower_bound = sizes @ demand / capacity
+    for _ in range(_MOST_PRICINGS):
         columns = _most_valuable_patterns(sizes, prices, capacity)
         lower_bound = max(lower_bound, shares.sum() / (columns @ prices).max())
-        if shares.sum() - lower_bound <= max(lower_bound * _RELATIVE_GAP, _GAP_IN_BINS):
+        if shares.sum() - lower_bound <= _GAP_IN_BINS:
             break
-        _enter_columns(basis, shares, columns, inverse @ columns.T)
-        inverse = np.linalg.inv(basis.T)
-        shares = np.maximum(inverse @ demand, 0)
+        for _ in range(_PIVOTS_PER_PRICING):
+            gains = columns @ prices - 1
+            column, gain = columns[gains.argmax()], gains.max()
+            if gain <= _EPSILON:
+                break
+            direction = inverse[:, column > 0] @ column[column > 0]
+            limiting, changing = np.flatnonzero(direction > _EPSILON), np.flatnonzero(abs(direction) > _EPSILON**2)
+            # Among ties, the largest pivot keeps rounding errors smallest.
+            leaving = limiting[((shares[limiting] + _EPSILON) / direction[limiting]).argmin()]
+            row, step = inverse[leaving] / direction[leaving], shares[leaving] / direction[leaving]
+            inverse[changing] -= np.outer(direction[changing], row)
+            shares, prices = np.maximum(shares - step * direction, 0), prices - gain * row
+            basis[leaving], inverse[leaving], shares[leaving] = column, row, step
     return basis, shares
 
 
-def _enter_columns(basis: np.ndarray, shares: np.ndarray, columns: np.ndarray, tableau: np.ndarray) -> None:
-    """Swap new patterns into the basis while they save bins, that of the steepest edge first."""
-    for _ in range(_PIVOTS_PER_PRICING):
-        slopes = (tableau.sum(axis=0) - 1) / np.sqrt(1 + np.einsum("ij,ij->j", tableau, tableau))
-        entering = slopes.argmax()
-        if slopes[entering] <= _EPSILON:
-            return
-        direction = tableau[:, entering].copy()
-        limiting = np.flatnonzero(direction > _EPSILON)
-        leaving = limiting[((shares[limiting] + _EPSILON) / direction[limiting]).argmin()]
-        row, step = tableau[leaving] / direction[leaving], shares[leaving] / direction[leaving]
-        tableau -= np.outer(direction, row)
-        np.maximum(shares - step * direction, 0, out=shares)
-        basis[leaving], tableau[leaving], shares[leaving] = columns[entering], row, step
+def _starting_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """Greedy patterns that each use up one size, which makes them independent and lets them meet the demand."""
+    basis, left = np.diag(capacity // sizes), demand.astype(float)
+    while (needed := np.ceil(left - _EPSILON).astype(np.int64)).max() > 0:
+        pattern = _largest_first(sizes, needed, capacity)
+        items = np.flatnonzero(pattern)
+        scarcest = items[(left[items] / pattern[items]).argmin()]
+        left -= left[scarcest] / pattern[scarcest] * pattern
+        basis[scarcest], left[scarcest] = pattern, 0
+    return basis
 
 
 def _most_valuable_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:

@@ -24,7 +24,7 @@ from quoteloom.llm.tokens import ID_TYPE, Tokenizer
 from quoteloom.operators.ordering import keep_first, rank_rows
 
 SEQUENCE_TOKENS = 4096
-LENGTH_CLASSES = 512
+LENGTH_CLASSES = 1024
 
 _PIECE_KEY = ["doc_id", "text_hash", "start"]
 _PIECES = "doc_id long, text_hash long, start long, length long, doc_tokens long, ids binary"
