@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import secrets
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import lru_cache
 from uuid import uuid4
@@ -13,11 +14,36 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PARALLEL_MOVES = 32
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+    if paths is None:
+        return []
+    # Joined in the JVM, as fetching them singly takes several round trips each.
+    return sorted(filter(None, spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")))
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the `matching_paths`."""
+    return [path.rpartition("/")[2] for path in matching_paths(spark, pattern)]
+
+
+def move_entries(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """Move the named entries of one folder into another that lacks them, many at a time."""
+    file_system, folder = _resolve(spark, target)
+    file_system.mkdirs(folder)
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+
+    def move(name: str) -> None:
+        if not file_system.rename(path_of(source, name), path_of(target, name)):
+            raise OSError(f"Could not move {name} from {source} to {target}")
+
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(move, names))
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -55,6 +81,17 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def written_apart(rows: DataFrame, part: Column, n_parts: int) -> Iterator[list[DataFrame]]:
+    """The rows by their `part`, a number from 0, computed in one pass and kept in the shared folder until leaving."""
+    spark = rows.sparkSession
+    with temporary_folder(spark, "parts") as folder:
+        numbered = rows.withColumn("part_no", part)
+        numbered.write.partitionBy("part_no").parquet(f"{folder}/rows")
+        stored = spark.read.schema(numbered.schema).parquet(f"{folder}/rows")
+        yield [stored.where(stored["part_no"] == number).drop("part_no") for number in range(n_parts)]
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. It appears in one step on every file system, so it can tell that a write is complete."""
     file_system, path = _resolve(spark, location)
