@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.folders import materialize
+
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 16 << 20
 SALTS = 32
 HOT_KEY_ROWS = 10_000
-_HOTTEST_KEYS = 50_000
 
 
 def computed_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
@@ -31,12 +32,15 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return side if small is None else F.broadcast(small)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
-    """The keys with more than `hot_rows` rows, marked for broadcast, or None if no key needs special care."""
-    heavy = rows.groupBy(*keys).count().where(F.col("count") > hot_rows)
-    # A key beyond the hottest ones has a tiny share of the rows, and can go the ordinary way.
-    hottest = computed_if_small(heavy.orderBy(F.desc("count")).limit(_HOTTEST_KEYS).select(*keys))
-    return None if hottest is None or hottest.isEmpty() else F.broadcast(hottest)
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame | None:
+    """All keys with more than `hot_rows` rows, marked for broadcast if they are few, or None if there is none."""
+    heavy = rows.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys)
+    few = computed_if_small(heavy, max_rows)
+    if few is None:
+        return materialize(heavy, "hot-keys")
+    return None if few.isEmpty() else F.broadcast(few)
 
 
 def left_join_skewed(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.audits.topic import offset_gaps
 from quoteloom.operators.forest import EDGE_SCHEMA, spanning_forest
-from quoteloom.operators.joins import broadcast_if_small, join_lookup, left_join_skewed
+from quoteloom.operators.joins import broadcast_if_small, hot_keys, join_lookup, left_join_skewed
 from quoteloom.operators.ordering import block_of, rank_rows, with_running
 from quoteloom.operators.quantiles import percentile_rank, values_at_ranks
 from quoteloom.operators.tiles import compare_within_groups
@@ -103,6 +103,12 @@ def test_hot_keys_join_like_any_other(spark):
     assert sorted(joined.collect()) == sorted(rows.join(lookup, "key", "left").collect())
 
 
+@pytest.mark.parametrize("max_rows", [100, 200_000])
+def test_no_hot_key_is_left_out_however_many_there_are(spark, max_rows):
+    rows = spark.range(120_001).selectExpr("id div 2 AS key")
+    assert hot_keys(rows, ["key"], hot_rows=1, max_rows=max_rows).count() == 60_000
+
+
 def test_tiles_cover_every_pair_once_and_stay_small(spark):
     groups = {"hot": [f"H{nth:02}" for nth in range(60)], "small": ["S1", "S2"]}
     members = spark.createDataFrame([(group, code) for group in groups for code in groups[group]], ["group", "code"])
