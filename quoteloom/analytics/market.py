@@ -120,7 +120,7 @@ def sector_index(store: DataFrame, listings: DataFrame, base: float = 100) -> Da
 
 def symbol_beta(store: DataFrame, min_returns: int = 30) -> DataFrame:
     """The least-squares line of each symbol's returns on the mean return of all symbols, and their correlation."""
-    moves = returns(store)
+    moves = materialize(returns(store), "returns")
     market = moves.groupBy("ngay").agg(F.avg("ret").alias("market"))
     market_varies, symbol_varies = (F.min(name) < F.max(name) for name in ("market", "ret"))
     covariance = F.covar_pop("ret", "market")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quoteloom.folders import materialize
 from quoteloom.functions.cells import parse_double
 from quoteloom.functions.instants import utc_date
-from quoteloom.functions.json_text import parse_map
+from quoteloom.functions.json_text import last_of_each_name, parse_map
 from quoteloom.functions.numbers import all_of
 from quoteloom.operators import lenient, strict
 from quoteloom.operators.joins import broadcast_if_small
@@ -186,7 +186,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
     objects = (
         evaluate_once(messages, "fields", parse_map(value_text()))
         .where(F.col("fields").isNotNull())
-        .withColumns({"entries": _last_of_each_name(F.col("fields")), "not_text": _names_without_text()})
+        .withColumns({"entries": last_of_each_name(F.col("fields")), "not_text": _names_without_text()})
     )
     # Each object also yields one entry without a name, so that the same pass counts the objects.
     entries = objects.select("sent_at", "not_text", F.inline(F.array_append("entries", None)))
@@ -214,27 +214,20 @@ def field_profile(messages: DataFrame) -> DataFrame:
     )
 
 
-def _last_of_each_name(fields: Column) -> Column:
-    names, entries = F.map_keys(fields), F.map_entries(fields)
-    last_ones = F.filter(
-        entries, lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
-    )
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_ones)
-
-
 def _names_without_text() -> Column:
     """The fields that hold a boolean, an array or an object. The few payloads that may have one are read again."""
-    typed = _last_of_each_name(parse_map(value_text(), "variant"))
+    typed = last_of_each_name(parse_map(value_text(), "variant"))
     names = F.filter(typed, lambda entry: F.schema_of_variant(entry["value"]) != "STRING")["key"]
     return F.when(F.col("msg_value").cast("string").rlike(r":\s*+[\[{tf]"), names).otherwise(F.array())
 
 
 def sample_per_symbol(messages: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of each symbol's usable messages. It depends on their positions and the seed alone."""
-    usable = lenient.usable_quotes(messages, carry=(*POSITION, "msg_value"), measures=())
+    usable = materialize(lenient.usable_quotes(messages, measures=()).drop("ngay"), "usable")
     drawn = keep_top(usable, ["code"], [F.xxhash64(F.lit(seed), *POSITION), *POSITION], size)
-    counts = usable.groupBy("code").agg(F.count("*").alias("n_messages"))
-    return drawn.join(counts, "code").select(*POSITION, "code", "n_messages", value_text().alias("value_text"))
+    counted = materialize(drawn.join(usable.groupBy("code").agg(F.count("*").alias("n_messages")), "code"), "drawn")
+    values = messages.join(broadcast_if_small(counted), list(POSITION))
+    return values.select(*POSITION, "code", "n_messages", value_text().alias("value_text"))
 
 
 def distinct_quotes(messages: DataFrame, precision_bits: int = 14) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -13,6 +14,9 @@ _PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": "broken",
 }
 
+# A name and a value that no text can know, and so cannot forge.
+_SEAL = f"s{secrets.token_hex(6)}"
+
 _UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
 _NUMBER_AS_VALUE = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
 
@@ -40,34 +44,54 @@ def text_struct_type(fields: Sequence[str]) -> str:
     return f"struct<{', '.join(f'`{field}`: string' for field in fields)}>"
 
 
-def parse_enclosed(text: Column, object_type: str) -> Column:
-    """Parse the text as the first of a pair of values and note whether that went wrong, for `sole_object`.
+def parse_enclosed(text: Column, fields: Sequence[str], object_type: str | None = None) -> Column:
+    """Parse the text as the first of a sealed pair of values and note whether that went wrong, for `sole_object`.
 
     On its own, from_json overlooks text after the first value and salvages the fields of a broken object.
     """
-    enclosed = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    return F.from_json(enclosed, f"pair array<{object_type}>, broken string", _PARSER_OPTIONS)
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{fields[0]}":"{_SEAL}"}}]}}'))
+    schema = f"{_SEAL} array<{object_type or text_struct_type(fields)}>, broken string"
+    return F.from_json(enclosed, schema, _PARSER_OPTIONS)
 
 
-def sole_object(enclosed: Column) -> Column:
+def sole_object(enclosed: Column, fields: Sequence[str]) -> Column:
     """The object that `parse_enclosed` read; null unless the text was exactly one well-formed JSON object."""
-    pair = enclosed["pair"]
-    return F.get(pair, F.when(enclosed["broken"].isNull() & (F.size(pair) == 2), 0))
+    pair = enclosed[_SEAL]
+    is_sealed = F.get(pair, 1)[fields[0]].cast("string") == _SEAL
+    return F.get(pair, F.when(enclosed["broken"].isNull() & is_sealed, 0))
 
 
 def parse_map(text: Column, value_type: str = "string") -> Column:
     """A map of all top-level fields; null unless the text is exactly one JSON object."""
-    return sole_object(parse_enclosed(quote_numbers(text), f"map<string, {value_type}>"))
+    return _parse_once(quote_numbers(text), f"map<string, {value_type}>")
+
+
+def last_of_each_name(fields: Column) -> Column:
+    """The entries of a parsed map, where of fields that share a name only the last counts."""
+    names, entries = F.map_keys(fields), F.map_entries(fields)
+    last_ones = F.filter(
+        entries, lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+    )
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_ones)
 
 
 def is_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object. Never null."""
-    return sole_object(parse_enclosed(text, text_struct_type([]))).isNotNull()
+    return _parse_once(text).isNotNull()
+
+
+def _parse_once(text: Column, object_type: str | None = None) -> Column:
+    # As a lambda's argument the parse is evaluated once, however often `sole_object` mentions it.
+    parsed = F.array(parse_enclosed(text, [_SEAL], object_type))
+    return F.transform(parsed, lambda enclosed: sole_object(enclosed, [_SEAL]))[0]
 
 
-def encode_fields(fields: Mapping[str, Column]) -> Column:
-    """A JSON object of strings. Null becomes the empty string, so that no field goes missing."""
-    return F.to_json(F.struct(*(null_as_empty(value).alias(name) for name, value in fields.items())))
+def encode_fields(fields: Mapping[str, Column], more: Column | None = None) -> Column:
+    """A JSON object of strings, with those of the map `more`. Null becomes "", so that no field goes missing."""
+    texts = [null_as_empty(value).alias(name) for name, value in fields.items()]
+    if more is None:
+        return F.to_json(F.struct(*texts))
+    return F.to_json(F.map_concat(F.map_from_arrays(F.lit(list(fields)), F.array(*texts)), more))
 
 
 def null_as_empty(value: Column) -> Column:

@@ -14,7 +14,6 @@ from quoteloom.functions.json_text import (
     parse_enclosed,
     quote_numbers,
     sole_object,
-    text_struct_type,
 )
 from quoteloom.operators.ordering import keep_first
 from quoteloom.schema import WIRE_FIELDS
@@ -30,8 +29,8 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_payload(messages: DataFrame, fields: Sequence[str] = WIRE_FIELDS) -> DataFrame:
     """Add `payload`, a struct of case-sensitive fields as text. It is null where the value is no JSON object."""
-    enclosed = parse_enclosed(quote_numbers(value_text()), text_struct_type(fields))
-    return evaluate_once(messages.withColumn("payload", enclosed), "payload", sole_object(F.col("payload")))
+    enclosed = messages.withColumn("payload", parse_enclosed(quote_numbers(value_text()), fields))
+    return evaluate_once(enclosed, "payload", sole_object(F.col("payload"), fields))
 
 
 def payload_cells(fields: Sequence[str] = WIRE_FIELDS) -> list[Column]:
@@ -53,12 +52,13 @@ def readable(messages: DataFrame) -> DataFrame:
 
 
 def history_messages(history: DataFrame, key_column: str = "ngay") -> DataFrame:
-    """One message per history row: a JSON object of the wire fields, by default keyed by the unparsed date."""
+    """One message per history row: a JSON object of the wire fields and any `extras`, by default keyed by the date."""
+    fields = {field: F.col(field.lower()) for field in WIRE_FIELDS}
     return history.select(
         "code",
         "line_no",
         null_as_empty(F.col(key_column)).alias("msg_key"),
-        encode_fields({field: F.col(field.lower()) for field in WIRE_FIELDS}).alias("msg_value"),
+        encode_fields(fields, F.col("extras") if "extras" in history.columns else None).alias("msg_value"),
     )
 
 

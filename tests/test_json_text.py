@@ -26,6 +26,7 @@ def test_only_one_complete_standard_object_counts(spark):
     objects = ["{}", ' {"a": "1"}\n', '{"a": [1, {"b": null}]}', '{"a": 1, "a": 2}']
     others = [None, "", "null", "1", '"{}"', "[]", "[{}]", '{"a": "1"', '{"a": "1"} x', "{}{}", "{},{}", "{}]", "{}}"]
     others += ["{'a': 1}", "{a: 1}", "{1: 2}", '{"a": 1,}', '{"a": 01}', '{"a": 1.}', '{"a": 1, 2}', '{"a": "\t"}']
+    others += ["{},null]}", "{},{}]}", '{},null],"more":[1', '1],"pair":[{}']
     expected = [True] * len(objects) + [False] * len(others)
     assert apply(spark, json_text.is_object, objects + others) == expected
     assert [payload is not None for payload in payloads(spark, objects + others, ["a"])] == expected
