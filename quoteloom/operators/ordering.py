@@ -116,14 +116,18 @@ def _later_slices(
 def rank_rows(rows: DataFrame, *, keys: Sequence[str], order: Order) -> DataFrame:
     """Add `rank` (from 1) and `group_size`, for an order that offers no natural blocks.
 
-    A distributed sort cuts the rows into even ranges, whatever their distribution. Its result is written out, because
-    the ranges are drawn from a sample and would differ in a second evaluation.
+    A distributed sort cuts the rows into even ranges, whatever their distribution.
+    """
+    return rank_as_placed(rows.orderBy(*keys, *order), keys)
+
+
+def rank_as_placed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `rank` (from 1) and `group_size` in the order of the rows' partitions, each of which is sorted by the keys.
+
+    The rows are written out first, because a second evaluation could place them differently.
     """
     placed = materialize(
-        rows.orderBy(*keys, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        ),
-        "sorted",
+        rows.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}), "sorted"
     ).withColumn("_address", F.struct(*keys, "_range"))
 
     in_group = Window.partitionBy(*keys).orderBy("_range")

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.folders import exists
+from quoteloom.operators.ordering import rank_as_placed
 from quoteloom.schema import MESSAGE_SCHEMA, POSITION
 from quoteloom.sources.parquet import append_text_rows, no_rows, read_parquet, stream_parquet
 
 KAFKA_FORMAT = "kafka"
 PARTITIONS = 3
-MESSAGES_PER_BATCH = 100_000_000
 
 # Producer settings: acknowledged by all replicas, idempotent, batched and compressed.
 PRODUCER_SETTINGS = {
@@ -47,7 +47,11 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. The application needs Spark's Kafka connector; `options` are passed on to it."""
+    """A Kafka topic. The application needs Spark's Kafka connector; `options` are passed on to it.
+
+    A batch takes all that has arrived. A limit on its size would cut the partitions at different offsets, and so could
+    change which version of a quote comes first.
+    """
 
     servers: str
     name: str
@@ -74,8 +78,6 @@ class KafkaTopic:
             "startingOffsets": "earliest",
             # A topic has few partitions. Without this, each would be read by a single task.
             "minPartitions": str(spark.sparkContext.defaultParallelism),
-            # A stream works off a long backlog in pieces, so that a failure repeats only the last.
-            "maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH),
             **self.options,
         }
 
@@ -87,8 +89,8 @@ class KafkaTopic:
 class ParquetTopic:
     """Messages kept as Parquet: the archive of a topic, or a hand-over between jobs without a broker.
 
-    It is empty until first published to, and takes one publisher at a time. The offsets it gives out are unique and
-    rise, but they are not consecutive.
+    It is empty until first published to, and takes one publisher at a time. Each partition's offsets are
+    consecutive.
     """
 
     path: str
@@ -105,23 +107,34 @@ class ParquetTopic:
         return stream_parquet(spark, self.path, MESSAGE_SCHEMA)
 
     def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> int:
-        key = F.col("msg_key").cast("binary")
-        placed = (messages.orderBy(*order) if order else messages).withColumns(
-            {
-                "topic": F.lit(self.name),
-                "partition_no": F.pmod(F.xxhash64(key), self.partitions).cast("int"),
-                "msg_offset": F.monotonically_increasing_id() + self._next_offset(messages.sparkSession),
-                "sent_at": F.current_timestamp(),
-                "msg_key": key,
-                "msg_value": F.col("msg_value").cast("binary"),
-            }
-        )
-        records, sent = _counted(placed)
+        key, partition_no = F.col("msg_key").cast("binary"), F.col("partition_no")
+        placed = messages.withColumn("partition_no", F.pmod(F.xxhash64(key), self.partitions).cast("int"))
+        if order:
+            placed = placed.repartition("msg_key", order[0])
+        ranked = rank_as_placed(placed.sortWithinPartitions(partition_no, *order), ["partition_no"])
+        last_offset = F.coalesce(_last_offsets(self.read(messages.sparkSession))[partition_no], F.lit(-1))
+        stamps = {
+            "topic": F.lit(self.name),
+            "msg_offset": last_offset + F.col("rank"),
+            "sent_at": F.current_timestamp(),
+            "msg_key": key,
+            "msg_value": F.col("msg_value").cast("binary"),
+        }
+        records, sent = _counted(ranked.withColumns(stamps).drop("rank", "group_size"))
         append_text_rows(records, self.path)
         return sent.get["n"]
 
-    def _next_offset(self, spark: SparkSession) -> int:
-        return self.read(spark).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+
+def snapshot(spark: SparkSession, topic: Topic) -> DataFrame:
+    """The messages that the topic holds now. A plain `read` of a broker goes on to a new end with every action."""
+    messages = topic.read(spark)
+    return messages.where(F.col("msg_offset") <= _last_offsets(messages)[F.col("partition_no")])
+
+
+def _last_offsets(messages: DataFrame) -> Column:
+    """A constant map from each partition to its highest offset."""
+    ends = messages.groupBy("partition_no").agg(F.max("msg_offset")).dropna().collect()
+    return F.create_map(*(F.lit(value) for end in ends for value in end)).cast("map<int, bigint>")
 
 
 def _from_kafka(records: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrame:

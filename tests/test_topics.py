@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from quoteloom.audits.topic import offset_gaps
 from quoteloom.jobs import publish
 from quoteloom.jobs.refresh import lay_out_history
 from quoteloom.plans import shared_sql as sql
@@ -25,6 +26,14 @@ def test_every_publish_sends_the_whole_history_again_in_line_order(spark, tmp_pa
     assert messages.select("msg_offset").distinct().count() == 80
 
 
+def test_offsets_have_no_gaps_within_or_between_publishes(spark, tmp_path):
+    topic = ParquetTopic(str(tmp_path / "topic"))
+    messages = spark.range(0, 500, 1, 5).selectExpr("string(id % 30) AS msg_key", "'v' AS msg_value", "id")
+    assert [topic.publish(messages, order) for order in ((), ("id",))] == [500, 500]
+    assert offset_gaps(topic.read(spark)).collect() == []
+    assert topic.read(spark).select("partition_no", "msg_offset").distinct().count() == 1000
+
+
 def test_a_failed_refresh_publishes_nothing_and_a_rerun_makes_up_for_it(spark, tmp_path):
     history_dir, topic = str(tmp_path / "csv"), ParquetTopic(str(tmp_path / "topic"))
     lay_out_history(frame(spark, "quote_history", [history_row(1)]), history_dir)
