@@ -43,6 +43,11 @@ def parse_double(text: Column) -> Column:
     return F.when(_spelled(text, rf"{_DECIMAL}|NaN|[+-]?Infinity"), text.try_cast("double"))
 
 
+def parse_lenient_double(text: Column) -> Column:
+    """As `parse_double`, but in any case, and with inf for Infinity."""
+    return F.when(_spelled(text, rf"{_DECIMAL}|(?i:nan|[+-]?inf(?:inity)?)"), text.try_cast("double"))
+
+
 def parse_volume(text: Column) -> Column:
     """A number of shares, any fraction cut toward zero. An exponent or an overflow gives null."""
     whole_part = F.substring_index(text, ".", 1).try_cast("bigint")

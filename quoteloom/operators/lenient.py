@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.cells import change_magnitude, parse_double, parse_padded_date, parse_volume
+from quoteloom.functions.cells import change_magnitude, parse_lenient_double, parse_padded_date, parse_volume
 from quoteloom.operators.messages import evaluate_once, with_payload
 from quoteloom.operators.ordering import keep_first
 from quoteloom.schema import CELLS, FIELD_OF_CELL, LOG_ORDER, MEASURES, POSITION, QUOTE_KEY, VOLUMES
@@ -17,7 +17,7 @@ _PARSERS = {"ngay": parse_padded_date, "thaydoi": change_magnitude, **dict.fromk
 
 def type_cell(cell: str, text: Column) -> Column:
     """The clean value of one cell. The change loses its sign and its percentage."""
-    return _PARSERS.get(cell, parse_double)(text)
+    return _PARSERS.get(cell, parse_lenient_double)(text)
 
 
 def type_payload_cell(cell: str) -> Column:

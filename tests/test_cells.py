@@ -39,6 +39,13 @@ def test_dates(check):
     )
 
 
+def test_only_the_lenient_rules_take_any_spelling_of_nan_and_infinity(check):
+    spellings = {"nan": math.nan, " NAN ": math.nan, "inf": math.inf, "+INF": math.inf, "-infinity": -math.inf}
+    spellings |= dict.fromkeys(["-nan", "infin", "1.5d"])
+    cases = [(text, value, None) for text, value in spellings.items()]
+    check([cells.parse_lenient_double, cells.parse_double], [*cases, ("1e3", 1000.0, 1000.0)])
+
+
 def test_numbers(check):
     check(
         [cells.parse_double, cells.parse_volume],
