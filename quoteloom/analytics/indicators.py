@@ -76,6 +76,31 @@ def moving_average_signals(store: DataFrame, short: int = 20, long: int = 50) ->
     return prices(store).withColumns(means).withColumn("crossing", crossing)
 
 
+def crossover_trades(store: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
+    """The trades that buy at the price after an 'up' crossing and sell at the price after the next 'down' one.
+
+    A trade that is never sold is valued at the symbol's last price. Growth is compounded over a symbol's trades, and
+    compared with holding from its first purchase.
+    """
+    is_last = F.lead("ngay").over(by_date()).isNull()
+    orders = moving_average_signals(store, short, long).withColumns({"signal": previous("crossing"), "is_last": is_last})
+    # Crossings alternate, so the row after a purchase is its sale or else the last price.
+    turns = orders.where(F.col("signal").isNotNull() | F.col("is_last"))
+    exit_day, exit_price = (F.coalesce(F.lead(name).over(by_date()), name) for name in ("ngay", "price"))
+    is_open = F.lead("signal").over(by_date()).isNull()
+    trades = turns.withColumns({"exit_day": exit_day, "exit_price": exit_price, "is_open": is_open})
+    growth = F.col("exit_price") / F.col("price")
+    return trades.where(F.col("signal") == "up").select(
+        "code",
+        F.col("ngay").alias("entry_day"),
+        F.col("price").alias("entry_price"),
+        *("exit_day", "exit_price", "is_open"),
+        (growth - 1).alias("trade_return"),
+        F.product(growth).over(by_date()).alias("strategy_growth"),
+        (F.col("exit_price") / F.first("price").over(by_date())).alias("hold_growth"),
+    )
+
+
 def rolling_volatility(store: DataFrame, spans: tuple[int, ...] = (20, 60)) -> DataFrame:
     """The annualised standard deviation of the last returns, from the row on which the shortest span is full."""
     per_year = math.sqrt(TRADING_DAYS_PER_YEAR)

@@ -10,16 +10,24 @@ from quoteloom.functions.instants import utc_hour
 from quoteloom.functions.json_text import is_object
 from quoteloom.operators.history import blank_cells_as_null
 from quoteloom.operators.ordering import keep_first, keep_last
-from quoteloom.operators.pages import FETCH_ORDER, FIRST_ERROR_STATUS, PAGE_LIMIT, SCAN_KEY, fetched_rows, settle_pages
+from quoteloom.operators.pages import (
+    FETCH_ORDER,
+    FIRST_ERROR_STATUS,
+    MAX_TRIES,
+    PAGE_LIMIT,
+    SCAN_KEY,
+    fetched_rows,
+    settle_pages,
+)
 from quoteloom.operators.quantiles import percentile_rank, values_at_ranks
 from quoteloom.schema import MEASURES, QUOTE_KEY
 
 
-def scan_stop_reasons(attempts: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
+def scan_stop_reasons(attempts: DataFrame, page_limit: int = PAGE_LIMIT, max_tries: int = MAX_TRIES) -> DataFrame:
     """Where and why each scan stopped, what it read, and how many good pages lay beyond."""
     page_index, stop_page = F.col("page_index"), F.col("stop_page")
     within_limit = F.when(page_index.between(1, page_limit), F.struct("page_index", "status", "n_rows"))
-    scans = settle_pages(attempts).groupBy(*SCAN_KEY).agg(
+    scans = settle_pages(attempts, max_tries).groupBy(*SCAN_KEY).agg(
         F.sort_array(F.collect_list(within_limit)).alias("pages"),
         F.count_if((F.col("status") == "ok") & (page_index >= 1)).alias("n_good"),
     )

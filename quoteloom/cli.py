@@ -16,14 +16,15 @@ from pyspark.sql import SparkSession
 
 from quoteloom.jobs import publish, refresh, warehouse
 from quoteloom.operators.pages import PAGE_LIMIT
-from quoteloom.operators.strict import REJECT_SCHEMA, VALID_ROW_SCHEMA
+from quoteloom.operators.strict import VALID_ROW_SCHEMA
 from quoteloom.plans.catalog import all_queries
 from quoteloom.schema import CLEAN_SCHEMA, WAREHOUSE_SCHEMA
 from quoteloom.session import build_session
 from quoteloom.sources.databases import CassandraTable, JdbcTable
-from quoteloom.sources.endpoint import HttpEndpoint, RecordedEndpoint
-from quoteloom.sources.history import CsvHistory, read_whole_files
+from quoteloom.sources.endpoint import HttpEndpoint
+from quoteloom.sources.history import CsvHistory, history_at, read_whole_files
 from quoteloom.sources.parquet import append_text_rows
+from quoteloom.sources.quarantine import Quarantine
 from quoteloom.sources.stores import AppendTable, KeyedTable, ParquetAppendTable, ParquetKeyedTable
 from quoteloom.sources.topics import KafkaTopic, ParquetTopic, Topic
 from quoteloom.streaming import loaders
@@ -39,7 +40,7 @@ def topic_at(address: str) -> Topic:
 
 def keyed_table_at(address: str, schema: str = CLEAN_SCHEMA) -> KeyedTable:
     if address.startswith("cassandra://"):
-        return CassandraTable(*address.removeprefix("cassandra://").split("/"))
+        return CassandraTable(*address.removeprefix("cassandra://").split("/"), schema)
     return _jdbc_table(address, schema) if address.startswith("jdbc:") else ParquetKeyedTable(address, schema)
 
 
@@ -49,10 +50,6 @@ def warehouse_at(address: str) -> AppendTable:
     return ParquetAppendTable(address, VALID_ROW_SCHEMA)
 
 
-def quarantine_at(address: str) -> AppendTable:
-    return ParquetAppendTable(address, REJECT_SCHEMA)
-
-
 def _jdbc_table(address: str, schema: str) -> JdbcTable:
     url, table = address.rsplit("#", 1)
     variables = {"user": "QUOTELOOM_JDBC_USER", "password": "QUOTELOOM_JDBC_PASSWORD"}
@@ -61,20 +58,27 @@ def _jdbc_table(address: str, schema: str) -> JdbcTable:
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Fetch the symbols' pages and add unseen dates to their histories; then publish these if a topic is given."""
+    """Fetch the symbols' pages and add unseen dates to their histories; then publish these if a topic is given.
+
+    Prints the folders of replaced files, which may be removed.
+    """
     if args.listings:
         symbols = spark.read.parquet(args.listings)
     else:
         symbols = spark.createDataFrame([(code,) for code in args.symbols], "code string")
-    if args.recorded:
-        endpoint = RecordedEndpoint(spark.read.parquet(args.recorded))
+    settings = {"page_limit": args.page_limit, "keep_extras": args.keep_extras}
+    if args.from_log:
+        attempts = spark.read.parquet(args.from_log).join(symbols, "code", "left_semi")
+        refresh.report_scans(attempts, args.page_limit)
+        refresh.refresh_history(attempts, args.history, **settings)
     else:
         endpoint = HttpEndpoint(args.endpoint, connections=args.connections)
-    attempts = refresh.fetch_and_refresh(symbols, endpoint, args.history, args.page_limit)
+        attempts = refresh.fetch_and_refresh(symbols, endpoint, args.history, **settings)
     if args.request_log:
         append_text_rows(attempts, args.request_log)
     if args.topic:
-        publish.publish_history(spark, args.history, args.topic)
+        publish.publish_history(spark, args.history, args.topic, keep_extras=args.keep_extras)
+    print(*CsvHistory(args.history).superseded_folders(spark), sep="\n")
 
 
 def _import_files(spark: SparkSession, args: Arguments) -> None:
@@ -86,9 +90,10 @@ def _import_files(spark: SparkSession, args: Arguments) -> None:
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Send the stored histories to a topic."""
     if args.unsent_only:
-        publish.publish_unsent(CsvHistory(args.history).read(spark), args.topic, args.topic, args.key)
+        history = history_at(args.history, args.keep_extras).read(spark)
+        publish.publish_unsent(history, args.topic, args.topic, args.key)
     else:
-        publish.publish_history(spark, args.history, args.topic, args.key)
+        publish.publish_history(spark, args.history, args.topic, args.key, args.keep_extras)
 
 
 def _publish_files(spark: SparkSession, args: Arguments) -> None:
@@ -119,9 +124,20 @@ def _load_warehouse(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream_warehouse(spark: SparkSession, args: Arguments) -> None:
-    """Stream a topic into the warehouse under the strict rules, going on from a checkpoint."""
-    query = loaders.load_warehouse(spark, args.topic, args.warehouse, args.quarantine, args.checkpoint, args.every)
-    query.awaitTermination()
+    """Stream a topic into the warehouse under the strict rules, going on from a checkpoint.
+
+    Without a quarantine, the stream fails at the first bad message.
+    """
+    if args.quarantine:
+        query = loaders.load_warehouse(spark, args.topic, args.warehouse, args.quarantine, args.checkpoint, args.every)
+        query.awaitTermination()
+    else:
+        loaders.listen_until_error(spark, args.topic, args.warehouse, args.checkpoint, args.every)
+
+
+def _redrive(spark: SparkSession, args: Arguments) -> None:
+    """Load the quarantined messages whose only faults are the spelling of dates or numbers."""
+    warehouse.redrive(spark, args.quarantine, args.warehouse)
 
 
 def _merge_warehouse(spark: SparkSession, args: Arguments) -> None:
@@ -152,6 +168,7 @@ _OPTIONS = {
     "files": {"help": "folder of loose CSV files"},
     "folder": {"help": "folder of the table"},
     "history": {"help": "root folder of the per-symbol histories"},
+    "keep-extras": {"action": "store_true", "help": "carry further response fields through history and messages"},
     "key": {"choices": ["ngay", "code"], "default": "ngay", "help": "key messages by date text or by symbol"},
     "on-error": {
         "choices": ["quarantine", "stop", "refuse"],
@@ -160,7 +177,7 @@ _OPTIONS = {
     },
     "output": {"help": "folder to write to"},
     "page-limit": {"type": int, "default": PAGE_LIMIT, "help": "most pages read per symbol"},
-    "quarantine": {"type": quarantine_at, "help": "folder for rejected messages"},
+    "quarantine": {"type": Quarantine, "help": "folder for rejected messages"},
     "report": {"help": "new folder for the list of unusable and cut-short files"},
     "request-log": {"help": "folder to append the log of requests to"},
     "store": {"type": keyed_table_at, "metavar": "TABLE"},
@@ -181,22 +198,23 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=option in required.split(), **_OPTIONS[option])
         return command
 
-    refreshing = add("refresh", _refresh, "history", "page-limit connections request-log topic")
+    refreshing = add("refresh", _refresh, "history", "page-limit connections request-log topic keep-extras")
     source = refreshing.add_mutually_exclusive_group(required=True)
     source.add_argument("--endpoint", help="address of the paged price history")
-    source.add_argument("--recorded", help="an earlier --request-log to play back instead, for a dry run")
+    source.add_argument("--from-log", help="an earlier --request-log, whose runs are applied instead of a new fetch")
     symbols = refreshing.add_mutually_exclusive_group(required=True)
     symbols.add_argument("--symbols", nargs="+")
     symbols.add_argument("--listings", help="Parquet table with a column `code`")
     add("import-files", _import_files, "files history report")
-    add("publish", _publish, "history topic", "key").add_argument(
+    add("publish", _publish, "history topic", "key keep-extras").add_argument(
         "--unsent-only", action="store_true", help="send only what the topic lacks"
     )
     add("publish-files", _publish_files, "files topic report")
     add("load-store", _load_store, "topic store checkpoint", "every")
     add("compact-store", _compact_store, "folder")
     add("load-warehouse", _load_warehouse, "topic warehouse quarantine", "on-error")
-    add("stream-warehouse", _stream_warehouse, "topic warehouse quarantine checkpoint", "every")
+    add("stream-warehouse", _stream_warehouse, "topic warehouse checkpoint", "quarantine every")
+    add("redrive", _redrive, "quarantine warehouse")
     add("merge-warehouse", _merge_warehouse, "topic table quarantine")
     add("tap", _tap, "topic output", "every")
 

@@ -27,6 +27,16 @@ def split_records(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_NEXT_RECORD)), _split_cells)
 
 
+def join_cells(cells: Column) -> Column:
+    """An array of texts as one record, quoted where that is needed. Null becomes an empty cell."""
+
+    def quoted(cell: Column) -> Column:
+        enclosed = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike('[",\r\n]'), enclosed).otherwise(cell)
+
+    return F.array_join(F.transform(cells, quoted), ",", "")
+
+
 def _split_cells(record: Column) -> Column:
     raw_cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_CELL))
     return (

@@ -14,15 +14,17 @@ from quoteloom.operators.messages import history_messages, unsent_rows
 from quoteloom.operators.ordering import keep_last
 from quoteloom.operators.pages import PAGE_LIMIT
 from quoteloom.schema import LOG_ORDER, POSITION, QUOTE_KEY
-from quoteloom.sources.history import CsvHistory
+from quoteloom.sources.history import history_at
 from quoteloom.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
 
-def publish_history(spark: SparkSession, history_dir: str, topic: Topic, key_column: str = "ngay") -> int:
+def publish_history(
+    spark: SparkSession, history_dir: str, topic: Topic, key_column: str = "ngay", keep_extras: bool = False
+) -> int:
     """Send the whole stored history, whatever was sent before. Rows of one symbol and key keep their order."""
-    messages = history_messages(CsvHistory(history_dir).read(spark), key_column)
+    messages = history_messages(history_at(history_dir, keep_extras).read(spark), key_column)
     return _reported(topic.publish(messages, order=("code", "line_no")))
 
 
@@ -41,10 +43,12 @@ def publish_unsent(history: DataFrame, sent: Topic, target: Topic, key_column: s
     return _reported(target.publish(history_messages(unsent, key_column)))
 
 
-def refresh_and_publish(attempts: DataFrame, history_dir: str, topic: Topic, page_limit: int = PAGE_LIMIT) -> int:
+def refresh_and_publish(
+    attempts: DataFrame, history_dir: str, topic: Topic, page_limit: int = PAGE_LIMIT, keep_extras: bool = False
+) -> int:
     """The scheduled run: refresh the histories and, only if that succeeds, publish them as written."""
-    refresh_history(attempts, history_dir, page_limit=page_limit)
-    return publish_history(attempts.sparkSession, history_dir, topic)
+    refresh_history(attempts, history_dir, page_limit=page_limit, keep_extras=keep_extras)
+    return publish_history(attempts.sparkSession, history_dir, topic, keep_extras=keep_extras)
 
 
 def rekey_by_symbol(spark: SparkSession, source: Topic, target: Topic) -> int:

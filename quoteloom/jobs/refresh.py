@@ -8,12 +8,13 @@ import time
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quoteloom.audits.endpoint import scan_stop_reasons
 from quoteloom.folders import materialize
 from quoteloom.operators import csv_files
-from quoteloom.operators.history import FILE_ORDER, blank_cells_as_null, merge, renumber
+from quoteloom.operators.history import FILE_ORDER, blank_cells_as_null, merge, renumber, widen
 from quoteloom.operators.pages import MAX_TRIES, PAGE_LIMIT, fetched_rows
-from quoteloom.sources.endpoint import Endpoint
-from quoteloom.sources.history import CsvHistory
+from quoteloom.sources.endpoint import HttpEndpoint
+from quoteloom.sources.history import CsvHistory, history_at
 
 log = logging.getLogger(__name__)
 
@@ -29,31 +30,46 @@ def refresh_history(
     symbols: DataFrame | None = None,
     page_limit: int = PAGE_LIMIT,
     max_tries: int = MAX_TRIES,
+    keep_extras: bool = False,
 ) -> None:
     """Add the unseen dates in a log of page requests to the histories, of all symbols or of those given.
 
     A stored date never changes, so a second refresh from the same log changes nothing. Only the symbols that fetched
-    rows are rewritten.
+    rows are rewritten. With `keep_extras`, any further fields in a symbol's rows become columns of its history.
     """
     if symbols is not None:
         attempts = attempts.join(symbols, "code", "left_semi")
-    history = CsvHistory(history_dir)
-    fetched = materialize(fetched_rows(attempts, page_limit, max_tries), "fetched")
-    history.rewrite(merge(history.read(attempts.sparkSession, symbols=fetched), fetched))
+    history = history_at(history_dir, keep_extras)
+    fetched = materialize(fetched_rows(attempts, page_limit, max_tries, keep_extras), "fetched")
+    merged = merge(history.read(attempts.sparkSession, symbols=fetched), fetched)
+    history.rewrite(widen(merged, fetched) if keep_extras else merged)
 
 
 def fetch_and_refresh(
-    symbols: DataFrame, endpoint: Endpoint, history_dir: str, page_limit: int = PAGE_LIMIT, run_id: int | None = None
+    symbols: DataFrame,
+    endpoint: HttpEndpoint,
+    history_dir: str,
+    page_limit: int = PAGE_LIMIT,
+    run_id: int | None = None,
+    keep_extras: bool = False,
 ) -> DataFrame:
-    """Fetch the symbols' pages, refresh their histories and return the log of requests.
+    """Fetch the symbols' pages, report how the scans ended, refresh the histories and return the log of requests.
 
     The run is numbered by the clock unless a number is given.
     """
     attempts = endpoint.fetch(symbols, int(time.time()) if run_id is None else run_id, page_limit)
-    refresh_history(attempts, history_dir, page_limit=page_limit, max_tries=endpoint.policy.max_tries)
+    report_scans(attempts, page_limit, endpoint.policy.max_tries)
+    refresh_history(attempts, history_dir, None, page_limit, endpoint.policy.max_tries, keep_extras)
     return attempts
 
 
+def report_scans(attempts: DataFrame, page_limit: int = PAGE_LIMIT, max_tries: int = MAX_TRIES) -> None:
+    """Log the number of scans per reason for stopping, as a warning where a history may have been left incomplete."""
+    for reason, count in sorted(scan_stop_reasons(attempts, page_limit, max_tries).groupBy("reason").count().collect()):
+        level = logging.INFO if reason in ("empty", "page_limit") else logging.WARNING
+        log.log(level, "Scans that ended as %r: %d", reason, count)
+
+
 def import_files(files: DataFrame, stored: DataFrame, history_dir: str, report_dir: str) -> DataFrame:
     """Merge loose CSV files into the stored rows by column name, and write the result as the history.
 

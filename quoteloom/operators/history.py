@@ -47,6 +47,19 @@ def renumber(rows: DataFrame, incoming_order: tuple[str, ...] = ()) -> DataFrame
     return numbered.drop("line_no").withColumnRenamed("new_line_no", "line_no")
 
 
+def extra_names(rows: DataFrame) -> DataFrame:
+    """Each `code` that has any, with the sorted `names` in its rows' `extras`."""
+    named = rows.select("code", F.explode(F.map_keys("extras")).alias("name"))
+    return named.groupBy("code").agg(F.sort_array(F.collect_set("name")).alias("names"))
+
+
+def widen(rows: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Add to each row's `extras` the names in its symbol's fetched rows, even in those that were not kept."""
+    names = F.array_union(F.coalesce(F.map_keys("extras"), F.array()), F.coalesce("names", F.array()))
+    extras = F.map_from_arrays(names, F.transform(names, lambda name: F.col("extras")[name]))
+    return rows.join(extra_names(fetched), "code", "left").withColumn("extras", extras).drop("names")
+
+
 def unseen_rows(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """The first fetched row of each date text that its symbol lacks, numbered on from the symbol's last line."""
     firsts = keep_first(stack(stored.select(*QUOTE_KEY, "line_no"), fetched), QUOTE_KEY, _stored_then(FETCH_ORDER))

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.cells import empty_as_null
-from quoteloom.functions.json_text import is_object, quote_numbers, text_struct_type
+from quoteloom.functions.json_text import is_object, last_of_each_name, quote_numbers, text_struct_type
 from quoteloom.operators.messages import evaluate_once
-from quoteloom.schema import CELL_FIELDS
+from quoteloom.schema import CELL_FIELDS, WIRE_FIELDS
 
 # A refresh reads up to 60 pages per symbol and tries each up to five times.
 PAGE_LIMIT = 60
@@ -83,28 +83,41 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("status") == "ok")
 
 
-def pages_read(attempts: DataFrame, page_limit: int = PAGE_LIMIT, max_tries: int = MAX_TRIES) -> DataFrame:
-    """The settled pages of each scan before the first that is absent or not 'ok'. A short page does not stop a scan."""
+def pages_asked_for(attempts: DataFrame, page_limit: int = PAGE_LIMIT, max_tries: int = MAX_TRIES) -> DataFrame:
+    """The settled pages of each scan up to the first that is absent or not 'ok'. A short page does not stop a scan."""
     tries = classify_tries(limit_tries(limit_pages(attempts, page_limit), max_tries))
     # One shuffle serves both the grouping by page and the window over the scan.
-    usable = usable_pages(_settle(tries.repartition(*SCAN_KEY), max_tries))
-    # Up to the first gap, and only that far, the n-th usable page is page n.
-    nth = F.row_number().over(Window.partitionBy(*SCAN_KEY).orderBy("page_index"))
-    return usable.withColumn("nth", nth).where(F.col("nth") == F.col("page_index")).drop("nth")
+    settled = _settle(tries.repartition(*SCAN_KEY), max_tries)
+    # Up to the first gap or bad page, and only that far, page n has n - 1 good pages before it.
+    before = Window.partitionBy(*SCAN_KEY).orderBy("page_index").rowsBetween(Window.unboundedPreceding, -1)
+    counted = settled.withColumn("n_good", F.count_if(F.col("status") == "ok").over(before))
+    return counted.where(F.col("n_good") == F.col("page_index") - 1).drop("n_good")
+
+
+def pages_read(attempts: DataFrame, page_limit: int = PAGE_LIMIT, max_tries: int = MAX_TRIES) -> DataFrame:
+    """The pages of each scan before the one that stops it."""
+    return usable_pages(pages_asked_for(attempts, page_limit, max_tries))
 
 
-def unnest_rows(pages: DataFrame, columns: Mapping[str, str] = _CELL_COLUMNS) -> DataFrame:
+def unnest_rows(pages: DataFrame, columns: Mapping[str, str] = _CELL_COLUMNS, keep_extras: bool = False) -> DataFrame:
     """One row per quote of each page, with its `pos` from 1 and its cells as text, empty ones as null.
 
     `columns` maps the fields to read to their column names. The symbol is the one that was requested, whatever the
-    quote says.
+    quote says. With `keep_extras`, all fields that are no wire fields come along in a map `extras`.
     """
     elements = pages.select(*PAGE_KEY, F.posexplode("rows").alias("index", "element"))
     quotes = evaluate_once(elements, "quote", F.from_json("element", text_struct_type(list(columns))))
     cells = (empty_as_null(F.col("quote")[field]).alias(name) for field, name in columns.items())
-    return quotes.select(*PAGE_KEY, (F.col("index") + 1).alias("pos"), *cells)
+    selected = [*PAGE_KEY, (F.col("index") + 1).alias("pos"), *cells]
+    if keep_extras:
+        quotes = evaluate_once(quotes, "fields", F.from_json("element", "map<string, string>"))
+        entries = F.filter(last_of_each_name(F.col("fields")), lambda entry: ~entry["key"].isin(*WIRE_FIELDS))
+        selected.append(F.map_from_entries(entries).alias("extras"))
+    return quotes.select(*selected)
 
 
-def fetched_rows(attempts: DataFrame, page_limit: int = PAGE_LIMIT, max_tries: int = MAX_TRIES) -> DataFrame:
+def fetched_rows(
+    attempts: DataFrame, page_limit: int = PAGE_LIMIT, max_tries: int = MAX_TRIES, keep_extras: bool = False
+) -> DataFrame:
     """Every quote row that the scans bring in, repeats and bad dates included."""
-    return unnest_rows(pages_read(attempts, page_limit, max_tries))
+    return unnest_rows(pages_read(attempts, page_limit, max_tries), keep_extras=keep_extras)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.cells import change_amount, change_percent, has_change_shape, parse_double, parse_loose_date
 from quoteloom.functions.json_text import is_utf8
-from quoteloom.functions.numbers import any_of
+from quoteloom.functions.numbers import any_of, finite
 from quoteloom.operators.messages import evaluate_once, value_text, with_payload
 from quoteloom.schema import (
     MESSAGE_COLUMNS,
@@ -15,8 +15,10 @@ from quoteloom.schema import (
     NUMBER_FIELDS,
     POSITION,
     POSITION_SCHEMA,
+    PRICES,
     WAREHOUSE_COLUMNS,
     WAREHOUSE_NAMES,
+    WAREHOUSE_NUMBERS,
     WAREHOUSE_SCHEMA,
     WIRE_FIELDS,
 )
@@ -25,10 +27,28 @@ VALID_ROW_SCHEMA = f"{WAREHOUSE_SCHEMA}, {POSITION_SCHEMA}"
 REJECT_SCHEMA = f"{MESSAGE_SCHEMA}, reason string, field_name string"
 
 
-def typed_messages(messages: DataFrame) -> DataFrame:
-    """Add `payload` and the warehouse columns, which are null where a field does not parse."""
-    payload = F.col("payload")
-    return with_payload(messages).withColumns(
+def repaired(payload: Column) -> Column:
+    """The payload with ISO dates turned day first, decimal commas in prices as dots, and other numbers ungrouped."""
+
+    def respelled(field: str) -> Column:
+        text = payload[field]
+        if field == "Ngay":
+            return F.regexp_replace(text, r"\A(\d{4})-(\d{2})-(\d{2})\z", "$3/$2/$1")
+        if field.lower() in PRICES:
+            return F.regexp_replace(text, r"\A(\d++),(\d++)\z", "$1.$2")
+        if field in NUMBER_FIELDS:
+            return F.when(text.rlike(r"\A\d{1,3}(?:,\d{3})++\z"), F.replace(text, F.lit(","))).otherwise(text)
+        return text
+
+    return F.when(payload.isNotNull(), F.struct(*(respelled(field).alias(field) for field in WIRE_FIELDS)))
+
+
+def typed_messages(messages: DataFrame, repair: bool = False) -> DataFrame:
+    """Add `payload`, `repaired` if asked, and the warehouse columns, which are null where a field does not parse."""
+    payload, parsed = F.col("payload"), with_payload(messages)
+    if repair:
+        parsed = evaluate_once(parsed, "payload", repaired(payload))
+    return parsed.withColumns(
         {
             "ngay": parse_loose_date(payload["Ngay"]),
             "code": payload["code"],
@@ -39,7 +59,7 @@ def typed_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def validate(messages: DataFrame) -> DataFrame:
+def validate(messages: DataFrame, repair: bool = False) -> DataFrame:
     """As `typed_messages`, with a `reason` and a `field_name`.
 
     The reason is the first rule that a message breaks, or null if it is valid. The field is the first one at fault.
@@ -58,20 +78,29 @@ def validate(messages: DataFrame) -> DataFrame:
         F.when(is_broken, F.struct(F.lit(reason).alias("reason"), F.lit(field).cast("string").alias("field_name")))
         for reason, field, is_broken in rules
     )
-    typed = typed_messages(messages)
+    typed = typed_messages(messages.drop("reason", "field_name"), repair)
     checked = typed.withColumns({"missing": _first_missing_field(), "bad_number": _first_bad_number()})
     return evaluate_once(checked, "fault", F.coalesce(*faults)).select(*typed.columns, "fault.*")
 
 
+def refuse_non_finite(validated: DataFrame) -> DataFrame:
+    """Give the valid messages that hold NaN or infinity the reason 'not_finite', for a table that cannot store them."""
+    fields = {name: field for field, name in WAREHOUSE_NAMES.items()} | {"thay_doi_phan_tram": "ThayDoi"}
+    culprits = (F.when(F.col(name).isNotNull() & finite(name).isNull(), fields[name]) for name in WAREHOUSE_NUMBERS)
+    culprit = F.when(F.col("reason").isNull(), F.coalesce(*culprits))
+    reason = F.coalesce("reason", F.when(culprit.isNotNull(), "not_finite"))
+    return validated.withColumns({"reason": reason, "field_name": F.coalesce("field_name", culprit)})
+
+
 def slimmed(validated: DataFrame) -> DataFrame:
     """Validated messages with no more than `valid_rows` and `rejects` need, so that one parse can be kept for both."""
     raw = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("msg_key", "msg_value")}
     return validated.drop("payload").withColumns(raw)
 
 
-def valid_rows(validated: DataFrame) -> DataFrame:
+def valid_rows(validated: DataFrame, *carry: str) -> DataFrame:
     """The warehouse rows of the valid messages, with their positions."""
-    return validated.where(F.col("reason").isNull()).select(*WAREHOUSE_COLUMNS, *POSITION)
+    return validated.where(F.col("reason").isNull()).select(*WAREHOUSE_COLUMNS, *POSITION, *carry)
 
 
 def rejects(validated: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries on the endpoint: fetching pages, and reading the log of requests step by step."""
+"""Queries that read the whole log of page requests, step by step."""
 
 from __future__ import annotations
 
@@ -19,40 +19,24 @@ def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fetch_attempts")
 
 
-def fetch_live_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page through the history of every listed symbol on the executors, and return one row per request.
+def requested_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each page that a scan gets as far as asking for ended, and after how many tries."""
+    return pages.pages_asked_for(_attempts(spark, data_dir)).drop("rows")
 
-    Requests go to `spark.quoteloom.endpoint.url`. Without that setting, each symbol's latest logged run answers them.
-    """
-    return workspace.endpoint(spark, data_dir).fetch(read_table(spark, data_dir, "listings"), run_id=1)
 
-
-def live_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each page of `fetch_live_pages` ended, and after how many tries."""
-    return pages.settle_pages(fetch_live_pages(spark, data_dir)).drop("run_id", "rows")
-
-
-LIVE_PAGE_OUTCOMES_SQL = f"""
-WITH {sql.PAGES}, {sql.LATEST_LISTED_RUNS},
-asked AS (
-  SELECT code, run_id, unnest(range(1, least(coalesce(stop_page, 1), 60) + 1))::INT AS page_index
-  FROM listings LEFT JOIN latest_runs USING (code) LEFT JOIN stops USING (code, run_id))
-SELECT code, page_index, coalesce(status, 'failed') AS status, coalesce(deciding, 5) AS attempts,
-  coalesce(n_rows, 0) AS n_rows
-FROM asked LEFT JOIN settled USING (run_id, code, page_index)
-LEFT JOIN (SELECT DISTINCT run_id, code, page_index, deciding FROM tries) USING (run_id, code, page_index)
+REQUESTED_PAGE_OUTCOMES_SQL = f"""
+WITH {sql.PAGES}
+SELECT settled.* EXCLUDE (answer) FROM settled JOIN stops USING (run_id, code)
+WHERE page_index BETWEEN 1 AND least(stop_page, 60)
 """
 
 
-def live_quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes that `fetch_live_pages` brings in."""
-    return pages.fetched_rows(fetch_live_pages(spark, data_dir)).drop("run_id")
+def paged_quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that paging through each symbol brings in, in every logged run."""
+    return pages.fetched_rows(_attempts(spark, data_dir))
 
 
-LIVE_QUOTE_ROWS_SQL = f"""
-WITH {sql.PAGES}, {sql.LATEST_LISTED_RUNS}
-SELECT * EXCLUDE (run_id) FROM fetched SEMI JOIN latest_runs USING (run_id, code)
-"""
+PAGED_QUOTE_ROWS_SQL = f"WITH {sql.PAGES} FROM fetched"
 
 
 def fetch_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

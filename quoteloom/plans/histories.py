@@ -13,12 +13,10 @@ from quoteloom.operators.ordering import keep_first
 from quoteloom.operators.pages import fetched_rows
 from quoteloom.plans import shared_sql as sql
 from quoteloom.plans import workspace
-from quoteloom.schema import ATTEMPT_SCHEMA, CELL_FIELDS, CELLS, QUOTE_KEY
+from quoteloom.schema import CELL_FIELDS, CELLS, QUOTE_KEY
 from quoteloom.sources.history import CsvHistory
-from quoteloom.sources.parquet import stream_parquet
-from quoteloom.sources.tables import read_table, read_tables
+from quoteloom.sources.tables import read_table, read_tables, stream_table
 from quoteloom.streaming.loaders import extend_history
-from quoteloom.streaming.replay import Replay
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,27 +70,10 @@ def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
 REFRESH_HISTORY_SQL = f"WITH {sql.PAGES}, {sql.STORED}, {sql.refreshed_from('fetched')} FROM refreshed"
 
 
-def refresh_from_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV histories after one new run that fetches every listed symbol."""
-    history_dir = workspace.copy_of_history(spark, data_dir)
-    refresh.fetch_and_refresh(read_table(spark, data_dir, "listings"), workspace.endpoint(spark, data_dir), history_dir)
-    return CsvHistory(history_dir).read(spark).drop("run_id")
-
-
-REFRESH_FROM_ENDPOINT_SQL = f"""
-WITH {sql.PAGES}, {sql.STORED}, {sql.LATEST_LISTED_RUNS},
-live AS (FROM fetched SEMI JOIN latest_runs USING (run_id, code)), {sql.refreshed_from("live")}
-FROM refreshed
-"""
-
-
 def stream_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a stream of refresh runs appends to the CSV histories, across a restart, each with its run."""
-    history_dir = workspace.copy_of_history(spark, data_dir)
-    Replay(
-        read_table(spark, data_dir, "fetch_attempts"),
-        lambda inbox, checkpoint: extend_history(stream_parquet(spark, inbox, ATTEMPT_SCHEMA), history_dir, checkpoint),
-    ).run_in_order("run_id")
+    """The rows that a stream of refresh runs appends to the CSV histories, each with its run."""
+    history_dir, attempts = workspace.copy_of_history(spark, data_dir), stream_table(spark, data_dir, "fetch_attempts")
+    extend_history(attempts, history_dir, scratch_folder(spark, "checkpoint")).awaitTermination()
     return CsvHistory(history_dir).read(spark).where(F.col("run_id").isNotNull()).drop("line_no")
 
 

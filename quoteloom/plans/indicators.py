@@ -58,6 +58,25 @@ FROM means
 """
 
 
+def backtest_crossover_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade on those crossings, with the compounded result beside that of buying and holding."""
+    return indicators.crossover_trades(_store(spark, data_dir))
+
+
+BACKTEST_CROSSOVER_TRADES_SQL = f"""
+WITH orders AS (
+  SELECT code, ngay, price, lag(crossing) OVER (w ORDER BY ngay) AS signal, max(ngay) OVER w AS last_day,
+    arg_max(price, ngay) OVER w AS last_price
+  FROM ({MOVING_AVERAGE_SIGNALS_SQL}) WINDOW w AS (PARTITION BY code))
+SELECT b.code, b.ngay AS entry_day, b.price AS entry_price, coalesce(s.ngay, b.last_day) AS exit_day,
+  coalesce(s.price, b.last_price) AS exit_price, s.ngay IS NULL AS is_open, exit_price / b.price - 1 AS trade_return,
+  product(exit_price / b.price) OVER t AS strategy_growth, exit_price / first(b.price) OVER t AS hold_growth
+FROM (FROM orders WHERE signal = 'up') b
+ASOF LEFT JOIN (FROM orders WHERE signal = 'down') s ON b.code = s.code AND b.ngay < s.ngay
+WINDOW t AS (PARTITION BY b.code ORDER BY b.ngay)
+"""
+
+
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annualised volatility over each symbol's last 20 and 60 returns."""
     return indicators.rolling_volatility(_store(spark, data_dir))

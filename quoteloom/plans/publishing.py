@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom.folders import scratch_folder
+from quoteloom.functions.json_text import parse_map
 from quoteloom.jobs import publish
-from quoteloom.jobs.refresh import fetch_and_refresh
-from quoteloom.operators.messages import history_messages, key_text, payload_cells, value_text, with_payload
+from quoteloom.operators.messages import (
+    evaluate_once,
+    history_messages,
+    key_text,
+    payload_cells,
+    value_text,
+    with_payload,
+)
 from quoteloom.plans import shared_sql as sql
 from quoteloom.plans import workspace
-from quoteloom.plans.histories import HISTORY_THROUGH_CSV_SQL, REFRESH_FROM_ENDPOINT_SQL, REFRESH_HISTORY_SQL
+from quoteloom.plans.histories import HISTORY_THROUGH_CSV_SQL, REFRESH_HISTORY_SQL
 from quoteloom.schema import CELL_FIELDS, CELLS, WIRE_FIELDS
 from quoteloom.sources.tables import read_table
 from quoteloom.sources.topics import Topic
@@ -77,15 +84,20 @@ def refresh_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 REFRESH_AND_PUBLISH_SQL = f"SELECT {_PUBLISHED_ROW} FROM ({REFRESH_HISTORY_SQL})"
 
 
-def fetch_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled run with a fetch of its own: every listed symbol fetched and refreshed, then all histories sent."""
+def carry_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled run with the fields that the endpoint newly sends: one row per message and field of that kind."""
     history_dir, topic = workspace.copy_of_history(spark, data_dir), workspace.new_topic(spark)
-    fetch_and_refresh(read_table(spark, data_dir, "listings"), workspace.endpoint(spark, data_dir), history_dir)
-    publish.publish_history(spark, history_dir, topic)
-    return _published_rows(spark, topic)
-
-
-FETCH_AND_PUBLISH_SQL = f"SELECT {_PUBLISHED_ROW} FROM ({REFRESH_FROM_ENDPOINT_SQL})"
+    publish.refresh_and_publish(read_table(spark, data_dir, "fetch_attempts"), history_dir, topic, keep_extras=True)
+    messages = evaluate_once(topic.read(spark, headers={"line_no": "bigint"}), "fields", parse_map(value_text()))
+    extras = F.map_filter("fields", lambda name, _: ~name.isin(*WIRE_FIELDS))
+    return messages.select(
+        F.col("fields")["code"].alias("code"),
+        "line_no",
+        key_text().alias("msg_key"),
+        value_text().alias("msg_value"),
+        F.size("fields").alias("n_fields"),
+        F.explode_outer(extras).alias("extra_name", "extra_text"),
+    )
 
 
 def publish_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,11 +41,15 @@ def object_of(text: str) -> str:
     return f"CASE WHEN try(json_type({text})) = 'OBJECT' THEN {text} END"
 
 
-def number(text: str) -> str:
-    pattern = rf"\s*({DECIMAL_PATTERN}|NaN|[+-]?Infinity)\s*"
+def number(text: str, non_finite: str = "NaN|[+-]?Infinity") -> str:
+    pattern = rf"\s*({DECIMAL_PATTERN}|{non_finite})\s*"
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS DOUBLE) END"
 
 
+def lenient_number(text: str) -> str:
+    return number(text, "(?i:nan|[+-]?inf(?:inity)?)")
+
+
 def volume(text: str) -> str:
     whole = rf"regexp_replace({text}, '^\s*([+-]?)(\d*)(?s:.*)', '\10\2')"
     return rf"CASE WHEN regexp_full_match({text}, '\s*[+-]?(\d+\.?\d*|\.\d+)\s*') THEN try_cast({whole} AS BIGINT) END"
@@ -63,7 +67,7 @@ def change_piece(text: str, piece: int) -> str:
 def clean_value(cell: str) -> str:
     if cell == "thaydoi":
         return "try_cast(regexp_extract(thaydoi, '[0-9.]+') AS DOUBLE)"
-    return day(cell) if cell == "ngay" else volume(cell) if cell in VOLUMES else number(cell)
+    return day(cell) if cell == "ngay" else volume(cell) if cell in VOLUMES else lenient_number(cell)
 
 
 def finite(column: str) -> str:
@@ -167,11 +171,6 @@ page_rows AS (
 fetched AS (
   SELECT page_rows.* FROM page_rows JOIN stops USING (run_id, code) WHERE page_index BETWEEN 1 AND stop_page - 1)"""
 
-LATEST_LISTED_RUNS = """
-latest_runs AS (
-  SELECT code, max(run_id) AS run_id FROM fetch_attempts SEMI JOIN listings USING (code)
-  WHERE page_index BETWEEN 1 AND 60 AND attempt_no BETWEEN 1 AND 5 GROUP BY code)"""
-
 STORED = f"""
 stored AS (SELECT code, line_no, {each("nullif(@, '') AS @", CELLS)} FROM quote_history)"""
 

@@ -204,7 +204,7 @@ def restate_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 RESTATE_ADJUSTED_PRICES_SQL = f"""
 WITH {sql.PAGES},
 newest AS (
-  SELECT code, page_index, pos, {sql.day("ngay")} AS ngay, {sql.number("giadieuchinh")} AS price FROM fetched
+  SELECT code, page_index, pos, {sql.day("ngay")} AS ngay, {sql.lenient_number("giadieuchinh")} AS price FROM fetched
   QUALIFY run_id = max(run_id) OVER (PARTITION BY code)),
 fresh AS (
   FROM newest WHERE ngay IS NOT NULL AND {sql.is_positive("price")}

@@ -1,7 +1,4 @@
-"""Queries that run a streaming job over the retained topic and return what it wrote.
-
-Jobs that keep state get the log in instalments, so each of these queries includes a stop and a restart.
-"""
+"""Queries that run a streaming job over the retained topic and return what it wrote."""
 
 from __future__ import annotations
 
@@ -14,17 +11,15 @@ from quoteloom.plans import workspace
 from quoteloom.plans.payloads import REPLAYED_MESSAGES_SQL
 from quoteloom.plans.store import FIRST_SEEN_QUOTES_SQL
 from quoteloom.plans.warehouse import LOAD_WAREHOUSE_SQL
-from quoteloom.schema import ATTEMPT_SCHEMA, CLEAN_SCHEMA, MEASURES, MESSAGE_SCHEMA, POSITION
-from quoteloom.sources.parquet import stream_parquet
-from quoteloom.sources.tables import read_table, table_path
+from quoteloom.schema import CLEAN_SCHEMA, MEASURES, MESSAGE_SCHEMA, POSITION
+from quoteloom.sources.tables import read_table, stream_table
 from quoteloom.streaming import boards, loaders, monitors
 
 
 def mirror_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A byte-for-byte copy of the topic, made by subscribing to it from the earliest offset."""
     copy = workspace.new_append_table(spark, "mirror", MESSAGE_SCHEMA)
-    topic = workspace.retained_topic(spark, data_dir)
-    loaders.mirror(spark, topic, copy, scratch_folder(spark, "checkpoint")).awaitTermination()
+    workspace.stream_topic(spark, data_dir, loaders.mirror, copy)
     return copy.read(spark)
 
 
@@ -164,7 +159,7 @@ FROM (SELECT *, unnest([0, 15, 30, 45]) AS back FROM typed) GROUP BY ALL
 
 def stream_publish_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's publish runs, recovered from the pauses between its messages."""
-    sessions = workspace.new_keyed_table(spark, "sessions", monitors.SESSION_SCHEMA, ["code", "started_at"])
+    sessions = monitors.SessionTable(scratch_folder(spark, "sessions"))
     workspace.stream_topic(spark, data_dir, monitors.watch_publish_sessions, sessions)
     return sessions.read(spark)
 
@@ -199,7 +194,7 @@ FROM usable WHERE isfinite(giadongcua) GROUP BY ALL HAVING n_closes > 1
 def stream_fetch_to_publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon each refresh run was followed by a message of its symbol; null for runs that never were."""
     lags = workspace.new_keyed_table(spark, "lags", monitors.PUBLISH_LAG_SCHEMA, ["run_id", "code"])
-    attempts = stream_parquet(spark, table_path(data_dir, "fetch_attempts"), ATTEMPT_SCHEMA)
+    attempts = stream_table(spark, data_dir, "fetch_attempts")
     checkpoint = scratch_folder(spark, "checkpoint")
     monitors.watch_publish_lag(attempts, workspace.retained_topic(spark, data_dir), lags, checkpoint).awaitTermination()
     return lags.read(spark)

@@ -9,15 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.folders import exists, is_single_process, scratch_folder
 from quoteloom.jobs.refresh import lay_out_history
-from quoteloom.operators.strict import REJECT_SCHEMA, VALID_ROW_SCHEMA
+from quoteloom.operators.strict import VALID_ROW_SCHEMA
 from quoteloom.schema import CLEAN_SCHEMA, QUOTE_KEY
-from quoteloom.sources.endpoint import Endpoint, HttpEndpoint, RecordedEndpoint
+from quoteloom.sources.quarantine import Quarantine
 from quoteloom.sources.stores import ParquetAppendTable, ParquetKeyedTable
 from quoteloom.sources.tables import read_table, table_path
 from quoteloom.sources.topics import ParquetTopic
 from quoteloom.streaming.replay import Replay
 
-ENDPOINT_URL_SETTING = "spark.quoteloom.endpoint.url"
 JDBC_URL_SETTING = "spark.quoteloom.jdbc.url"
 
 
@@ -45,8 +44,8 @@ def new_warehouse(spark: SparkSession) -> ParquetAppendTable:
     return new_append_table(spark, "warehouse", VALID_ROW_SCHEMA)
 
 
-def new_quarantine(spark: SparkSession) -> ParquetAppendTable:
-    return new_append_table(spark, "quarantine", REJECT_SCHEMA)
+def new_quarantine(spark: SparkSession) -> Quarantine:
+    return Quarantine(scratch_folder(spark, "quarantine"))
 
 
 def copy_of_store(spark: SparkSession, data_dir: str) -> ParquetKeyedTable:
@@ -70,14 +69,8 @@ def topic_replay(spark: SparkSession, data_dir: str, job: Callable[..., Streamin
 
 
 def stream_topic(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *arguments: object) -> None:
-    """Run a `topic_replay` to its end in log order, with a restart on the way."""
-    topic_replay(spark, data_dir, job, *arguments).run_in_order("msg_offset")
-
-
-def endpoint(spark: SparkSession, data_dir: str) -> Endpoint:
-    """The endpoint that the session names, or else a playback of the folder's log of requests."""
-    url = spark.conf.get(ENDPOINT_URL_SETTING, None)
-    return HttpEndpoint(url) if url else RecordedEndpoint(read_table(spark, data_dir, "fetch_attempts"))
+    """Run `job(spark, topic, *arguments, checkpoint)` over the folder's message log where it lies, to its end."""
+    job(spark, retained_topic(spark, data_dir), *arguments, scratch_folder(spark, "checkpoint")).awaitTermination()
 
 
 def jdbc_url(spark: SparkSession) -> str:

@@ -9,23 +9,23 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
 from itertools import islice
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode, urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quoteloom.folders import materialize
-from quoteloom.operators.pages import FIRST_ERROR_STATUS, MAX_TRIES, PAGE_LIMIT, limit_pages, limit_tries
+from quoteloom.operators.pages import FIRST_ERROR_STATUS, MAX_TRIES, PAGE_LIMIT
 from quoteloom.schema import ATTEMPT_SCHEMA
 
 _TRIES_PER_BATCH = 1024
@@ -54,15 +54,6 @@ class Answer(NamedTuple):
 Ask = Callable[[int, int], Answer]
 
 
-class Endpoint(Protocol):
-    """A source of paged price histories."""
-
-    policy: FetchPolicy
-
-    def fetch(self, symbols: DataFrame, run_id: int, page_limit: int = PAGE_LIMIT) -> DataFrame:
-        """Page through the history of every `code` in `symbols` and return one row per try."""
-
-
 @dataclass(frozen=True)
 class HttpEndpoint:
     """The live endpoint. At most `connections` symbols are fetched at a time, whatever the size of the cluster."""
@@ -78,12 +69,21 @@ class HttpEndpoint:
             raise ValueError(f"Not an HTTP address: {self.url!r}")
 
     def fetch(self, symbols: DataFrame, run_id: int, page_limit: int = PAGE_LIMIT) -> DataFrame:
-        def connect(symbol: dict) -> Ask:
-            return lambda page_index, _attempt_no: self.request(symbol["code"], page_index)
+        """Page through the history of every `code` in `symbols` and return one row per try."""
+        schema = to_arrow_schema(StructType.fromDDL(ATTEMPT_SCHEMA))
 
-        codes = _distinct_codes(symbols.repartition(self.connections, "code"))
+        def scan(code: str) -> Iterator[dict]:
+            tries = scan_symbol(lambda page_index, _attempt_no: self.request(code, page_index), self.policy, page_limit)
+            return (dict(zip(schema.names, (run_id, code, page, nth, *answer))) for page, nth, answer in tries)
+
+        def scan_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tries = (row for batch in batches for code in batch["code"].to_pylist() for row in scan(code))
+            while rows := list(islice(tries, _TRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+        codes = symbols.select("code").dropna().repartition(self.connections, "code").distinct()
         # Written out at once: evaluating the frame again would repeat the requests and could get other answers.
-        return materialize(_scan_all(codes, connect, self.policy, run_id, page_limit), "fetch")
+        return materialize(codes.mapInArrow(scan_partition, ATTEMPT_SCHEMA), "fetch")
 
     def request(self, code: str, page_index: int) -> Answer:
         """Ask once for one page. Failures of the network or the server are answers too, and raise nothing."""
@@ -101,30 +101,6 @@ class HttpEndpoint:
         return Answer(requested_at, int(1000 * (time.monotonic() - started)), status, body)
 
 
-@dataclass(frozen=True)
-class RecordedEndpoint:
-    """Answers each symbol as the endpoint did in its latest logged run, for dry runs and for trying another policy.
-
-    A request that the log does not hold goes unanswered, and nothing pauses.
-    """
-
-    attempts: DataFrame
-    policy: FetchPolicy = FetchPolicy()
-
-    def fetch(self, symbols: DataFrame, run_id: int, page_limit: int = PAGE_LIMIT) -> DataFrame:
-        latest_first = Window.partitionBy("code").orderBy(F.desc("run_id"))
-        recordings = (
-            limit_tries(limit_pages(self.attempts, page_limit), self.policy.max_tries)
-            .withColumn("age", F.rank().over(latest_first))
-            .where(F.col("age") == 1)
-            .groupBy("code")
-            .agg(F.collect_list(F.struct("page_index", "attempt_no", *Answer._fields)).alias("tries"))
-        )
-        codes = _distinct_codes(symbols).join(recordings, "code", "left")
-        policy = replace(self.policy, pause_after_page=0, pause_after_failure=0)
-        return _scan_all(codes, _play_back, policy, run_id, page_limit)
-
-
 def scan_symbol(ask: Ask, policy: FetchPolicy, page_limit: int) -> Iterator[tuple[int, int, Answer]]:
     """Page number, try number and answer of each request, up to the first page that fails for good or has no rows."""
     for page_index in range(1, page_limit + 1):
@@ -156,32 +132,3 @@ def count_rows(answer: Answer) -> int | None:
         case dict():
             return 0
     return None
-
-
-def _distinct_codes(symbols: DataFrame) -> DataFrame:
-    return symbols.select("code").dropna().distinct()
-
-
-def _play_back(symbol: dict) -> Ask:
-    answers = {(row.pop("page_index"), row.pop("attempt_no")): Answer(**row) for row in symbol["tries"] or []}
-    run_end = max((answer.requested_at for answer in answers.values()), default=datetime.fromtimestamp(0, timezone.utc))
-    return lambda page_index, attempt_no: answers.get((page_index, attempt_no), Answer(run_end, None, None, None))
-
-
-def _scan_all(
-    symbols: DataFrame, connect: Callable[[dict], Ask], policy: FetchPolicy, run_id: int, page_limit: int
-) -> DataFrame:
-    """Scan each task's symbols one after the other. `connect` gives the way to ask for a symbol's pages."""
-    schema = to_arrow_schema(StructType.fromDDL(ATTEMPT_SCHEMA))
-
-    def scan_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tries = (
-            dict(zip(schema.names, (run_id, symbol["code"], page_index, attempt_no, *answer)))
-            for batch in batches
-            for symbol in batch.to_pylist()
-            for page_index, attempt_no, answer in scan_symbol(connect(symbol), policy, page_limit)
-        )
-        while rows := list(islice(tries, _TRIES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return symbols.mapInArrow(scan_partition, ATTEMPT_SCHEMA)

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.folders import appending, exists, matching_paths
+from quoteloom.folders import appending, matching_names, matching_paths, move_entries
 from quoteloom.functions.cells import empty_as_null
+from quoteloom.functions.csv_text import join_cells
 from quoteloom.functions.json_text import decode_utf8, null_as_empty
-from quoteloom.operators.joins import broadcast_if_small
+from quoteloom.operators.csv_files import parse_files
+from quoteloom.operators.history import extra_names
 from quoteloom.schema import CELL_FIELDS, WIRE_FIELDS
 from quoteloom.sources.parquet import no_rows
 
-_FILE_SCHEMA = ", ".join(["line_no bigint", *(f"{field} string" for field in WIRE_FIELDS), "run_id bigint"])
+_FILE_COLUMNS = {"line_no": "bigint", **dict.fromkeys(WIRE_FIELDS, "string"), "run_id": "bigint"}
+_FILE_SCHEMA = ", ".join(map(" ".join, _FILE_COLUMNS.items()))
+_LINES_PER_WIDE_FILE = 4096
 
 # Doubled quotes, plain backslashes and no trimming: every cell comes back as it was written.
 _DIALECT = {
@@ -27,7 +32,11 @@ _DIALECT = {
 }
 _READ_STRICTLY = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
-_FEW_SYMBOLS = 1000
+# Tasks move their own files into a staged rewrite. That is safe there, as nothing reads it before it is marked.
+_STAGING = {
+    "mapreduce.fileoutputcommitter.algorithm.version": 2,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
 
 
 @dataclass(frozen=True)
@@ -36,49 +45,102 @@ class CsvHistory:
 
     A line holds `line_no`, which carries the order of a symbol's rows across its files, then the wire fields as text,
     and the `run_id` of the refresh that added the row.
+
+    A rewrite is staged under `_rewrites` and counts from the moment that it is complete there. Its folders are then
+    swapped in, by the next writer if this one dies. The folders that they replace are kept, as `superseded_folders`.
     """
 
     root: str
 
     def read(self, spark: SparkSession, symbols: DataFrame | None = None) -> DataFrame:
-        """The rows of all symbols, or of each `code` in `symbols`. Empty cells are null.
+        """The rows of all symbols, or of each `code` in `symbols`; no other symbol's files are opened.
 
-        A missing history is empty. A file with another header is an error, so that it is not overwritten unread. So is
-        a rewrite that died while swapping folders, as a symbol caught in between would look new and lose its past.
+        Empty cells are null, and a missing history is empty. A file with another header is an error, so that it is not
+        overwritten unread.
         """
-        if staged := matching_paths(spark, f"{self.root}/.spark-staging-*/symbol=*"):
-            raise RuntimeError(f"A rewrite is unfinished: move {staged[0]} and the folders beside it into {self.root}")
-        if symbols is None:
-            return self._read_folders(spark, [self.root] if exists(spark, self.root) else [])
-        wanted = symbols.select("code").dropna().distinct()
-        names = [name for (name,) in wanted.select(_folder_name()).head(_FEW_SYMBOLS + 1)]
-        if len(names) > _FEW_SYMBOLS:
-            return self.read(spark).join(broadcast_if_small(wanted), "code", "left_semi")
-        # For a few symbols, the other folders are not even listed.
-        return self._read_folders(spark, matching_paths(spark, f"{self.root}/symbol={{{','.join(names)}}}"))
+        places = [self.root, *(f"{rewrite}/staged" for rewrite in self._complete_rewrites(spark))]
+        folders = {name: f"{place}/{name}" for place in places for name in _symbol_folders(spark, place)}
+        names = set(folders)
+        if symbols is not None:
+            names &= {f"symbol={name}" for (name,) in symbols.select(_folder_name()).distinct().collect()}
+
+        files = self._read_files(spark, [folders[name] for name in sorted(names)])
+        cells = (empty_as_null(F.col(field)).alias(field.lower()) for field in CELL_FIELDS)
+        further = files.columns[len(_FILE_COLUMNS) :]
+        return files.select(null_as_empty(F.col("code")).alias("code"), "line_no", *cells, "run_id", *further)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the history of each symbol in `rows`, and of no other."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").csv(self.root)
+        self.finish_rewrite(rows.sparkSession)
+        self._stage(rows, f"{self.root}/_rewrites/{uuid4().hex}/staged")
+        self.finish_rewrite(rows.sparkSession)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose `line_no` goes on from that of their symbol's stored rows."""
-        appending(self._writer(rows)).csv(self.root)
+        self.finish_rewrite(rows.sparkSession)
+        appending(_csv_writer(rows)).csv(self.root)
 
-    def _read_folders(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        schema = f"{_FILE_SCHEMA}, symbol string"
-        reader = spark.read.schema(schema).options(**_DIALECT, **_READ_STRICTLY, basePath=self.root)
-        files = reader.csv(folders) if folders else no_rows(spark, schema)
-        cells = (empty_as_null(F.col(field)).alias(field.lower()) for field in CELL_FIELDS)
-        return files.select(null_as_empty(F.col("code")).alias("code"), "line_no", *cells, "run_id")
+    def finish_rewrite(self, spark: SparkSession) -> None:
+        """Swap in the folders that are still staged. A job that writes what it reads calls this before it reads."""
+        for rewrite in self._complete_rewrites(spark):
+            if staged := _symbol_folders(spark, f"{rewrite}/staged"):
+                move_entries(spark, staged & _symbol_folders(spark, self.root), self.root, f"{rewrite}/replaced")
+                move_entries(spark, staged, f"{rewrite}/staged", self.root)
+
+    def superseded_folders(self, spark: SparkSession) -> list[str]:
+        """The finished rewrites with the files that they replaced, for the owner to keep as backups or to remove."""
+        return [path for path in self._complete_rewrites(spark) if not _symbol_folders(spark, f"{path}/staged")]
+
+    def _read_files(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        reader = spark.read.schema(_FILE_SCHEMA).options(**_DIALECT, **_READ_STRICTLY, recursiveFileLookup=True)
+        return reader.csv(folders) if folders else no_rows(spark, _FILE_SCHEMA)
+
+    def _stage(self, rows: DataFrame, folder: str) -> None:
+        _csv_writer(rows).options(**_STAGING).csv(folder)
+
+    def _complete_rewrites(self, spark: SparkSession) -> list[str]:
+        marker = "/staged/_SUCCESS"
+        return [path.removesuffix(marker) for path in matching_paths(spark, f"{self.root}/_rewrites/*{marker}")]
 
-    @staticmethod
-    def _writer(rows: DataFrame) -> DataFrameWriter:
-        # There is no shuffle here: numbering the lines has left each symbol in one task, or in several if it is large.
-        run_id = F.col("run_id") if "run_id" in rows.columns else F.lit(None).cast("bigint").alias("run_id")
-        fields = (F.col(field.lower()).alias(field) for field in WIRE_FIELDS)
-        files = rows.select("line_no", *fields, run_id, _folder_name().alias("symbol"))
-        return files.sortWithinPartitions("symbol", "line_no").write.partitionBy("symbol").options(**_DIALECT)
+
+class WideningHistory(CsvHistory):
+    """A history whose rows have a map `extras`. Each symbol's files gain a column for every name in its rows' maps.
+
+    It reads plain histories too, each file by its own header. Once widened, a history must always be opened this way.
+    """
+
+    def _read_files(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        reader, n_fixed = spark.read.options(wholetext=True, recursiveFileLookup=True), len(_FILE_COLUMNS)
+        texts = reader.format("text").load(folders) if folders else no_rows(spark, "value string")
+        files = parse_files(texts.select(F.input_file_name().alias("path"), F.col("value").alias("csv_text")))
+        is_sound = F.col("fault").isNull() & (F.slice("header", 1, n_fixed) == F.lit(list(_FILE_COLUMNS)))
+        refusal = F.raise_error(F.concat(F.lit("Not a sound history file: "), "path"))
+        lines = files.select(
+            F.slice("header", n_fixed + 1, F.size("header")).alias("names"),
+            F.explode(F.when(is_sound, F.col("records")).otherwise(refusal)).alias("cells"),
+        )
+        return lines.select(
+            *(F.col("cells")[nth].try_cast(kind).alias(name) for nth, (name, kind) in enumerate(_FILE_COLUMNS.items())),
+            F.map_from_arrays("names", F.slice("cells", n_fixed + 1, F.size("names"))).alias("extras"),
+        )
+
+    def _stage(self, rows: DataFrame, folder: str) -> None:
+        headers = extra_names(rows)
+        names, index = F.coalesce("names", F.array()), F.col("line_no") - 1
+        fixed = F.array(*(F.col(name.lower()).cast("string") for name in _FILE_COLUMNS))
+        header = join_cells(F.concat(F.lit(list(_FILE_COLUMNS)), names))
+        record = join_cells(F.concat(fixed, F.transform(names, lambda name: F.col("extras")[name])))
+        # Each file takes one block of a symbol's lines, and the block's first line brings the header.
+        text = F.concat_ws("\n", F.when(index % _LINES_PER_WIDE_FILE == 0, header), record)
+        lines = rows.join(headers, "code", "left").select(_folder_name().alias("symbol"), "line_no", text.alias("text"))
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = lines.repartition(tasks, "symbol", F.floor(index / _LINES_PER_WIDE_FILE))
+        writer = blocks.sortWithinPartitions("symbol", "line_no").drop("line_no").write.partitionBy("symbol")
+        writer.options(**_STAGING, maxRecordsPerFile=_LINES_PER_WIDE_FILE).text(folder)
+
+
+def history_at(root: str, keep_extras: bool = False) -> CsvHistory:
+    return WideningHistory(root) if keep_extras else CsvHistory(root)
 
 
 def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
@@ -92,6 +154,18 @@ def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _csv_writer(rows: DataFrame) -> DataFrameWriter:
+    # There is no shuffle here: numbering the lines has left each symbol in one task, or in several if it is large.
+    run_id = F.col("run_id") if "run_id" in rows.columns else F.lit(None).cast("bigint").alias("run_id")
+    fields = (F.col(field.lower()).alias(field) for field in WIRE_FIELDS)
+    files = rows.select("line_no", *fields, run_id, _folder_name().alias("symbol"))
+    return files.sortWithinPartitions("symbol", "line_no").write.partitionBy("symbol").options(**_DIALECT)
+
+
+def _symbol_folders(spark: SparkSession, parent: str) -> set[str]:
+    return set(matching_names(spark, f"{parent}/symbol=*"))
+
+
 def _folder_name() -> Column:
     """The symbol itself if that is safe on every file system, else a digest: a symbol may be any text, even empty."""
     code = F.col("code")

@@ -21,6 +21,7 @@ from quoteloom.schema import QUOTE_KEY
 from quoteloom.sources.parquet import no_rows
 
 _MARKER = "/_SUCCESS"
+_WRITE_NUMBERS = "first_write bigint, last_write bigint"
 
 
 class KeyedTable(Protocol):
@@ -34,10 +35,12 @@ class KeyedTable(Protocol):
 
 
 class AppendTable(Protocol):
-    """A table that only grows."""
+    """A table that only grows. One that is `finite_only` cannot hold NaN or infinity."""
+
+    finite_only: bool
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows. A table that remembers batches ignores one that it already holds."""
+        """Add rows, unless they are a named batch that the table already holds."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows."""
@@ -49,6 +52,7 @@ class ParquetAppendTable:
 
     path: str
     schema: str
+    finite_only = False
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         folder = f"{self.path}/batch-{batch or uuid4().hex}"
@@ -58,6 +62,11 @@ class ParquetAppendTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return _scan(spark, self.schema, _complete_folders(spark, f"{self.path}/batch-*/try-*"))
 
+    def batches(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The rows of each append, by its given or generated name."""
+        folders = _complete_folders(spark, f"{self.path}/batch-*/try-*")
+        return {folder.split("/")[-2].removeprefix("batch-"): _scan(spark, self.schema, [folder]) for folder in folders}
+
 
 class _Write(NamedTuple):
     number: int
@@ -65,7 +74,7 @@ class _Write(NamedTuple):
 
     @property
     def is_full(self) -> bool:
-        return self.folder.endswith("=full")
+        return not self.folder.endswith("=upsert")
 
 
 @dataclass(frozen=True)
@@ -73,7 +82,7 @@ class ParquetKeyedTable:
     """A table in which the last write of each key wins. It takes one writer at a time.
 
     An upsert costs only its own rows, however large the table. Reading merges the upserts since the last full write,
-    and once there are `max_upserts` of them they are folded into a new one.
+    and once there are `max_upserts` of them they are folded into a new one. That changes no row and no outcome.
     """
 
     path: str
@@ -91,7 +100,8 @@ class ParquetKeyedTable:
         self._add(rows, "full")
 
     def compact(self, spark: SparkSession) -> None:
-        self.replace(self.read(spark))
+        """Fold the live writes into one, in which each row keeps the numbers of its first and its last write."""
+        self._add(self._with_write_numbers(spark), "compacted", _WRITE_NUMBERS)
 
     def read(self, spark: SparkSession) -> DataFrame:
         writes = self._live_writes(spark)
@@ -116,18 +126,29 @@ class ParquetKeyedTable:
         self, spark: SparkSession, since: int, replaced: str = "replaced", kept: str = "kept"
     ) -> DataFrame:
         """The current rows, each with the `outcome` of the upserts after write `since`: inserted, replaced or kept."""
-        writes = self._live_writes(spark)
-        if any(write.is_full and write.number > since for write in writes):
-            raise ValueError(f"{self.path} was replaced or compacted after write {since}")
-        rows = self._rows(spark, writes)
-        outcome = (
-            F.when(F.min("write_no") > since, "inserted").when(F.max("write_no") > since, replaced).otherwise(kept)
+        later = (number for number in self._write_numbers(spark) if number > since)
+        if any(_complete_folders(spark, f"{self.path}/write_no={number}/write_kind=full") for number in later):
+            raise ValueError(f"{self.path} was replaced after write {since}")
+        first, last = F.col("first_write"), F.col("last_write")
+        outcome = F.when(first > since, "inserted").when(last > since, replaced).otherwise(kept)
+        return self._with_write_numbers(spark).withColumn("outcome", outcome).drop(first, last)
+
+    def _with_write_numbers(self, spark: SparkSession) -> DataFrame:
+        """The current rows, each with the `first_write` and the `last_write` of its key."""
+        return (
+            self._rows(spark, self._live_writes(spark), _WRITE_NUMBERS)
+            .groupBy(*self.keys)
+            .agg(
+                F.max_by(F.struct(*StructType.fromDDL(self.schema).names), "write_no").alias("row"),
+                F.min(F.coalesce("first_write", "write_no")).alias("first_write"),
+                F.max(F.coalesce("last_write", "write_no")).alias("last_write"),
+            )
+            .select("row.*", "first_write", "last_write")
         )
-        latest = F.max_by(F.struct(*rows.drop("write_no").columns), "write_no")
-        return rows.groupBy(*self.keys).agg(latest.alias("row"), outcome.alias("outcome")).select("row.*", "outcome")
 
-    def _add(self, rows: DataFrame, kind: str) -> None:
-        _write(rows, self.schema, f"{self.path}/write_no={self.last_write_no(rows.sparkSession) + 1}/write_kind={kind}")
+    def _add(self, rows: DataFrame, kind: str, *more_columns: str) -> None:
+        folder = f"{self.path}/write_no={self.last_write_no(rows.sparkSession) + 1}/write_kind={kind}"
+        _write(rows, ", ".join([self.schema, *more_columns]), folder)
 
     def _write_numbers(self, spark: SparkSession) -> list[int]:
         return sorted(int(folder.rpartition("=")[2]) for folder in matching_paths(spark, f"{self.path}/write_no=*"))
@@ -142,8 +163,8 @@ class ParquetKeyedTable:
                 break
         return newest_first[::-1]
 
-    def _rows(self, spark: SparkSession, writes: Sequence[_Write]) -> DataFrame:
-        schema = f"{self.schema}, write_no bigint, write_kind string"
+    def _rows(self, spark: SparkSession, writes: Sequence[_Write], *more_columns: str) -> DataFrame:
+        schema = ", ".join([self.schema, *more_columns, "write_no bigint, write_kind string"])
         return _scan(spark, schema, [write.folder for write in writes], basePath=self.path).drop("write_kind")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.schema import ATTEMPT_SCHEMA, CELLS_SCHEMA, CLEAN_SCHEMA, MESSAGE_SCHEMA, POSITION, WAREHOUSE_SCHEMA
-from quoteloom.sources.parquet import read_parquet
+from quoteloom.sources.parquet import read_parquet, stream_parquet
 
 SCHEMAS = {
     "fetch_attempts": ATTEMPT_SCHEMA,
@@ -35,3 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, table) for table in tables]
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return stream_parquet(spark, table_path(data_dir, table), SCHEMAS[table])

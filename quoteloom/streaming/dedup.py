@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.folders import held, materialize
+from quoteloom.folders import create_marker, held, matching_names, temporary_folder
 from quoteloom.operators.joins import left_join_skewed
 from quoteloom.operators.ordering import keep_first
 from quoteloom.schema import LOG_ORDER
-from quoteloom.sources.stores import AppendTable, ParquetKeyedTable
-from quoteloom.streaming.runner import for_each_batch
+from quoteloom.sources.stores import AppendTable
+from quoteloom.streaming.journal import Journal
+from quoteloom.streaming.runner import batch_number, for_each_batch
+
+_MICROS_PER_DAY = 86_400_000_000
+_DAWN_OF_TIME = -(1 << 62)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = LOG_ORDER) -> DataFrame:
@@ -33,40 +38,78 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]
     return seen.where("is_new").select("first.*")
 
 
+@dataclass(frozen=True)
+class ExpiringMemory:
+    """The keys that a stream let through, each with the microsecond `seen`, on a shelf for that day.
+
+    Each batch leaves a horizon that never moves back. A key seen at or before it is forgotten.
+    """
+
+    checkpoint: str
+    key_schema: str
+
+    def horizon(self, spark: SparkSession, batch_no: int) -> int:
+        """The horizon after a batch."""
+        return max(map(int, matching_names(spark, f"{self.checkpoint}/horizons/{batch_no}/*")), default=_DAWN_OF_TIME)
+
+    def read(self, spark: SparkSession, batch_no: int) -> DataFrame:
+        """What is remembered after a batch. The shelves of earlier days are not opened."""
+        horizon = self.horizon(spark, batch_no)
+        days = (day for day in self._journal.shelves(spark) if day >= horizon // _MICROS_PER_DAY)
+        is_remembered = (F.col("seen") > horizon) & (F.col("batch_no") <= batch_no)
+        return self._journal.read(spark, days).where(is_remembered).drop("batch_no")
+
+    def add(self, sightings: DataFrame, batch_no: int, horizon: int) -> None:
+        seen = F.col("seen")
+        day = F.call_function("div", seen - F.pmod(seen, _MICROS_PER_DAY), F.lit(_MICROS_PER_DAY))
+        self._journal.add(sightings.where(seen > horizon), day, batch_no)
+        if horizon != self.horizon(sightings.sparkSession, batch_no):
+            create_marker(sightings.sparkSession, f"{self.checkpoint}/horizons/{batch_no}/{horizon}")
+
+    def expired_folders(self, spark: SparkSession, batch_no: int) -> list[str]:
+        """The shelves that no batch after this committed one opens, for the owner to remove."""
+        first_day = self.horizon(spark, batch_no) // _MICROS_PER_DAY
+        return self._journal.folders(day for day in self._journal.shelves(spark) if day < first_day)
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(f"{self.checkpoint}/memory", f"{self.key_schema}, seen bigint")
+
+
 def append_unless_recent(
     stream: DataFrame, keys: Sequence[str], span: timedelta, log: AppendTable, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Append each message unless its key was let through less than `span` of sending time before.
 
     A watermark would keep keys for twice the span and would discard late messages unseen. Here a key counts as new
-    again exactly `span` after it passed, and a late message with a new key passes. The memory is a table beside the
-    checkpoint, which sheds the keys that had expired when the oldest message of a batch was sent.
+    again exactly `span` after it passed. It is forgotten after the batch in which the newest sending time of the
+    stream gets that far, where a time in the future counts as now. A late message passes unless its key is still
+    remembered, and never holds the forgetting back.
     """
     sent, seen, span_micros = F.unix_micros("sent_at"), F.col("seen"), span // timedelta(microseconds=1)
     sighting = [*keys, sent.alias("seen")]
-    memory = ParquetKeyedTable(f"{checkpoint}/memory", stream.select(*sighting).schema.toDDL(), keys)
-
-    def earliest(messages: DataFrame) -> int | None:
-        return messages.agg(F.min(sent)).first()[0]
+    memory = ExpiringMemory(checkpoint, stream.select(*keys).schema.toDDL())
 
-    def not_recent(messages: DataFrame, remembered: DataFrame) -> DataFrame:
-        due = left_join_skewed(messages, remembered, keys).where(seen.isNull() | (sent >= seen + span_micros))
+    def not_recent(messages: DataFrame, sightings: DataFrame) -> DataFrame:
+        latest = sightings.groupBy(*keys).agg(F.max(seen).alias("seen"))
+        due = left_join_skewed(messages, latest, keys).where(seen.isNull() | (sent >= seen + span_micros))
         return keep_first(due, keys, ["sent_at", *LOG_ORDER]).select(messages.columns)
 
     def write(messages: DataFrame, batch: str) -> None:
-        with held(messages):
-            start = earliest(messages)
-            remembered = memory.read(messages.sparkSession).where(seen + span_micros > start)
+        spark, batch_no = messages.sparkSession, batch_number(batch)
+        remembered, horizon = memory.read(spark, batch_no - 1), memory.horizon(spark, batch_no - 1)
+        with held(messages), temporary_folder(spark, "passed") as folder:
+            reached = F.max(F.when(sent.isNotNull(), F.least(sent, F.unix_micros(F.current_timestamp()))))
+            start, horizon = messages.agg(F.min(sent), F.greatest(reached - span_micros, F.lit(horizon))).first()
+            passed = messages.limit(0)
             # A key passes at most once in a span. A batch that covers more, as in a backfill, is taken span by span.
             while start is not None:
-                end = start + span_micros
-                with held(not_recent(messages.where(sent.between(start, end - 1)), remembered)) as passed:
-                    log.append(passed, f"{batch}-{start}")
-                    sightings = remembered.union(passed.select(*sighting)).groupBy(*keys).agg(F.max(seen).alias("seen"))
-                    start = earliest(messages.where(sent >= end))
-                    if start is None:
-                        memory.replace(sightings)
-                    else:
-                        remembered = materialize(sightings, "memory")
+                end, path = start + span_micros, f"{folder}/{start}"
+                in_span = messages.where(sent.between(start, end - 1))
+                not_recent(in_span, remembered.union(passed.select(*sighting))).write.parquet(path)
+                passed = passed.union(spark.read.schema(messages.schema).parquet(path))
+                start = messages.where(sent >= end).agg(F.min(sent)).first()[0]
+            log.append(passed, batch)
+            memory.add(passed.select(*sighting), batch_no, horizon)
 
     return for_each_batch(stream, write, checkpoint, every)

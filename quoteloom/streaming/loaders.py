@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.folders import appending, held, scratch_folder
+from quoteloom.folders import appending, held, scratch_folder, written_apart
 from quoteloom.functions.instants import utc_date
 from quoteloom.functions.numbers import add_up
 from quoteloom.jobs import warehouse as warehouse_jobs
@@ -74,6 +75,29 @@ def load_warehouse(
     return for_each_batch(topic.stream(spark), write, checkpoint, every)
 
 
+def listen_until_error(
+    spark: SparkSession, topic: Topic, warehouse: AppendTable, checkpoint: str | None = None, every: str | None = None
+) -> None:
+    """Append messages in log order, until the first bad one ends the stream with a `BadMessageError`.
+
+    Without a checkpoint, every start reads the topic from its beginning. With one, a restart adds no row twice.
+    """
+    errors = []
+
+    def write(messages: DataFrame, batch: str) -> None:
+        if stopper := warehouse_jobs.load_until_error(messages, warehouse, batch):
+            errors.append(warehouse_jobs.BadMessageError(stopper))
+            raise errors[0]
+
+    query = for_each_batch(topic.stream(spark), write, checkpoint or scratch_folder(spark, "listening"), every)
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        if errors:
+            raise errors[0] from None
+        raise
+
+
 def load_both_stores(
     spark: SparkSession,
     topic: Topic,
@@ -90,15 +114,15 @@ def load_both_stores(
     """
 
     def write(rows: DataFrame, batch: str) -> None:
-        with held(rows):
-            store.upsert(rows.where("for_store").select(*CLEAN_COLUMNS))
-            validated = rows.where(~F.col("for_store"))
-            warehouse.append(strict.valid_rows(validated), batch)
-            quarantine.append(strict.rejects(validated), batch)
+        with written_apart(rows, F.col("destination"), 3) as (rejected, valid, first_seen):
+            store.upsert(first_seen.select(*CLEAN_COLUMNS))
+            warehouse.append(strict.valid_rows(valid), batch)
+            quarantine.append(strict.rejects(rejected), batch)
 
     messages = topic.stream(spark)
-    for_store = first_arrivals(usable_quotes(messages), QUOTE_KEY).withColumn("for_store", F.lit(True))
-    for_warehouse = strict.slimmed(strict.validate(messages)).withColumn("for_store", F.lit(False))
+    validated = strict.slimmed(warehouse_jobs.validate_for(warehouse, messages))
+    for_warehouse = validated.withColumn("destination", F.col("reason").isNull().cast("int"))
+    for_store = first_arrivals(usable_quotes(messages), QUOTE_KEY).withColumn("destination", F.lit(2))
     return for_each_batch(for_store.unionByName(for_warehouse, allowMissingColumns=True), write, checkpoint, every)
 
 
@@ -136,6 +160,7 @@ def extend_history(attempts: DataFrame, history_dir: str, checkpoint: str, every
     history = CsvHistory(history_dir)
 
     def write(runs: DataFrame, _batch: str) -> None:
+        history.finish_rewrite(runs.sparkSession)
         with held(fetched_rows(runs)) as fetched:
             stored = history.read(runs.sparkSession, symbols=fetched)
             with held(stored.select(*QUOTE_KEY, "line_no")) as stored_lines:

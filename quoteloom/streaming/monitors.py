@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.folders import held
 from quoteloom.functions.numbers import finite
-from quoteloom.operators.joins import broadcast_if_small
 from quoteloom.operators.lenient import typed_messages, usable_quotes
 from quoteloom.operators.ordering import block_of, with_running
 from quoteloom.schema import QUOTE_KEY
-from quoteloom.sources.stores import KeyedTable, ParquetAppendTable, ParquetKeyedTable
+from quoteloom.sources.stores import KeyedTable, ParquetAppendTable
 from quoteloom.sources.topics import Topic
-from quoteloom.streaming.runner import for_each_batch, upsert_into
+from quoteloom.streaming.journal import Journal, shelves_of
+from quoteloom.streaming.runner import batch_number, for_each_batch, upsert_into
+
+CONFLICT_SHELVES = 128
 
 TRAFFIC_SCHEMA = "window_start timestamp, partition_no int, n_messages bigint, n_dropped bigint, value_bytes bigint"
 SESSION_SCHEMA = (
@@ -44,54 +49,92 @@ def watch_traffic(
     return upsert_into(rows, metrics, checkpoint, every)
 
 
-def watch_publish_sessions(
-    spark: SparkSession,
-    topic: Topic,
-    sessions: ParquetKeyedTable,
-    checkpoint: str,
-    every: str | None = None,
-    longest_pause: str = "60 seconds",
-) -> StreamingQuery:
-    """Keep each symbol's publish runs: its stretches of messages without a pause longer than `longest_pause`.
+@dataclass(frozen=True)
+class SessionTable:
+    """Each symbol's stretches of messages without a pause longer than `longest_pause`, in a folder.
 
-    A late message can unite two sessions, so every batch replaces the table instead of adding to it.
+    A batch stores only its own sessions. Those that touch across batches, as when a late message unites two, are joined
+    on reading.
     """
+
+    path: str
+    longest_pause: timedelta = timedelta(seconds=60)
+
+    def add(self, quotes: DataFrame, batch: str) -> None:
+        singles = quotes.select(
+            "code",
+            *(F.col("sent_at").alias(name) for name in ("started_at", "ended_at")),
+            F.lit(1).alias("n_messages"),
+            *(F.col("ngay").alias(name) for name in ("oldest_day", "newest_day")),
+        ).dropna()
+        # No pause fits into a stretch of its own length, so such stretches reduce a flooding symbol before the shuffle.
+        start = F.unix_micros("started_at")
+        stretches = _sum_up_sessions(singles, start - F.pmod(start, self._pause_micros))
+        self._table.append(self._join_touching(stretches), batch)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._join_touching(self._table.read(spark))
+
+    def _join_touching(self, sessions: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("code").orderBy("started_at")
+        reached = F.max(F.unix_micros("ended_at")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        paused = sessions.withColumn("paused", F.unix_micros("started_at") - reached > self._pause_micros)
+        return _sum_up_sessions(paused.withColumn("nth", F.count_if("paused").over(in_order)), F.col("nth"))
+
+    @property
+    def _pause_micros(self) -> int:
+        return self.longest_pause // timedelta(microseconds=1)
+
+    @property
+    def _table(self) -> ParquetAppendTable:
+        return ParquetAppendTable(self.path, SESSION_SCHEMA)
+
+
+def _sum_up_sessions(parts: DataFrame, session: Column) -> DataFrame:
+    combine = {"started_at": F.min, "ended_at": F.max, "n_messages": F.sum, "oldest_day": F.min, "newest_day": F.max}
+    grouped = parts.groupBy("code", session.alias("session"))
+    return grouped.agg(*(function(name).alias(name) for name, function in combine.items())).drop("session")
+
+
+def watch_publish_sessions(
+    spark: SparkSession, topic: Topic, sessions: SessionTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep each symbol's publish runs, as told by the pauses between its messages."""
     quotes = usable_quotes(topic.stream(spark), carry=("sent_at",), measures=())
-    found = quotes.groupBy("code", F.session_window("sent_at", longest_pause)).agg(
-        F.min("sent_at").alias("started_at"),
-        F.max("sent_at").alias("ended_at"),
-        F.count("*").alias("n_messages"),
-        F.min("ngay").alias("oldest_day"),
-        F.max("ngay").alias("newest_day"),
-    )
-    return for_each_batch(found, lambda rows, _batch: sessions.replace(rows), checkpoint, every, mode="complete")
+    return for_each_batch(quotes, sessions.add, checkpoint, every)
 
 
 def watch_conflicts(
-    spark: SparkSession, topic: Topic, conflicts: KeyedTable, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    conflicts: KeyedTable,
+    checkpoint: str,
+    every: str | None = None,
+    n_shelves: int = CONFLICT_SHELVES,
 ) -> StreamingQuery:
     """Keep the quotes that were sent with more than one close, keyed by `code` and `ngay`.
 
-    State is one counter per quote and close rather than a set per quote, which could grow without bound. The counters
-    are mirrored in a table beside the checkpoint, from which the quotes that a batch touched are summed up.
+    There is one counter per quote and close rather than a set per quote, which could grow without bound. The counters
+    lie beside the checkpoint, shelved by symbol, and a batch sums up only the quotes that it touched, from their
+    shelves. A checkpoint must keep its `n_shelves`.
     """
-    closes = ParquetKeyedTable(f"{checkpoint}/closes", _CLOSES_SCHEMA, (*QUOTE_KEY, "close"))
-
-    def write(counters: DataFrame, _batch: str) -> None:
-        with held(counters):
-            closes.upsert(counters)
-            touched = broadcast_if_small(counters.select(*QUOTE_KEY).distinct())
-            summed = closes.read(counters.sparkSession).groupBy(*QUOTE_KEY).agg(
-                F.count("*").alias("n_closes"),
+    closes, shelf = Journal(f"{checkpoint}/closes", _CLOSES_SCHEMA), F.pmod(F.xxhash64("code"), n_shelves)
+
+    def write(priced: DataFrame, batch: str) -> None:
+        with held(priced.groupBy(*priced.columns).count()) as counters:
+            closes.add(counters, shelf, batch_number(batch))
+            shelved = closes.read(counters.sparkSession, shelves_of(counters, shelf))
+            summed = shelved.join(counters, list(QUOTE_KEY), "left_semi").groupBy(*QUOTE_KEY).agg(
+                F.count_distinct("close").alias("n_closes"),
                 F.min("close").alias("min_close"),
                 F.max("close").alias("max_close"),
                 F.sum("count").alias("n_messages"),
             )
-            conflicts.upsert(summed.join(touched, list(QUOTE_KEY), "left_semi").where(F.col("n_closes") > 1))
+            conflicts.upsert(summed.where(F.col("n_closes") > 1))
 
     quotes = usable_quotes(topic.stream(spark), carry=(), measures=("giadongcua",))
-    priced = quotes.select(*QUOTE_KEY, finite("giadongcua").alias("close")).dropna()
-    return for_each_batch(priced.groupBy(*priced.columns).count(), write, checkpoint, every)
+    with_close = quotes.select(*QUOTE_KEY, finite("giadongcua").alias("close")).dropna()
+    return for_each_batch(with_close, write, checkpoint, every)
 
 
 def watch_publish_lag(
@@ -100,24 +143,27 @@ def watch_publish_lag(
     """Keep, by `run_id` and `code`, how soon each run in a stream of page requests was followed by a message.
 
     A run shows up unmatched at once and is updated when its message comes. A join of the two streams would pair every
-    run with every message of its hour. Instead, starts and messages go into one timeline beside the checkpoint, and
-    each batch settles the runs within an hour of what it brought.
+    run with every message of its hour. Instead, starts and messages go into one timeline beside the checkpoint,
+    shelved by hour, and each batch settles its symbols' runs in the hours that it touched and those just before.
     """
     starts = attempts.where((F.col("page_index") == 1) & (F.col("attempt_no") == 1)).select(
         "code", F.unix_micros("requested_at").alias("micros"), "run_id"
     )
     quotes = usable_quotes(topic.stream(attempts.sparkSession), carry=("sent_at",), measures=())
     sends = quotes.select("code", F.unix_micros("sent_at").alias("micros"))
-    timeline = ParquetAppendTable(f"{checkpoint}/timeline", _TIMELINE_SCHEMA)
+    timeline, hour = Journal(f"{checkpoint}/timeline", _TIMELINE_SCHEMA), block_of("micros", _MICROS_PER_HOUR)
 
     def write(arrivals: DataFrame, batch: str) -> None:
-        with held(arrivals.distinct()) as events:
-            timeline.append(events, batch)
-            first, last = events.agg(F.min("micros"), F.max("micros")).first()
-            if first is not None:
-                is_near = F.col("micros").between(first - _MICROS_PER_HOUR, last + _MICROS_PER_HOUR)
-                nearby = timeline.read(events.sparkSession).where(is_near)
-                lags.upsert(_publish_lags(nearby).where(F.unix_micros("started_at") <= last))
+        with held(arrivals.dropna(subset=["code", "micros"]).distinct()) as events:
+            timeline.add(events, hour, batch_number(batch))
+            settled = {touched - back for touched in shelves_of(events, hour) for back in (0, 1)}
+            nearby = (
+                timeline.read(events.sparkSession, settled | {earlier + 1 for earlier in settled})
+                .where(F.col("run_id").isNull() | hour.isin(*settled))
+                .join(events.select("code").distinct(), "code", "left_semi")
+            )
+            with held(nearby.drop("batch_no").distinct()) as relevant:
+                lags.upsert(_publish_lags(relevant))
 
     return for_each_batch(starts.unionByName(sends, allowMissingColumns=True), write, checkpoint, every)
 

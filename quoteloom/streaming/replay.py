@@ -9,15 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.folders import scratch_folder
-from quoteloom.operators.ordering import value_range
 from quoteloom.sources.parquet import append_text_rows
 
-INSTALMENTS = 2
-
 StartJob = Callable[[str, str], StreamingQuery]
 
 
@@ -34,10 +30,3 @@ class Replay:
         """Deliver the rows that meet a condition and wait until the job has worked them off."""
         append_text_rows(self._log.where(instalment), self._inbox)
         self._start_job(self._inbox, self._checkpoint).awaitTermination()
-
-    def run_in_order(self, position: str, instalments: int = INSTALMENTS) -> None:
-        """Deliver the whole log in equal ranges of a whole-number column, lowest first."""
-        lowest, highest = value_range(self._log, position)
-        step = (highest - lowest) // instalments + 1
-        for first in range(lowest, highest + 1, step):
-            self.run(F.col(position).between(first, min(first + step - 1, highest)))

@@ -19,8 +19,6 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Reduces the messages of a flooding symbol to sessions before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 _FEWEST_ON_A_CLUSTER = 200
@@ -48,13 +46,18 @@ def for_each_batch(
     return start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write_named), checkpoint, every)
 
 
+def batch_number(batch: str) -> int:
+    """The place, from 0, of a batch of that name in its stream."""
+    return int(batch.rpartition("-")[2])
+
+
 def upsert_into(stream: DataFrame, table: KeyedTable, checkpoint: str, every: str | None) -> StreamingQuery:
     """Keep a table up to date with the rows that each batch changes."""
     return for_each_batch(stream, lambda rows, _batch: table.upsert(rows), checkpoint, every)
 
 
 def append_into(stream: DataFrame, table: AppendTable, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Append each batch to a table, exactly once if the table remembers batches."""
+    """Append each batch to a table exactly once."""
 
     def append(rows: DataFrame, batch: str) -> None:
         with held(rows):

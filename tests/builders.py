@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from quoteloom.schema import WAREHOUSE_NUMBERS
 from quoteloom.sources.tables import SCHEMAS, table_path
 
 NOON = datetime(2024, 12, 2, 12, tzinfo=timezone.utc)
@@ -81,6 +82,21 @@ def history_row(line_no: int, code: str = "AAA", day: str | None = "02/01/2024",
     return {name.lower(): value for name, value in wire_quote(code, day, **fields).items()} | {"line_no": line_no}
 
 
+def day(number: int) -> date:
+    """Days counted from Monday, 1 January 2024."""
+    return date(2024, 1, 1) + timedelta(number)
+
+
+def stored_series(code: str = "A", first: int = 0, **columns: Iterable) -> list[dict]:
+    """Store rows on consecutive days with the given values."""
+    rows = enumerate(zip(*columns.values()), first)
+    return [{"code": code, "ngay": day(number), **dict(zip(columns, values))} for number, values in rows]
+
+
+def warehouse_row(code: str | None, day_number: int = 0, **numbers: float | None) -> dict:
+    return {"ngay": day(day_number), "code": code, **dict.fromkeys(WAREHOUSE_NUMBERS, 0), **numbers}
+
+
 def priced_rows(code: str, returns: Iterable[float], start: date = date(2024, 1, 1)) -> list[dict]:
     """Store rows on consecutive days whose adjusted prices have the given returns."""
     prices = 20 * np.cumprod([1, *(1 + ret for ret in returns)])

@@ -2,14 +2,17 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 
-from quoteloom.operators.strict import REJECT_SCHEMA, VALID_ROW_SCHEMA
+from quoteloom.operators.strict import VALID_ROW_SCHEMA
 from quoteloom.session import local_session
+from quoteloom.sources.quarantine import Quarantine
 from quoteloom.sources.stores import ParquetAppendTable
 from quoteloom.sources.tables import SCHEMAS
 from tests.awkward import awkward_tables
-from tests.builders import write_tables
+from tests.builders import day, write_tables
+from tests.compare import assert_same_table
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -53,5 +58,17 @@ def warehouse(tmp_path) -> ParquetAppendTable:
 
 
 @pytest.fixture
-def quarantine(tmp_path) -> ParquetAppendTable:
-    return ParquetAppendTable(str(tmp_path / "quarantine"), REJECT_SCHEMA)
+def quarantine(tmp_path) -> Quarantine:
+    return Quarantine(str(tmp_path / "quarantine"))
+
+
+@pytest.fixture
+def check(spark, tmp_path):
+    """Assert that a query gives the expected rows on the given tables, in a calendar of four weeks with weekends."""
+
+    def run(query, expected, **tables):
+        calendar = [{"cal_date": day(number), "is_open": number % 7 < 5} for number in range(28)]
+        result = query(spark, write_tables(tmp_path, {"market_calendar": calendar, **tables})).toArrow()
+        assert_same_table(result, pa.table(list(map(list, zip(*expected))), schema=result.schema))
+
+    return run

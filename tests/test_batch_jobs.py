@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from datetime import date
+from types import SimpleNamespace
+from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from quoteloom.jobs import store as store_jobs
 from quoteloom.jobs import warehouse as jobs
+from quoteloom.plans.workspace import jdbc_url
 from quoteloom.schema import CLEAN_SCHEMA, WAREHOUSE_SCHEMA
-from quoteloom.sources.stores import ParquetKeyedTable
+from quoteloom.sources.databases import JdbcTable
+from quoteloom.sources.stores import ParquetAppendTable, ParquetKeyedTable
 from quoteloom.sources.topics import ParquetTopic
-from tests.builders import attempt, column, deliver, frame, history_row, message, page_body, wire_quote
+from tests.builders import attempt, column, deliver, frame, history_row, message, page_body, warehouse_row, wire_quote
 
 # Made-up bytes that are no valid UTF-8.
 BROKEN = b"{\xff"
@@ -70,6 +75,50 @@ def test_a_second_merge_writes_nothing(spark, tmp_path, topic, quarantine):
     for _ in range(2):
         jobs.merge(spark, topic, table, quarantine)
     assert table.read_outcomes(spark, since=1).select("gia_dong_cua", "outcome").collect() == [(11.0, "kept")]
+    assert quarantine.read(spark).count() == 1
+
+
+def test_a_second_compaction_sets_nothing_more_aside(spark, tmp_path):
+    aside = ParquetAppendTable(str(tmp_path / "aside"), WAREHOUSE_SCHEMA)
+    rows = frame(spark, "warehouse_prices", [warehouse_row(code) for code in (None, None, "A")])
+    for _ in range(2):
+        jobs.compact(rows, ParquetKeyedTable(str(tmp_path / "compacted"), WAREHOUSE_SCHEMA), aside)
+    assert aside.read(spark).count() == 2
+
+
+def test_a_stopping_load_takes_nothing_that_arrives_while_it_runs(spark, tmp_path, warehouse, monkeypatch):
+    arrival = tmp_path / "arrived"
+    has_arrived = F.udf(lambda offset: offset == 1 or arrival.exists(), "boolean")
+    messages = frame(spark, "quote_messages", [message(1, wire_quote()), message(2, BROKEN), message(3, wire_quote())])
+    growing = SimpleNamespace(read=lambda _: messages.where(has_arrived("msg_offset")))
+    append = ParquetAppendTable.append
+    monkeypatch.setattr(ParquetAppendTable, "append", lambda *arguments: arrival.touch() or append(*arguments))
+
+    assert jobs.replay_until_error(spark, growing, warehouse) is None
+    assert column(warehouse.read(spark), "msg_offset") == [1]
+    assert jobs.replay_until_error(spark, growing, warehouse).msg_offset == 2
+
+
+def test_nan_is_stored_where_it_fits_and_quarantined_elsewhere(spark, warehouse, quarantine):
+    messages = frame(spark, "quote_messages", [message(1, wire_quote(GiaMoCua="NaN")), message(2, wire_quote())])
+    database = JdbcTable(jdbc_url(spark), f"prices_{uuid4().hex}", WAREHOUSE_SCHEMA)
+    for table in (warehouse, database):
+        jobs.load(messages, table, quarantine)
+    assert str(column(warehouse.read(spark), "gia_mo_cua")) == "[10.5, nan]"
+    assert column(database.read(spark), "gia_mo_cua") == [10.5]
+    [reject] = quarantine.read(spark).collect()
+    assert (reject.reason, reject.field_name) == ("not_finite", "GiaMoCua") and b"NaN" in reject.msg_value
+
+
+def test_a_redrive_that_died_is_made_up_for_and_loads_each_message_once(spark, warehouse, quarantine):
+    messages = [message(1, wire_quote()), message(2, wire_quote(day="2024-01-02")), message(3, BROKEN)]
+    jobs.load(frame(spark, "quote_messages", messages), warehouse, quarantine)
+    with pytest.raises(ZeroDivisionError):
+        jobs.redrive(spark, quarantine, SimpleNamespace(finite_only=False, append=lambda *_: 1 / 0))
+    for _ in range(2):
+        jobs.redrive(spark, quarantine, warehouse)
+    assert column(warehouse.read(spark), "msg_offset") == [1, 2]
+    assert column(quarantine.read(spark), "msg_value") == [BROKEN]
 
 
 def test_a_backfill_fills_only_nulls_and_only_once(spark, tmp_path):

@@ -104,6 +104,7 @@ def test_a_subscription_feeds_the_streaming_jobs(spark, kafka_calls, tmp_path):
     copy = ParquetAppendTable(str(tmp_path / "copy"), MESSAGE_SCHEMA)
     mirror(spark, TOPIC, copy, str(tmp_path / "checkpoint")).awaitTermination()
     assert copy.read(spark).collect() == TOPIC.read(spark).collect()
+    assert not any("maxoffsetspertrigger" in options for options, _ in kafka_calls())
 
 
 def test_one_task_publishes_the_messages_of_a_key_and_symbol_in_order(spark, kafka_calls):
@@ -118,7 +119,7 @@ def test_one_task_publishes_the_messages_of_a_key_and_symbol_in_order(spark, kaf
 def test_cassandra_rows_are_appended_and_read_by_keyspace_and_table(spark, connector):
     quote = ("AAA", date(2024, 1, 2))
     calls = connector("quoteloom.sources.databases.CASSANDRA_FORMAT", "code string, ngay date", [quote])
-    table = CassandraTable("market", "quotes")
-    table.upsert(table.read(spark))
+    table = CassandraTable("market", "quotes", "code string, ngay date")
+    table.upsert(table.read(spark).selectExpr("*", "1 AS not_in_the_table"))
     assert all(options == {"keyspace": "market", "table": "quotes"} for options, _ in calls())
     assert [row for _, rows in calls() for row in rows] == [quote]

@@ -68,7 +68,7 @@ def test_pages_after_a_gap_are_not_read(spark):
     assert sorted(rows.select("code", "page_index", "pos").collect()) == [("AAA", 1, 1), ("AAA", 1, 2), ("AAA", 2, 1)]
 
 
-def test_executors_fetch_each_symbol_once(spark, tmp_path):
+def test_executors_fetch_each_symbol_once(spark, tmp_path, caplog):
     bodies = [page_body([wire_quote(day=f"0{page}/01/2024")]) for page in (1, 2)] + [page_body([])]
     request_log = tmp_path / "requests"
 
@@ -91,6 +91,7 @@ def test_executors_fetch_each_symbol_once(spark, tmp_path):
 
     assert column(attempts, "http_status", "code") == [200] * 3 + [503] * 5 + [None] * 5
     assert len(request_log.read_text().splitlines()) == 13
+    assert "Scans that ended as 'failed': 2" in caplog.messages
     history = CsvHistory(str(tmp_path / "history")).read(spark)
     assert sorted(history.select("code", "line_no", "ngay").collect()) == [
         ("A&B", 1, "01/01/2024"), ("A&B", 2, "02/01/2024")

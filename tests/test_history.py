@@ -1,15 +1,20 @@
 from __future__ import annotations
 
+import json
 import shutil
 from random import Random
 
 import pytest
 
+from quoteloom.folders import move_entries
+from quoteloom.jobs.publish import publish_history
 from quoteloom.jobs.refresh import import_files, lay_out_history, refresh_history
 from quoteloom.operators.ordering import SLICE_ROWS
-from quoteloom.schema import ATTEMPT_SCHEMA, CELLS
-from quoteloom.sources.history import CsvHistory, read_whole_files
+from quoteloom.plans import publishing
+from quoteloom.schema import ATTEMPT_SCHEMA, CELLS, WIRE_FIELDS
+from quoteloom.sources.history import CsvHistory, WideningHistory, read_whole_files
 from quoteloom.sources.parquet import stream_parquet
+from quoteloom.sources.topics import ParquetTopic
 from quoteloom.streaming.loaders import extend_history
 from tests.builders import attempt, column, deliver, frame, history_row, page_body, wire_quote
 from tests.compare import assert_same_rows
@@ -69,8 +74,9 @@ def test_a_missing_history_is_empty_and_symbols_and_pages_can_be_limited(spark,
     assert column(history.read(spark), "ngay") == ["a"]
 
 
-@pytest.mark.parametrize("n_others", [0, 2000])
-def test_only_the_wanted_symbols_are_read(spark, history, n_others):
+@pytest.mark.parametrize("n_others", [0, 999, 1000, 5000])
+def test_only_the_wanted_symbols_are_read(spark, history, tmp_path, n_others):
+    (tmp_path / "history" / "symbol=AAA" / "foreign.csv").write_text("GiaDongCua,Ngay\n1,03/01/2024\n")
     symbols = spark.createDataFrame([("BBB",), (None,), *((str(nth),) for nth in range(n_others))], "code string")
     assert column(history.read(spark, symbols), "code") == ["BBB", "BBB"]
 
@@ -83,10 +89,57 @@ def test_a_file_with_another_header_is_not_overwritten(spark, history, tmp_path)
     assert foreign.exists()
 
 
-def test_a_half_swapped_history_is_not_taken_for_a_new_one(spark, history, tmp_path):
-    shutil.move(tmp_path / "history" / "symbol=AAA", tmp_path / "history" / ".spark-staging-1" / "symbol=AAA")
-    with pytest.raises(RuntimeError, match="unfinished"):
+@pytest.mark.parametrize("moves_survived", [0, 1])
+def test_the_next_run_finishes_a_swap_that_died(spark, history, tmp_path, monkeypatch, moves_survived):
+    moves = iter([move_entries] * moves_survived)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr("quoteloom.sources.history.move_entries", lambda *arguments: next(moves)(*arguments))
         refresh_history(frame(spark, "fetch_attempts", [fetched(1, "new")]), history.root)
+    assert (tmp_path / "history" / "symbol=AAA").exists() == (moves_survived == 0)
+    assert [line[1] for line in lines(spark, history, "AAA")] == ["02/01/2024", "new"]
+
+    refresh_history(frame(spark, "fetch_attempts", [fetched(1, "newer")]), history.root)
+    assert [line[1] for line in lines(spark, history, "AAA")] == ["02/01/2024", "new", "newer"]
+    assert len(history.superseded_folders(spark)) == 3
+
+
+def test_extra_fields_widen_only_their_symbol_and_outlast_later_refreshes(spark, history, tmp_path):
+    first = [wire_quote(Dropped="x"), wire_quote(day="a", **{"line_no": 1.50, "a,\n": 'say "1",\r\n', "ngay": None})]
+    for quotes in (first, [wire_quote(day="b", Later="y")]):
+        refresh_history(frame(spark, "fetch_attempts", [attempt(1, page_body(quotes))]), history.root, keep_extras=True)
+    topic = ParquetTopic(str(tmp_path / "topic"))
+    publish_history(spark, history.root, topic, keep_extras=True)
+
+    blanks = dict.fromkeys(["Dropped", "line_no", "a,\n", "ngay", "Later"], "")
+    messages = topic.read(spark, headers={"code": "string", "line_no": "bigint"})
+    assert list(map(json.loads, column(messages, "msg_value", "code", "line_no"))) == [
+        wire_quote(GiaDongCua="stored", **blanks),
+        wire_quote(day="a", **blanks | {"line_no": "1.5", "a,\n": 'say "1",\r\n'}),
+        wire_quote(day="b", **blanks | {"Later": "y"}),
+        *[wire_quote("BBB")] * 2,
+    ]
+
+
+def test_every_file_of_a_widened_history_has_its_header_and_no_foreign_one_is_taken(spark, tmp_path):
+    rows = [history_row(nth, day=str(nth)) for nth in range(1, 20_000)]
+    lay_out_history(frame(spark, "quote_history", rows), str(tmp_path))
+    attempts = frame(spark, "fetch_attempts", [attempt(1, page_body([wire_quote(day="20000", Note="x")]))])
+    refresh_history(attempts, str(tmp_path), keep_extras=True)
+    files = [path.read_text().splitlines() for path in tmp_path.glob("symbol=AAA/part-*")]
+    assert len(files) > 1 and all(file[0].endswith(",run_id,Note") for file in files)
+    assert WideningHistory(str(tmp_path)).read(spark).where("ngay = string(line_no)").count() == 20_000
+
+    (tmp_path / "symbol=AAA" / "foreign.csv").write_text("GiaDongCua,Ngay\n1,03/01/2024\n")
+    with pytest.raises(Exception, match="foreign.csv"):
+        refresh_history(attempts, str(tmp_path), keep_extras=True)
+
+
+def test_carrying_extra_fields_changes_no_other_field(spark, data_dir):
+    def wire_fields(query):
+        rows = query(spark, data_dir).collect()
+        return {(row.code, row.line_no, row.msg_key, *map(json.loads(row.msg_value).get, WIRE_FIELDS)) for row in rows}
+
+    assert wire_fields(publishing.carry_extra_fields) == wire_fields(publishing.refresh_and_publish)
 
 
 def test_a_large_symbol_is_written_by_several_tasks_in_order(spark, tmp_path):

@@ -11,7 +11,7 @@ from quoteloom.folders import scratch_folder
 from quoteloom.operators import lenient, strict
 from quoteloom.operators.history import renumber
 from quoteloom.operators.pages import fetched_rows
-from quoteloom.plans import indicators
+from quoteloom.plans import fetching, indicators, market, payloads, topic_audits
 from quoteloom.schema import MESSAGE_SCHEMA
 from quoteloom.sources.tables import read_table, table_path
 
@@ -52,6 +52,7 @@ def test_a_payload_is_parsed_once_inside_the_jvm(plan_of, messages, rule):
     [
         indicators.daily_returns,
         indicators.moving_average_signals,
+        indicators.backtest_crossover_trades,
         indicators.rolling_volatility,
         indicators.yearly_highs_lows,
         indicators.max_drawdown,
@@ -66,6 +67,20 @@ def test_a_price_indicator_reads_three_columns_and_shuffles_once(spark, sample_d
     assert "GreaterThan(giadieuchinh,0.0)" in plan
 
 
+@pytest.mark.parametrize(
+    "query, costly_step, times",
+    [
+        (fetching.fetch_page_outcomes, "from_json(", 2),
+        (payloads.payload_entries, "from_json(", 1),
+        (topic_audits.sample_messages_per_symbol, "from_json(", 0),
+        (market.approx_lookalike_pairs, "ArrowEvalPython", 0),
+        (market.symbol_beta, "Window", 0),
+    ],
+)
+def test_a_costly_step_is_not_repeated_for_each_use_of_its_result(spark, sample_dir, plan_of, query, costly_step, times):
+    assert plan_of(query(spark, sample_dir)).count(costly_step) == times
+
+
 def test_fetched_pages_are_shuffled_once(spark, sample_dir, plan_of):
     attempts = spark.read.parquet(table_path(sample_dir, "fetch_attempts"))
     assert steps(plan_of(fetched_rows(attempts))).count("Exchange") == 1

@@ -47,6 +47,22 @@ def test_a_relational_append_keeps_repeats_and_null_symbols(spark, jdbc_table):
     assert column(jdbc_table.read(spark), "code") == [None, None, "A", "A"]
 
 
+def test_a_relational_table_takes_a_named_batch_once_with_its_repeats(spark, jdbc_table):
+    rows = prices(spark, {"A": 1.0, None: 2.0})
+    with pytest.raises(Exception, match="lost"):
+        jdbc_table.append(rows.withColumn("price", F.raise_error("lost").cast("double")), "it's 1")
+    for batch in ("it's 1", "it's 1", "2"):
+        jdbc_table.append(rows.union(rows), batch)
+    assert column(jdbc_table.read(spark), "code") == [None] * 4 + ["A"] * 4
+
+
+@pytest.mark.parametrize("by_code, refusal", [({"A" * 4001: 1.0}, "longer than"), ({"A": float("nan")}, "range")])
+def test_what_a_database_cannot_hold_is_refused_not_altered(spark, jdbc_table, by_code, refusal):
+    with pytest.raises(Exception, match=refusal):
+        jdbc_table.upsert(prices(spark, by_code))
+    assert content(spark, jdbc_table) == []
+
+
 def test_replacing_and_compacting(spark, parquet_table):
     assert content(spark, parquet_table) == []
     parquet_table.upsert(prices(spark, {"gone": 0.0}))
@@ -57,8 +73,9 @@ def test_replacing_and_compacting(spark, parquet_table):
 
     parquet_table.compact(spark)
     assert content(spark, parquet_table) == [("A", 1.0), ("B", 2.0), ("C", 3.0)]
-    with pytest.raises(ValueError, match="compacted"):
-        parquet_table.read_outcomes(spark, mark)
+    assert column(parquet_table.read_outcomes(spark, mark), "outcome", "code") == ["kept", "replaced", "inserted"]
+    with pytest.raises(ValueError, match="replaced"):
+        parquet_table.read_outcomes(spark, mark - 1)
 
 
 def test_upserts_are_folded_before_they_pile_up(spark, tmp_path):
@@ -67,6 +84,8 @@ def test_upserts_are_folded_before_they_pile_up(spark, tmp_path):
         table.upsert(prices(spark, {code: 1.0}))
     assert content(spark, table) == [("A", 1.0), ("B", 1.0), ("C", 1.0)]
     assert table.superseded_folders(spark) == [f"{tmp_path}/write_no=1", f"{tmp_path}/write_no=2"]
+    table.upsert(prices(spark, {"B": 2.0}))
+    assert column(table.read_outcomes(spark, 2), "outcome", "code") == ["kept", "replaced", "inserted"]
 
 
 def test_a_failed_write_is_never_seen(spark, parquet_table):

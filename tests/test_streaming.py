@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import date, timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from quoteloom.folders import matching_paths
+from quoteloom.jobs.warehouse import BadMessageError
 from quoteloom.plans import streams, workspace
-from quoteloom.schema import ATTEMPT_SCHEMA, CLEAN_SCHEMA, POSITION, QUOTE_KEY
+from quoteloom.plans.catalog import sql_of
+from quoteloom.plans.store import load_clean_stream, upsert_quote_store
+from quoteloom.schema import ATTEMPT_SCHEMA, CLEAN_SCHEMA, POSITION
 from quoteloom.sources.parquet import stream_parquet
 from quoteloom.sources.stores import ParquetAppendTable, ParquetKeyedTable
+from quoteloom.sources.tables import read_table
 from quoteloom.sources.topics import ParquetTopic
 from quoteloom.streaming import boards, loaders, monitors
+from quoteloom.streaming.dedup import ExpiringMemory
 from quoteloom.streaming.runner import STATE_SETTINGS
 from tests.builders import NOON, attempt, column, deliver, frame, message, wire_quote
 from tests.compare import assert_matches_sql
@@ -23,6 +31,8 @@ from tests.compare import assert_matches_sql
 class Crashing:
     """A table whose writer dies, before or after the rows are written."""
 
+    finite_only = False
+
     def __init__(self, table, after_writing):
         self.read = table.read
         self._write = getattr(table, "upsert", None) or table.append
@@ -56,6 +66,18 @@ class Feed:
             self.run(job, *tables)
 
 
+@contextmanager
+def unreadable(folders):
+    """Spoil the tables in some folders for a while, so that a job fails if it opens them."""
+    contents = {path: path.read_bytes() for folder in folders for path in Path(folder).rglob("*.parquet")}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"spoilt for the test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
@@ -162,17 +184,65 @@ def test_a_quote_is_forgotten_exactly_seven_days_after_it_passed(spark, feed, lo
         feed.run(loaders.log_unless_recent, log)
 
     assert column(log.read(spark), "msg_offset") == [*expected, 200, 201]
-    memory = ParquetKeyedTable(f"{feed.checkpoint}/memory", "code string, ngay date")
-    assert column(memory.read(spark), "code") == ["LAST"]
+    assert column(ExpiringMemory(feed.checkpoint, "code string").read(spark, 3), "code") == ["LAST"]
+
+
+def test_late_messages_do_not_hold_the_forgetting_back(spark, feed, log):
+    memory = ExpiringMemory(feed.checkpoint, "code string")
+
+    def remembered_after(batch_no, *sendings):
+        late = message(100 + batch_no, wire_quote("LATE"), sent_at=NOON - timedelta(90))
+        timely = (message(day, wire_quote(code), sent_at=NOON + timedelta(day)) for code, day in sendings)
+        feed.send(late, *timely)
+        feed.run(loaders.log_unless_recent, log)
+        return column(memory.read(spark, batch_no), "code")
+
+    assert remembered_after(0, ("A", 0), ("B", 2)) == ["A", "B"]
+    assert remembered_after(1, ("A", 1), ("C", 8)) == ["B", "C"]
+    with unreadable(memory.expired_folders(spark, 1)):
+        assert remembered_after(2, ("B", 3), ("D", 9)) == ["C", "D"]
+    assert column(log.read(spark), "msg_offset") == [0, 2, 8, 9, 100, 101, 102]
+    assert column(spark.read.parquet(f"{feed.checkpoint}/memory"), "code") == ["A", "B", "C", "D"]
+
+
+def test_a_listening_load_stops_at_the_first_bad_message_again_and_again(spark, feed, warehouse):
+    feed.send(message(1, wire_quote()))
+    loaders.listen_until_error(spark, feed.topic, warehouse, feed.checkpoint)
+    feed.send(message(2, wire_quote()), message(3, "cut off"), message(4, wire_quote()))
+    for every in (None, "100 milliseconds"):
+        with pytest.raises(BadMessageError, match="not_object at partition 0, offset 3"):
+            loaders.listen_until_error(spark, feed.topic, warehouse, feed.checkpoint, every)
+    assert column(warehouse.read(spark), "msg_offset") == [1, 2]
+
+
+def test_a_small_batch_opens_and_writes_only_its_own_conflicts(spark, feed, tmp_path):
+    conflicts = ParquetKeyedTable(str(tmp_path / "conflicts"), monitors.CONFLICT_SCHEMA)
+    feed.send(*(message(n, wire_quote(f"S{n // 2}", GiaDongCua=str(n))) for n in range(40)))
+    feed.crash(monitors.watch_conflicts, Crashing(conflicts, after_writing=False))
+    feed.run(monitors.watch_conflicts, conflicts)
+
+    closes = Path(feed.checkpoint, "closes")
+    own = closes / f"shelf={spark.read.parquet(str(closes)).where(F.col('code') == 'S0').first().shelf}"
+    with unreadable(set(closes.glob("shelf=*")) - {own}):
+        feed.send(message(99, wire_quote("S0", GiaDongCua="7")))
+        feed.run(monitors.watch_conflicts, conflicts)
+    assert spark.read.parquet(f"{conflicts.path}/write_no=2").count() == 1
+    assert column(conflicts.read(spark), "n_messages", "code") == [3] + [2] * 19
 
 
 def test_a_late_message_unites_sessions_and_sixty_seconds_is_no_pause(spark, feed, tmp_path):
-    sessions = ParquetKeyedTable(str(tmp_path / "sessions"), monitors.SESSION_SCHEMA, ["code", "started_at"])
+    sessions = monitors.SessionTable(str(tmp_path / "sessions"))
     for seconds, expected in [([0, 120, 180.000001], [1, 1, 1]), ([60], [3, 1])]:
         feed.send(*(message(int(second), wire_quote(), sent_at=NOON + timedelta(seconds=second)) for second in seconds))
         feed.run(monitors.watch_publish_sessions, sessions)
         assert column(sessions.read(spark), "n_messages", "started_at") == expected
 
+    with unreadable([sessions.path]):
+        feed.send(message(999, wire_quote(), sent_at=NOON + timedelta(seconds=150)))
+        feed.run(monitors.watch_publish_sessions, sessions)
+    assert column(sessions.read(spark), "n_messages") == [5]
+    assert spark.read.parquet(f"{sessions.path}/batch-*-2/*").count() == 1
+
 
 def test_runs_and_messages_meet_in_whichever_batch_they_arrive(spark, feed, tmp_path):
     lags = ParquetKeyedTable(str(tmp_path / "lags"), monitors.PUBLISH_LAG_SCHEMA, ["run_id", "code"])
@@ -190,37 +260,55 @@ def test_runs_and_messages_meet_in_whichever_batch_they_arrive(spark, feed, tmp_
     assert lags_after([350, 400], []) == [None, 50, 0]
     assert lags_after([], [90]) == [60, 50, 0]
     assert lags_after([], [45, 300]) == [15, 50, 0]
+    with unreadable(sorted(Path(feed.checkpoint, "timeline").glob("shelf=*"))[2:]):
+        assert lags_after([], [31]) == [1, 50, 0]
+    assert spark.read.parquet(f"{lags.path}/write_no=5").count() == 1
+
+
+def test_a_query_streams_the_log_where_it_lies(spark, awkward_dir):
+    copies = f"{spark.conf.get('spark.checkpoint.dir')}/*/inbox-*"
+    before = matching_paths(spark, copies)
+    assert not load_clean_stream(spark, awkward_dir).isEmpty()
+    assert matching_paths(spark, copies) == before
+
+
+def deliver_in_instalments(monkeypatch, instalments):
+    def stream_topic(*arguments):
+        replay = workspace.topic_replay(*arguments)
+        for instalment in instalments:
+            replay.run(instalment)
+
+    monkeypatch.setattr(workspace, "stream_topic", stream_topic)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        upsert_quote_store,
+        streams.mirror_topic,
+        streams.stream_first_arrivals,
+        streams.stream_load_warehouse,
+        streams.stream_load_both_stores,
+        streams.stream_archive_messages,
+        streams.stream_limit_alerts,
+    ],
+)
+def test_a_stop_and_a_restart_change_nothing(spark, awkward_dir, monkeypatch, query):
+    middle = read_table(spark, awkward_dir, "quote_messages").agg(F.median("msg_offset")).first()[0]
+    deliver_in_instalments(monkeypatch, [F.col("msg_offset") < middle, F.col("msg_offset") >= middle])
+    assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
 
 
 @pytest.mark.parametrize(
-    "job, schema, keys, statement",
+    "query",
     [
-        (boards.keep_latest_quotes, boards.LATEST_QUOTE_SCHEMA, ["code"], streams.STREAM_LATEST_QUOTE_SQL),
-        (
-            boards.keep_weekly_candles,
-            boards.WEEKLY_CANDLE_SCHEMA,
-            ["code", "week_start"],
-            streams.STREAM_WEEKLY_CANDLES_SQL,
-        ),
-        (
-            monitors.watch_traffic,
-            monitors.TRAFFIC_SCHEMA,
-            ["window_start", "partition_no"],
-            streams.STREAM_INGEST_WINDOWS_SQL,
-        ),
-        (
-            monitors.watch_publish_sessions,
-            monitors.SESSION_SCHEMA,
-            ["code", "started_at"],
-            streams.STREAM_PUBLISH_SESSIONS_SQL,
-        ),
-        (monitors.watch_conflicts, monitors.CONFLICT_SCHEMA, QUOTE_KEY, streams.STREAM_CONFLICT_ALERTS_SQL),
+        streams.stream_latest_quote,
+        streams.stream_weekly_candles,
+        streams.stream_ingest_windows,
+        streams.stream_publish_sessions,
+        streams.stream_conflict_alerts,
     ],
-    ids=["latest", "candles", "traffic", "sessions", "conflicts"],
 )
-def test_the_order_of_arrival_changes_nothing(spark, awkward_dir, tmp_path, job, schema, keys, statement):
-    table = ParquetKeyedTable(str(tmp_path), schema, keys)
-    replay = workspace.topic_replay(spark, awkward_dir, job, table)
-    for third in range(3):
-        replay.run(F.pmod(F.hash(*POSITION), 3) == third)
-    assert_matches_sql(table.read(spark), statement, awkward_dir)
+def test_the_order_of_arrival_changes_nothing(spark, awkward_dir, monkeypatch, query):
+    deliver_in_instalments(monkeypatch, [F.pmod(F.hash(*POSITION), 3) == third for third in range(3)])
+    assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
