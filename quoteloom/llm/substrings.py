@@ -57,7 +57,7 @@ def remove_repeated_passages(
     # Both joins on the texts are outer joins by id alone, so that they share one shuffle.
     matches = (
         texts.join(_shared_anchors(texts, window_words, common_anchor_documents), "doc_id", "left")
-        .withColumn("text_hash", F.xxhash64("text"))
+        .transform(_in_fixed_order)
         .mapInArrow(partial(_cut_passages, width=window_words), _PASSAGES)
         .repartition("route")
         .sortWithinPartitions("route", "doc_id")
@@ -82,6 +82,7 @@ def _shared_anchors(texts: DataFrame, width: int, common_from: int) -> DataFrame
     same_anchor = Window.partitionBy("anchor", F.when(holders == 0, F.col("doc_id")))
     shared = materialize(
         texts.where(F.col("doc_id").isNotNull())
+        .transform(_in_fixed_order)
         .mapInArrow(partial(_count_anchors, width=width), "anchor long, doc_id long, holders long")
         .withColumn("holders", F.sum(holders).over(same_anchor))
         .where(holders != 1),
@@ -95,6 +96,11 @@ def _shared_anchors(texts: DataFrame, width: int, common_from: int) -> DataFrame
     )
 
 
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Where a row is sent depends on the others in its batch, so a task that is run again must form the same ones."""
+    return texts.withColumn("text_hash", F.xxhash64("text")).sortWithinPartitions("doc_id", "text_hash")
+
+
 def _windows(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, the first word and the anchor of every window."""
     run_words = max(width // 2, 1)
