@@ -15,8 +15,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.folders import create_marker, matching_paths, materialize
+from quoteloom.folders import create_marker, matching_names, materialize
 from quoteloom.llm.tokens import Tokenizer
+from quoteloom.operators.ordering import value_range
 from quoteloom.sources.parquet import no_rows
 
 GROUP = ("source", "lang", "tokenizer")
@@ -65,7 +66,8 @@ class TokenLedger:
         if any(commit.split("-")[1] == name for commit in commits):
             return False
         commit = f"{len(commits):010d}-{name}-{uuid4().hex}"
-        self._deltas_of(counts, deleted).write.parquet(f"{self.path}/batches/{commit}/deltas")
+        deltas = self._deltas_of(counts, deleted).sortWithinPartitions("doc_id")
+        deltas.write.parquet(f"{self.path}/batches/{commit}/deltas")
         changes = self._read("deltas", _DELTAS, [commit]).drop("doc_id")
         _net(self.totals().unionByName(changes), *GROUP).write.parquet(f"{self.path}/batches/{commit}/totals")
         if self._commits() != commits:
@@ -84,12 +86,14 @@ class TokenLedger:
 
         version = F.col("version")
         is_replaced = (F.col("doc_id") == F.col("id")) & (version.isNull() | (version == F.col("tokenizer")))
-        replaced = self.deltas().join(touched.distinct(), is_replaced, "left_semi")
+        # Deltas are stored in order of id, so those outside the batch's range of ids are skipped unread.
+        in_range = self.deltas().where(F.col("doc_id").between(*value_range(touched, "id")))
+        replaced = in_range.join(touched.distinct(), is_replaced, "left_semi")
         reversals = replaced.withColumns({name: -F.col(name) for name in MEASURES})
         return _net(new.unionByName(reversals), "doc_id", *GROUP)
 
     def _commits(self) -> list[str]:
-        return [path.rpartition("/")[2] for path in matching_paths(self.spark, f"{self.path}/commits/*")]
+        return matching_names(self.spark, f"{self.path}/commits/*")
 
     def _read(self, table: str, schema: str, commits: list[str]) -> DataFrame:
         paths = [f"{self.path}/batches/{commit}/{table}" for commit in commits]
