@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,17 +25,17 @@ ID_TYPE = np.dtype("<u4")
 
 # How text is split before byte pairs are merged. A rank file does not record this.
 _RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPACING_PROBE = " One  word,\tit's\r\n2 more \x0b\x0c."
+_PROBE = " One  word,\tIt's\r\n2 MORE!? \x0b\x0c."
 _REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 256
-_WORD_MARK = b"\x01"
+_WORDS_PER_TEXT = 64
+_WORD_MARK = b"\x01 "
 
 
 class Tokenizer:
     """A `tokenizers` JSON file or a `.tiktoken` rank file. Only the application needs to see the file.
 
-    With `by_word`, for JSON tokenizers that drop white space, a worker encodes a word once and then remembers its ids.
-    That gives the same ids several times faster.
+    With `by_word`, a worker encodes a word once and then remembers its ids, which gives the same ids several times
+    faster. It is for JSON tokenizers that ignore case and white space and never join a letter to punctuation after it.
     """
 
     def __init__(self, spark: SparkSession, file_name: str, folder: str | None = None, by_word: bool = False):
@@ -48,8 +49,8 @@ class Tokenizer:
             model = tokenizers.Tokenizer.from_buffer(content)
             model.no_truncation()
             model.no_padding()
-        if by_word and _ids(model, _SPACING_PROBE) != b"".join(_ids(model, word) for word in _SPACING_PROBE.split()):
-            raise ValueError(f"{file_name} encodes white space, so it cannot be applied word by word")
+        if by_word and _encode_by_word(model, pa.array([_PROBE]), {})[0].as_py() != _ids(model, _PROBE):
+            raise ValueError(f"{file_name} encodes case or white space, so it cannot be applied word by word")
         # A worker keeps a broadcast value from task to task, and with it the words that it has put into the dictionary.
         self._shipped = spark.sparkContext.broadcast((model, {} if by_word else None))
 
@@ -58,10 +59,7 @@ class Tokenizer:
         model, known_words = self._shipped.value
         if known_words is None:
             return pa.array([_ids(model, text) for text in texts.to_pylist()], pa.binary())
-        words = Words(texts)
-        encoded = words.array().dictionary_encode()
-        ids = _word_ids(model, encoded.dictionary, known_words).take(encoded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(words.bounds, pa.int32()), ids), b"")
+        return _encode_by_word(model, texts, known_words)
 
     def count(self, text: Column | str) -> Column:
         """The number of tokens in a text; 0 for null."""
@@ -78,29 +76,45 @@ def _ids(model: tokenizers.Tokenizer | tiktoken.Encoding, text: str) -> bytes:
     return np.array(model.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
 
-def _word_ids(model: tokenizers.Tokenizer, distinct: pa.Array, known: dict[bytes, bytes]) -> pa.Array:
-    words = distinct.to_numpy(zero_copy_only=False)
-    ids = np.array(list(map(known.get, words)), object)
+def _encode_by_word(model: tokenizers.Tokenizer, texts: pa.Array, known: dict[bytes, bytes]) -> pa.Array:
+    words = _plain_words(texts)
+    encoded = words.array().dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    ids = np.fromiter(map(known.get, distinct), object, len(distinct))
     unknown = np.flatnonzero(np.equal(ids, None))
-    for first in range(0, len(unknown), _WORDS_PER_CALL):
-        part = unknown[first : first + _WORDS_PER_CALL]
-        ids[part] = _encode_together(model, words[part])
+    ids[unknown] = _encode_together(model, distinct[unknown])
 
-    known.update(zip(words[unknown], ids[unknown]))
+    known.update(zip(distinct[unknown], ids[unknown]))
+    # Frequent words turn up early, so the latest are the ones to forget.
     if len(known) > _REMEMBERED_WORDS:
-        # Frequent words turn up early, so the latest are the ones to forget.
         for _ in range(len(known) - _REMEMBERED_WORDS * 3 // 4):
             known.popitem()
-    return pa.array(ids, pa.binary())
+    in_order = pa.array(ids, pa.binary()).take(encoded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(words.bounds, pa.int32()), in_order), b"")
+
+
+def _plain_words(texts: pa.Array) -> Words:
+    """The words with "Word," turned into "word" and ",", which halves the number of distinct ones.
+
+    Only ASCII is touched, and only where that can neither change how accents compose nor make or break a special token.
+    """
+    words = Words(texts)
+    data, initials, text_ends = words.data, words.offsets[:-1], words.offsets[words.bounds]
+    is_letter = ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("A")) & (data <= ord("Z")))
+    data[initials[is_letter[initials] & is_letter[initials + 1]]] |= ord("a") - ord("A")
+    cuts = np.flatnonzero(is_letter[:-1] & (data[1:] >= ord("!")) & (data[1:] <= ord("."))) + 1
+    return Words(byte_strings(np.insert(data, cuts, ord(" ")), text_ends + np.searchsorted(cuts, text_ends)))
 
 
 def _encode_together(model: tokenizers.Tokenizer, words: np.ndarray) -> np.ndarray:
     """Encode words in one call, with a mark after each. If one of them looks like the mark, encode them singly."""
-    marked = b"".join(words + _WORD_MARK + b" ").decode()
-    mark, together = model.encode_batch_fast([_WORD_MARK.decode(), marked], add_special_tokens=False)
-    ids = np.array(together.ids, ID_TYPE)
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+    parts = (words[first : first + _WORDS_PER_TEXT] for first in range(0, len(words), _WORDS_PER_TEXT))
+    texts = [_WORD_MARK.decode(), *(_WORD_MARK.join([*part, b""]).decode() for part in parts)]
+    mark, *encodings = model.encode_batch_fast(texts, add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
     marks = np.flatnonzero(np.isin(ids, mark.ids))
     if len(mark) != 1 or len(marks) != len(words):
-        return np.array([_ids(model, word.decode()) for word in words], object)
+        return np.fromiter((_ids(model, word.decode()) for word in words), object)
     bounds = np.concatenate([[0], marks - np.arange(len(marks))])
     return byte_strings(np.delete(ids, marks), bounds).to_numpy(zero_copy_only=False)

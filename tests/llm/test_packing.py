@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given, settings
@@ -73,6 +74,14 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in sequences] == [[1, 1], [1, 1, 1, 9, 9, 9]]
 
 
+def test_encoding_by_word_gives_the_ids_of_whole_texts(spark):
+    parts = [*" \t\n\x1c\xa0.,!'-<>|1JIΣİé»\u030c\u0307", "'s", "'LL", "Ab", "re", "<|endoftext|>", "<|Endoftext|>"]
+    rng = np.random.default_rng(1)
+    texts = pa.array(["".join(rng.choice(parts, rng.integers(12))) for _ in range(20_000)])
+    by_word, whole = Tokenizer(spark, WORD_TOKENIZER, by_word=True), Tokenizer(spark, WORD_TOKENIZER)
+    assert by_word.encode(texts) == whole.encode(texts)
+
+
 def test_a_tokenizer_that_encodes_spacing_is_not_applied_by_word(spark):
     with pytest.raises(ValueError, match="white space"):
         Tokenizer(spark, "byte_bpe_50k.json", by_word=True)
