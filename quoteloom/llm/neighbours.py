@@ -76,9 +76,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The `k` nearest found for each query, its own id aside: `query_id`, `rank`, `vec_id` and the exact `score`.
 
-    In each shard the `first_reranked` best by footrule are measured. Their number doubles, up to the whole shard, for as
-    long as the later half holds one of the `k` nearest. Ties go to the smaller id. Queries are left out by the rules of
-    `build_index`. An id that stands for several vectors appears once, with its best score.
+    In each shard the `first_reranked` best by footrule are measured. Their number doubles, up to the whole shard, for
+    as long as the later half holds one of the `k` nearest. Ties go to the smaller id. Queries are left out by the rules
+    of `build_index`. An id that stands for several vectors appears once, with its best score.
     """
     pivots = index.pivots
     queries = _usable(queries).where(F.size("embedding") == pivots.shape[1]).distinct()

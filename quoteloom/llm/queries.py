@@ -27,7 +27,7 @@ NEIGHBOURS = 5
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to passages of 13 or more that an earlier one has, and a digest of the rest."""
+    """The words that each document loses to runs of 13 or more that an earlier one has, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 

@@ -41,8 +41,8 @@ def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
 
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1.0, 0.0, 0.0]]
-    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3e30, 4e30]), (2, [0.0, 1e-30]), (2, [-1.0, 0.0]), (None, [1.0, 0.0])]
-    vectors = frame(spark, [*rows, *enumerate(unusable, 10)], SCHEMA)
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3e30, 4e30]), (2, [0.0, 1e-30]), (2, [-1.0, 0.0])]
+    vectors = frame(spark, [*rows, (None, [1.0, 0.0]), *enumerate(unusable, 10)], SCHEMA)
     found = nearest_neighbours(build_index(vectors), vectors.where("vec_id = 0 or vec_id >= 10"), 5)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, pytest.approx(0.6)), (0, 2, 2, 0.0)]
 

@@ -71,7 +71,8 @@ def test_a_disguised_span_covers_exactly_its_source(kind, disguise):
 def test_masking_replaces_findings_and_nothing_else(spark):
     cases = [(f"To: {disguise}!", f"To: <{kind.upper()}>!") for kind, disguise in DISGUISED]
     cases += [(text, text) for text in HARMLESS] + [(text, text) for _, text in odd_rows()]
-    cases += [("+1 192.0.2.117, jоhn@example.com", "<PHONE>, <EMAIL>"), ("a" * 10**6 + " @ 1.2.3.4", "a" * 10**6 + " @ <IP>")]
+    cases += [("+1 192.0.2.117, jоhn@example.com", "<PHONE>, <EMAIL>")]
+    cases += [("a" * 10**6 + " @ 1.2.3.4", "a" * 10**6 + " @ <IP>")]
     docs = frame(spark, cases, "text string, expected string")
     masked = mask_personal_data(docs)
     assert masked.columns == docs.columns

@@ -10,7 +10,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, sample_dir):
-    texts, labels = dict(stored(sample_dir, "documents", "doc_id", "text")), stored(sample_dir, "labels", "doc_id", "quality")
+    texts = dict(stored(sample_dir, "documents", "doc_id", "text"))
+    labels = stored(sample_dir, "labels", "doc_id", "quality")
     survivors = {row.doc_id for row in run(spark, sample_dir).select("doc_id").collect()}
     assert 0.6 * len(texts) < len(survivors) < 0.9 * len(texts)
     clean = [texts[i] for i, good in labels if good and i in survivors and len(texts[i]) > 2000 and "@" not in texts[i]]

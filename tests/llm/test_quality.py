@@ -57,7 +57,8 @@ def test_without_labels_every_text_scores_a_half(spark):
 
 
 def test_held_out_labels_are_predicted_and_never_learnt(spark, sample_dir, tmp_path):
-    scores, labels = quality_scores(spark, sample_dir).collect(), dict(stored(sample_dir, "labels", "doc_id", "quality"))
+    scores = quality_scores(spark, sample_dir).collect()
+    labels = dict(stored(sample_dir, "labels", "doc_id", "quality"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scores)
     held_out = {row.doc_id: row.predicted for row in scores if row.held_out and row.doc_id in labels}
     for label in (0, 1):
