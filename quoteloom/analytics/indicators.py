@@ -82,8 +82,8 @@ def crossover_trades(store: DataFrame, short: int = 20, long: int = 50) -> DataF
     A trade that is never sold is valued at the symbol's last price. Growth is compounded over a symbol's trades, and
     compared with holding from its first purchase.
     """
-    is_last = F.lead("ngay").over(by_date()).isNull()
-    orders = moving_average_signals(store, short, long).withColumns({"signal": previous("crossing"), "is_last": is_last})
+    signals = moving_average_signals(store, short, long)
+    orders = signals.withColumns({"signal": previous("crossing"), "is_last": F.lead("ngay").over(by_date()).isNull()})
     # Crossings alternate, so the row after a purchase is its sale or else the last price.
     turns = orders.where(F.col("signal").isNotNull() | F.col("is_last"))
     exit_day, exit_price = (F.coalesce(F.lead(name).over(by_date()), name) for name in ("ngay", "price"))

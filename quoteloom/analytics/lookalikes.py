@@ -52,7 +52,8 @@ def lookalike_pairs(
     hashed = vectors.join(broadcast_if_small(layouts), "quarter_start").withColumn(
         "buckets", buckets(F.unix_date("quarter_start"), "days", "rets", "n_bits", "n_bands")
     )
-    members = materialize(hashed, "signatures").select(*vectors.columns, F.posexplode("buckets").alias("band", "bucket"))
+    signed = materialize(hashed, "signatures")
+    members = signed.select(*vectors.columns, F.posexplode("buckets").alias("band", "bucket"))
 
     def close_pairs(tile: pa.Table, mask: np.ndarray) -> pa.Table:
         _, slab = next(return_slabs(tile, missing=0.0))

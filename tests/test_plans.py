@@ -77,7 +77,7 @@ def test_a_price_indicator_reads_three_columns_and_shuffles_once(spark, sample_d
         (market.symbol_beta, "Window", 0),
     ],
 )
-def test_a_costly_step_is_not_repeated_for_each_use_of_its_result(spark, sample_dir, plan_of, query, costly_step, times):
+def test_a_costly_step_is_not_repeated_for_each_use(spark, sample_dir, plan_of, query, costly_step, times):
     assert plan_of(query(spark, sample_dir)).count(costly_step) == times
 
 

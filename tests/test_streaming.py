@@ -21,7 +21,7 @@ from quoteloom.sources.parquet import stream_parquet
 from quoteloom.sources.stores import ParquetAppendTable, ParquetKeyedTable
 from quoteloom.sources.tables import read_table
 from quoteloom.sources.topics import ParquetTopic
-from quoteloom.streaming import boards, loaders, monitors
+from quoteloom.streaming import loaders, monitors
 from quoteloom.streaming.dedup import ExpiringMemory
 from quoteloom.streaming.runner import STATE_SETTINGS
 from tests.builders import NOON, attempt, column, deliver, frame, message, wire_quote

@@ -161,7 +161,8 @@ def test_a_premium_weighs_each_day_by_its_deals(check):
 
 def test_a_sector_index_chains_mean_returns(check):
     store = priced_rows("A", [0.1, -0.5]) + priced_rows("B", [0.3]) + priced_rows("C", [9]) + priced_rows("D", [9])
-    listings = [{"code": "A", "sector": "banks"}, {"code": "B", "sector": "banks", "delisted_on": day(0)}, {"code": "C"}]
+    listings = [{"code": "A", "sector": "banks"}, {"code": "B", "sector": "banks", "delisted_on": day(0)}]
+    listings.append({"code": "C"})
     expected = [("banks", day(1), 2, 0.2, 120), ("banks", day(2), 1, -0.5, 60)]
     check(market.sector_index, expected, quote_store=store, listings=listings)
 

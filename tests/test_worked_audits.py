@@ -127,7 +127,8 @@ def test_an_item_in_one_of_five_hundred_messages_is_heavy(check):
 
 
 def test_a_race_needs_partitions_whose_first_messages_disagree(check):
-    sendings = [("A", 0, "1"), ("A", 1, "1.0"), ("A", 1, "2"), ("B", 0, "1"), ("B", 2, "-"), ("C", 0, "1"), ("C", 0, "2")]
+    sendings = [("A", 0, "1"), ("A", 1, "1.0"), ("A", 1, "2"), ("B", 0, "1"), ("B", 2, "-")]
+    sendings += [("C", 0, "1"), ("C", 0, "2")]
     messages = [message(n, wire_quote(code, GiaDongCua=close), part) for n, (code, part, close) in enumerate(sendings)]
     expected = [("A", day(1), 2, 3, False), ("B", day(1), 2, 2, True)]
     check(topic_audits.quotes_split_across_partitions, expected, quote_messages=messages)
