@@ -17,13 +17,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     node, root, lowest = F.col("node"), F.col("root"), F.col("lowest")
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where(node != root)
     while not _are_stars(edges := materialize(edges.distinct(), "links")):
-        edges = edges.join(_lowest_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
+        edges = join_summary(edges, _lowest_neighbours(edges).withColumnRenamed("node", "root"), "root")
         edges = edges.select(node, F.coalesce(lowest, root).alias("root"))
-        edges = edges.join(_lowest_neighbours(edges), "node")
+        edges = join_summary(edges, _lowest_neighbours(edges), "node")
         edges = edges.select(F.when(root == lowest, node).otherwise(root).alias("node"), lowest.alias("root"))
     return edges
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """A left join with an aggregate by that key, in a form that lets Spark split a hot key.
+
+    It cannot while the join reuses the aggregate's partitions. Wrapping the key gives the join a shuffle of its own.
+    """
+    wrapped = summary.withColumn("wrapped_key", F.struct(key)).drop(key)
+    return rows.withColumn("wrapped_key", F.struct(key)).join(wrapped, "wrapped_key", "left").drop("wrapped_key")
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 

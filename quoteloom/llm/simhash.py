@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from quoteloom.folders import materialize
 from quoteloom.llm.arrays import map_texts, owners, ranges, runs, slices
-from quoteloom.llm.components import connected_components
+from quoteloom.llm.components import connected_components, join_summary
 from quoteloom.llm.rows import row_key
 from quoteloom.llm.words import NON_SPACE_LOWER, Words
 from quoteloom.operators.forest import forest_of_ranked_edges
@@ -55,7 +55,7 @@ def near_duplicate_groups(
     max_distance: int = MAX_DISTANCE,
     bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
-    """Per row: `doc_id`, `fingerprint`, and as `component_id` the smallest id that a path of close fingerprints reaches.
+    """Per row: `doc_id`, `fingerprint`, and as `component_id` the smallest id that close fingerprints lead to.
 
     Texts without words link like any other, and long ones are hashed whole. Rows that share an id are grouped each by
     its own text. A row without an id links others but names no group; a group of only such rows has a null id.
@@ -63,7 +63,7 @@ def near_duplicate_groups(
     """
     members = _grouped(docs, shingle_words, max_distance, bucket_size).withColumn("doc_id", F.col("row.doc_id"))
     names = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return members.join(names, "group").select("doc_id", "fingerprint", "component_id")
+    return join_summary(members, names, "group").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
