@@ -3,6 +3,9 @@
 Two return vectors fall on the same side of a random hyperplane with probability 1 - angle / pi (Charikar, 2002). A
 band is a few such sides, and only symbols that agree on a whole band are compared. The more symbols a quarter has, the
 longer its bands are, so that buckets stay small, and the more of them it gets, so that recall holds.
+
+Only a short signature of further sides travels to each band. The vectors are fetched for the pairs that it cannot rule
+out.
 """
 
 from __future__ import annotations
@@ -14,14 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.analytics.arrays import Ragged, return_slabs
+from quoteloom.analytics.arrays import Ragged
 from quoteloom.analytics.series import return_vectors
 from quoteloom.folders import materialize
 from quoteloom.operators.joins import broadcast_if_small
+from quoteloom.operators.messages import evaluate_once
 from quoteloom.operators.tiles import compare_within_groups
 
 _LONGEST_QUARTER = 92
 _FEWEST_BITS = 2
+_SIGNATURE_BITS = 512
+_SIGNATURE_DEVIATIONS = 4.5
 
 
 def lookalike_pairs(
@@ -38,49 +44,64 @@ def lookalike_pairs(
     one more surely.
     """
     quarters = return_vectors(store, min_returns, F.trunc("ngay", "quarter").alias("quarter_start"))
-    vectors = materialize(quarters.where(F.exists("rets", lambda ret: ret != 0)), "quarters")
+    moving = quarters.where(F.exists("rets", lambda ret: ret != 0))
+    days_of_quarter = F.transform("days", lambda day: day - F.unix_date("quarter_start"))
+    vectors = materialize(moving.withColumn("days", days_of_quarter), "quarters")
 
     agreement = 1 - math.acos(threshold) / math.pi
     n_bits = F.greatest(F.ceil(F.log2(F.count("*") / bucket_size)), F.lit(_FEWEST_BITS))
     n_bands = F.coalesce(F.ceil(math.log(1 - recall) / F.log1p(-F.pow(agreement, n_bits))), F.lit(1))
     layouts = vectors.groupBy("quarter_start").agg(n_bits.alias("n_bits"), n_bands.alias("n_bands"))
 
-    @F.arrow_udf("array<bigint>")
-    def buckets(first_day: pa.Array, days: pa.Array, rets: pa.Array, bits: pa.Array, bands: pa.Array) -> pa.Array:
-        return _buckets(first_day.to_numpy(), Ragged(days), Ragged(rets), bits.to_numpy(), bands.to_numpy(), seed)
+    @F.arrow_udf("buckets array<bigint>, signature binary")
+    def hashes(days: pa.Array, rets: pa.Array, bits: pa.Array, bands: pa.Array) -> pa.Array:
+        dense = _directions(days, rets)
+        parts = [_buckets(dense, bits.to_numpy(), bands.to_numpy(), seed), _signatures(dense, seed)]
+        return pa.StructArray.from_arrays(parts, ["buckets", "signature"])
 
-    hashed = vectors.join(broadcast_if_small(layouts), "quarter_start").withColumn(
-        "buckets", buckets(F.unix_date("quarter_start"), "days", "rets", "n_bits", "n_bands")
+    hashed = vectors.join(broadcast_if_small(layouts), "quarter_start").select(
+        "quarter_start", "code", hashes("days", "rets", "n_bits", "n_bands").alias("hashes")
+    )
+    members = materialize(hashed, "hashes").select(
+        "quarter_start", "code", "hashes.signature", F.posexplode("hashes.buckets").alias("band", "bucket")
     )
-    signed = materialize(hashed, "signatures")
-    members = signed.select(*vectors.columns, F.posexplode("buckets").alias("band", "bucket"))
-
-    def close_pairs(tile: pa.Table, mask: np.ndarray) -> pa.Table:
-        _, slab = next(return_slabs(tile, missing=0.0))
-        directions = slab / np.linalg.norm(slab, axis=1, keepdims=True)
-        cosines = np.minimum(directions @ directions.T, 1)
-        a, b = np.nonzero(mask & (cosines >= threshold))
-        return pa.table(
-            {
-                "quarter_start": tile["quarter_start"].take(a),
-                "code_a": tile["code"].take(a),
-                "code_b": tile["code"].take(b),
-                "similarity": cosines[a, b],
-            }
-        )
-
-    schema = "quarter_start date, code_a string, code_b string, similarity double"
-    bucket = ["quarter_start", "band", "bucket"]
-    found = compare_within_groups(members, bucket, members, close_pairs, schema, block_size=2 * bucket_size)
-    return found.groupBy("quarter_start", "code_a", "code_b").agg(F.max("similarity").alias("similarity"))
-
-
-def _buckets(
-    first_day: np.ndarray, days: Ragged, rets: Ragged, bits: np.ndarray, bands: np.ndarray, seed: int
-) -> pa.Array:
+    least_agreement = agreement - _SIGNATURE_DEVIATIONS * math.sqrt(agreement * (1 - agreement) / _SIGNATURE_BITS)
+
+    def plausible_pairs(tile: pa.Table, mask: np.ndarray) -> pa.Table:
+        bits = np.unpackbits(np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8))
+        sides = bits.reshape(len(tile), -1).astype(np.float32) * 2 - 1
+        a, b = np.nonzero(mask & (sides @ sides.T >= (2 * least_agreement - 1) * _SIGNATURE_BITS))
+        codes = {"code_a": tile["code"].take(a), "code_b": tile["code"].take(b)}
+        return pa.table({"quarter_start": tile["quarter_start"].take(a), **codes})
+
+    @F.arrow_udf("double")
+    def cosine(days_a: pa.Array, rets_a: pa.Array, days_b: pa.Array, rets_b: pa.Array) -> pa.Array:
+        return pa.array(np.minimum((_directions(days_a, rets_a) * _directions(days_b, rets_b)).sum(axis=1), 1))
+
+    bucket, schema = ["quarter_start", "band", "bucket"], "quarter_start date, code_a string, code_b string"
+    pairs = compare_within_groups(members, bucket, members, plausible_pairs, schema, 2 * bucket_size).distinct()
+    for side in "ab":
+        renamed = vectors.withColumnsRenamed({name: f"{name}_{side}" for name in ("code", "days", "rets")})
+        pairs = pairs.join(renamed, ["quarter_start", f"code_{side}"])
+    measured = evaluate_once(pairs, "similarity", cosine("days_a", "rets_a", "days_b", "rets_b"))
+    close = measured.where(F.col("similarity").between(threshold, 1))
+    return close.select("quarter_start", "code_a", "code_b", "similarity")
+
+
+def _directions(days: pa.Array, rets: pa.Array) -> np.ndarray:
+    """Lists of returns on days of their quarter, as dense vectors of length 1."""
+    places, dense = Ragged(days), np.zeros((len(days), _LONGEST_QUARTER))
+    dense[places.series, places.values] = Ragged(rets).values
+    return dense / np.linalg.norm(dense, axis=1, keepdims=True)
+
+
+def _signatures(dense: np.ndarray, seed: int) -> pa.Array:
+    planes = np.random.default_rng([seed, 0, 1]).standard_normal((_SIGNATURE_BITS, _LONGEST_QUARTER))
+    return pa.array(map(bytes, np.packbits(dense @ planes.T > 0, axis=1)), pa.binary())
+
+
+def _buckets(dense: np.ndarray, bits: np.ndarray, bands: np.ndarray, seed: int) -> pa.Array:
     """For each vector, its bucket in each of its bands. A band's planes depend on the seed and its number alone."""
-    dense = np.zeros((len(first_day), _LONGEST_QUARTER))
-    dense[days.series, days.values - first_day[days.series]] = rets.values
     most_bits, most_bands = bits.max(initial=0), bands.max(initial=0)
     keys = np.empty((len(dense), most_bands), np.int64)
     for band in range(most_bands):

@@ -73,7 +73,7 @@ def test_a_price_indicator_reads_three_columns_and_shuffles_once(spark, sample_d
         (fetching.fetch_page_outcomes, "from_json(", 2),
         (payloads.payload_entries, "from_json(", 1),
         (topic_audits.sample_messages_per_symbol, "from_json(", 0),
-        (market.approx_lookalike_pairs, "ArrowEvalPython", 0),
+        (market.approx_lookalike_pairs, "hashes(", 0),
         (market.symbol_beta, "Window", 0),
     ],
 )
