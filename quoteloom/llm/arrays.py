@@ -7,8 +7,16 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand tasks two slices at a time instead of 64 MB, unless the session has a setting of its own."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -53,13 +61,14 @@ def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 def text_slices(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut by the bytes of their `text`, which keeps working arrays small. No text is ever cut."""
     for batch in batches:
-        for part in slices(_sizes(batch["text"]), budget):
+        for part in slices(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1, budget):
             yield batch[part]
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
     """Apply a function that gives one value per text, a slice at a time."""
-    return pa.concat_arrays([function(texts[part]) for part in slices(_sizes(texts), SLICE_BYTES)])
+    return pa.concat_arrays([function(part["text"]) for part in text_slices([pa.record_batch({"text": texts})])])
 
 
 def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -72,7 +81,3 @@ def flat(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of a column of lists, and the length of each list. A null list is empty."""
     values = pc.list_flatten(lists).to_numpy(zero_copy_only=False)
     return values, pc.list_value_length(lists).fill_null(0).to_numpy()
-
-
-def _sizes(texts: pa.Array) -> np.ndarray:
-    return pc.binary_length(texts).fill_null(0).to_numpy() + 1

@@ -7,7 +7,6 @@ distributed sort, take the patterns' slots in turn.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -28,7 +27,7 @@ LENGTH_CLASSES = 1024
 
 _PIECE_KEY = ["doc_id", "text_hash", "start"]
 _PIECES = "doc_id long, text_hash long, start long, length long, doc_tokens long, ids binary"
-_SLOTS = "size long, stretches array<struct<first_rank: long, first_sequence: long, per_sequence: long>>"
+_STRETCH = pa.struct(dict.fromkeys(["first_rank", "first_sequence", "per_sequence"], pa.int64()))
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -55,7 +54,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length_clas
     sized = materialize(pieces.select(*columns, size.alias("size")), "pieces")
 
     histogram = np.array(sorted(sized.groupBy("size").count().collect()), np.int64).reshape(-1, 2)
-    slots = pieces.sparkSession.createDataFrame(_slots(*histogram.T, steps), _SLOTS)
+    slots = pieces.sparkSession.createDataFrame(_slots(*histogram.T, steps))
     rank = F.col("rank")
     stretch = F.element_at(F.filter("stretches", lambda candidate: candidate["first_rank"] <= rank), -1)
     within = F.call_function("div", rank - F.col("first_rank"), F.col("per_sequence"))
@@ -107,12 +106,12 @@ def _cut(
         yield pa.record_batch([*keys.columns, *columns], [*_PIECE_KEY, "length", "doc_tokens", "ids"])
 
 
-def _slots(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[int, list[tuple[int, int, int]]]]:
+def _slots(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> pa.Table:
     """For each size, the stretches of ranks that go to the sequences of one pattern."""
-    stretches, next_rank, next_sequence = defaultdict(list), np.ones(len(sizes), np.int64), 0
+    stretches, next_rank, next_sequence = [[] for _ in sizes], np.ones(len(sizes), np.int64), 0
     for pattern, sequences in plan_bins(sizes, demand, capacity):
         for item in np.flatnonzero(pattern):
-            stretches[int(sizes[item])].append((int(next_rank[item]), next_sequence, int(pattern[item])))
+            stretches[item].append((int(next_rank[item]), next_sequence, int(pattern[item])))
         next_rank += sequences * pattern
         next_sequence += sequences
-    return list(stretches.items())
+    return pa.table({"size": sizes, "stretches": pa.array(stretches, pa.list_(_STRETCH))})

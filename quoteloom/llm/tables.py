@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.llm.arrays import prefer_small_batches
 from quoteloom.llm.boosting import Forest
 from quoteloom.llm.packing import cut_into_pieces
 from quoteloom.llm.quality import fit_quality_model
@@ -22,7 +23,8 @@ END_OF_DOCUMENT = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table with the columns and types that its files have."""
+    """A table with the columns and types that its files have. The session is set up for batches of long texts."""
+    prefer_small_batches(spark)
     path = table_path(data_dir, table)
     return read_parquet(spark, path, spark.read.parquet(path).schema, ["doc_id"] if table == "documents" else ())
 

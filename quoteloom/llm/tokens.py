@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +26,7 @@ ID_TYPE = np.dtype("<u4")
 _RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PROBE = " One  word,\tIt's\r\n2 MORE!? \x0b\x0c."
 _REMEMBERED_WORDS = 500_000
+_NO_WORDS = dict.fromkeys(["words", "ids"], pa.array([], pa.binary()))
 _WORDS_PER_TEXT = 64
 _WORD_MARK = b"\x01 "
 
@@ -56,10 +56,11 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, without special tokens, as little-endian 32-bit numbers. No text may be null."""
-        model, known_words = self._shipped.value
-        if known_words is None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        model, memory = self._shipped.value
+        if memory is None:
             return pa.array([_ids(model, text) for text in texts.to_pylist()], pa.binary())
-        return _encode_by_word(model, texts, known_words)
+        return _encode_by_word(model, texts, memory)
 
     def count(self, text: Column | str) -> Column:
         """The number of tokens in a text; 0 for null."""
@@ -73,24 +74,25 @@ class Tokenizer:
 def _ids(model: tokenizers.Tokenizer | tiktoken.Encoding, text: str) -> bytes:
     if isinstance(model, tiktoken.Encoding):
         return np.array(model.encode_ordinary(text), ID_TYPE).tobytes()
-    return np.array(model.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+    return np.array(model.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE).tobytes()
 
 
-def _encode_by_word(model: tokenizers.Tokenizer, texts: pa.Array, known: dict[bytes, bytes]) -> pa.Array:
+def _encode_by_word(model: tokenizers.Tokenizer, texts: pa.Array, memory: dict[str, pa.Array]) -> pa.Array:
+    """`memory` holds the most recently used `words` and their `ids`, and is brought up to date."""
     words = _plain_words(texts)
     encoded = words.array().dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    ids = np.fromiter(map(known.get, distinct), object, len(distinct))
-    unknown = np.flatnonzero(np.equal(ids, None))
-    ids[unknown] = _encode_together(model, distinct[unknown])
+    distinct, known = encoded.dictionary, pa.table(memory or _NO_WORDS)
+    places = pc.index_in(known["words"], distinct)
+    found = places.drop_null().to_numpy()
+    unknown = np.delete(np.arange(len(distinct)), found)
+    new = pa.table({"words": distinct.take(unknown), "ids": _encode_together(model, distinct.take(unknown))})
 
-    known.update(zip(distinct[unknown], ids[unknown]))
-    # Frequent words turn up early, so the latest are the ones to forget.
-    if len(known) > _REMEMBERED_WORDS:
-        for _ in range(len(known) - _REMEMBERED_WORDS * 3 // 4):
-            known.popitem()
-    in_order = pa.array(ids, pa.binary()).take(encoded.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(pa.array(words.bounds, pa.int32()), in_order), b"")
+    used = pa.concat_tables([known.filter(places.is_valid()), new])
+    recent = pa.concat_tables([used, known.filter(places.is_null())]).slice(0, _REMEMBERED_WORDS)
+    memory.update({name: recent[name].combine_chunks() for name in recent.column_names})
+
+    ids = used["ids"].combine_chunks().take(np.argsort(np.concatenate([found, unknown]))).take(encoded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(words.bounds, pa.int32()), ids), b"")
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -106,15 +108,12 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words(byte_strings(np.insert(data, cuts, ord(" ")), text_ends + np.searchsorted(cuts, text_ends)))
 
 
-def _encode_together(model: tokenizers.Tokenizer, words: np.ndarray) -> np.ndarray:
-    """Encode words in one call, with a mark after each. If one of them looks like the mark, encode them singly."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+def _encode_together(model: tokenizers.Tokenizer, distinct: pa.Array) -> pa.Array:
+    """Encode many words per call, with a mark after each. If one of them looks like the mark, encode them singly."""
+    words, mark = distinct.to_numpy(zero_copy_only=False), np.frombuffer(_ids(model, _WORD_MARK.decode()), ID_TYPE)
     parts = (words[first : first + _WORDS_PER_TEXT] for first in range(0, len(words), _WORDS_PER_TEXT))
-    texts = [_WORD_MARK.decode(), *(_WORD_MARK.join([*part, b""]).decode() for part in parts)]
-    mark, *encodings = model.encode_batch_fast(texts, add_special_tokens=False)
-    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
-    marks = np.flatnonzero(np.isin(ids, mark.ids))
+    ids = np.frombuffer(b"".join(_ids(model, _WORD_MARK.join([*part, b""]).decode()) for part in parts), ID_TYPE)
+    marks = np.flatnonzero(np.isin(ids, mark))
     if len(mark) != 1 or len(marks) != len(words):
-        return np.fromiter((_ids(model, word.decode()) for word in words), object)
-    bounds = np.concatenate([[0], marks - np.arange(len(marks))])
-    return byte_strings(np.delete(ids, marks), bounds).to_numpy(zero_copy_only=False)
+        return pa.array([_ids(model, word.decode()) for word in words], pa.binary())
+    return byte_strings(np.delete(ids, marks), np.concatenate([[0], marks - np.arange(len(marks))]))
