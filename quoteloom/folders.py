@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import secrets
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import lru_cache
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_PARALLEL_MOVES = 32
+_PARALLEL_MOVES = 16
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -32,18 +32,20 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [path.rpartition("/")[2] for path in matching_paths(spark, pattern)]
 
 
-def move_entries(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
-    """Move the named entries of one folder into another that lacks them, many at a time."""
-    file_system, folder = _resolve(spark, target)
-    file_system.mkdirs(folder)
-    path_of = spark._jvm.org.apache.hadoop.fs.Path
+def move_entries(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Move files or folders, many at a time, to unused paths on their file system."""
+    if not targets:
+        return
+    file_system, path_of = _resolve(spark, next(iter(targets)))[0], spark._jvm.org.apache.hadoop.fs.Path
+    for parent in {target.rpartition("/")[0] for target in targets.values()}:
+        file_system.mkdirs(path_of(parent))
 
-    def move(name: str) -> None:
-        if not file_system.rename(path_of(source, name), path_of(target, name)):
-            raise OSError(f"Could not move {name} from {source} to {target}")
+    def move(source: str) -> None:
+        if not file_system.rename(path_of(source), path_of(targets[source])):
+            raise OSError(f"Could not move {source} to {targets[source]}")
 
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(move, names))
+        list(pool.map(move, targets))
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.folders import appending, matching_names, matching_paths, move_entries
+from quoteloom.folders import appending, create_marker, matching_paths, move_entries
 from quoteloom.functions.cells import empty_as_null
 from quoteloom.functions.csv_text import join_cells
 from quoteloom.functions.json_text import decode_utf8, null_as_empty
@@ -32,10 +33,11 @@ _DIALECT = {
 }
 _READ_STRICTLY = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
-# Tasks move their own files into a staged rewrite. That is safe there, as nothing reads it before it is marked.
 _STAGING = {
-    "mapreduce.fileoutputcommitter.algorithm.version": 2,
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    # On a mounted folder, Hadoop would double the number of small files with a checksum file for each.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
 }
 
 
@@ -58,13 +60,16 @@ class CsvHistory:
         Empty cells are null, and a missing history is empty. A file with another header is an error, so that it is not
         overwritten unread.
         """
-        places = [self.root, *(f"{rewrite}/staged" for rewrite in self._complete_rewrites(spark))]
-        folders = {name: f"{place}/{name}" for place in places for name in _symbol_folders(spark, place)}
+        folders = _symbol_folders(spark, self.root)
+        for rewrite in self._unfinished_rewrites(spark):
+            is_cleared = rewrite in self._rewrites_with(spark, "cleared")
+            for name, staged in _symbol_folders(spark, f"{rewrite}/staged/task=*").items():
+                folders[name] = staged + (folders[name] if is_cleared else [])
         names = set(folders)
         if symbols is not None:
             names &= {f"symbol={name}" for (name,) in symbols.select(_folder_name()).distinct().collect()}
 
-        files = self._read_files(spark, [folders[name] for name in sorted(names)])
+        files = self._read_files(spark, [folder for name in sorted(names) for folder in folders[name]])
         cells = (empty_as_null(F.col(field)).alias(field.lower()) for field in CELL_FIELDS)
         further = files.columns[len(_FILE_COLUMNS) :]
         return files.select(null_as_empty(F.col("code")).alias("code"), "line_no", *cells, "run_id", *further)
@@ -78,29 +83,39 @@ class CsvHistory:
     def append(self, rows: DataFrame) -> None:
         """Add rows whose `line_no` goes on from that of their symbol's stored rows."""
         self.finish_rewrite(rows.sparkSession)
-        appending(_csv_writer(rows)).csv(self.root)
+        appending(_file_rows(rows).write).partitionBy("symbol").options(**_DIALECT).csv(self.root)
 
     def finish_rewrite(self, spark: SparkSession) -> None:
         """Swap in the folders that are still staged. A job that writes what it reads calls this before it reads."""
-        for rewrite in self._complete_rewrites(spark):
-            if staged := _symbol_folders(spark, f"{rewrite}/staged"):
-                move_entries(spark, staged & _symbol_folders(spark, self.root), self.root, f"{rewrite}/replaced")
-                move_entries(spark, staged, f"{rewrite}/staged", self.root)
+        for rewrite in self._unfinished_rewrites(spark):
+            staged = _symbol_folders(spark, f"{rewrite}/staged/task=*")
+            if rewrite not in self._rewrites_with(spark, "cleared"):
+                old = staged.keys() & _symbol_folders(spark, self.root).keys()
+                move_entries(spark, {f"{self.root}/{name}": f"{rewrite}/replaced/{name}" for name in old})
+                create_marker(spark, f"{rewrite}/cleared")
+            absent = staged.keys() - _symbol_folders(spark, self.root).keys()
+            move_entries(spark, {staged[name][0]: f"{self.root}/{name}" for name in absent})
+            # What is left are the files of large symbols, which several tasks have written.
+            files = matching_paths(spark, f"{rewrite}/staged/task=*/symbol=*/*")
+            move_entries(spark, {file: "/".join([self.root, *file.split("/")[-2:]]) for file in files})
+            create_marker(spark, f"{rewrite}/finished")
 
     def superseded_folders(self, spark: SparkSession) -> list[str]:
         """The finished rewrites with the files that they replaced, for the owner to keep as backups or to remove."""
-        return [path for path in self._complete_rewrites(spark) if not _symbol_folders(spark, f"{path}/staged")]
+        return sorted(self._rewrites_with(spark, "finished"))
 
     def _read_files(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         reader = spark.read.schema(_FILE_SCHEMA).options(**_DIALECT, **_READ_STRICTLY, recursiveFileLookup=True)
         return reader.csv(folders) if folders else no_rows(spark, _FILE_SCHEMA)
 
     def _stage(self, rows: DataFrame, folder: str) -> None:
-        _csv_writer(rows).options(**_STAGING).csv(folder)
+        _staging_writer(_file_rows(rows)).options(**_DIALECT).csv(folder)
 
-    def _complete_rewrites(self, spark: SparkSession) -> list[str]:
-        marker = "/staged/_SUCCESS"
-        return [path.removesuffix(marker) for path in matching_paths(spark, f"{self.root}/_rewrites/*{marker}")]
+    def _unfinished_rewrites(self, spark: SparkSession) -> set[str]:
+        return self._rewrites_with(spark, "staged/_SUCCESS") - self._rewrites_with(spark, "finished")
+
+    def _rewrites_with(self, spark: SparkSession, marker: str) -> set[str]:
+        return {path.removesuffix(f"/{marker}") for path in matching_paths(spark, f"{self.root}/_rewrites/*/{marker}")}
 
 
 class WideningHistory(CsvHistory):
@@ -135,8 +150,7 @@ class WideningHistory(CsvHistory):
         lines = rows.join(headers, "code", "left").select(_folder_name().alias("symbol"), "line_no", text.alias("text"))
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         blocks = lines.repartition(tasks, "symbol", F.floor(index / _LINES_PER_WIDE_FILE))
-        writer = blocks.sortWithinPartitions("symbol", "line_no").drop("line_no").write.partitionBy("symbol")
-        writer.options(**_STAGING, maxRecordsPerFile=_LINES_PER_WIDE_FILE).text(folder)
+        _staging_writer(blocks, "line_no").option("maxRecordsPerFile", _LINES_PER_WIDE_FILE).text(folder)
 
 
 def history_at(root: str, keep_extras: bool = False) -> CsvHistory:
@@ -154,16 +168,26 @@ def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _csv_writer(rows: DataFrame) -> DataFrameWriter:
+def _file_rows(rows: DataFrame) -> DataFrame:
     # There is no shuffle here: numbering the lines has left each symbol in one task, or in several if it is large.
     run_id = F.col("run_id") if "run_id" in rows.columns else F.lit(None).cast("bigint").alias("run_id")
     fields = (F.col(field.lower()).alias(field) for field in WIRE_FIELDS)
     files = rows.select("line_no", *fields, run_id, _folder_name().alias("symbol"))
-    return files.sortWithinPartitions("symbol", "line_no").write.partitionBy("symbol").options(**_DIALECT)
+    return files.sortWithinPartitions("symbol", "line_no")
+
+
+def _staging_writer(lines: DataFrame, *unwritten: str) -> DataFrameWriter:
+    """Each task gets a folder of its own, so that Spark's commit moves one folder per task and not one per symbol."""
+    in_order = lines.withColumn("task", F.spark_partition_id()).sortWithinPartitions("task", "symbol", "line_no")
+    return in_order.drop(*unwritten).write.partitionBy("task", "symbol").options(**_STAGING)
 
 
-def _symbol_folders(spark: SparkSession, parent: str) -> set[str]:
-    return set(matching_names(spark, f"{parent}/symbol=*"))
+def _symbol_folders(spark: SparkSession, parent: str) -> defaultdict[str, list[str]]:
+    """The paths of the symbols' folders under a pattern, by their name."""
+    folders = defaultdict(list)
+    for path in matching_paths(spark, f"{parent}/symbol=*"):
+        folders[path.rpartition("/")[2]].append(path)
+    return folders
 
 
 def _folder_name() -> Column:

@@ -89,13 +89,13 @@ def test_a_file_with_another_header_is_not_overwritten(spark, history, tmp_path)
     assert foreign.exists()
 
 
-@pytest.mark.parametrize("moves_survived", [0, 1])
+@pytest.mark.parametrize("moves_survived", [0, 1, 2])
 def test_the_next_run_finishes_a_swap_that_died(spark, history, tmp_path, monkeypatch, moves_survived):
     moves = iter([move_entries] * moves_survived)
     with monkeypatch.context() as patch, pytest.raises(StopIteration):
         patch.setattr("quoteloom.sources.history.move_entries", lambda *arguments: next(moves)(*arguments))
         refresh_history(frame(spark, "fetch_attempts", [fetched(1, "new")]), history.root)
-    assert (tmp_path / "history" / "symbol=AAA").exists() == (moves_survived == 0)
+    assert (tmp_path / "history" / "symbol=AAA").exists() == (moves_survived != 1)
     assert [line[1] for line in lines(spark, history, "AAA")] == ["02/01/2024", "new"]
 
     refresh_history(frame(spark, "fetch_attempts", [fetched(1, "newer")]), history.root)
