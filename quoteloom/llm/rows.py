@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def row_key(docs: DataFrame) -> Column:
     """A struct of `doc_id` and `text_hash` that only rows with the same id and text share. It is never null."""
-    return F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
+    # Typed as it comes back from a stored table, so that joining the two needs no cast and with it no second shuffle.
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"])).cast("struct<doc_id: long, text_hash: long>")
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

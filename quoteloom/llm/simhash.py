@@ -75,9 +75,10 @@ def drop_near_duplicates(
     """
     members = _grouped(docs, shingle_words, max_distance, BUCKET_SIZE)
     chosen = keep_first(members, ["group"], [F.asc_nulls_last("row.doc_id"), "row.text_hash"])
-    unused_name = "_" + max(docs.columns, key=len)
-    once = keep_top(docs, [row_key(docs)], ["doc_id"], 1, unused_name).drop(unused_name)
-    return once.join(chosen, row_key(once) == chosen["row"], "left_semi")
+    # These names are longer than any column's, so they cannot clash.
+    key, place = ("_" * max(map(len, docs.columns)) + name for name in ("key", "place"))
+    once = keep_top(docs.withColumn(key, row_key(docs)), [key], [key], 1, place)
+    return once.join(chosen, once[key] == chosen["row"], "left_semi").drop(key, place)
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
