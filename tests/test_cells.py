@@ -13,14 +13,14 @@ from tests.compare import assert_same_rows
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
 def check(request, spark):
     """Assert rows of a text followed by what each function makes of it."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.ansi.enabled", request.param)
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
 
     def run(functions, cases):
-        texts = session.createDataFrame([case[:1] for case in cases], "text string")
+        texts = spark.createDataFrame([case[:1] for case in cases], "text string")
         assert_same_rows(texts.select("text", *(function(F.col("text")) for function in functions)).collect(), cases)
 
-    return run
+    yield run
+    spark.conf.unset("spark.sql.ansi.enabled")
 
 
 def test_dates(check):
