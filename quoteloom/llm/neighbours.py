@@ -4,7 +4,8 @@ A vector is represented by its nearest pivots in order, and posted with that pos
 Vectors that lie close together order the pivots alike. A query reads the files of its own nearest pivots, ranks the
 vectors by Spearman's footrule distance between the two orders, and measures the best ranked exactly.
 
-The index is cut into shards by id, so no cluster of vectors can overload one. Each block of queries visits each shard.
+The index is dealt into shards by a hash, so no cluster of vectors can overload one. A query's pivots are ordered once,
+and then each block of queries visits each shard.
 """
 
 from __future__ import annotations
@@ -17,16 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.folders import materialize
-from quoteloom.llm.arrays import flat, offsets_of, owners, ranges
+from quoteloom.llm.arrays import byte_strings, flat, offsets_of
 from quoteloom.operators.ordering import keep_top
 
 N_PIVOTS = 2048
 POSTED_PIVOTS = 64
 PROBED_PIVOTS = 128
-FIRST_RERANKED = 256
-SHARD_VECTORS = 4096
-BLOCK_QUERIES = 8192
+RERANKED_SHARE = 1 / 16
+PART_BYTES = 16 << 20
 
+_FEWEST_RERANKED = 256
 _VECTORS_AT_ONCE = 512
 _SHARDS = "shard long, ids binary, vectors binary, file_starts binary, postings binary"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -41,12 +42,12 @@ class PermutationIndex(NamedTuple):
 
 
 def build_index(
-    vectors: DataFrame, n_pivots: int = N_PIVOTS, posted: int = POSTED_PIVOTS, shard_vectors: int = SHARD_VECTORS
+    vectors: DataFrame, n_pivots: int = N_PIVOTS, posted: int = POSTED_PIVOTS, shard_vectors: int | None = None
 ) -> PermutationIndex:
     """Index all rows of `vec_id` and `embedding`. The pivots are a sample of at most `n_pivots` distinct vectors.
 
     Left out are rows without an id, and vectors that are null or zero, hold a null or non-finite component, or differ
-    from the commonest length. A repeated row is indexed once.
+    from the commonest length. A repeated row is indexed once. By default a shard has as many as fill `PART_BYTES`.
     """
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
@@ -56,7 +57,7 @@ def build_index(
     pivots = _matrix(sample, length)
     pivots = pivots / _norms(pivots)[:, None]
 
-    n_shards = max(-(-count // shard_vectors), 1)
+    n_shards = max(-(-count // (shard_vectors or _vectors_per_part(length, posted))), 1)
     shards = (
         usable.distinct()
         .withColumn("shard", _dealt(n_shards))
@@ -71,25 +72,29 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     probed: int = PROBED_PIVOTS,
-    first_reranked: int = FIRST_RERANKED,
-    block_queries: int = BLOCK_QUERIES,
+    reranked_share: float = RERANKED_SHARE,
+    block_queries: int | None = None,
 ) -> DataFrame:
     """The `k` nearest found for each query, its own id aside: `query_id`, `rank`, `vec_id` and the exact `score`.
 
-    In each shard the `first_reranked` best by footrule are measured. Their number doubles, up to the whole shard, for
-    as long as the later half holds one of the `k` nearest. Ties go to the smaller id. Queries are left out by the rules
-    of `build_index`. An id that stands for several vectors appears once, with its best score.
+    Of each shard, the `reranked_share` that is best by footrule is measured. It doubles, up to the whole shard, for as
+    long as its later half holds one of the `k` nearest. Ties go to the smaller id. Queries are left out by the rules of
+    `build_index`. An id that stands for several vectors appears once, with its best score.
     """
-    pivots = index.pivots
-    queries = _usable(queries).where(F.size("embedding") == pivots.shape[1]).distinct()
-    n_blocks = max(-(-queries.count() // block_queries), 1)
+    pivots, length = index.pivots, index.pivots.shape[1]
+    ordered = F.arrow_udf(lambda embeddings: _packed_orders(embeddings, pivots, probed), "binary")
+    usable = _usable(queries).where(F.size("embedding") == length).where(F.lit(len(pivots) > 0)).distinct()
+    queries = materialize(usable.withColumn("pivots", ordered("embedding")), "queries")
+
+    blocks_by_size = -(-queries.count() // (block_queries or _vectors_per_part(length, probed)))
+    n_blocks = max(blocks_by_size, queries.sparkSession.sparkContext.defaultParallelism // index.n_shards, 1)
 
     def visits(rows: DataFrame, other: str, n_others: int):
         spread = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_others - 1))))
         return spread.groupBy("shard", "block")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, pivots, k, probed, max(first_reranked, 2 * k))
+        return _search_shard(shard, block, k, reranked_share)
 
     found = (
         visits(index.shards, "block", n_blocks)
@@ -102,6 +107,26 @@ def nearest_neighbours(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def measure_recall(
+    index: PermutationIndex,
+    queries: DataFrame,
+    k: int,
+    probed: int = PROBED_PIVOTS,
+    reranked_share: float = RERANKED_SHARE,
+) -> float:
+    """The share of the true `k` nearest that these settings find, or 1 of none. It measures every vector."""
+    pair = ["query_id", "vec_id"]
+    true = nearest_neighbours(index, queries, k, probed=1, reranked_share=1).select(*pair)
+    found = nearest_neighbours(index, queries, k, probed, reranked_share)
+    n_true, n_found = true.join(found, pair, "left").agg(F.count("*"), F.count("rank")).first()
+    return n_found / n_true if n_true else 1.0
+
+
+def _vectors_per_part(length: int, n_pivots: int) -> int:
+    """How many vectors, each with its pivots, make a shard or a block."""
+    return max(PART_BYTES // (8 * length + 4 * n_pivots), 1)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     # A null component makes the sum null, and NaN counts as larger than infinity.
@@ -131,6 +156,11 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.n
     return np.vstack(orders)
 
 
+def _packed_orders(embeddings: pa.Array, pivots: np.ndarray, count: int) -> pa.Array:
+    orders = _nearest_pivots(flat(embeddings)[0].reshape(len(embeddings), -1), pivots, count).astype(np.int32)
+    return byte_strings(orders.ravel(), np.arange(len(orders) + 1) * orders.shape[1])
+
+
 def _index_shard(members: pa.Table, pivots: np.ndarray, posted: int) -> pa.Table:
     """A posting is one number: the member, times the pivots posted per member, plus the position."""
     members = members.sort_by("vec_id")
@@ -145,41 +175,56 @@ def _index_shard(members: pa.Table, pivots: np.ndarray, posted: int) -> pa.Table
     return pa.table({"shard": members["shard"][:1], **{name: [array.tobytes()] for name, array in arrays.items()}})
 
 
-def _search_shard(
-    shard: pa.Table, block: pa.Table, pivots: np.ndarray, k: int, probed: int, first_reranked: int
-) -> pa.Table:
+def _search_shard(shard: pa.Table, block: pa.Table, k: int, reranked_share: float) -> pa.Table:
     if not len(shard) or not len(block):
         return _FOUND.empty_table()
-    stored = shard.to_pylist()[0]
-    ids, file_starts = np.frombuffer(stored["ids"], np.int64), np.frombuffer(stored["file_starts"], np.int64)
-    vectors, postings = np.frombuffer(stored["vectors"]), np.frombuffer(stored["postings"], np.int32)
-    vectors = vectors.reshape(len(ids), -1)
-    members, positions = np.divmod(postings, len(postings) // len(ids))
-    norms, file_sizes = _norms(vectors), np.diff(file_starts)
-
-    found, queries = [], _matrix(block, pivots.shape[1])
-    beyond = max(probed, positions.max() + 1)
-    for query_id, query, order in zip(block["vec_id"].to_pylist(), queries, _nearest_pivots(queries, pivots, probed)):
-        # A pivot that an order lacks stands at `beyond`. Each shared pivot then shortens the footrule distance, from
-        # one that is the same for all vectors, by twice the way from the later of its two positions to there.
-        read = ranges(file_starts[order], file_sizes[order])
-        savings = 2 * (beyond - np.maximum(positions[read], owners(file_sizes[order])))
-        footrule = -np.bincount(members[read], savings, len(ids)).astype(np.int64)
-        ranking = np.sort((footrule * len(ids) + np.arange(len(ids)))[ids != query_id]) % len(ids)
-        nearest, scores = _rerank(query, vectors, norms, ranking, k, first_reranked)
-        found.append((np.full(len(nearest), query_id), ids[nearest], scores))
+    members, found = _Shard(shard.to_pylist()[0]), []
+    depth = max(int(reranked_share * len(members.ids)), _FEWEST_RERANKED, 2 * k)
+    queries = _matrix(block, members.vectors.shape[1])
+    for query_id, query, order in zip(block["vec_id"].to_pylist(), queries, block["pivots"].to_pylist()):
+        ranking = members.by_footrule(np.frombuffer(order, np.int32), query_id)
+        nearest, scores = members.rerank(query, ranking, k, depth)
+        found.append((np.full(len(nearest), query_id), nearest, scores))
     return pa.table(list(map(np.concatenate, zip(*found))), schema=_FOUND)
 
 
-def _rerank(
-    query: np.ndarray, vectors: np.ndarray, norms: np.ndarray, ranking: np.ndarray, k: int, depth: int
-) -> tuple[np.ndarray, np.ndarray]:
-    scores = np.empty(0)
-    while True:
-        new = ranking[len(scores) : depth]
-        # Summed row by row, so that equal vectors get exactly equal scores wherever they stand.
-        scores = np.append(scores, (vectors[new] * query).sum(axis=1) / (norms[new] * _norms(query)))
-        best = np.lexsort((ranking[:depth], -scores))[:k]
-        if depth >= len(ranking) or best.max() < depth // 2:
-            return ranking[best], scores[best]
-        depth *= 2
+class _Shard:
+    """A stored shard, opened for searching. Its members are numbered in the order of their ids."""
+
+    def __init__(self, stored: dict[str, bytes]):
+        self.ids = np.frombuffer(stored["ids"], np.int64)
+        self.vectors = np.frombuffer(stored["vectors"]).reshape(len(self.ids), -1)
+        self.norms = _norms(self.vectors)
+        self.repeated_ids = np.count_nonzero(self.ids[1:] == self.ids[:-1])
+
+        postings, starts = np.frombuffer(stored["postings"], np.int32), np.frombuffer(stored["file_starts"], np.int64)
+        self.posted, self.file_sizes = len(postings) // len(self.ids), np.diff(starts)
+        self.members, self.positions = (np.split(half, starts[1:-1]) for half in np.divmod(postings, self.posted))
+
+    def by_footrule(self, order: np.ndarray, own_id: int) -> np.ndarray:
+        """The members of other ids, from the smallest footrule distance to the largest.
+
+        A pivot that an order lacks stands just beyond its end. Each shared pivot then shortens the distance, from one
+        that is the same for all members, by twice the way from the later of its two positions to there.
+        """
+        files, size = order.tolist(), len(self.ids)
+        members = np.concatenate([self.members[pivot] for pivot in files])
+        positions = np.concatenate([self.positions[pivot] for pivot in files])
+        own_positions = np.repeat(np.arange(len(order), dtype=np.int32), self.file_sizes[order])
+        savings = max(len(order), self.posted) - np.maximum(positions, own_positions)
+        footrule = -2 * np.bincount(members, savings, size).astype(np.int64)
+        return np.sort((footrule * size + np.arange(size))[self.ids != own_id]) % size
+
+    def rerank(self, query: np.ndarray, ranking: np.ndarray, k: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The `k` nearest distinct ids among the first of a ranking, and their exact scores."""
+        scores = np.empty(0)
+        while True:
+            new = ranking[len(scores) : depth]
+            # Summed row by row, so that equal vectors get exactly equal scores wherever they stand.
+            products = (self.vectors.take(new, axis=0) * query).sum(axis=1)
+            scores, ids = np.append(scores, products / (self.norms[new] * _norms(query))), self.ids[ranking[:depth]]
+            best = np.lexsort((ids, -scores))[: k + self.repeated_ids]
+            best = best[np.sort(np.unique(ids[best], return_index=True)[1])[:k]]
+            if depth >= len(ranking) or (len(best) == k and best.max() < depth // 2):
+                return ids[best], scores[best]
+            depth *= 2

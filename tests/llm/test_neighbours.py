@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from quoteloom.llm.neighbours import build_index, nearest_neighbours
+from quoteloom.llm.neighbours import build_index, measure_recall, nearest_neighbours
 from quoteloom.llm.queries import nearest_vectors
 from tests.llm.corpora import frame, stored
 
@@ -28,8 +28,25 @@ def recall(found, rows):
 def test_recall_on_vectors_without_structure_over_several_shards_and_blocks(spark):
     rows = list(enumerate(np.random.default_rng(1).normal(size=(8000, 64)).tolist()))
     vectors = frame(spark, rows, SCHEMA)
-    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id % 50 = 0"), 5, block_queries=60)
-    assert recall(found.collect(), rows) >= 0.95
+    index, queries = build_index(vectors, shard_vectors=4096), vectors.where("vec_id % 50 = 0")
+    assert recall(nearest_neighbours(index, queries, 5, block_queries=60).collect(), rows) >= 0.95
+
+    narrow = recall(nearest_neighbours(index, queries, 5, probed=16).collect(), rows)
+    assert narrow < 1 and measure_recall(index, queries, 5, probed=16) == pytest.approx(narrow)
+
+
+def test_recall_in_one_full_shard(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(21_000, 64)).tolist()))
+    vectors = frame(spark, rows, SCHEMA)
+    index = build_index(vectors)
+    assert index.n_shards == 1 and measure_recall(index, vectors.where("vec_id % 200 = 0"), 5) >= 0.95
+
+
+def test_an_id_with_many_near_vectors_takes_one_place(spark):
+    crowd = [(7, [1.0, i / 1000]) for i in range(600)]
+    vectors = frame(spark, [(0, [1.0, 0.0]), *crowd, (8, [0.0, 1.0]), (9, [-1.0, 0.0])], SCHEMA)
+    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id = 0"), 3)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 7, 1.0), (0, 2, 8, 0.0), (0, 3, 9, -1.0)]
 
 
 def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
@@ -53,6 +70,11 @@ def test_no_candidates(spark, rows):
     assert nearest_neighbours(build_index(vectors), vectors, 5).collect() == []
 
 
+def test_an_empty_index_answers_no_query(spark):
+    index = build_index(frame(spark, [], SCHEMA))
+    assert nearest_neighbours(index, frame(spark, [(0, [1.0])], SCHEMA), 5).collect() == []
+
+
 def test_recall_of_the_query(spark, sample_dir):
     rows = stored(sample_dir, "embeddings", "vec_id", "embedding")
     assert recall(nearest_vectors(spark, sample_dir).collect(), rows) >= 0.95
