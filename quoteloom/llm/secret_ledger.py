@@ -87,12 +87,10 @@ class SecretLedger:
         text = readable(F.col("text").cast("string"))
         # Each blob is fetched from one version, its witness, so that a content with very many copies is no hot key.
         contents = versions.select(_blob().alias("blob"), F.hash(*keys).alias("witness"), text.alias("text"))
-        scanned = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("done"))
-        missing = F.array_except(self._rule_versions(), F.coalesce("done", F.array()))
+        blobs = materialize(contents.groupBy("blob").agg(F.min("witness").alias("witness")), "blobs")
+        missing = F.array_except(self._rule_versions(), F.coalesce("rules", F.array()))
         pending = materialize(
-            contents.groupBy("blob")
-            .agg(F.min("witness").alias("witness"))
-            .join(scanned, "blob", "left")
+            blobs.join(self._known_about(blobs), "blob", "left")
             .select("blob", "witness", missing.alias("rules"))
             .where(F.size("rules") > 0),
             "unscanned",
@@ -120,17 +118,23 @@ class SecretLedger:
             return F.struct(*(finding[name].alias(name) for name in ("kind", "start", "end")))
 
         found = F.filter(F.array_distinct("findings"), lambda finding: F.array_contains(current, finding.rule))
+        addressed = materialize(versions.select(F.struct(*keys).alias("version"), _blob().alias("blob")), "versions")
         by_blob = (
-            self.entries()
-            .groupBy("blob")
-            .agg(*(F.flatten(F.collect_set(name)).alias(name) for name in ("rules", "findings")))
+            self._known_about(addressed.select("blob").distinct())
             .where(F.size(F.array_except(current, "rules")) == 0)
             .select("blob", F.transform(F.sort_array(F.transform(found, ranked)), span).alias("spans"))
         )
-        addressed = versions.select(F.struct(*keys).alias("version"), _blob().alias("blob"))
         joined = addressed.join(materialize(by_blob, "findings"), "blob", "left")
         return joined.select("version", F.lower(F.hex("blob")).alias("blob"), "spans")
 
+    def _known_about(self, blobs: DataFrame) -> DataFrame:
+        """The `rules` and `findings` of all scans of each of these distinct blobs.
+
+        They come from a stored table, whose size Spark knows. If it is small, no other blob's entries are shuffled.
+        """
+        entries = self.entries().join(blobs, "blob", "left_semi").groupBy("blob")
+        return entries.agg(*(F.flatten(F.collect_set(name)).alias(name) for name in ("rules", "findings")))
+
     def _rule_versions(self) -> Column:
         return F.lit([rule.version for rule in self.rules]).cast("array<string>")
 

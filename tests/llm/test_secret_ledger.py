@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import re
 
+from quoteloom.folders import materialize
+from quoteloom.llm import secret_ledger
 from quoteloom.llm.queries import secret_spans
 from quoteloom.llm.secret_ledger import BASE_RULES, RULES, Rule, SecretLedger
 from tests.llm.corpora import bag, frame, odd_rows, stored
@@ -46,6 +48,22 @@ def test_only_unseen_pairs_are_scanned_and_findings_reach_every_path(spark, tmp_
     assert kinds_by_version(ledger, later) == known | {("b", 3): ["hex"]}
 
 
+def test_a_small_increment_stores_nothing_about_the_rest_of_the_ledger(spark, tmp_path, monkeypatch):
+    ledger = SecretLedger(spark, str(tmp_path / "ledger"), BASE_RULES)
+    ledger.scan(frame(spark, [("old", n, f"{ACCESS} {n}") for n in range(500)], VERSIONS), KEYS)
+    tables = []
+
+    def recorded(rows, label):
+        tables.append(materialize(rows, label))
+        return tables[-1]
+
+    monkeypatch.setattr(secret_ledger, "materialize", recorded)
+    increment = frame(spark, [("reverted", 500, f"{ACCESS} 7"), ("new", 500, "nothing")], VERSIONS)
+    assert ledger.scan(increment, KEYS) == 3
+    assert kinds_by_version(ledger, increment) == {("reverted", 500): ["access"], ("new", 500): []}
+    assert max(table.count() for table in tables) == 2
+
+
 def test_odd_rows_and_edge_cases_match_brute_force(spark, tmp_path):
     texts = [f'😀 API_KEY" : "{"a" * 16}"', "token=secret = abcdefghijklmn", "ſecret=abcdefghijklmn", ACCESS[:-1]]
     rows = [*enumerate(texts), *odd_rows(), (9005, "passwd=abcdefghijkl"), (None, "x " * 10**6 + ACCESS)]
