@@ -1,4 +1,7 @@
-"""Ready-made queries that apply each corpus operator to a whole table of a data folder and report on every row."""
+"""Ready-made queries that apply each corpus operator to a whole table of a data folder and report on every row.
+
+Where DuckDB SQL can state a query's result, for tables whose ids are distinct and not null, it stands beside the query.
+"""
 
 from __future__ import annotations
 
@@ -32,6 +35,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH split AS (SELECT doc_id, regexp_extract_all(text, '[^ \t-\r]+') AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+runs AS (
+  SELECT *, string_agg(word, ' ') OVER ahead AS run, count(*) OVER ahead AS run_words
+  FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+),
+judged AS (SELECT *, run_words = 13 AND min(doc_id) OVER (PARTITION BY run) < doc_id AS repeats FROM runs),
+marked AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS goes FROM judged)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
+  sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id that it reaches in steps of at most four bits."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -47,6 +65,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.resolve_revisits(records, *measures).select("page_id", *measures, "record_type", "refers_to")
 
 
+ARCHIVED_PAGES_SQL = """
+WITH measured AS (
+  SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest FROM pages
+),
+stored AS (
+  SELECT *, max(page_id) FILTER (payload_bytes >= 1000) OVER (PARTITION BY payload_digest) AS kept FROM measured
+)
+SELECT page_id, payload_bytes, payload_digest, if(page_id < kept, 'revisit', 'response') AS record_type,
+  if(page_id < kept, kept, NULL) AS refers_to
+FROM stored
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score and verdict. Those that are `held_out` show how well the classifier does on new texts."""
     score = quality_score(quality_model(spark, data_dir))
@@ -68,6 +99,31 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = r"""
+WITH split AS (
+  SELECT doc_id, item_id::varchar AS item_id, regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+  ) AS words
+  FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+),
+items AS (SELECT *, least(len(words), 10) AS width FROM split WHERE item_id IS NOT NULL AND len(words) > 0),
+docs AS (FROM split WHERE doc_id IS NOT NULL),
+runs AS (
+  SELECT doc_id, item_id, width, unnest(range(1, len(words) - width + 2)) AS place,
+    unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
+  FROM (FROM items UNION ALL FROM docs, (SELECT DISTINCT width FROM items))
+),
+hits AS (
+  SELECT d.doc_id, b.item_id, unnest(range(d.place, d.place + d.width)) AS place
+  FROM runs d JOIN runs b USING (run) WHERE d.doc_id IS NOT NULL AND b.item_id IS NOT NULL
+)
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+  sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
+"""
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data. The counts by kind and the digest cover what is written plainly."""
     texts = ids_and_texts(read_table(spark, data_dir, "documents"))
