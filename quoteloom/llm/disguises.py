@@ -6,11 +6,13 @@ final text is mapped back through their records in reverse.
 
 from __future__ import annotations
 
+import html
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from operator import attrgetter
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import regex
 
@@ -29,15 +31,23 @@ _DIGIT_NAMES = (
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names)}
 # Endings by which a domain is recognised after a bare "at", which is mostly just a word.
 _COMMON_ENDINGS = "com org net edu gov info biz io co eu de fr es uk ch nl ca au ru cn jp example".split()
-
-_NAME = f"(?:{'|'.join(_DIGITS)})"
-_OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
-_DISGUISED_DOT = rf"(?: ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot |_dot_|-dot-)"
+# The at sign in Spanish, French and German, and names of the dot that are everyday words too.
+_AT_NAMES, _EVERYDAY_DOT_NAMES = "arroba|arobase|ät", "point|punto|punkt"
+
+_NAME, _ENDING = f"(?:{'|'.join(_DIGITS)})", rf"(?:{'|'.join(_COMMON_ENDINGS)})\b"
+_GAP = " {0,3}"
+_OPEN, _CLOSE = _GAP + r"[\[({<]" + _GAP, _GAP + r"[\])}>]" + _GAP
+_DISGUISED_DOT = rf"(?:{_OPEN}(?:dot|{_EVERYDAY_DOT_NAMES}|\.){_CLOSE}| dot |_dot_|-dot-)"
+_DOUBTFUL_DOT = rf" (?:{_EVERYDAY_DOT_NAMES}|\.) "
 _LABEL = r"[a-z0-9-]{1,63}+"
-_DOMAIN = rf"(?:{_LABEL}(?:\.|{_DISGUISED_DOT})){{1,8}}(?:{'|'.join(_COMMON_ENDINGS)})\b"
+_DOMAIN = rf"(?:{_LABEL}(?:\.|{_DISGUISED_DOT})){{1,8}}{_ENDING}"
+_LABEL_AND_ANY_DOT = rf"(?:{_LABEL}(?:\.|{_DISGUISED_DOT}|{_DOUBTFUL_DOT}))"
 
 # An RE2 pattern. A text without a match, and without a digit or an @, hides nothing that undisguising could uncover.
-CUE = rf"[^\x00-\x7F\xC0-\xFF]|(?i:dot|{_OPEN}at|[-_]at[-_]| at [a-z-]+( ?{_OPEN})?\.|{_NAME}[^\pL]+{_NAME})"
+CUE = (
+    rf"[^\x00-\x7F\xC0-\xFF]|(?i:dot|&commat;|&period;|{_OPEN}at|[-_]at[-_]| at [a-z-]+({_OPEN}|\.)"
+    rf"|\PL(?:{_AT_NAMES})\PL|{_NAME}\PL+(?:{_NAME}|oh|double|triple|{_EVERYDAY_DOT_NAMES}))"
+)
 
 
 class Edit(NamedTuple):
@@ -52,8 +62,11 @@ class Edit(NamedTuple):
 class Transducer(NamedTuple):
     pattern: regex.Pattern
     rewrite: Callable[[str], str]
+    needs: str = ""
 
     def apply(self, text: str) -> tuple[str, list[Edit]]:
+        if self.needs not in text:
+            return text, []
         edits = []
 
         def replace(match: regex.Match) -> str:
@@ -94,8 +107,8 @@ def _origin(edits: list[Edit], position: int) -> tuple[int, int]:
 
 
 def _plain_character(character: str) -> str:
-    """ASCII for a digit of any script, a wide or styled form or a lookalike, and nothing for an invisible mark."""
-    if unicodedata.category(character) == "Cf":
+    """ASCII for a digit of any script, a wide or styled form or a lookalike, and nothing for a mark without width."""
+    if unicodedata.category(character) in ("Cf", "Mn", "Me"):
         return ""
     if character.isdecimal():
         return str(int(character))
@@ -103,17 +116,34 @@ def _plain_character(character: str) -> str:
     return plain if plain.isascii() else character
 
 
-def _transducer(pattern: str, rewrite: Callable[[str], str]) -> Transducer:
-    return Transducer(regex.compile(pattern), rewrite)
+def _unaccented(letter: str) -> str:
+    return unicodedata.normalize("NFD", letter.casefold()).encode("ascii", "ignore").decode() or letter
+
+
+def _repeated_digit(spoken: str) -> str:
+    return " ".join(spoken[-1] * (2 if spoken.lower().startswith("double") else 3))
+
+
+def _transducer(pattern: str, rewrite: Callable[[str], str], needs: str = "") -> Transducer:
+    return Transducer(regex.compile(pattern), rewrite, needs)
 
 
 _TRANSDUCERS = (
+    _transducer(r"&(?:#[0-9]{2,3}|#[xX][0-9a-fA-F]{2}|commat|period);", html.unescape, needs="&"),
+    _transducer(r"%(?:40|2[bBeE])", unquote, needs="%"),
     _transducer(r"[^\x00-\x7F\xC0-\xFF]", _plain_character),
+    # An address with a space after every character.
+    _transducer(
+        r"(?<!\S)(?:[\w.+-] ){2,64}@(?: [.-]| \w\b){4,64}", lambda spaced: spaced.replace(" ", ""), needs=" @ "
+    ),
+    _transducer(rf", (?i:(?={_NAME}\b)(?<=\b{_NAME}, ))", lambda _: " "),
     # Outside English a digit's name may be an everyday word, so there it counts only beside another.
     _transducer(
         rf"(?i)\b(?:{'|'.join(_DIGIT_NAMES[0])}|{_NAME}(?:(?=[ .-]{_NAME}\b)|(?<=\b{_NAME}[ .-]{_NAME})))\b",
         lambda name: _DIGITS.get(name.lower(), name),
     ),
+    _transducer(r"(?i)\boh\b(?<=(?:[0-9]|\bdouble|\btriple)(?:[ -]oh){1,16})", lambda _: "0"),
+    _transducer(r"(?i)\b(?:double|triple)[ -][0-9]\b", _repeated_digit),
     _transducer(r"(?<=\b[0-9])[ -](?=[0-9]\b)", lambda _: ""),
     _transducer(r"(?i)\bplus ?(?=[0-9])", lambda _: "+"),
     # A bare "at" needs a second sign: capitals, a disguised dot after it, or a dotted or numbered name before it.
@@ -123,6 +153,18 @@ _TRANSDUCERS = (
         rf"|(?<=[a-z](?:[._0-9]|{_DISGUISED_DOT})[a-z0-9]{{1,63}} at ))",
         lambda _: "@",
     ),
-    _transducer(rf"(?i) ?{_OPEN}(?:at|@){_CLOSE} ?|(?:_at_|-at-| @ )(?={_DOMAIN})", lambda _: "@"),
+    _transducer(
+        rf"(?i){_OPEN}(?:at|{_AT_NAMES}|@){_CLOSE}|(?:_at_|-at-)(?={_DOMAIN})"
+        rf"| (?:{_AT_NAMES}|@) (?={_LABEL_AND_ANY_DOT}{{1,8}}{_ENDING})",
+        lambda _: "@",
+    ),
     _transducer(rf"(?i){_DISGUISED_DOT}(?=[a-z0-9])", lambda _: "."),
+    # A doubtful dot counts only between digits, or in the domain of an address that still lacks its ending.
+    _transducer(
+        rf"(?i){_DOUBTFUL_DOT}(?:(?<=[0-9]{_DOUBTFUL_DOT})(?=[0-9])"
+        rf"|(?<=@{_LABEL_AND_ANY_DOT}{{1,8}})(?<!\.{_ENDING}{_DOUBTFUL_DOT})(?={_LABEL_AND_ANY_DOT}{{0,7}}{_ENDING}))",
+        lambda _: ".",
+    ),
+    # An accented letter would cut an address short and leave the rest of the name showing.
+    _transducer(r"[\xC0-ɏ](?:(?=[\w.%+-]{0,64}+@)|(?<=@[\w.-]{1,64}+))", _unaccented, needs="@"),
 )

@@ -5,12 +5,15 @@ from __future__ import annotations
 import hashlib
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quoteloom.llm.disguises import CUE
 from quoteloom.llm.personal_data import find_personal_data, mask_personal_data, spans_in
 from quoteloom.llm.queries import personal_data_spans
+from quoteloom.llm.spans import texts_matching
 from tests.llm.corpora import bag, frame, odd_rows, stored
 
 DISGUISED = [
@@ -92,3 +95,42 @@ def test_the_query_matches_the_plain_patterns(spark, sample_dir):
         counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
         assert row[1:7] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
     assert not texts
+
+
+@pytest.mark.parametrize(
+    ("kind", "disguise"),
+    [
+        ("email", "jo&#64;example&#x2E;com"),
+        ("email", "jo&commat;example&period;com"),
+        ("email", "jo%40example.com"),
+        ("email", "jo  [ at ]  example  [ dot ]  com"),
+        ("email", "jo [at] mail . example . com"),
+        ("email", "jo @ example . com"),
+        ("email", "j o @ e x a m p l e . c o m"),
+        ("email", "j\u0332o\u0332@e\u0332xample.com"),
+        ("email", "josé.groß@exämple.com"),
+        ("email", "jo arroba example punto com"),
+        ("email", "jo arobase example point com"),
+        ("email", "jo (ät) example (Punkt) com"),
+        ("ip", "192 point 0 point 2 point 1"),
+        ("ip", "one point two point three point four"),
+        ("card", ", ".join(["four", *["one"] * 15])),
+        ("phone", "plus one two oh two triple five oh one double oh"),
+    ],
+)
+def test_escaped_spaced_spoken_and_foreign_disguises_are_found_whole(kind, disguise):
+    text = f"Reach me: {disguise}; thanks"
+    assert (kind, 10, 10 + len(disguise), True) in spans_in(text)
+    assert texts_matching(pa.array([text]), f"[0-9@]|{CUE}")
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["Sales rose at some point net of tax", "It was one point two, oh well", "Buy 3 @ 5 . Then go", "one, two, three"],
+)
+def test_everyday_uses_of_those_words_are_left_alone(text):
+    assert spans_in(text) == []
+
+
+def test_a_spaced_full_stop_after_a_whole_address_does_not_extend_it():
+    assert spans_in("jo@example.com . de rien") == [("email", 0, 14, False)]
