@@ -1,7 +1,7 @@
-"""A word-level FM-index of one shard, searched for many texts in lockstep.
+"""A compressed word-level FM-index of one shard, searched for many texts in lockstep.
 
-It keeps neither the text nor its suffix array: only the vocabulary, and two bit-packed wavelet trees over the
-Burrows-Wheeler transform and over the document that each suffix belongs to.
+It keeps neither the text nor its suffix array: only the vocabulary, the Burrows-Wheeler transform in a Huffman-shaped
+wavelet tree, and a second wavelet tree over the document that each suffix belongs to.
 """
 
 from __future__ import annotations
@@ -10,57 +10,10 @@ import numpy as np
 import pyarrow.compute as pc
 
 from quoteloom.llm.arrays import offsets_of, owners, ranges
+from quoteloom.llm.wavelets import HuffmanWaveletTree, WaveletTree
 from quoteloom.llm.words import Words
 
 _SEPARATOR, _UNKNOWN, _FIRST_WORD = range(3)
-_BITS_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
-
-
-class BitVector:
-    """Bits in 64-bit blocks, with the number of ones before each block."""
-
-    def __init__(self, bits: np.ndarray):
-        self.blocks = np.packbits(np.pad(bits, (0, 64 - len(bits) % 64)), bitorder="little").view("<u8")
-        self.ones_before = offsets_of(np.bitwise_count(self.blocks)).astype(np.int32)
-        self.zeros = len(bits) - int(self.ones_before[-1])
-
-    def rank(self, positions: np.ndarray) -> np.ndarray:
-        """The number of ones before each position."""
-        block = positions >> 6
-        within = self.blocks.take(block) & _BITS_BELOW.take(positions & 63)
-        return self.ones_before.take(block) + np.bitwise_count(within)
-
-
-class WaveletTree:
-    """A sequence of small numbers as one bit vector per level, in the pointerless matrix layout.
-
-    Intervals are arrays of two rows: the starts and the ends.
-    """
-
-    def __init__(self, values: np.ndarray, alphabet_size: int):
-        self.levels = []
-        for level in reversed(range(max(alphabet_size - 1, 1).bit_length())):
-            bits = values & (1 << level) > 0
-            self.levels.append((1 << level, BitVector(bits)))
-            values = np.concatenate([values.compress(~bits), values.compress(bits)])
-
-    def descend(self, values: np.ndarray, intervals: np.ndarray) -> np.ndarray:
-        """Each interval followed down to its value's leaf, where a bound lies at the leaf's start plus its rank."""
-        for weight, bits in self.levels:
-            ones = bits.rank(intervals)
-            intervals = np.where(values & weight > 0, bits.zeros + ones, intervals - ones)
-        return intervals
-
-    def smallest(self, intervals: np.ndarray) -> np.ndarray:
-        """The smallest value in each interval that is not empty."""
-        values = np.zeros(intervals.shape[1], np.int64)
-        for weight, bits in self.levels:
-            ones = bits.rank(intervals)
-            zeros = intervals - ones
-            only_ones = zeros[0] == zeros[1]
-            values += weight * only_ones
-            intervals = np.where(only_ones, bits.zeros + ones, zeros)
-        return values
 
 
 class FMIndex:
@@ -74,9 +27,9 @@ class FMIndex:
         self.size, alphabet = len(text), np.arange(len(self.vocabulary) + _FIRST_WORD)
 
         suffixes = _suffix_array(text)
-        self.transform = WaveletTree(text[suffixes - 1], len(alphabet))
+        self.transform = HuffmanWaveletTree(text[suffixes - 1], len(alphabet))
         self.documents = WaveletTree(np.repeat(doc_ranks, words.counts + 1)[suffixes], len(self.doc_ids))
-        smaller_symbols = offsets_of(np.bincount(text, minlength=len(alphabet)))[:-1]
+        smaller_symbols = offsets_of(self.transform.counts)[:-1]
         self.leaf_to_suffixes = smaller_symbols - self.transform.descend(alphabet, np.zeros_like(alphabet))
 
     def matching_statistics(self, words: Words, doc_ids: np.ndarray, threshold: int = 1) -> np.ndarray:
@@ -109,9 +62,12 @@ class FMIndex:
         live = np.flatnonzero(ends > firsts)
         intervals = np.repeat([[0], [self.size]], len(live), axis=1)
         while len(live):
-            symbol = symbols[reached[live] - 1]
+            symbol, occurrences = symbols[reached[live] - 1], intervals[1] - intervals[0]
             intervals = self.transform.descend(symbol, intervals) + self.leaf_to_suffixes[symbol]
-            found = (intervals[0] < intervals[1]) & (self.documents.smallest(intervals) < ranks[live])
+            found = intervals[0] < intervals[1]
+            # A run that has lost none of its occurrences is still in the same documents.
+            rarer = np.flatnonzero(found & (intervals[1] - intervals[0] < occurrences))
+            found[rarer] = self.documents.smallest(intervals.take(rarer, axis=1)) < ranks[live[rarer]]
             reached[live[found]] -= 1
             goes_on = found & (reached[live] > firsts[live])
             live, intervals = live[goes_on], intervals.compress(goes_on, axis=1)

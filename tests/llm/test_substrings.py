@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 import random
 
 import numpy as np
@@ -9,9 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quoteloom.llm.fm_index import FMIndex, WaveletTree
+from quoteloom.llm.fm_index import FMIndex
 from quoteloom.llm.queries import repeated_passages
 from quoteloom.llm.substrings import remove_repeated_passages
+from quoteloom.llm.wavelets import HuffmanWaveletTree, WaveletTree
 from quoteloom.llm.words import Words
 from tests.llm.corpora import bag, frame, odd_rows, prose, stored
 
@@ -41,6 +43,23 @@ def test_a_wavelet_tree_counts_and_finds_minima():
     assert tree.smallest(intervals).tolist() == [values[a:b].min() for a, b in zip(*intervals)]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from([0, 1, 2, 3, 5, 8, 40, 300]), min_size=2, max_size=30))
+def test_a_huffman_shaped_tree_ranks_every_symbol_in_the_fewest_bits(counts):
+    symbols = np.random.default_rng(1).permutation(np.repeat(np.arange(len(counts)), counts))
+    tree = HuffmanWaveletTree(symbols, len(counts))
+    wanted, ends = np.divmod(np.arange(len(counts) * (len(symbols) + 1)), len(symbols) + 1)
+    ranks = np.concatenate([np.cumsum([0, *(symbols == symbol)]) for symbol in range(len(counts))])
+    assert np.diff(tree.descend(wanted, np.stack([0 * ends, ends])), axis=0)[0].tolist() == ranks.tolist()
+
+    weights, fewest_bits = sorted(counts), 0
+    while len(weights) > 1:
+        merged = heapq.heappop(weights) + heapq.heappop(weights)
+        heapq.heappush(weights, merged)
+        fewest_bits += merged
+    assert sum(level.size for level in tree.levels) == fewest_bits
+
+
 @settings(deadline=None, database=None)
 @given(TEXTS, TEXTS, st.integers(1, 4))
 def test_matching_statistics_are_the_longest_runs_in_earlier_texts(indexed, streamed, threshold):
