@@ -5,20 +5,26 @@ the old ones plus the sums of those deltas, so no other text is read again.
 
 A batch's deltas and totals go to a folder of their own, and count once an empty file in `commits` names that folder.
 A batch whose name is there already is skipped, and one that died before leaves no trace. It takes one writer at a time.
+The name also gives the batch's range of ids, so a later batch opens only those that it may have to reverse.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.folders import create_marker, matching_names, materialize
+from quoteloom.folders import create_marker, held, matching_names, temporary_folder
 from quoteloom.llm.tokens import Tokenizer
-from quoteloom.operators.ordering import value_range
+from quoteloom.operators.ordering import keep_last, value_range
 from quoteloom.sources.parquet import no_rows
+from quoteloom.streaming.runner import for_each_batch
 
 GROUP = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_bytes", "n_tokens")
@@ -40,6 +46,23 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
+class _Commit(NamedTuple):
+    number: int
+    batch: str
+    attempt: str
+    lowest_id: int
+    highest_id: int
+
+    @classmethod
+    def named(cls, name: str) -> _Commit:
+        number, batch, attempt, lowest_id, highest_id = name.split("_")
+        return cls(int(number), batch, attempt, int(lowest_id), int(highest_id))
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}_{self.batch}_{self.attempt}_{self.lowest_id}_{self.highest_id}"
+
+
 class TokenLedger:
     """A ledger in the folder `path`, which need not exist yet."""
 
@@ -62,44 +85,78 @@ class TokenLedger:
         that is both deleted and counted ends up with just its new counts. Rows of a batch that share an id all count,
         and are later replaced together. Rows without an id count too, but cannot be revised or deleted.
         """
-        commits, name = self._commits(), hashlib.sha256(batch.encode()).hexdigest()[:32]
-        if any(commit.split("-")[1] == name for commit in commits):
+        commits, digest = self._commits(), hashlib.sha256(batch.encode()).hexdigest()[:32]
+        if any(commit.batch == digest for commit in commits):
             return False
-        commit = f"{len(commits):010d}-{name}-{uuid4().hex}"
-        deltas = self._deltas_of(counts, deleted).sortWithinPartitions("doc_id")
-        deltas.write.parquet(f"{self.path}/batches/{commit}/deltas")
+        with temporary_folder(self.spark, "counts") as folder:
+            new = self._stored(counts, f"{folder}/rows")
+            touched = _touched(new, deleted)
+            commit = _Commit(len(commits), digest, uuid4().hex, *value_range(touched, "id"))
+            deltas = _net(new.unionByName(self._reversals(touched, commit, commits)), "doc_id", *GROUP)
+            deltas.sortWithinPartitions("doc_id").write.parquet(self._path_of(commit, "deltas"))
         changes = self._read("deltas", _DELTAS, [commit]).drop("doc_id")
-        _net(self.totals().unionByName(changes), *GROUP).write.parquet(f"{self.path}/batches/{commit}/totals")
+        _net(self.totals().unionByName(changes), *GROUP).write.parquet(self._path_of(commit, "totals"))
         if self._commits() != commits:
             raise RuntimeError(f"Another writer changed {self.path} meanwhile; commit the batch again")
-        create_marker(self.spark, f"{self.path}/commits/{commit}")
+        create_marker(self.spark, f"{self.path}/commits/{commit.name}")
         return True
 
-    def _deltas_of(self, counts: DataFrame | None, deleted: DataFrame | None) -> DataFrame:
-        new = no_rows(self.spark, _DELTAS)
-        if counts is not None:
-            rows = counts.select("doc_id", *GROUP, F.lit(1).cast("long").alias("n_docs"), "n_bytes", "n_tokens")
-            new = materialize(rows, "counts")
-        touched = new.select(F.col("doc_id").alias("id"), F.col("tokenizer").alias("version"))
-        if deleted is not None:
-            touched = touched.unionByName(deleted.select(F.col("doc_id").alias("id")), allowMissingColumns=True)
+    def follow(
+        self, changes: DataFrame, tokenizers: Sequence[Tokenizer], checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
+        """Commit each batch of a stream of changes, once even if it is delivered again after a failure.
 
-        version = F.col("version")
+        A change is a document with its `revision` number and a flag `deleted`, where null means false. Of a document's
+        changes in one batch the highest revision counts, a deletion winning a tie, and a later batch overrides an
+        earlier one. A change without an id names no document and is ignored.
+        """
+
+        def write(rows: DataFrame, batch: str) -> None:
+            with held(keep_last(rows, ["doc_id"], ["revision", "deleted", "source", "lang", "text"])) as latest:
+                counts = (count_tokens(latest.where(~F.col("deleted")), tokenizer) for tokenizer in tokenizers)
+                self.commit(batch, reduce(DataFrame.union, counts), latest.where("deleted"))
+
+        is_deleted = F.col("deleted").eqNullSafe(True).alias("deleted")
+        named = changes.select("doc_id", "revision", is_deleted, "source", "lang", "text").dropna(subset="doc_id")
+        return for_each_batch(named, write, checkpoint, every)
+
+    def _stored(self, counts: DataFrame | None, path: str) -> DataFrame:
+        """The counts as bookings, written out so that no text is tokenized twice."""
+        if counts is None:
+            return no_rows(self.spark, _DELTAS)
+        rows = counts.select("doc_id", *GROUP, F.lit(1).alias("n_docs"), "n_bytes", "n_tokens")
+        rows.to(no_rows(self.spark, _DELTAS).schema).write.parquet(path)
+        return self.spark.read.schema(_DELTAS).parquet(path)
+
+    def _reversals(self, touched: DataFrame, commit: _Commit, earlier: list[_Commit]) -> DataFrame:
+        """The opposite of all that earlier commits booked for the touched documents."""
+        lowest, highest, version = commit.lowest_id, commit.highest_id, F.col("version")
+        overlapping = [other for other in earlier if other.lowest_id <= highest and lowest <= other.highest_id]
+        # Deltas are stored in order of id, so within a batch too, those outside the range are skipped unread.
+        in_range = self._read("deltas", _DELTAS, overlapping).where(F.col("doc_id").between(lowest, highest))
         is_replaced = (F.col("doc_id") == F.col("id")) & (version.isNull() | (version == F.col("tokenizer")))
-        # Deltas are stored in order of id, so those outside the batch's range of ids are skipped unread.
-        in_range = self.deltas().where(F.col("doc_id").between(*value_range(touched, "id")))
         replaced = in_range.join(touched.distinct(), is_replaced, "left_semi")
-        reversals = replaced.withColumns({name: -F.col(name) for name in MEASURES})
-        return _net(new.unionByName(reversals), "doc_id", *GROUP)
+        return replaced.withColumns({name: -F.col(name) for name in MEASURES})
+
+    def _commits(self) -> list[_Commit]:
+        return list(map(_Commit.named, matching_names(self.spark, f"{self.path}/commits/*")))
 
-    def _commits(self) -> list[str]:
-        return matching_names(self.spark, f"{self.path}/commits/*")
+    def _path_of(self, commit: _Commit, table: str) -> str:
+        return f"{self.path}/batches/{commit.name}/{table}"
 
-    def _read(self, table: str, schema: str, commits: list[str]) -> DataFrame:
-        paths = [f"{self.path}/batches/{commit}/{table}" for commit in commits]
+    def _read(self, table: str, schema: str, commits: list[_Commit]) -> DataFrame:
+        paths = [self._path_of(commit, table) for commit in commits]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
 
+def _touched(new: DataFrame, deleted: DataFrame | None) -> DataFrame:
+    """Each `id` that a batch changes, with the tokenizer `version`, or null for all of them."""
+    counted = new.select(F.col("doc_id").alias("id"), F.col("tokenizer").alias("version"))
+    if deleted is None:
+        return counted
+    return counted.unionByName(deleted.select(F.col("doc_id").cast("long").alias("id")), allowMissingColumns=True)
+
+
 def _net(bookings: DataFrame, *keys: str) -> DataFrame:
     """The sums per key, without those that cancel out."""
     sums = bookings.groupBy(*keys).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in MEASURES))

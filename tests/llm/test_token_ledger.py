@@ -10,7 +10,7 @@ import tokenizers
 from quoteloom.llm import token_ledger
 from quoteloom.llm.queries import token_totals
 from quoteloom.llm.token_ledger import TokenLedger
-from quoteloom.llm.tokens import FOLDER_VARIABLE
+from quoteloom.llm.tokens import FOLDER_VARIABLE, Tokenizer
 from tests.llm.corpora import bag, frame, odd_rows, stored
 
 COUNTS = "doc_id long, source string, lang string, tokenizer string, n_bytes long, n_tokens long"
@@ -51,6 +51,36 @@ def test_a_batch_counts_once_whether_it_is_repeated_or_dies(spark, ledger, monke
     assert bag(ledger.totals()) == bag([("web", "en", "v1", 1, 4, 1)])
 
 
+def test_a_batch_opens_no_earlier_one_outside_its_range_of_ids(spark, ledger, tmp_path):
+    ledger.commit("low ids", frame(spark, [(-5, *FIRST[0][1:]), FIRST[1]], COUNTS))
+    for file in tmp_path.glob("ledger/batches/*/deltas/*.parquet"):
+        file.write_text("corrupted on purpose for the test")
+    ledger.commit("high ids", frame(spark, [(3, "web", "en", "v1", 4, 1)], COUNTS))
+    ledger.commit("revised", frame(spark, [(3, "web", "en", "v1", 8, 2)], COUNTS.replace("long", "int")))
+    assert bag(ledger.totals()) == bag([("web", "en", "v1", 3, 128, 32)])
+
+
+def test_a_stream_of_changes_counts_once_across_a_crash_after_its_commit(spark, ledger, tmp_path, monkeypatch):
+    schema = "doc_id long, revision long, deleted boolean, source string, lang string, text string"
+    inbox, words = tmp_path / "inbox", Tokenizer(spark, "word_bpe_49k.json", by_word=True)
+
+    def deliver(*changes):
+        rows = [(*change[:3], "web", "en", change[3]) for change in changes]
+        frame(spark, rows, schema).write.mode("append").parquet(str(inbox))
+        stream = spark.readStream.schema(schema).parquet(str(inbox))
+        ledger.follow(stream, [words], str(tmp_path / "progress")).awaitTermination()
+        return [(row.n_docs, row.n_tokens) for row in ledger.totals().collect()]
+
+    first = [(1, 1, False, "a"), (1, 2, None, "a b c"), (2, 1, False, "a b"), (3, 1, False, None)]
+    assert deliver(*first, (None, 1, False, "a")) == [(3, 5)]
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):
+        create_marker = token_ledger.create_marker
+        patch.setattr(token_ledger, "create_marker", lambda *arguments: create_marker(*arguments) or 1 / 0)
+        deliver((1, 3, False, "a"), (2, 2, False, "a"), (2, 2, True, None))
+    assert deliver((4, 1, False, "a b c d")) == [(3, 5)]
+    assert len(list(tmp_path.glob("ledger/commits/0*"))) == 3
+
+
 def test_an_empty_batch_changes_nothing(spark, ledger):
     assert ledger.commit("empty", frame(spark, [], COUNTS)) and ledger.totals().collect() == []
 
