@@ -4,21 +4,25 @@ A vector is represented by its nearest pivots in order, and posted with that pos
 Vectors that lie close together order the pivots alike. A query reads the files of its own nearest pivots, ranks the
 vectors by Spearman's footrule distance between the two orders, and measures the best ranked exactly.
 
-The index is dealt into shards by a hash, so no cluster of vectors can overload one. A query's pivots are ordered once,
-and then each block of queries visits each shard.
+The index is dealt into shards by a hash, so no cluster of vectors can overload one. A search never moves them: queries
+are broadcast a bounded block at a time, and each task hands on only the nearest that it found in all its shards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from quoteloom.folders import materialize
-from quoteloom.llm.arrays import byte_strings, flat, offsets_of
+from quoteloom.folders import materialize, scratch_folder
+from quoteloom.llm.arrays import byte_strings, flat, offsets_of, ranges, runs
 from quoteloom.operators.ordering import keep_top
 
 N_PIVOTS = 2048
@@ -31,6 +35,7 @@ _FEWEST_RERANKED = 256
 _VECTORS_AT_ONCE = 512
 _SHARDS = "shard long, ids binary, vectors binary, file_starts binary, postings binary"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_RANKED = "query_id long, rank int, vec_id long, score double"
 
 
 class PermutationIndex(NamedTuple):
@@ -53,14 +58,13 @@ def build_index(
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
     length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("embedding") == length)
-    sample = usable.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(n_pivots).toArrow()
-    pivots = _matrix(sample, length)
-    pivots = pivots / _norms(pivots)[:, None]
+    pivots = _draw_pivots(usable, n_pivots, length)
 
     n_shards = max(-(-count // (shard_vectors or _vectors_per_part(length, posted))), 1)
     shards = (
         usable.distinct()
         .withColumn("shard", _dealt(n_shards))
+        .repartition(n_shards, "shard")  # Parquet holds a file's rows in memory together, and these are large
         .groupBy("shard")
         .applyInArrow(lambda members: _index_shard(members, pivots, posted), _SHARDS)
     )
@@ -80,31 +84,24 @@ def nearest_neighbours(
     Of each shard, the `reranked_share` that is best by footrule is measured. It doubles, up to the whole shard, for as
     long as its later half holds one of the `k` nearest. Ties go to the smaller id. Queries are left out by the rules of
     `build_index`. An id that stands for several vectors appears once, with its best score.
+
+    The index is read once per block of about `block_queries`, by default as many as fill `PART_BYTES`.
     """
-    pivots, length = index.pivots, index.pivots.shape[1]
+    spark, pivots, length = queries.sparkSession, index.pivots, index.pivots.shape[1]
     ordered = F.arrow_udf(lambda embeddings: _packed_orders(embeddings, pivots, probed), "binary")
     usable = _usable(queries).where(F.size("embedding") == length).where(F.lit(len(pivots) > 0)).distinct()
     queries = materialize(usable.withColumn("pivots", ordered("embedding")), "queries")
 
-    blocks_by_size = -(-queries.count() // (block_queries or _vectors_per_part(length, probed)))
-    n_blocks = max(blocks_by_size, queries.sparkSession.sparkContext.defaultParallelism // index.n_shards, 1)
-
-    def visits(rows: DataFrame, other: str, n_others: int):
-        spread = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_others - 1))))
-        return spread.groupBy("shard", "block")
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, reranked_share)
-
-    found = (
-        visits(index.shards, "block", n_blocks)
-        .cogroup(visits(queries.withColumn("block", _dealt(n_blocks)), "shard", index.n_shards))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-    )
-    ranked = keep_top(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    n_blocks = max(-(-queries.count() // (block_queries or _vectors_per_part(length, probed))), 1)
+    folder = scratch_folder(spark, "neighbours")
+    for number in range(n_blocks):
+        block = spark.sparkContext.broadcast(queries.where(_dealt(n_blocks) == number).toArrow())
+        search = partial(_search_shards, block=block, k=k, reranked_share=reranked_share)
+        _ranked(index.shards.mapInArrow(search, from_arrow_schema(_FOUND)), k).write.parquet(f"{folder}/{number}")
+        block.destroy()
+    found = spark.read.schema(_RANKED).parquet(f"{folder}/*")
+    # The vectors of one query id may lie in several blocks.
+    return found if n_blocks == 1 else _ranked(found, k)
 
 
 def measure_recall(
@@ -128,18 +125,40 @@ def _vectors_per_part(length: int, n_pivots: int) -> int:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    """Single-precision vectors are shuffled and stored as they are. All arithmetic is in double precision."""
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("long"), embedding)
     # A null component makes the sum null, and NaN counts as larger than infinity.
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, component: total + component * component)
+    squares = F.aggregate(_in_doubles(), F.lit(0.0), lambda total, component: total + component * component)
     return rows.where(F.col("vec_id").isNotNull() & (squares > 0) & (squares < float("inf")))
 
 
+def _in_doubles() -> Column:
+    return F.col("embedding").cast("array<double>")
+
+
 def _dealt(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "embedding"), n_parts)
+    return F.pmod(F.xxhash64("vec_id", _in_doubles()), n_parts)
 
 
-def _matrix(rows: pa.Table, length: int) -> np.ndarray:
-    return flat(rows["embedding"])[0].reshape(-1, length)
+def _draw_pivots(vectors: DataFrame, count: int, length: int) -> np.ndarray:
+    """The distinct vectors of the `count` smallest hashes, at unit length. Only hashes are shuffled to find them."""
+    hashed = vectors.select(F.xxhash64(_in_doubles()).alias("lot"), "embedding")
+    lots = hashed.select("lot").distinct().orderBy("lot").limit(count)
+    drawn = hashed.join(F.broadcast(lots), "lot", "left_semi").dropDuplicates(["lot"])
+    pivots = _matrix(drawn.toArrow().sort_by("lot")["embedding"], length)
+    return pivots / _norms(pivots)[:, None]
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    ranked = keep_top(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def _matrix(embeddings: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
+    return flat(embeddings)[0].astype(float).reshape(-1, length)
 
 
 def _norms(vectors: np.ndarray) -> np.ndarray:
@@ -157,43 +176,61 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.n
 
 
 def _packed_orders(embeddings: pa.Array, pivots: np.ndarray, count: int) -> pa.Array:
-    orders = _nearest_pivots(flat(embeddings)[0].reshape(len(embeddings), -1), pivots, count).astype(np.int32)
+    orders = _nearest_pivots(_matrix(embeddings, pivots.shape[1]), pivots, count).astype(np.int32)
     return byte_strings(orders.ravel(), np.arange(len(orders) + 1) * orders.shape[1])
 
 
 def _index_shard(members: pa.Table, pivots: np.ndarray, posted: int) -> pa.Table:
     """A posting is one number: the member, times the pivots posted per member, plus the position."""
     members = members.sort_by("vec_id")
-    vectors = _matrix(members, pivots.shape[1])
-    orders = _nearest_pivots(vectors, pivots, posted).ravel()
+    orders = _nearest_pivots(_matrix(members["embedding"], pivots.shape[1]), pivots, posted).ravel()
     arrays = {
         "ids": members["vec_id"].to_numpy(),
-        "vectors": vectors,
+        "vectors": flat(members["embedding"])[0],
         "file_starts": offsets_of(np.bincount(orders, minlength=len(pivots))),
         "postings": np.argsort(orders, kind="stable").astype(np.int32),
     }
     return pa.table({"shard": members["shard"][:1], **{name: [array.tobytes()] for name, array in arrays.items()}})
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, reranked_share: float) -> pa.Table:
-    if not len(shard) or not len(block):
-        return _FOUND.empty_table()
-    members, found = _Shard(shard.to_pylist()[0]), []
-    depth = max(int(reranked_share * len(members.ids)), _FEWEST_RERANKED, 2 * k)
-    queries = _matrix(block, members.vectors.shape[1])
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], block: Broadcast[pa.Table], k: int, reranked_share: float
+) -> Iterator[pa.RecordBatch]:
+    queries, best = block.value, _FOUND.empty_table()
+    if not len(queries):
+        return
+    for batch in batches:
+        for row in range(len(batch)):
+            shard = _Shard(batch.slice(row, 1).to_pylist()[0], len(queries["embedding"][0]))
+            best = _keep_nearest(pa.concat_tables([best, _search_shard(shard, queries, k, reranked_share)]), k)
+    yield from best.to_batches()
+
+
+def _search_shard(shard: _Shard, block: pa.Table, k: int, reranked_share: float) -> pa.Table:
+    depth = max(int(reranked_share * len(shard.ids)), _FEWEST_RERANKED, 2 * k)
+    queries, found = _matrix(block["embedding"], shard.vectors.shape[1]), []
     for query_id, query, order in zip(block["vec_id"].to_pylist(), queries, block["pivots"].to_pylist()):
-        ranking = members.by_footrule(np.frombuffer(order, np.int32), query_id)
-        nearest, scores = members.rerank(query, ranking, k, depth)
+        ranking = shard.by_footrule(np.frombuffer(order, np.int32), query_id)
+        nearest, scores = shard.rerank(query, ranking, k, depth)
         found.append((np.full(len(nearest), query_id), nearest, scores))
     return pa.table(list(map(np.concatenate, zip(*found))), schema=_FOUND)
 
 
+def _keep_nearest(found: pa.Table, k: int) -> pa.Table:
+    """Each query's `k` nearest distinct ids, each with its best score."""
+    best = found.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
+    order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    best = best.rename_columns(_FOUND.names).sort_by(order)
+    return best.filter(ranges(0, runs(best["query_id"].to_numpy())[1]) < k)
+
+
 class _Shard:
     """A stored shard, opened for searching. Its members are numbered in the order of their ids."""
 
-    def __init__(self, stored: dict[str, bytes]):
+    def __init__(self, stored: dict[str, bytes], length: int):
         self.ids = np.frombuffer(stored["ids"], np.int64)
-        self.vectors = np.frombuffer(stored["vectors"]).reshape(len(self.ids), -1)
+        component_bytes = len(stored["vectors"]) // (len(self.ids) * length)
+        self.vectors = np.frombuffer(stored["vectors"], f"f{component_bytes}").astype(float).reshape(-1, length)
         self.norms = _norms(self.vectors)
         self.repeated_ids = np.count_nonzero(self.ids[1:] == self.ids[:-1])
 

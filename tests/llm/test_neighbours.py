@@ -56,6 +56,18 @@ def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
     assert [row.vec_id for row in sorted(found.collect())] == [0, 2, 6]
 
 
+def test_neither_blocks_nor_the_stored_precision_change_the_result(spark):
+    rows = [(i // 2, vector) for i, vector in enumerate(np.random.default_rng(4).normal(size=(1200, 16)).tolist())]
+    singles = frame(spark, rows, SCHEMA)
+    doubles = singles.selectExpr("vec_id", "cast(embedding as array<double>)")
+    narrow, wide = build_index(singles, shard_vectors=400), build_index(doubles, shard_vectors=400)
+    assert narrow.shards.selectExpr("sum(length(vectors))").first()[0] == 1200 * 16 * 4
+
+    at_once = nearest_neighbours(narrow, singles.where("vec_id < 10"), 5).collect()
+    in_blocks = nearest_neighbours(wide, doubles.where("vec_id < 10"), 5, block_queries=7).collect()
+    assert len(at_once) == 50 and sorted(at_once) == sorted(in_blocks)
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1.0, 0.0, 0.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3e30, 4e30]), (2, [0.0, 1e-30]), (2, [-1.0, 0.0])]
