@@ -42,8 +42,7 @@ def relaxed_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[
     columns. Every step keeps the demand met, so it may stop once a lower bound shows that next to nothing is left to
     gain, or after a fixed number of pricings.
     """
-    basis = _starting_basis(sizes, demand, capacity)
-    inverse = np.linalg.inv(basis.T)
+    basis, inverse = _starting_basis(sizes, demand, capacity)
     shares, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
     lower_bound = sizes @ demand / capacity
     for _ in range(_MOST_PRICINGS):
@@ -57,26 +56,37 @@ def relaxed_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[
             if gain <= _EPSILON:
                 break
             direction = inverse[:, column > 0] @ column[column > 0]
-            limiting, changing = np.flatnonzero(direction > _EPSILON), np.flatnonzero(abs(direction) > _EPSILON**2)
+            limiting = np.flatnonzero(direction > _EPSILON)
             # Among ties, the largest pivot keeps rounding errors smallest.
             leaving = limiting[((shares[limiting] + _EPSILON) / direction[limiting]).argmin()]
-            row, step = inverse[leaving] / direction[leaving], shares[leaving] / direction[leaving]
-            inverse[changing] -= np.outer(direction[changing], row)
-            shares, prices = np.maximum(shares - step * direction, 0), prices - gain * row
-            basis[leaving], inverse[leaving], shares[leaving] = column, row, step
+            step = shares[leaving] / direction[leaving]
+            _pivot(inverse, direction, leaving)
+            shares, prices = np.maximum(shares - step * direction, 0), prices - gain * inverse[leaving]
+            basis[leaving], shares[leaving] = column, step
     return basis, shares
 
 
-def _starting_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """Greedy patterns that each use up one size, which makes them independent and lets them meet the demand."""
-    basis, left = np.diag(capacity // sizes), demand.astype(float)
+def _pivot(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    """Update the inverse of a basis in which one pattern gives way to the mix `direction` of the present ones."""
+    row, changing = inverse[leaving] / direction[leaving], np.flatnonzero(abs(direction) > _EPSILON**2)
+    inverse[changing] -= np.outer(direction[changing], row)
+    inverse[leaving] = row
+
+
+def _starting_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy patterns that each use up one size, which makes them independent and lets them meet the demand.
+
+    Their inverse is built up alongside. `np.linalg.inv` can hang in a process that has forked, as starting Spark does.
+    """
+    basis, inverse, left = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes)), demand.astype(float)
     while (needed := np.ceil(left - _EPSILON).astype(np.int64)).max() > 0:
         pattern = _largest_first(sizes, needed, capacity)
         items = np.flatnonzero(pattern)
         scarcest = items[(left[items] / pattern[items]).argmin()]
         left -= left[scarcest] / pattern[scarcest] * pattern
+        _pivot(inverse, inverse[:, items] @ pattern[items], scarcest)
         basis[scarcest], left[scarcest] = pattern, 0
-    return basis
+    return basis, inverse
 
 
 def _most_valuable_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:

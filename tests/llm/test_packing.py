@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +57,18 @@ def test_a_plan_meets_the_demand_within_a_bin_per_size_of_the_relaxation(histogr
     assert sum(bins for _, bins in plan) <= relaxed_plan(sizes, demand, 40)[1].sum() + len(sizes)
 
 
+def test_planning_ends_in_a_process_that_has_forked_as_starting_spark_does():
+    script = """
+import os
+import numpy as np
+from quoteloom.llm.cutting_stock import plan_bins
+if not os.fork():
+    os._exit(0)
+plan_bins(np.arange(1, 601), np.ones(600, np.int64), 601)
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=60)
+
+
 def test_odd_rows_come_back_out_of_their_sequences(spark):
     rows = [*odd_rows(), (1, "a " * 4095), (2, "a " * 4096), *((10 + i, "it's the same") for i in range(1500))]
     packed = pack(training_pieces(frame(spark, rows))).cache()
