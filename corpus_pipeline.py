@@ -2,6 +2,7 @@
 
 Run it as `spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER`. Every stage's result is written as Parquet to the
 cluster's shared folder and read back as the next one's input, so a lost executor never costs more than its own tasks.
+With `--work FOLDER` the results are kept there, and the same command goes on after the last stage that finished.
 
 All stages but the last return their input's columns, whichever further ones it has. An empty input gives an empty
 result, long texts are handled whole, and rows with null or repeated ids are judged each by its own text.
@@ -14,12 +15,13 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.folders import materialize
+from quoteloom.folders import scratch_folder
 from quoteloom.llm.decontamination import drop_contaminated
 from quoteloom.llm.packing import pack
 from quoteloom.llm.personal_data import mask_personal_data
 from quoteloom.llm.quality import drop_low_quality
 from quoteloom.llm.simhash import drop_near_duplicates
+from quoteloom.llm.stages import run_stages
 from quoteloom.llm.tables import quality_model, read_table, training_pieces
 from quoteloom.session import build_session
 
@@ -62,15 +64,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The folder's documents after all stages."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(spark, STAGES, sf_dir, scratch_folder(spark, "stages"))
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    parser.add_argument("--work", help="a shared folder that keeps the stages' results, so that a run can be resumed")
+    arguments, session = parser.parse_args(), build_session()
+    work_dir = arguments.work or scratch_folder(session, "stages")
+    run_stages(session, STAGES, arguments.data, work_dir).write.parquet(arguments.output)
