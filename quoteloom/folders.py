@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import secrets
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import lru_cache
@@ -13,6 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MOUNTED = "file:"
 
 _PARALLEL_MOVES = 16
 
@@ -32,20 +34,49 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [path.rpartition("/")[2] for path in matching_paths(spark, pattern)]
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full and with its scheme, as `matching_paths` spells it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def is_mounted(path: str) -> bool:
+    """Whether the operating system can open a `qualified` path by itself."""
+    return path.startswith(MOUNTED)
+
+
+def entries_in(spark: SparkSession, folders: Iterable[str]) -> Iterator[str]:
+    """The paths of what lies directly in each of the `qualified` folders."""
+    for folder in folders:
+        if is_mounted(folder):
+            yield from (f"{folder}/{name}" for name in sorted(os.listdir(folder.removeprefix(MOUNTED))))
+        else:
+            yield from matching_paths(spark, f"{folder}/*")
+
+
 def move_entries(spark: SparkSession, targets: Mapping[str, str]) -> None:
     """Move files or folders, many at a time, to unused paths on their file system."""
     if not targets:
         return
     file_system, path_of = _resolve(spark, next(iter(targets)))[0], spark._jvm.org.apache.hadoop.fs.Path
+    # On a mounted folder, the round trips to the JVM would take many times as long as the moves.
+    directly = all(map(is_mounted, [*targets, *targets.values()]))
     for parent in {target.rpartition("/")[0] for target in targets.values()}:
-        file_system.mkdirs(path_of(parent))
-
-    def move(source: str) -> None:
-        if not file_system.rename(path_of(source), path_of(targets[source])):
-            raise OSError(f"Could not move {source} to {targets[source]}")
-
+        if directly:
+            os.makedirs(parent.removeprefix(MOUNTED), exist_ok=True)
+        else:
+            file_system.mkdirs(path_of(parent))
+
+    def move(share: list[tuple[str, str]]) -> None:
+        for source, target in share:
+            if directly:
+                os.rename(source.removeprefix(MOUNTED), target.removeprefix(MOUNTED))
+            elif not file_system.rename(path_of(source), path_of(target)):
+                raise OSError(f"Could not move {source} to {target}")
+
+    moves = list(targets.items())
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(move, targets))
+        list(pool.map(move, (moves[nth::_PARALLEL_MOVES] for nth in range(_PARALLEL_MOVES))))
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -17,6 +17,7 @@ _CELL = rf"(?>{_QUOTED_CELL}|{_PLAIN_CELL})"
 # branch takes the rest of the text and leaves the group empty.
 _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)(?:({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)|(?s:.++))"
 _NEXT_CELL = rf"\G({_CELL}),"
+_NEEDS_QUOTES = '[",\r\n]'
 
 
 def split_records(text: Column) -> Column:
@@ -32,9 +33,10 @@ def join_cells(cells: Column) -> Column:
 
     def quoted(cell: Column) -> Column:
         enclosed = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike('[",\r\n]'), enclosed).otherwise(cell)
+        return F.when(cell.rlike(_NEEDS_QUOTES), enclosed).otherwise(cell)
 
-    return F.array_join(F.transform(cells, quoted), ",", "")
+    has_any_to_quote = F.array_join(cells, "").rlike(_NEEDS_QUOTES)
+    return F.array_join(F.when(has_any_to_quote, F.transform(cells, quoted)).otherwise(cells), ",", "")
 
 
 def _split_cells(record: Column) -> Column:

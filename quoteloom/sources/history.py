@@ -4,22 +4,27 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import chain
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.folders import appending, create_marker, matching_paths, move_entries
+from quoteloom.folders import appending, create_marker, entries_in, is_mounted, matching_paths, move_entries, qualified
 from quoteloom.functions.cells import empty_as_null
 from quoteloom.functions.csv_text import join_cells
 from quoteloom.functions.json_text import decode_utf8, null_as_empty
 from quoteloom.operators.csv_files import parse_files
 from quoteloom.operators.history import extra_names
+from quoteloom.operators.ordering import block_of
 from quoteloom.schema import CELL_FIELDS, WIRE_FIELDS
 from quoteloom.sources.parquet import no_rows
+from quoteloom.sources.small_files import read_texts, write_texts, writer_per_task
 
 _FILE_COLUMNS = {"line_no": "bigint", **dict.fromkeys(WIRE_FIELDS, "string"), "run_id": "bigint"}
 _FILE_SCHEMA = ", ".join(map(" ".join, _FILE_COLUMNS.items()))
+_HEADER = ",".join(_FILE_COLUMNS)
+_LINES_PER_FILE = 4096
 _LINES_PER_WIDE_FILE = 4096
 
 # Doubled quotes, plain backslashes and no trimming: every cell comes back as it was written.
@@ -33,13 +38,6 @@ _DIALECT = {
 }
 _READ_STRICTLY = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
-_STAGING = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-    # On a mounted folder, Hadoop would double the number of small files with a checksum file for each.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
-
 
 @dataclass(frozen=True)
 class CsvHistory:
@@ -67,7 +65,8 @@ class CsvHistory:
                 folders[name] = staged + (folders[name] if is_cleared else [])
         names = set(folders)
         if symbols is not None:
-            names &= {f"symbol={name}" for (name,) in symbols.select(_folder_name()).distinct().collect()}
+            wanted = symbols.select("code").distinct().select(_folder_name()).toArrow()
+            names &= {f"symbol={name}" for name in wanted[0].to_pylist()}
 
         files = self._read_files(spark, [folder for name in sorted(names) for folder in folders[name]])
         cells = (empty_as_null(F.col(field)).alias(field.lower()) for field in CELL_FIELDS)
@@ -88,16 +87,17 @@ class CsvHistory:
     def finish_rewrite(self, spark: SparkSession) -> None:
         """Swap in the folders that are still staged. A job that writes what it reads calls this before it reads."""
         for rewrite in self._unfinished_rewrites(spark):
-            staged = _symbol_folders(spark, f"{rewrite}/staged/task=*")
+            root, tasks = qualified(spark, self.root), f"{rewrite}/staged/task=*"
+            staged = _symbol_folders(spark, tasks)
             if rewrite not in self._rewrites_with(spark, "cleared"):
-                old = staged.keys() & _symbol_folders(spark, self.root).keys()
-                move_entries(spark, {f"{self.root}/{name}": f"{rewrite}/replaced/{name}" for name in old})
+                old = staged.keys() & _symbol_folders(spark, root).keys()
+                move_entries(spark, {f"{root}/{name}": f"{rewrite}/replaced/{name}" for name in old})
                 create_marker(spark, f"{rewrite}/cleared")
-            absent = staged.keys() - _symbol_folders(spark, self.root).keys()
-            move_entries(spark, {staged[name][0]: f"{self.root}/{name}" for name in absent})
+            absent = staged.keys() - _symbol_folders(spark, root).keys()
+            move_entries(spark, {staged[name][0]: f"{root}/{name}" for name in absent})
             # What is left are the files of large symbols, which several tasks have written.
-            files = matching_paths(spark, f"{rewrite}/staged/task=*/symbol=*/*")
-            move_entries(spark, {file: "/".join([self.root, *file.split("/")[-2:]]) for file in files})
+            files = entries_in(spark, chain.from_iterable(_symbol_folders(spark, tasks).values()))
+            move_entries(spark, {file: "/".join([root, *file.split("/")[-2:]]) for file in files})
             create_marker(spark, f"{rewrite}/finished")
 
     def superseded_folders(self, spark: SparkSession) -> list[str]:
@@ -105,11 +105,14 @@ class CsvHistory:
         return sorted(self._rewrites_with(spark, "finished"))
 
     def _read_files(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        reader = spark.read.schema(_FILE_SCHEMA).options(**_DIALECT, **_READ_STRICTLY, recursiveFileLookup=True)
-        return reader.csv(folders) if folders else no_rows(spark, _FILE_SCHEMA)
+        if folders and not is_mounted(folders[0]):
+            reader = spark.read.schema(_FILE_SCHEMA).options(**_DIALECT, **_READ_STRICTLY, recursiveFileLookup=True)
+            return reader.csv(folders)
+        fits_schema = (F.lower(join_cells(F.col("header"))) == _HEADER.lower()) & F.forall("records", _fits_schema)
+        return _lines(read_texts(spark, folders), fits_schema).select(*_fixed_columns())
 
     def _stage(self, rows: DataFrame, folder: str) -> None:
-        _staging_writer(_file_rows(rows)).options(**_DIALECT).csv(folder)
+        _stage_plain(rows, folder)
 
     def _unfinished_rewrites(self, spark: SparkSession) -> set[str]:
         return self._rewrites_with(spark, "staged/_SUCCESS") - self._rewrites_with(spark, "finished")
@@ -150,7 +153,9 @@ class WideningHistory(CsvHistory):
         lines = rows.join(headers, "code", "left").select(_folder_name().alias("symbol"), "line_no", text.alias("text"))
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         blocks = lines.repartition(tasks, "symbol", F.floor(index / _LINES_PER_WIDE_FILE))
-        _staging_writer(blocks, "line_no").option("maxRecordsPerFile", _LINES_PER_WIDE_FILE).text(folder)
+        in_order = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
+        files = blocks.groupBy("symbol", F.floor(index / _LINES_PER_WIDE_FILE)).agg(in_order.alias("text"))
+        write_texts(files, folder, "symbol", ".csv")
 
 
 def history_at(root: str, keep_extras: bool = False) -> CsvHistory:
@@ -176,17 +181,63 @@ def _file_rows(rows: DataFrame) -> DataFrame:
     return files.sortWithinPartitions("symbol", "line_no")
 
 
-def _staging_writer(lines: DataFrame, *unwritten: str) -> DataFrameWriter:
-    """Each task gets a folder of its own, so that Spark's commit moves one folder per task and not one per symbol."""
-    in_order = lines.withColumn("task", F.spark_partition_id()).sortWithinPartitions("task", "symbol", "line_no")
-    return in_order.drop(*unwritten).write.partitionBy("task", "symbol").options(**_STAGING)
+def _stage_plain(rows: DataFrame, folder: str) -> None:
+    if "run_id" not in rows.columns:
+        rows = rows.withColumn("run_id", F.lit(None).cast("bigint"))
+    if is_mounted(qualified(rows.sparkSession, folder)):
+        _stage_blocks(_blocks(rows, _fixed_cells()), F.lit(_HEADER), folder)
+    else:
+        columns = (F.col(name.lower()).alias(name) for name in _FILE_COLUMNS)
+        lines = rows.select(*columns, _folder_name().alias("symbol"))
+        writer_per_task(lines, "symbol", "line_no").options(**_DIALECT).csv(folder)
+
+
+def _fixed_cells() -> Column:
+    return F.array(*(F.col(name.lower()).cast("string") for name in _FILE_COLUMNS))
+
+
+def _blocks(rows: DataFrame, cells: Column) -> DataFrame:
+    """Each `code` with the `records` of one file in order, so that a large symbol makes many rows of bounded size."""
+    block = block_of("line_no", _LINES_PER_FILE).alias("block")
+    lines = rows.select("code", block, F.struct("line_no", join_cells(cells).alias("record")).alias("line"))
+    records = F.array_join(F.sort_array(F.collect_list("line"))["record"], "\n")
+    return lines.groupBy("code", "block").agg(records.alias("records"))
+
+
+def _stage_blocks(blocks: DataFrame, header: Column, folder: str) -> None:
+    files = blocks.select(_folder_name().alias("symbol"), F.concat_ws("\n", header, "records").alias("text"))
+    write_texts(files, folder, "symbol", ".csv")
+
+
+def _lines(texts: DataFrame, is_sound: Column) -> DataFrame:
+    """The `cells` of each record, with the `names` that its file's header has beyond the fixed columns."""
+    files = parse_files(texts.withColumnRenamed("text", "csv_text"))
+    named = files.withColumn("names", F.slice("header", len(_FILE_COLUMNS) + 1, F.size("header")))
+    refusal = F.raise_error(F.concat(F.lit("Not a sound history file: "), "path"))
+    records = F.when(F.col("fault").isNull() & is_sound, F.col("records")).otherwise(refusal)
+    return named.select("names", F.explode(records).alias("cells"))
+
+
+def _fits_schema(cells: Column) -> Column:
+    fits = F.size(cells) == len(_FILE_COLUMNS)
+    for nth, kind in enumerate(_FILE_COLUMNS.values()):
+        if kind != "string":
+            fits &= (F.get(cells, nth) == "") | F.get(cells, nth).try_cast(kind).isNotNull()
+    return fits
+
+
+def _fixed_columns() -> list[Column]:
+    # A cast that fails is slow, so empty cells are not tried.
+    cells = (empty_as_null(F.col("cells")[nth]) for nth in range(len(_FILE_COLUMNS)))
+    return [cell.try_cast(kind).alias(name) for cell, (name, kind) in zip(cells, _FILE_COLUMNS.items())]
 
 
 def _symbol_folders(spark: SparkSession, parent: str) -> defaultdict[str, list[str]]:
     """The paths of the symbols' folders under a pattern, by their name."""
     folders = defaultdict(list)
-    for path in matching_paths(spark, f"{parent}/symbol=*"):
-        folders[path.rpartition("/")[2]].append(path)
+    for path in entries_in(spark, matching_paths(spark, parent)):
+        if (name := path.rpartition("/")[2]).startswith("symbol="):
+            folders[name].append(path)
     return folders
 
 

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from unittest.mock import patch
+from uuid import uuid4
 
 import pyarrow as pa
 import pytest
@@ -52,6 +54,27 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def remote_dir(spark, tmp_path) -> str:
+    """The test's folder by an address that only Hadoop can open."""
+    table = f"t{uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.as_uri())
+    return f"viewfs://{table}/data"
+
+
+@pytest.fixture
+def round_trips(spark):
+    """Run an action and count its calls from Python to the JVM."""
+
+    def count(action):
+        client = spark.sparkContext._gateway._gateway_client
+        with patch.object(client, "send_command", wraps=client.send_command) as send:
+            action()
+        return send.call_count
+
+    return count
+
+
 @pytest.fixture
 def warehouse(tmp_path) -> ParquetAppendTable:
     return ParquetAppendTable(str(tmp_path / "warehouse"), VALID_ROW_SCHEMA)
