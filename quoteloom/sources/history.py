@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.folders import appending, create_marker, entries_in, is_mounted, matching_paths, move_entries, qualified
+from quoteloom.folders import create_marker, entries_in, is_mounted, matching_paths, move_entries, qualified
 from quoteloom.functions.cells import empty_as_null
 from quoteloom.functions.csv_text import join_cells
 from quoteloom.functions.json_text import decode_utf8, null_as_empty
@@ -80,9 +80,13 @@ class CsvHistory:
         self.finish_rewrite(rows.sparkSession)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows whose `line_no` goes on from that of their symbol's stored rows."""
-        self.finish_rewrite(rows.sparkSession)
-        appending(_file_rows(rows).write).partitionBy("symbol").options(**_DIALECT).csv(self.root)
+        """Add rows whose `line_no` goes on from that of their symbol's stored rows: all of them, or none."""
+        spark, rewrite = rows.sparkSession, f"{self.root}/_rewrites/{uuid4().hex}"
+        self.finish_rewrite(spark)
+        # An append is a rewrite that has nothing to clear away.
+        create_marker(spark, f"{rewrite}/cleared")
+        _stage_plain(rows, f"{rewrite}/staged")
+        self.finish_rewrite(spark)
 
     def finish_rewrite(self, spark: SparkSession) -> None:
         """Swap in the folders that are still staged. A job that writes what it reads calls this before it reads."""
@@ -95,7 +99,7 @@ class CsvHistory:
                 create_marker(spark, f"{rewrite}/cleared")
             absent = staged.keys() - _symbol_folders(spark, root).keys()
             move_entries(spark, {staged[name][0]: f"{root}/{name}" for name in absent})
-            # What is left are the files of large symbols, which several tasks have written.
+            # What is left are appended files, and those of large symbols, which several tasks have written.
             files = entries_in(spark, chain.from_iterable(_symbol_folders(spark, tasks).values()))
             move_entries(spark, {file: "/".join([root, *file.split("/")[-2:]]) for file in files})
             create_marker(spark, f"{rewrite}/finished")
@@ -173,14 +177,6 @@ def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _file_rows(rows: DataFrame) -> DataFrame:
-    # There is no shuffle here: numbering the lines has left each symbol in one task, or in several if it is large.
-    run_id = F.col("run_id") if "run_id" in rows.columns else F.lit(None).cast("bigint").alias("run_id")
-    fields = (F.col(field.lower()).alias(field) for field in WIRE_FIELDS)
-    files = rows.select("line_no", *fields, run_id, _folder_name().alias("symbol"))
-    return files.sortWithinPartitions("symbol", "line_no")
-
-
 def _stage_plain(rows: DataFrame, folder: str) -> None:
     if "run_id" not in rows.columns:
         rows = rows.withColumn("run_id", F.lit(None).cast("bigint"))

@@ -181,3 +181,13 @@ def test_an_append_does_not_pick_up_what_a_crashed_one_left_behind(spark, histor
     shutil.copy(next(tmp_path.glob("history/symbol=AAA/*.csv")), unfinished / "symbol=AAA" / "left-behind.csv")
     history.append(frame(spark, "quote_history", [history_row(3)]))
     assert column(history.read(spark), "line_no", "code", "line_no") == [1, 2, 3, 1, 2]
+
+
+def test_an_append_that_died_after_staging_counts_once(spark, history, monkeypatch):
+    rows = frame(spark, "quote_history", [history_row(3), history_row(1, "CCC")])
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr("quoteloom.sources.history.move_entries", lambda *_: next(iter(())))
+        history.append(rows)
+    for _ in range(2):
+        assert column(history.read(spark), "line_no", "code", "line_no") == [1, 2, 3, 1, 2, 1]
+        history.finish_rewrite(spark)
