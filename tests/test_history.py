@@ -191,3 +191,11 @@ def test_an_append_that_died_after_staging_counts_once(spark, history, monkeypat
     for _ in range(2):
         assert column(history.read(spark), "line_no", "code", "line_no") == [1, 2, 3, 1, 2, 1]
         history.finish_rewrite(spark)
+
+
+def test_opening_a_history_takes_no_round_trip_per_symbol(spark, history, tmp_path, round_trips):
+    few = round_trips(lambda: history.read(spark))
+    for nth in range(20_000):
+        (tmp_path / "history" / f"symbol={nth}").mkdir()
+    assert round_trips(lambda: history.read(spark)) < few + 10_000
+    assert publish_history(spark, history.root, ParquetTopic(str(tmp_path / "topic"))) == 4
