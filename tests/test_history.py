@@ -199,3 +199,11 @@ def test_opening_a_history_takes_no_round_trip_per_symbol(spark, history, tmp_pa
         (tmp_path / "history" / f"symbol={nth}").mkdir()
     assert round_trips(lambda: history.read(spark)) < few + 10_000
     assert publish_history(spark, history.root, ParquetTopic(str(tmp_path / "topic"))) == 4
+
+
+@pytest.mark.parametrize("keep_extras", [False, True])
+def test_a_history_that_only_hadoop_can_open_is_the_same(spark, history, remote_dir, tmp_path, keep_extras):
+    root = f"{remote_dir}/history"
+    refresh_history(frame(spark, "fetch_attempts", [fetched(1, 'a,"\r\n')]), root, keep_extras=keep_extras)
+    assert lines(spark, history, "AAA") == [(1, "02/01/2024", "stored"), (2, 'a,"\r\n', "page 1")]
+    assert publish_history(spark, root, ParquetTopic(str(tmp_path / "topic")), keep_extras=keep_extras) == 4
