@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.folders import create_marker, entries_in, is_mounted, matching_paths, move_entries, qualified
+from quoteloom.folders import create_marker, entries_in, held, is_mounted, matching_paths, move_entries, qualified
 from quoteloom.functions.cells import empty_as_null
 from quoteloom.functions.csv_text import join_cells
 from quoteloom.functions.json_text import decode_utf8, null_as_empty
@@ -18,14 +18,12 @@ from quoteloom.operators.csv_files import parse_files
 from quoteloom.operators.history import extra_names
 from quoteloom.operators.ordering import block_of
 from quoteloom.schema import CELL_FIELDS, WIRE_FIELDS
-from quoteloom.sources.parquet import no_rows
 from quoteloom.sources.small_files import read_texts, write_texts, writer_per_task
 
 _FILE_COLUMNS = {"line_no": "bigint", **dict.fromkeys(WIRE_FIELDS, "string"), "run_id": "bigint"}
 _FILE_SCHEMA = ", ".join(map(" ".join, _FILE_COLUMNS.items()))
 _HEADER = ",".join(_FILE_COLUMNS)
 _LINES_PER_FILE = 4096
-_LINES_PER_WIDE_FILE = 4096
 
 # Doubled quotes, plain backslashes and no trimming: every cell comes back as it was written.
 _DIALECT = {
@@ -132,34 +130,18 @@ class WideningHistory(CsvHistory):
     """
 
     def _read_files(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        reader, n_fixed = spark.read.options(wholetext=True, recursiveFileLookup=True), len(_FILE_COLUMNS)
-        texts = reader.format("text").load(folders) if folders else no_rows(spark, "value string")
-        files = parse_files(texts.select(F.input_file_name().alias("path"), F.col("value").alias("csv_text")))
-        is_sound = F.col("fault").isNull() & (F.slice("header", 1, n_fixed) == F.lit(list(_FILE_COLUMNS)))
-        refusal = F.raise_error(F.concat(F.lit("Not a sound history file: "), "path"))
-        lines = files.select(
-            F.slice("header", n_fixed + 1, F.size("header")).alias("names"),
-            F.explode(F.when(is_sound, F.col("records")).otherwise(refusal)).alias("cells"),
-        )
-        return lines.select(
-            *(F.col("cells")[nth].try_cast(kind).alias(name) for nth, (name, kind) in enumerate(_FILE_COLUMNS.items())),
-            F.map_from_arrays("names", F.slice("cells", n_fixed + 1, F.size("names"))).alias("extras"),
-        )
+        n_fixed = len(_FILE_COLUMNS)
+        lines = _lines(read_texts(spark, folders), F.slice("header", 1, n_fixed) == F.lit(list(_FILE_COLUMNS)))
+        extras = F.map_from_arrays("names", F.slice("cells", n_fixed + 1, F.size("names")))
+        return lines.select(*_fixed_columns(), extras.alias("extras"))
 
     def _stage(self, rows: DataFrame, folder: str) -> None:
-        headers = extra_names(rows)
-        names, index = F.coalesce("names", F.array()), F.col("line_no") - 1
-        fixed = F.array(*(F.col(name.lower()).cast("string") for name in _FILE_COLUMNS))
-        header = join_cells(F.concat(F.lit(list(_FILE_COLUMNS)), names))
-        record = join_cells(F.concat(fixed, F.transform(names, lambda name: F.col("extras")[name])))
-        # Each file takes one block of a symbol's lines, and the block's first line brings the header.
-        text = F.concat_ws("\n", F.when(index % _LINES_PER_WIDE_FILE == 0, header), record)
-        lines = rows.join(headers, "code", "left").select(_folder_name().alias("symbol"), "line_no", text.alias("text"))
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = lines.repartition(tasks, "symbol", F.floor(index / _LINES_PER_WIDE_FILE))
-        in_order = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
-        files = blocks.groupBy("symbol", F.floor(index / _LINES_PER_WIDE_FILE)).agg(in_order.alias("text"))
-        write_texts(files, folder, "symbol", ".csv")
+        names = F.coalesce("names", F.array())
+        cells = F.concat(_fixed_cells(), F.transform(names, lambda name: F.col("extras")[name]))
+        with held(extra_names(rows)) as headers:
+            blocks = _blocks(rows.join(headers, "code", "left").withColumn("cells", cells), F.col("cells"))
+            header = join_cells(F.concat(F.lit(list(_FILE_COLUMNS)), names))
+            _stage_blocks(blocks.join(headers, "code", "left"), header, folder)
 
 
 def history_at(root: str, keep_extras: bool = False) -> CsvHistory:

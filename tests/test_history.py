@@ -207,3 +207,12 @@ def test_a_history_that_only_hadoop_can_open_is_the_same(spark, history, remote_
     refresh_history(frame(spark, "fetch_attempts", [fetched(1, 'a,"\r\n')]), root, keep_extras=keep_extras)
     assert lines(spark, history, "AAA") == [(1, "02/01/2024", "stored"), (2, 'a,"\r\n', "page 1")]
     assert publish_history(spark, root, ParquetTopic(str(tmp_path / "topic")), keep_extras=keep_extras) == 4
+
+
+def test_opening_a_widened_history_takes_no_round_trip_per_symbol(spark, history, tmp_path, round_trips):
+    widened = WideningHistory(history.root)
+    few = round_trips(lambda: widened.read(spark))
+    for nth in range(20_000):
+        (tmp_path / "history" / f"symbol={nth}").mkdir()
+    assert round_trips(lambda: widened.read(spark)) < few + 10_000
+    assert column(widened.read(spark), "extras", "code") == [{}] * 4
