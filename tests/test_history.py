@@ -216,3 +216,11 @@ def test_opening_a_widened_history_takes_no_round_trip_per_symbol(spark, history
         (tmp_path / "history" / f"symbol={nth}").mkdir()
     assert round_trips(lambda: widened.read(spark)) < few + 10_000
     assert column(widened.read(spark), "extras", "code") == [{}] * 4
+
+
+def test_a_swap_takes_no_round_trip_per_symbol(spark, tmp_path, round_trips):
+    history, n_symbols = CsvHistory(str(tmp_path)), 3000
+    rows = frame(spark, "quote_history", [history_row(1, f"S{nth}") for nth in range(n_symbols)])
+    history.rewrite(rows)
+    assert round_trips(lambda: history.rewrite(rows)) < 2 * n_symbols
+    assert history.read(spark).count() == n_symbols
