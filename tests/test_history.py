@@ -224,3 +224,13 @@ def test_a_swap_takes_no_round_trip_per_symbol(spark, tmp_path, round_trips):
     history.rewrite(rows)
     assert round_trips(lambda: history.rewrite(rows)) < 2 * n_symbols
     assert history.read(spark).count() == n_symbols
+
+
+@pytest.mark.parametrize("record", ["3,short", "3" + "," * 14, "x" + "," * 13, "3" + "," * 13 + "x", '3,"open'])
+def test_a_damaged_record_stops_a_refresh(spark, history, tmp_path, record):
+    # The damaged records are made up for the test.
+    file = next(tmp_path.glob("history/symbol=AAA/*.csv"))
+    file.write_text(f"{file.read_text()}{record}\n")
+    with pytest.raises(Exception, match=file.name):
+        refresh_history(frame(spark, "fetch_attempts", [fetched(1, "new")]), history.root)
+    assert file.exists()
