@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.functions.flat_json import cut_fields
 from quoteloom.functions.json_text import (
     decode_utf8,
     encode_fields,
@@ -27,10 +28,16 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
 
 
-def with_payload(messages: DataFrame, fields: Sequence[str] = WIRE_FIELDS) -> DataFrame:
-    """Add `payload`, a struct of case-sensitive fields as text. It is null where the value is no JSON object."""
-    enclosed = messages.withColumn("payload", parse_enclosed(quote_numbers(value_text()), fields))
-    return evaluate_once(enclosed, "payload", sole_object(F.col("payload"), fields))
+def with_payload(messages: DataFrame, fields: Sequence[str] = WIRE_FIELDS, mostly_flat: bool = False) -> DataFrame:
+    """Add `payload`, a struct of case-sensitive fields as text. It is null where the value is no JSON object.
+
+    `mostly_flat` gives the same result sooner if most values hold just these fields, in this order.
+    """
+    enclosed, payload = parse_enclosed(quote_numbers(value_text()), fields), sole_object(F.col("payload"), fields)
+    if mostly_flat:
+        messages = messages.withColumn("_flat", cut_fields(value_text(), fields))
+        enclosed, payload = F.when(F.col("_flat").isNull(), enclosed), F.coalesce("_flat", payload)
+    return evaluate_once(messages.withColumn("payload", enclosed), "payload", payload).drop("_flat")
 
 
 def payload_cells(fields: Sequence[str] = WIRE_FIELDS) -> list[Column]:

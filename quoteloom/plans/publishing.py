@@ -29,7 +29,7 @@ _PUBLISHED_ROW = f"""code, line_no, coalesce(ngay, '') AS msg_key, {_ENCODED_ROW
 
 
 def _published_rows(spark: SparkSession, topic: Topic) -> DataFrame:
-    return with_payload(topic.read(spark, headers={"line_no": "bigint"})).select(
+    return with_payload(topic.read(spark, headers={"line_no": "bigint"}), mostly_flat=True).select(
         "payload.code",
         "line_no",
         key_text().alias("msg_key"),

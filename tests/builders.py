@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -136,3 +137,12 @@ def stored_returns(data_dir: str) -> pd.DataFrame:
     store = pd.read_parquet(table_path(data_dir, "quote_store")).sort_values(["code", "ngay"])
     priced = store[np.isfinite(store.giadieuchinh) & (store.giadieuchinh > 0)]
     return priced.assign(ret=priced.giadieuchinh / priced.groupby("code").giadieuchinh.shift() - 1).dropna(subset="ret")
+
+
+def damaged_copies(originals, count):
+    """Made-up texts, each an original with one character added, replaced or left out."""
+    random, texts = Random(0), []
+    for text in random.choices(originals, k=count):
+        at = random.randrange(len(text))
+        texts.append(text[:at] + random.choice([*'{}[]":,\\ \n-+.e01', ""]) + text[at + random.randint(0, 1) :])
+    return texts
