@@ -6,12 +6,14 @@ windows over a scan are small however often a symbol is refreshed.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.cells import empty_as_null
+from quoteloom.functions.flat_json import cut_fields, split_off_objects
 from quoteloom.functions.json_text import is_object, last_of_each_name, quote_numbers, text_struct_type
 from quoteloom.operators.messages import evaluate_once
 from quoteloom.schema import CELL_FIELDS, WIRE_FIELDS
@@ -28,13 +30,16 @@ FETCH_ORDER = ("run_id", "page_index", "pos")
 # Rows stay JSON text here and get their schema one by one, so that an odd row cannot spoil its page.
 _RESPONSE_SCHEMA = "Success boolean, Data struct<Data: array<string>>"
 _CELL_COLUMNS = {field: field.lower() for field in CELL_FIELDS}
+# Takes the place of rows that need no parsing. No response can know it.
+_STAND_IN = secrets.token_hex(8)
 
 
 def classify_tries(attempts: DataFrame) -> DataFrame:
     """Add `status` and `rows` to each try. The status is 'ok', 'empty' or 'refused', or null if the try failed."""
-    body = F.col("body")
+    split = attempts.withColumn("flat", split_off_objects(F.col("body"), _STAND_IN))
+    body = F.coalesce("flat.envelope", "body")
     answered = (F.col("http_status") < FIRST_ERROR_STATUS) & is_object(body)
-    parsed = evaluate_once(attempts, "response", F.when(answered, F.from_json(quote_numbers(body), _RESPONSE_SCHEMA)))
+    parsed = evaluate_once(split, "response", F.when(answered, F.from_json(quote_numbers(body), _RESPONSE_SCHEMA)))
 
     response = F.col("response")
     rows = response["Data"]["Data"]
@@ -45,7 +50,8 @@ def classify_tries(attempts: DataFrame) -> DataFrame:
         .when(response["Data"].isNotNull() | ~F.array_contains(F.json_object_keys(body), "Data"), "empty")
     )
     classified = parsed.withColumn("status", status)
-    return classified.withColumn("rows", F.when(F.col("status") == "ok", rows)).drop("response")
+    restored = F.when(F.get(rows, 0) == _STAND_IN, F.col("flat.objects")).otherwise(rows)
+    return classified.withColumn("rows", F.when(F.col("status") == "ok", restored)).drop("response", "flat")
 
 
 def settle_pages(attempts: DataFrame, max_tries: int = MAX_TRIES) -> DataFrame:
@@ -106,11 +112,13 @@ def unnest_rows(pages: DataFrame, columns: Mapping[str, str] = _CELL_COLUMNS, ke
     quote says. With `keep_extras`, all fields that are no wire fields come along in a map `extras`.
     """
     elements = pages.select(*PAGE_KEY, F.posexplode("rows").alias("index", "element"))
-    quotes = evaluate_once(elements, "quote", F.from_json("element", text_struct_type(list(columns))))
+    text, fields = quote_numbers(F.col("element")), list(columns)
+    quote = F.coalesce(cut_fields(F.col("element"), fields), F.from_json(text, text_struct_type(fields)))
+    quotes = evaluate_once(elements, "quote", quote)
     cells = (empty_as_null(F.col("quote")[field]).alias(name) for field, name in columns.items())
     selected = [*PAGE_KEY, (F.col("index") + 1).alias("pos"), *cells]
     if keep_extras:
-        quotes = evaluate_once(quotes, "fields", F.from_json("element", "map<string, string>"))
+        quotes = evaluate_once(quotes, "fields", F.from_json(text, "map<string, string>"))
         entries = F.filter(last_of_each_name(F.col("fields")), lambda entry: ~entry["key"].isin(*WIRE_FIELDS))
         selected.append(F.map_from_entries(entries).alias("extras"))
     return quotes.select(*selected)
