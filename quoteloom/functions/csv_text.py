@@ -6,6 +6,10 @@ by their own header and must end at their first fault, which these expressions a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +21,7 @@ _CELL = rf"(?>{_QUOTED_CELL}|{_PLAIN_CELL})"
 # branch takes the rest of the text and leaves the group empty.
 _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)(?:({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)|(?s:.++))"
 _NEXT_CELL = rf"\G({_CELL}),"
-_NEEDS_QUOTES = '[",\r\n]'
+_NEEDS_QUOTES = '",\r\n'
 
 
 def split_records(text: Column) -> Column:
@@ -25,21 +29,30 @@ def split_records(text: Column) -> Column:
 
     A record with an unclosed quote, or with text after a closing quote, ends the file and is given no cells.
     """
-    return F.transform(F.regexp_extract_all(text, F.lit(_NEXT_RECORD)), _split_cells)
+    return F.transform(F.regexp_extract_all(text, F.lit(_NEXT_RECORD)), split_cells)
 
 
 def join_cells(cells: Column) -> Column:
     """An array of texts as one record, quoted where that is needed. Null becomes an empty cell."""
+    has_any_to_quote = _needs_quotes(F.array_join(cells, ""))
+    return F.array_join(F.when(has_any_to_quote, F.transform(cells, quote_cell)).otherwise(cells), ",", "")
+
+
+def join_columns(cells: Sequence[Column]) -> Column:
+    """Like `join_cells` for separate columns, which spares building an array for each row."""
+    texts = [F.coalesce(cell, F.lit("")) for cell in cells]
+    quoted = F.concat_ws(",", *map(quote_cell, texts))
+    return F.when(_needs_quotes(F.concat(*texts)), quoted).otherwise(F.concat_ws(",", *texts))
 
-    def quoted(cell: Column) -> Column:
-        enclosed = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike(_NEEDS_QUOTES), enclosed).otherwise(cell)
 
-    has_any_to_quote = F.array_join(cells, "").rlike(_NEEDS_QUOTES)
-    return F.array_join(F.when(has_any_to_quote, F.transform(cells, quoted)).otherwise(cells), ",", "")
+def quote_cell(cell: Column) -> Column:
+    """A text as a cell, quoted if that is needed."""
+    enclosed = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(_needs_quotes(cell), enclosed).otherwise(cell)
 
 
-def _split_cells(record: Column) -> Column:
+def split_cells(record: Column) -> Column:
+    """The cells of one record, without their quotes."""
     raw_cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_CELL))
     return (
         F.when(record == "", F.array())
@@ -48,6 +61,10 @@ def _split_cells(record: Column) -> Column:
     )
 
 
+def _needs_quotes(text: Column) -> Column:
+    return reduce(or_, map(text.contains, _NEEDS_QUOTES))
+
+
 def _unquote(cell: Column) -> Column:
     inside = F.substring(cell, 2, F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)

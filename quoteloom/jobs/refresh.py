@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quoteloom.audits.endpoint import scan_stop_reasons
-from quoteloom.folders import materialize
+from quoteloom.folders import held, materialize
 from quoteloom.operators import csv_files
-from quoteloom.operators.history import FILE_ORDER, blank_cells_as_null, merge, renumber, widen
+from quoteloom.operators.history import FILE_ORDER, blank_cells_as_null, merge, pack, renumber, widen
 from quoteloom.operators.pages import MAX_TRIES, PAGE_LIMIT, fetched_rows
 from quoteloom.sources.endpoint import HttpEndpoint
 from quoteloom.sources.history import CsvHistory, history_at
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 def lay_out_history(rows: DataFrame, history_dir: str) -> None:
     """Write a table of history rows as CSV per symbol, keeping repeats and numbering each symbol's lines from 1."""
-    CsvHistory(history_dir).rewrite(renumber(blank_cells_as_null(rows)))
+    CsvHistory(history_dir).rewrite(renumber(pack(blank_cells_as_null(rows))))
 
 
 def refresh_history(
@@ -40,9 +40,10 @@ def refresh_history(
     if symbols is not None:
         attempts = attempts.join(symbols, "code", "left_semi")
     history = history_at(history_dir, keep_extras)
-    fetched = materialize(fetched_rows(attempts, page_limit, max_tries, keep_extras), "fetched")
-    merged = merge(history.read(attempts.sparkSession, symbols=fetched), fetched)
-    history.rewrite(widen(merged, fetched) if keep_extras else merged)
+    fetched = materialize(pack(fetched_rows(attempts, page_limit, max_tries, keep_extras)), "fetched")
+    with held(history.read(attempts.sparkSession, symbols=fetched, packed=True)) as stored:
+        merged = merge(stored, fetched)
+        history.rewrite(widen(merged, fetched) if keep_extras else merged)
 
 
 def fetch_and_refresh(

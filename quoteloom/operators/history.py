@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from quoteloom.folders import materialize
 from quoteloom.functions.cells import empty_as_null
+from quoteloom.functions.csv_text import join_columns, split_cells
 from quoteloom.operators.ordering import block_of, keep_first, with_running
 from quoteloom.operators.pages import FETCH_ORDER
-from quoteloom.schema import CELLS, QUOTE_KEY
+from quoteloom.schema import CELLS, MEASURES, PACKED, QUOTE_KEY
 
 FILE_ORDER = ("saved_at", "file_id", "record_no")
 
@@ -18,6 +19,21 @@ def blank_cells_as_null(history: DataFrame) -> DataFrame:
     return history.withColumns({cell: empty_as_null(F.col(cell)) for cell in CELLS})
 
 
+def pack(rows: DataFrame) -> DataFrame:
+    """Join the measures into the column `PACKED`, as every sort and shuffle pays for each column that it carries."""
+    if PACKED in rows.columns:
+        return rows
+    return rows.withColumn(PACKED, join_columns([F.col(name).cast("string") for name in MEASURES])).drop(*MEASURES)
+
+
+def unpack(rows: DataFrame) -> DataFrame:
+    """Give each measure its own column again, with empty ones as null."""
+    if PACKED not in rows.columns:
+        return rows
+    measures = {name: empty_as_null(F.col(PACKED)[nth]) for nth, name in enumerate(MEASURES)}
+    return rows.withColumn(PACKED, split_cells(F.col(PACKED))).withColumns(measures).drop(PACKED)
+
+
 def stack(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Stored and incoming rows in one frame, aligned by column name. Only stored rows have a `line_no`."""
     return stored.unionByName(incoming, allowMissingColumns=True)

@@ -24,6 +24,8 @@ NUMBER_FIELDS = tuple(field for field in CELL_FIELDS if field not in ("Ngay", "T
 CELLS = tuple(field.lower() for field in CELL_FIELDS)
 FIELD_OF_CELL = {field.lower(): field for field in WIRE_FIELDS}
 MEASURES = tuple(cell for cell in CELLS if cell != "ngay")
+# The column that holds all measures of a history row as CSV text while the row is only moved about.
+PACKED = "packed_measures"
 VOLUMES = ("khoiluongkhoplenh", "klthoathuan")
 PRICES = ("giadieuchinh", "giadongcua", "giamocua", "giacaonhat", "giathapnhat")
 

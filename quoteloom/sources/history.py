@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from uuid import uuid4
 
@@ -12,17 +13,18 @@ from pyspark.sql import functions as F
 
 from quoteloom.folders import create_marker, entries_in, held, is_mounted, matching_paths, move_entries, qualified
 from quoteloom.functions.cells import empty_as_null
-from quoteloom.functions.csv_text import join_cells
+from quoteloom.functions.csv_text import join_cells, quote_cell
 from quoteloom.functions.json_text import decode_utf8, null_as_empty
 from quoteloom.operators.csv_files import parse_files
-from quoteloom.operators.history import extra_names
+from quoteloom.operators.history import extra_names, pack, unpack
 from quoteloom.operators.ordering import block_of
-from quoteloom.schema import CELL_FIELDS, WIRE_FIELDS
-from quoteloom.sources.small_files import read_texts, write_texts, writer_per_task
+from quoteloom.schema import CELL_FIELDS, CELLS, PACKED
+from quoteloom.sources.history_format import FILE_COLUMNS, decode, decoded_schema
+from quoteloom.sources.parquet import no_rows
+from quoteloom.sources.small_files import read_mounted, read_texts, write_texts, writer_per_task
 
-_FILE_COLUMNS = {"line_no": "bigint", **dict.fromkeys(WIRE_FIELDS, "string"), "run_id": "bigint"}
-_FILE_SCHEMA = ", ".join(map(" ".join, _FILE_COLUMNS.items()))
-_HEADER = ",".join(_FILE_COLUMNS)
+_FILE_SCHEMA = ", ".join(map(" ".join, FILE_COLUMNS.items()))
+_HEADER = ",".join(FILE_COLUMNS)
 _LINES_PER_FILE = 4096
 
 # Doubled quotes, plain backslashes and no trimming: every cell comes back as it was written.
@@ -50,11 +52,11 @@ class CsvHistory:
 
     root: str
 
-    def read(self, spark: SparkSession, symbols: DataFrame | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, symbols: DataFrame | None = None, packed: bool = False) -> DataFrame:
         """The rows of all symbols, or of each `code` in `symbols`; no other symbol's files are opened.
 
         Empty cells are null, and a missing history is empty. A file with another header is an error, so that it is not
-        overwritten unread.
+        overwritten unread. Rows that will only be merged and written again are quicker to handle `packed`.
         """
         folders = _symbol_folders(spark, self.root)
         for rewrite in self._unfinished_rewrites(spark):
@@ -66,10 +68,10 @@ class CsvHistory:
             wanted = symbols.select("code").distinct().select(_folder_name()).toArrow()
             names &= {f"symbol={name}" for name in wanted[0].to_pylist()}
 
-        files = self._read_files(spark, [folder for name in sorted(names) for folder in folders[name]])
-        cells = (empty_as_null(F.col(field)).alias(field.lower()) for field in CELL_FIELDS)
-        further = files.columns[len(_FILE_COLUMNS) :]
-        return files.select(null_as_empty(F.col("code")).alias("code"), "line_no", *cells, "run_id", *further)
+        lines = self._read_files(spark, [folder for name in sorted(names) for folder in folders[name]], packed)
+        lines, cells = (pack(lines), ("ngay", PACKED)) if packed else (lines, CELLS)
+        further = ["extras"] if "extras" in lines.columns else []
+        return lines.select(null_as_empty(F.col("code")).alias("code"), "line_no", *cells, "run_id", *further)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the history of each symbol in `rows`, and of no other."""
@@ -106,12 +108,14 @@ class CsvHistory:
         """The finished rewrites with the files that they replaced, for the owner to keep as backups or to remove."""
         return sorted(self._rewrites_with(spark, "finished"))
 
-    def _read_files(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        if folders and not is_mounted(folders[0]):
-            reader = spark.read.schema(_FILE_SCHEMA).options(**_DIALECT, **_READ_STRICTLY, recursiveFileLookup=True)
-            return reader.csv(folders)
-        fits_schema = (F.lower(join_cells(F.col("header"))) == _HEADER.lower()) & F.forall("records", _fits_schema)
-        return _lines(read_texts(spark, folders), fits_schema).select(*_fixed_columns())
+    def _read_files(self, spark: SparkSession, folders: list[str], may_pack: bool) -> DataFrame:
+        if not folders:
+            return no_rows(spark, decoded_schema(may_pack))
+        if is_mounted(folders[0]):
+            return read_mounted(spark, folders, partial(decode, packed=may_pack), decoded_schema(may_pack))
+        reader = spark.read.schema(_FILE_SCHEMA).options(**_DIALECT, **_READ_STRICTLY, recursiveFileLookup=True)
+        cells = (empty_as_null(F.col(field)).alias(field.lower()) for field in CELL_FIELDS)
+        return reader.csv(folders).select("line_no", *cells, "code", "run_id")
 
     def _stage(self, rows: DataFrame, folder: str) -> None:
         _stage_plain(rows, folder)
@@ -129,18 +133,18 @@ class WideningHistory(CsvHistory):
     It reads plain histories too, each file by its own header. Once widened, a history must always be opened this way.
     """
 
-    def _read_files(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        n_fixed = len(_FILE_COLUMNS)
-        lines = _lines(read_texts(spark, folders), F.slice("header", 1, n_fixed) == F.lit(list(_FILE_COLUMNS)))
+    def _read_files(self, spark: SparkSession, folders: list[str], may_pack: bool) -> DataFrame:
+        n_fixed = len(FILE_COLUMNS)
+        lines = _lines(read_texts(spark, folders), F.slice("header", 1, n_fixed) == F.lit(list(FILE_COLUMNS)))
         extras = F.map_from_arrays("names", F.slice("cells", n_fixed + 1, F.size("names")))
         return lines.select(*_fixed_columns(), extras.alias("extras"))
 
     def _stage(self, rows: DataFrame, folder: str) -> None:
         names = F.coalesce("names", F.array())
-        cells = F.concat(_fixed_cells(), F.transform(names, lambda name: F.col("extras")[name]))
+        further = F.when(F.size(names) > 0, join_cells(F.transform(names, lambda name: F.col("extras")[name])))
         with held(extra_names(rows)) as headers:
-            blocks = _blocks(rows.join(headers, "code", "left").withColumn("cells", cells), F.col("cells"))
-            header = join_cells(F.concat(F.lit(list(_FILE_COLUMNS)), names))
+            blocks = _blocks(pack(rows).join(headers, "code", "left"), F.concat_ws(",", _fixed_cells(), further))
+            header = join_cells(F.concat(F.lit(list(FILE_COLUMNS)), names))
             _stage_blocks(blocks.join(headers, "code", "left"), header, folder)
 
 
@@ -163,21 +167,23 @@ def _stage_plain(rows: DataFrame, folder: str) -> None:
     if "run_id" not in rows.columns:
         rows = rows.withColumn("run_id", F.lit(None).cast("bigint"))
     if is_mounted(qualified(rows.sparkSession, folder)):
-        _stage_blocks(_blocks(rows, _fixed_cells()), F.lit(_HEADER), folder)
+        _stage_blocks(_blocks(pack(rows), _fixed_cells()), F.lit(_HEADER), folder)
     else:
-        columns = (F.col(name.lower()).alias(name) for name in _FILE_COLUMNS)
-        lines = rows.select(*columns, _folder_name().alias("symbol"))
+        columns = (F.col(name.lower()).alias(name) for name in FILE_COLUMNS)
+        lines = unpack(rows).select(*columns, _folder_name().alias("symbol"))
         writer_per_task(lines, "symbol", "line_no").options(**_DIALECT).csv(folder)
 
 
 def _fixed_cells() -> Column:
-    return F.array(*(F.col(name.lower()).cast("string") for name in _FILE_COLUMNS))
+    """The fixed columns of a packed row as CSV text."""
+    line_no, day, code, run_id = (null_as_empty(F.col(name)) for name in ("line_no", "ngay", "code", "run_id"))
+    return F.concat_ws(",", line_no, quote_cell(day), PACKED, quote_cell(code), run_id)
 
 
-def _blocks(rows: DataFrame, cells: Column) -> DataFrame:
+def _blocks(rows: DataFrame, record: Column) -> DataFrame:
     """Each `code` with the `records` of one file in order, so that a large symbol makes many rows of bounded size."""
     block = block_of("line_no", _LINES_PER_FILE).alias("block")
-    lines = rows.select("code", block, F.struct("line_no", join_cells(cells).alias("record")).alias("line"))
+    lines = rows.select("code", block, F.struct("line_no", record.alias("record")).alias("line"))
     records = F.array_join(F.sort_array(F.collect_list("line"))["record"], "\n")
     return lines.groupBy("code", "block").agg(records.alias("records"))
 
@@ -190,24 +196,16 @@ def _stage_blocks(blocks: DataFrame, header: Column, folder: str) -> None:
 def _lines(texts: DataFrame, is_sound: Column) -> DataFrame:
     """The `cells` of each record, with the `names` that its file's header has beyond the fixed columns."""
     files = parse_files(texts.withColumnRenamed("text", "csv_text"))
-    named = files.withColumn("names", F.slice("header", len(_FILE_COLUMNS) + 1, F.size("header")))
+    named = files.withColumn("names", F.slice("header", len(FILE_COLUMNS) + 1, F.size("header")))
     refusal = F.raise_error(F.concat(F.lit("Not a sound history file: "), "path"))
     records = F.when(F.col("fault").isNull() & is_sound, F.col("records")).otherwise(refusal)
     return named.select("names", F.explode(records).alias("cells"))
 
 
-def _fits_schema(cells: Column) -> Column:
-    fits = F.size(cells) == len(_FILE_COLUMNS)
-    for nth, kind in enumerate(_FILE_COLUMNS.values()):
-        if kind != "string":
-            fits &= (F.get(cells, nth) == "") | F.get(cells, nth).try_cast(kind).isNotNull()
-    return fits
-
-
 def _fixed_columns() -> list[Column]:
     # A cast that fails is slow, so empty cells are not tried.
-    cells = (empty_as_null(F.col("cells")[nth]) for nth in range(len(_FILE_COLUMNS)))
-    return [cell.try_cast(kind).alias(name) for cell, (name, kind) in zip(cells, _FILE_COLUMNS.items())]
+    cells = (empty_as_null(F.col("cells")[nth]) for nth in range(len(FILE_COLUMNS)))
+    return [cell.try_cast(kind).alias(name.lower()) for cell, (name, kind) in zip(cells, FILE_COLUMNS.items())]
 
 
 def _symbol_folders(spark: SparkSession, parent: str) -> defaultdict[str, list[str]]:

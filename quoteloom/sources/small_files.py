@@ -7,7 +7,7 @@ far longer than writing a small file. There, tasks open the files themselves. An
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -32,11 +32,26 @@ def read_texts(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     if not is_mounted(folders[0]):
         texts = spark.read.options(wholetext=True, recursiveFileLookup=True).format("text").load(list(folders))
         return texts.select(F.input_file_name().alias("path"), F.col("value").alias("text"))
-    tasks = max(min(spark.sparkContext.defaultParallelism, len(folders)), len(folders) // _FOLDERS_PER_TASK)
+    return read_mounted(spark, folders, lambda files: [files], _TEXTS_SCHEMA)
+
+
+def read_mounted(
+    spark: SparkSession,
+    folders: Sequence[str],
+    decode: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """What `decode` makes of each batch of `path` and `text`, in the task that read them from the mounted folders."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for files in _read_files(batches):
+            yield from decode(files)
+
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(min(cores, len(folders)), len(folders) // _FOLDERS_PER_TASK)
     paths = spark.createDataFrame(spark.sparkContext.parallelize(folders, tasks).flatMap(_visible_files), "string")
     # The files are dealt out anew, as one folder may hold a large share of them.
-    tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return paths.repartition(tasks, "value").mapInArrow(_read_files, _TEXTS_SCHEMA)
+    return paths.repartition(max(tasks, 2 * cores), "value").mapInArrow(read, schema)
 
 
 def write_texts(files: DataFrame, folder: str, by: str, suffix: str) -> None:
