@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.folders import materialize
 from quoteloom.functions.cells import empty_as_null
 from quoteloom.functions.csv_text import join_columns, split_cells
-from quoteloom.operators.ordering import block_of, keep_first, with_running
+from quoteloom.operators.joins import hot_keys
+from quoteloom.operators.ordering import SLICE_ROWS, block_of, keep_first, with_running
 from quoteloom.operators.pages import FETCH_ORDER
 from quoteloom.schema import CELLS, MEASURES, PACKED, QUOTE_KEY
 
@@ -40,10 +41,20 @@ def stack(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def merge(stored: DataFrame, incoming: DataFrame, incoming_order: tuple[str, ...] = FETCH_ORDER) -> DataFrame:
-    """The first row per symbol and date text, stored rows before incoming ones, with lines numbered anew."""
-    firsts = keep_first(stack(stored, incoming), QUOTE_KEY, _stored_then(incoming_order))
+    """The first row per symbol and date text, stored rows before incoming ones, with lines numbered anew.
+
+    One shuffle serves both steps. Only symbols with too many rows for one task are spread by date first.
+    """
+    rows, order = stack(stored, incoming), _stored_then(incoming_order)
+    # Joining on a struct matches a null symbol too.
+    keyed = rows.withColumn("_symbol", F.struct("code"))
+    large = hot_keys(keyed, ["_symbol"], SLICE_ROWS)
+    if large is None:
+        return _merge_whole_symbols(rows, order)
+    firsts = keep_first(keyed.join(large, "_symbol", "left_semi").drop("_symbol"), QUOTE_KEY, order)
     # Numbering reads its input twice, and the stored rows come from many small files.
-    return renumber(materialize(firsts, "merged"), incoming_order)
+    sliced = renumber(materialize(firsts, "merged"), incoming_order)
+    return _merge_whole_symbols(keyed.join(large, "_symbol", "left_anti").drop("_symbol"), order).unionByName(sliced)
 
 
 def renumber(rows: DataFrame, incoming_order: tuple[str, ...] = ()) -> DataFrame:
@@ -54,9 +65,7 @@ def renumber(rows: DataFrame, incoming_order: tuple[str, ...] = ()) -> DataFrame
     block = [F.col("line_no").isNull(), block_of("line_no")]
     if incoming_order:
         block += [*incoming_order[:-1], block_of(incoming_order[-1])]
-    # What writing a history costs is its many small files, so even a small one is worth all the tasks.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = _stored_then(incoming_order)
+    order, tasks = _stored_then(incoming_order), _writing_tasks(rows)
     numbered = with_running(
         rows, "new_line_no", F.sum, F.lit(1), keys=["code"], order=order, block=F.struct(*block), tasks=tasks
     )
@@ -85,5 +94,16 @@ def unseen_rows(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     return renumber(unseen, FETCH_ORDER).withColumn("line_no", line_no).drop("last_line")
 
 
+def _merge_whole_symbols(rows: DataFrame, order: list[str | Column]) -> DataFrame:
+    firsts = keep_first(rows.repartition(_writing_tasks(rows), "code"), QUOTE_KEY, order)
+    line_no = F.row_number().over(Window.partitionBy("code").orderBy(*order)).cast("bigint")
+    return firsts.select(*(name for name in rows.columns if name != "line_no"), line_no.alias("line_no"))
+
+
+def _writing_tasks(rows: DataFrame) -> int:
+    # What writing a history costs is its many small files, so even a small one is worth all the tasks.
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _stored_then(incoming_order: tuple[str, ...]) -> list[str | Column]:
     return [F.col("line_no").asc_nulls_last(), *incoming_order]
