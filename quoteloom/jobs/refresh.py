@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from quoteloom.audits.endpoint import scan_stop_reasons
 from quoteloom.folders import held, materialize
 from quoteloom.operators import csv_files
-from quoteloom.operators.history import FILE_ORDER, blank_cells_as_null, merge, pack, renumber, widen
+from quoteloom.operators.history import (
+    FILE_ORDER,
+    blank_cells_as_null,
+    extra_names,
+    merge,
+    pack,
+    renumber,
+    stack,
+    tally,
+)
 from quoteloom.operators.pages import MAX_TRIES, PAGE_LIMIT, fetched_rows
 from quoteloom.sources.endpoint import HttpEndpoint
 from quoteloom.sources.history import CsvHistory, history_at
@@ -39,11 +48,12 @@ def refresh_history(
     """
     if symbols is not None:
         attempts = attempts.join(symbols, "code", "left_semi")
-    history = history_at(history_dir, keep_extras)
+    spark, history = attempts.sparkSession, history_at(history_dir, keep_extras)
     fetched = materialize(pack(fetched_rows(attempts, page_limit, max_tries, keep_extras)), "fetched")
-    with held(history.read(attempts.sparkSession, symbols=fetched, packed=True)) as stored:
-        merged = merge(stored, fetched)
-        history.rewrite(widen(merged, fetched) if keep_extras else merged)
+    # One tally tells which histories to open, which symbols are large and which columns they gain.
+    with held(tally(fetched)) as tallied, held(history.read(spark, symbols=tallied, packed=True)) as stored:
+        headers = extra_names(stack(stored, tallied)) if keep_extras else None
+        history.rewrite(merge(stored, fetched, incoming_tally=tallied), headers)
 
 
 def fetch_and_refresh(

@@ -40,15 +40,35 @@ def stack(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return stored.unionByName(incoming, allowMissingColumns=True)
 
 
-def merge(stored: DataFrame, incoming: DataFrame, incoming_order: tuple[str, ...] = FETCH_ORDER) -> DataFrame:
+def tally(rows: DataFrame) -> DataFrame:
+    """The `n_rows` of each `code`. Rows with `extras` are counted apart by their names, which stay with blank texts."""
+    n_rows = F.count("*").alias("n_rows")
+    if "extras" not in rows.columns:
+        return rows.groupBy("code").agg(n_rows)
+    counted = rows.groupBy("code", F.map_keys("extras").alias("names")).agg(n_rows)
+    blanks = F.map_from_arrays("names", F.array_repeat(F.lit(""), F.size("names")))
+    return counted.select("code", blanks.alias("extras"), "n_rows")
+
+
+def merge(
+    stored: DataFrame,
+    incoming: DataFrame,
+    incoming_order: tuple[str, ...] = FETCH_ORDER,
+    incoming_tally: DataFrame | None = None,
+) -> DataFrame:
     """The first row per symbol and date text, stored rows before incoming ones, with lines numbered anew.
 
-    One shuffle serves both steps. Only symbols with too many rows for one task are spread by date first.
+    One shuffle serves both steps. Only symbols with too many rows for one task are spread by date first. Given the
+    `tally` of the incoming rows, finding those symbols does not read them.
     """
     rows, order = stack(stored, incoming), _stored_then(incoming_order)
+    if incoming_tally is None:
+        incoming_tally = incoming.withColumn("n_rows", F.lit(1))
+    sizes = stack(stored.withColumn("n_rows", F.lit(1)), incoming_tally)
     # Joining on a struct matches a null symbol too.
-    keyed = rows.withColumn("_symbol", F.struct("code"))
-    large = hot_keys(keyed, ["_symbol"], SLICE_ROWS)
+    symbol = F.struct("code")
+    keyed = rows.withColumn("_symbol", symbol)
+    large = hot_keys(sizes.withColumn("_symbol", symbol), ["_symbol"], SLICE_ROWS, weight="n_rows")
     if large is None:
         return _merge_whole_symbols(rows, order)
     firsts = keep_first(keyed.join(large, "_symbol", "left_semi").drop("_symbol"), QUOTE_KEY, order)
@@ -78,11 +98,9 @@ def extra_names(rows: DataFrame) -> DataFrame:
     return named.groupBy("code").agg(F.sort_array(F.collect_set("name")).alias("names"))
 
 
-def widen(rows: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Add to each row's `extras` the names in its symbol's fetched rows, even in those that were not kept."""
-    names = F.array_union(F.coalesce(F.map_keys("extras"), F.array()), F.coalesce("names", F.array()))
-    extras = F.map_from_arrays(names, F.transform(names, lambda name: F.col("extras")[name]))
-    return rows.join(extra_names(fetched), "code", "left").withColumn("extras", extras).drop("names")
+def widen(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add to each row the `names` of its symbol's extra columns, from `headers` as `extra_names` gives them."""
+    return rows.join(headers, "code", "left").withColumn("names", F.coalesce("names", F.array()))
 
 
 def unseen_rows(stored: DataFrame, fetched: DataFrame) -> DataFrame:

@@ -33,10 +33,18 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
 
 def hot_keys(
-    rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS, max_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    hot_rows: int = HOT_KEY_ROWS,
+    max_rows: int = MAX_BROADCAST_ROWS,
+    weight: str | None = None,
 ) -> DataFrame | None:
-    """All keys with more than `hot_rows` rows, marked for broadcast if they are few, or None if there is none."""
-    heavy = rows.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys)
+    """All keys with more than `hot_rows` rows, marked for broadcast if they are few, or None if there is none.
+
+    If the rows are already counted, the column `weight` tells how many each stands for.
+    """
+    size = F.sum(weight) if weight else F.count("*")
+    heavy = rows.groupBy(*keys).agg(size.alias("count")).where(F.col("count") > hot_rows).select(*keys)
     few = computed_if_small(heavy, max_rows)
     if few is None:
         return materialize(heavy, "hot-keys")

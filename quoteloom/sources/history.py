@@ -11,12 +11,13 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.folders import create_marker, entries_in, held, is_mounted, matching_paths, move_entries, qualified
+from quoteloom.folders import create_marker, entries_in, is_mounted, matching_paths, move_entries, qualified
 from quoteloom.functions.cells import empty_as_null
 from quoteloom.functions.csv_text import join_cells, quote_cell
 from quoteloom.functions.json_text import decode_utf8, null_as_empty
 from quoteloom.operators.csv_files import parse_files
-from quoteloom.operators.history import extra_names, pack, unpack
+from quoteloom.operators.history import extra_names, pack, unpack, widen
+from quoteloom.operators.joins import broadcast_if_small
 from quoteloom.operators.ordering import block_of
 from quoteloom.schema import CELL_FIELDS, CELLS, PACKED
 from quoteloom.sources.history_format import FILE_COLUMNS, decode, decoded_schema
@@ -73,10 +74,10 @@ class CsvHistory:
         further = ["extras"] if "extras" in lines.columns else []
         return lines.select(null_as_empty(F.col("code")).alias("code"), "line_no", *cells, "run_id", *further)
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the history of each symbol in `rows`, and of no other."""
+    def rewrite(self, rows: DataFrame, headers: DataFrame | None = None) -> None:
+        """Replace the history of each symbol in `rows`, and of no other. `headers` are for a `WideningHistory`."""
         self.finish_rewrite(rows.sparkSession)
-        self._stage(rows, f"{self.root}/_rewrites/{uuid4().hex}/staged")
+        self._stage(rows, headers, f"{self.root}/_rewrites/{uuid4().hex}/staged")
         self.finish_rewrite(rows.sparkSession)
 
     def append(self, rows: DataFrame) -> None:
@@ -117,7 +118,7 @@ class CsvHistory:
         cells = (empty_as_null(F.col(field)).alias(field.lower()) for field in CELL_FIELDS)
         return reader.csv(folders).select("line_no", *cells, "code", "run_id")
 
-    def _stage(self, rows: DataFrame, folder: str) -> None:
+    def _stage(self, rows: DataFrame, headers: DataFrame | None, folder: str) -> None:
         _stage_plain(rows, folder)
 
     def _unfinished_rewrites(self, spark: SparkSession) -> set[str]:
@@ -131,6 +132,9 @@ class WideningHistory(CsvHistory):
     """A history whose rows have a map `extras`. Each symbol's files gain a column for every name in its rows' maps.
 
     It reads plain histories too, each file by its own header. Once widened, a history must always be opened this way.
+
+    A rewrite computes its rows twice, first for their names, unless it is given `headers`: the `extra_names` of all
+    that the rows were chosen from.
     """
 
     def _read_files(self, spark: SparkSession, folders: list[str], may_pack: bool) -> DataFrame:
@@ -139,13 +143,12 @@ class WideningHistory(CsvHistory):
         extras = F.map_from_arrays("names", F.slice("cells", n_fixed + 1, F.size("names")))
         return lines.select(*_fixed_columns(), extras.alias("extras"))
 
-    def _stage(self, rows: DataFrame, folder: str) -> None:
-        names = F.coalesce("names", F.array())
+    def _stage(self, rows: DataFrame, headers: DataFrame | None, folder: str) -> None:
+        headers, names = broadcast_if_small(extra_names(rows) if headers is None else headers), F.col("names")
         further = F.when(F.size(names) > 0, join_cells(F.transform(names, lambda name: F.col("extras")[name])))
-        with held(extra_names(rows)) as headers:
-            blocks = _blocks(pack(rows).join(headers, "code", "left"), F.concat_ws(",", _fixed_cells(), further))
-            header = join_cells(F.concat(F.lit(list(FILE_COLUMNS)), names))
-            _stage_blocks(blocks.join(headers, "code", "left"), header, folder)
+        blocks = _blocks(widen(pack(rows), headers), F.concat_ws(",", _fixed_cells(), further))
+        header = join_cells(F.concat(F.lit(list(FILE_COLUMNS)), names))
+        _stage_blocks(widen(blocks, headers), header, folder)
 
 
 def history_at(root: str, keep_extras: bool = False) -> CsvHistory:

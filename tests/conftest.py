@@ -75,6 +75,28 @@ def round_trips(spark):
     return count
 
 
+@pytest.fixture
+def collected_plans(spark):
+    """Run an action and give the optimized plan of each frame that it collected."""
+
+    def record(action):
+        frame = type(spark.range(0))
+        plans = []
+
+        def recording(method):
+            def collect(rows):
+                plans.append(rows._jdf.queryExecution().optimizedPlan())
+                return method(rows)
+
+            return collect
+
+        with patch.multiple(frame, collect=recording(frame.collect), toArrow=recording(frame.toArrow)):
+            action()
+        return plans
+
+    return record
+
+
 @pytest.fixture
 def warehouse(tmp_path) -> ParquetAppendTable:
     return ParquetAppendTable(str(tmp_path / "warehouse"), VALID_ROW_SCHEMA)

@@ -120,6 +120,44 @@ def test_extra_fields_widen_only_their_symbol_and_outlast_later_refreshes(spark,
     ]
 
 
+@pytest.mark.parametrize("keep_extras", [False, True])
+def test_once_tallied_the_fetched_rows_are_read_and_merged_once(spark, history, collected_plans, keep_extras):
+    attempts = frame(spark, "fetch_attempts", [attempt(1, page_body([wire_quote(day="a", Note="x")]))])
+    plans = collected_plans(lambda: refresh_history(attempts, history.root, keep_extras=keep_extras))
+    leaves = [leaf for plan in plans for leaf in plan.collectLeaves().mkString("\0").split("\0")]
+    assert sum(leaf.startswith("Relation") for leaf in leaves) == 1
+    assert sum(plan.toString().count("WindowGroupLimit") for plan in plans) == 1
+
+
+def test_odd_symbols_and_rows_neither_lose_nor_spread_extra_columns(spark, tmp_path):
+    # The rows that are no quotes are made up for the test.
+    pages = {
+        "AAA": [wire_quote(day="a", X="1", Y="2"), wire_quote(day="b", Y="3", X=None), wire_quote(day="a", Z="4")],
+        "BBB": [None, 7, {}, wire_quote(day="a")],
+        "": [wire_quote(day="c", **{"": "5"})],
+        None: [wire_quote(day="d", X="6")],
+    }
+    attempts = [attempt(1, page_body(quotes), code=code) for code, quotes in pages.items()]
+    refresh_history(frame(spark, "fetch_attempts", 2 * attempts), str(tmp_path), keep_extras=True)
+    rows = WideningHistory(str(tmp_path)).read(spark).orderBy("code", "ngay")
+    assert rows.select("code", "ngay", "extras").collect() == [
+        ("", "c", {"": "5"}),
+        ("", "d", {}),
+        ("AAA", "a", {"X": "1", "Y": "2", "Z": ""}),
+        ("AAA", "b", {"X": "", "Y": "3", "Z": ""}),
+        ("BBB", None, {}),
+        ("BBB", "a", {}),
+    ]
+
+
+def test_a_rewrite_without_headers_takes_them_from_its_rows(spark, history, tmp_path):
+    attempts = frame(spark, "fetch_attempts", [attempt(1, page_body([wire_quote(day="a", Note="x")]))])
+    refresh_history(attempts, history.root, keep_extras=True)
+    copy = WideningHistory(str(tmp_path / "copy"))
+    copy.rewrite(WideningHistory(history.root).read(spark))
+    assert column(copy.read(spark), "extras", "code", "line_no") == [{"Note": ""}, {"Note": "x"}, {}, {}]
+
+
 def test_every_file_of_a_widened_history_has_its_header_and_no_foreign_one_is_taken(spark, tmp_path):
     rows = [history_row(nth, day=str(nth)) for nth in range(1, 20_000)]
     lay_out_history(frame(spark, "quote_history", rows), str(tmp_path))

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from quoteloom.operators.history import merge
+from quoteloom.operators.history import merge, tally
 from quoteloom.operators.ordering import SLICE_ROWS
 
 STORED, INCOMING = "code string, line_no bigint, ngay string", "code string, pos int, ngay string"
@@ -15,11 +15,13 @@ def test_ordinary_symbols_are_merged_without_a_scratch_table(spark):
     assert sorted(merged.select("line_no", "ngay", "pos").collect()) == [(1, "b", None), (2, "c", 1), (3, "a", 3)]
 
 
+@pytest.mark.parametrize("is_tallied", [False, True])
 @pytest.mark.parametrize("code", ["B", None])
-def test_a_large_symbol_is_still_merged_by_several_tasks(spark, code):
+def test_a_large_symbol_is_still_merged_by_several_tasks(spark, code, is_tallied):
     n_days = 6 * SLICE_ROWS
     stored = spark.createDataFrame([("A", 7, "1"), (code, 7, "1")], STORED)
     incoming = spark.createDataFrame([(code, nth, str(nth % n_days + 1)) for nth in range(n_days + 9)], INCOMING)
-    merged = merge(stored, incoming, ("pos",)).selectExpr("*", "spark_partition_id() AS task").collect()
+    tallied = tally(incoming) if is_tallied else None
+    merged = merge(stored, incoming, ("pos",), tallied).selectExpr("*", "spark_partition_id() AS task").collect()
     assert len(merged) == n_days + 1 and all(row.ngay == str(row.line_no) for row in merged)
     assert len({row.task for row in merged if row.code == code}) > 1
