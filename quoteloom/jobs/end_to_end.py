@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +30,20 @@ def fetch_to_stores(
 
     published = topic.read(spark, headers={"code": "string"})
     rejected = with_payload(quarantine.read(spark), ["code"]).select("payload.code")
-    last_quote = [F.max("ngay").alias("last_day"), F.max_by("giadongcua", "ngay").alias("last_close")]
-    tallies = [
-        published.groupBy("code").agg(F.count("*").alias("n_messages")),
-        store.read(spark).groupBy("code").agg(F.count("*").alias("n_store"), *last_quote),
-        warehouse.read(spark).groupBy("code").agg(F.count("*").alias("n_warehouse")),
-        rejected.groupBy("code").agg(F.count("*").alias("n_rejected")),
+    return _account(published, store.read(spark), warehouse.read(spark), rejected)
+
+
+def _account(published: DataFrame, stored: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Each published symbol's rows in the four outputs and its last stored quote, from one shuffle."""
+    rows = published.select("code", F.lit(1).alias("n_messages"))
+    outcomes = [
+        stored.select("code", "ngay", "giadongcua", F.lit(1).alias("n_store")),
+        loaded.select("code", F.lit(1).alias("n_warehouse")),
+        rejected.select("code", F.lit(1).alias("n_rejected")),
     ]
-    counts = ["n_messages", "n_store", "n_warehouse", "n_rejected"]
-    account = reduce(lambda left, right: left.join(right, "code", "left"), tallies)
-    return account.fillna(0, counts).select("code", *counts, "last_day", "last_close")
+    for outcome in outcomes:
+        # A row without a symbol cannot be traced to a message, not even to one that has none either.
+        rows = rows.unionByName(outcome.dropna(subset="code"), allowMissingColumns=True)
+    counts = (F.count(name).alias(name) for name in ("n_messages", "n_store", "n_warehouse", "n_rejected"))
+    last_quote = [F.max("ngay").alias("last_day"), F.max_by("giadongcua", "ngay").alias("last_close")]
+    return rows.groupBy("code").agg(*counts, *last_quote).where(F.col("n_messages") > 0)
