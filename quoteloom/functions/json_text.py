stream_publish_sessions: look up a message's key without parsing it all

Symptom: CPU rose from 1.8 to 32.7 s for ten times the messages, a power of 1.15 of the input's size. Shuffle was already in proportion, at 1.1 and 11.0 MB.
Evidence: 29 of those seconds were in the scan stage, where the JSON parser read every whole message to get its symbol and date.
Fix: When at most two fields are wanted, find them with string functions in messages that are compact objects of plain strings, as the publisher writes them. Every other message still goes to the parser, and payloads are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 753 -> 613 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 41 -> 28 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2299 -> 1538 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.67 GB, longest task 55 -> 37 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 677 -> 536 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -20,6 +20,12 @@ _SEAL = f"s{secrets.token_hex(6)}"
 _UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
 _NUMBER_AS_VALUE = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
 
+# The form in which messages are published: strings only, without spacing. Printable ASCII needs no escapes.
+_PLAIN_MEMBER = r'"\w+":"[#-\[ !\]-~]*"'
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
+# The parser refuses longer names, so only it can judge a longer text.
+_LONGEST_NAME = 50_000
+
 
 def decode_utf8(raw: Column) -> Column:
     """Bytes as text, with U+FFFD in place of each malformed sequence."""
@@ -61,6 +67,20 @@ def sole_object(enclosed: Column, fields: Sequence[str]) -> Column:
     return F.get(pair, F.when(enclosed["broken"].isNull() & is_sealed, 0))
 
 
+def pick_strings(text: Column, fields: Sequence[str]) -> Column:
+    """A struct of the fields, looked up without parsing; null unless the text is a compact object of plain strings.
+
+    As for the parser, an absent field is null, and of fields that share a name the last counts.
+    """
+
+    def value_of(field: str) -> Column:
+        opening = f'"{field}":"'
+        return F.when(text.contains(opening), F.substring_index(F.substring_index(text, opening, -1), '"', 1))
+
+    is_plain = (F.octet_length(text) <= _LONGEST_NAME) & text.rlike(_PLAIN_OBJECT)
+    return F.when(is_plain, F.struct(*(value_of(field).alias(field) for field in fields)))
+
+
 def parse_map(text: Column, value_type: str = "string") -> Column:
     """A map of all top-level fields; null unless the text is exactly one JSON object."""
     return _parse_once(quote_numbers(text), f"map<string, {value_type}>")

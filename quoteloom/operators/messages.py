@@ -13,12 +13,16 @@ from quoteloom.functions.json_text import (
     encode_fields,
     null_as_empty,
     parse_enclosed,
+    pick_strings,
     quote_numbers,
     sole_object,
 )
 from quoteloom.operators.ordering import keep_first
 from quoteloom.schema import WIRE_FIELDS
 
+# Looking fields up takes a search for each, so it beats one parse only for a few, such as a quote's key.
+_FEW_FIELDS = 2
+
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters read it instead of computing it again.
@@ -34,8 +38,10 @@ def with_payload(messages: DataFrame, fields: Sequence[str] = WIRE_FIELDS, mostl
     `mostly_flat` gives the same result sooner if most values hold just these fields, in this order.
     """
     enclosed, payload = parse_enclosed(quote_numbers(value_text()), fields), sole_object(F.col("payload"), fields)
-    if mostly_flat:
-        messages = messages.withColumn("_flat", cut_fields(value_text(), fields))
+    if mostly_flat or len(fields) <= _FEW_FIELDS:
+        raw_text = F.col("msg_value").cast("string")
+        flat = cut_fields(value_text(), fields) if mostly_flat else pick_strings(raw_text, fields)
+        messages = messages.withColumn("_flat", flat)
         enclosed, payload = F.when(F.col("_flat").isNull(), enclosed), F.coalesce("_flat", payload)
     return evaluate_once(messages.withColumn("payload", enclosed), "payload", payload).drop("_flat")
 

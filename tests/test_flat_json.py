@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from quoteloom.functions.flat_json import cut_fields, split_off_objects
+from quoteloom.functions.json_text import encode_fields, pick_strings
+from quoteloom.operators.lenient import usable_quotes
 from quoteloom.operators.messages import with_payload
-from tests.builders import column, damaged_copies, frame, message
+from tests.builders import column, damaged_copies, deliver, frame, message
 from tests.test_json_text import apply
 
 
@@ -26,3 +30,29 @@ def test_payloads_are_the_same_whether_cut_or_parsed(spark):
     parsed, cut = (with_payload(messages, ["a", "b"], mostly_flat) for mostly_flat in (False, True))
     assert cut.dtypes == parsed.dtypes
     assert column(cut, "payload", "msg_offset") == column(parsed, "payload", "msg_offset")
+
+
+def test_published_strings_are_looked_up_unless_they_need_decoding(spark):
+    cases = {"02/01/2024": ("02/01/2024", None), "": ("", None), "{a: 1,}": ("{a: 1,}", None)}
+    cases |= dict.fromkeys(['"', "\\", "\n", "Đ"])
+    picked = apply(spark, lambda text: pick_strings(encode_fields({"a": text}), ["a", "b"]), cases)
+    assert picked == list(cases.values())
+
+
+def test_payloads_are_the_same_whether_looked_up_or_parsed(spark):
+    originals = ['{"a":"1","b":"x: 2"}', '{"b":"a","A":":","a":"","ba":",","a":"b"}', r'{"c":"\"a\":\"1","b":2.50}']
+    texts = [*2 * originals, *damaged_copies(originals, 10_000), None, "", "{}", b'{"a":"\xff"}', '{"a":"1"}\n']
+    texts += ['{"c":{"a":"1"}}', r'{"a":"1","\u0061":"2"}', '{"a":"1","a":null}', "{" + '"c":"",' * 7000 + '"a":"1"}']
+    texts += [f'{{"a":"1","{"n" * length}":""}}' for length in (49_000, 60_000)]
+    messages = frame(spark, "quote_messages", [message(offset, text) for offset, text in enumerate(texts)])
+    looked_up = column(with_payload(messages, ["a", "b"]), "payload", "msg_offset")
+    parsed = column(with_payload(messages, ["a", "b", *"uvwxyz"]), "payload", "msg_offset")
+    assert looked_up == [payload and payload[:2] for payload in parsed]
+
+
+def test_a_key_is_parsed_only_where_its_single_lookup_fails(spark, tmp_path, capsys):
+    messages = spark.read.parquet(deliver(tmp_path, "quote_messages", [message(0, "{}")]))
+    usable_quotes(messages, carry=("sent_at",), measures=()).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"CASE WHEN isnull\(\w+#\d+\) THEN from_json\(", plan)
+    assert plan.count("from_json(") == plan.count("RLIKE(cast(msg_value") == 1
